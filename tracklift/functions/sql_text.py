@@ -1,0 +1,27 @@
+"""Names and constants as Spark SQL text, for projections that repeat one formula over many columns."""
+
+
+def quoted(column: str) -> str:
+    """``column`` as an identifier, whatever characters it holds."""
+    return "`" + column.replace("`", "``") + "`"
+
+
+def text(value: str) -> str:
+    """``value`` as a string constant."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def double(value: float | None) -> str:
+    """``value`` as a double constant that keeps every bit, infinities and null included."""
+    return "CAST(NULL AS DOUBLE)" if value is None else f"CAST('{float(value)!r}' AS DOUBLE)"
+
+
+def present(column: str) -> str:
+    """``column`` as a double, with null for NaN."""
+    return f"nanvl(CAST({quoted(column)} AS DOUBLE), NULL)"
+
+
+def finite(column: str) -> str:
+    """``column`` as a double, with null for NaN and for the infinities."""
+    value = f"CAST({quoted(column)} AS DOUBLE)"
+    return f"IF(abs({value}) < {double(float('inf'))}, {value}, NULL)"
