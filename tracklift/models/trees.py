@@ -1,0 +1,54 @@
+"""Looking into and combining fitted Spark ML trees, for which PySpark has no API of its own."""
+
+from collections.abc import Sequence
+
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel
+from pyspark.sql import Row, SparkSession
+
+from tracklift.sources import files
+from tracklift.sources.scratch import new_run_folder
+
+TreeEnsemble = GBTRegressionModel | RandomForestRegressionModel
+
+
+def as_ensemble(spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float) -> GBTRegressionModel:
+    """One standard model that predicts the sum of ``trees``, each times ``weight``, and is saved like any other."""
+    regression, gateway = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway
+    members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
+    weights = gateway.new_array(gateway.jvm.double, len(trees))
+    for position, tree in enumerate(trees):
+        members[position], weights[position] = tree._java_obj, weight
+    ensemble = GBTRegressionModel(regression.GBTRegressionModel(f"ensemble_{trees[-1].uid}", members, weights))
+    return ensemble.setFeaturesCol(trees[0].getFeaturesCol()).setPredictionCol(trees[0].getPredictionCol())
+
+
+def read_nodes(spark: SparkSession, model: TreeEnsemble) -> list[dict[int, Row]]:
+    """The nodes of each tree by their id, 0 being the root, as the model's saved form lists them.
+
+    A node has its ``value``, the ``rows`` that reached it and the variance ``gain`` of its split. Rows whose vector
+    element ``slot`` is at most ``threshold`` go ``left``, others ``right``; both are -1 at a leaf.
+    """
+    folder = new_run_folder(spark, "trees")
+    files.make_temporary_folder(spark, folder)
+    model.write().session(spark).save(f"{folder}/model")
+    nodes = spark.read.parquet(f"{folder}/model/data").selectExpr(
+        "treeID AS tree",
+        "nodeData.id",
+        "nodeData.prediction AS value",
+        "nodeData.impurityStats[0] AS rows",
+        "nodeData.gain",
+        "nodeData.split.featureIndex AS slot",
+        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
+        "nodeData.leftChild AS left",
+        "nodeData.rightChild AS right",
+    )
+    trees = [{} for _ in model.treeWeights]
+    for node in nodes.collect():
+        trees[node.tree][node.id] = node
+    return trees
+
+
+def prediction_weights(model: TreeEnsemble) -> list[float]:
+    """The factor with which each tree enters the prediction: boosting adds its trees up, a forest averages them."""
+    weights = model.treeWeights
+    return weights if isinstance(model, GBTRegressionModel) else [1 / len(weights)] * len(weights)
