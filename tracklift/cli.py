@@ -1,0 +1,234 @@
+"""The command line: ``python -m tracklift <job> ...``. Options can be kept in a file and passed as ``@file``."""
+
+import argparse
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
+
+from pyspark.sql import SparkSession
+
+from tracklift.models.artifacts import describe_model
+from tracklift.models.rankers import RANKER_SETTINGS, RANKERS
+from tracklift.models.regressors import ESTIMATORS, FULL_LIFT_SETTINGS, FULL_RANKER_SETTINGS, ModelSettings
+from tracklift.operators.audit import audit_raw_tables
+from tracklift.operators.history import month_control_totals
+from tracklift.operators.queues import QUEUE_LENGTH
+from tracklift.operators.validation import DEFAULT_TOP_K
+from tracklift.plans import feature_etl, history_upkeep, intake, lift_training, scoring
+from tracklift.plans.end_to_end import run_promotion
+from tracklift.session import build_session
+from tracklift.sources import files
+from tracklift.sources.feature_store import FeatureStore
+from tracklift.sources.schemas import INPUT_TABLES, RAW_TABLES
+from tracklift.sources.tables import read_by_suffix, read_parquet, read_tables, write_table
+from tracklift.streaming.campaigns import PromotionMonitor
+from tracklift.streaming.events import DailyEngagementStream, MonthlyHistoryStream
+from tracklift.streaming.history import HistoryFeatureStream
+from tracklift.streaming.runner import Pace
+from tracklift.streaming.scoring import CandidateScoringStream, RequestStream
+
+Arguments = argparse.Namespace
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    arguments = build_parser().parse_args(argv)
+    arguments.job(build_session(arguments.master), arguments)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tracklift", fromfile_prefix_chars="@")
+    parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
+    jobs = parser.add_subparsers(required=True, metavar="job")
+
+    def add(job: Callable[[SparkSession, Arguments], None], *positional: str) -> argparse.ArgumentParser:
+        command = jobs.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        for name in positional:
+            command.add_argument(name)
+        return command
+
+    command = add(run, "raw_dir", "output_dir")
+    command.add_argument("--feature-dir", help="where the feature tables go; by default inside output_dir")
+    command.add_argument("--reuse-features", action="store_true", help="start from feature tables written earlier")
+    command.add_argument("--ranker", choices=RANKERS, default="pairwise")
+    command.add_argument("--queue-length", type=int, default=QUEUE_LENGTH)
+    _add_model_options(command, lift_training.CATALOG_LEARNERS)
+
+    add(audit, "raw_dir")
+    add(etl, "raw_dir", "output_dir")
+    add(publish, "raw_dir", "store_dir")
+    add(sql, "store_dir", "query").add_argument("--output", help="write the result as Parquet instead of showing it")
+    add(load_history, "history_path").add_argument("deliveries", nargs="+")
+    add(merge_events, "history_path", "events_path", "store_dir")
+    add(refresh_features, "delivery_path", "tracks_path", "store_dir").add_argument("delivery_number", type=int)
+    add(ingest, "uploads_path", "output_dir")
+
+    _add_model_options(add(train, "observations_path", "output_dir"), lift_training.SCORING_LEARNERS)
+    add(model_info, "model_path")
+    for job in (score, rank):
+        command = add(job, "input_path", "output_path", "model_path")
+        command.add_argument("--min-uplift", type=float, default=0.0, help="applies only if above 0")
+        if job is rank:
+            command.add_argument("--top-k", type=int, default=DEFAULT_TOP_K)
+
+    for command in (
+        add(stream_monthly_history, "input_path", "output_dir"),
+        add(stream_daily_engagement, "input_path", "output_dir", "tracks_path"),
+        add(stream_history_features, "input_path", "output_dir"),
+        add(stream_promotions, "input_path", "output_dir"),
+        add(stream_candidates, "input_path", "output_dir", "model_path"),
+        add(stream_requests, "input_path", "output_dir", "model_path", "endpoint"),
+    ):
+        command.add_argument("--interval", help='such as "1 minute"; without it the stream stops once caught up')
+        command.add_argument("--files-per-batch", type=int)
+    return parser
+
+
+def run(spark: SparkSession, args: Arguments) -> None:
+    """Run everything from the raw tables to the promotion queue."""
+    result = run_promotion(
+        spark,
+        args.raw_dir,
+        args.output_dir,
+        feature_dir=args.feature_dir,
+        reuse_features=args.reuse_features,
+        learner=args.learner,
+        ranker=args.ranker,
+        lift_settings=_model_settings(args),
+        ranker_settings=FULL_RANKER_SETTINGS if args.full_size else RANKER_SETTINGS,
+        queue_length=args.queue_length,
+    )
+    _show({"row_counts": result.row_counts, **result.report})
+
+
+def audit(spark: SparkSession, args: Arguments) -> None:
+    """Count the rows and faults of the raw tables."""
+    _show(dict(audit_raw_tables(*read_tables(spark, args.raw_dir, *RAW_TABLES)).collect()))
+
+
+def etl(spark: SparkSession, args: Arguments) -> None:
+    """Write the three feature tables and their statistics."""
+    feature_etl.run_feature_etl(spark, args.raw_dir, args.output_dir)
+
+
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Load the feature tables into the feature store."""
+    feature_etl.publish_features(spark, args.raw_dir, FeatureStore(spark, args.store_dir)).show(truncate=False)
+
+
+def sql(spark: SparkSession, args: Arguments) -> None:
+    """Run SQL over the feature store."""
+    result = FeatureStore(spark, args.store_dir).sql(args.query)
+    if args.output:
+        write_table(result, args.output)
+    else:
+        result.show(truncate=False)
+
+
+def load_history(spark: SparkSession, args: Arguments) -> None:
+    """Load monthly deliveries into the history table."""
+    history = history_upkeep.load_monthly_deliveries(spark, args.deliveries, args.history_path)
+    month_control_totals(history).orderBy("month", ascending=False).show()
+
+
+def merge_events(spark: SparkSession, args: Arguments) -> None:
+    """Merge raw events into monthly counts that start from the history table."""
+    store = history_upkeep.MergedHistory(spark, args.store_dir)
+    store.start_from(read_parquet(spark, args.history_path, INPUT_TABLES["engagement_history"]))
+    store.merge(read_parquet(spark, args.events_path, INPUT_TABLES["listening_events"]))
+
+
+def refresh_features(spark: SparkSession, args: Arguments) -> None:
+    """Refresh the stored history features with one delivery."""
+    delivery = read_by_suffix(spark, args.delivery_path, INPUT_TABLES["engagement_history"])
+    tracks = read_parquet(spark, args.tracks_path, INPUT_TABLES["tracks"])
+    history_upkeep.HistoryFeatureStore(spark, args.store_dir).refresh(delivery, tracks, args.delivery_number)
+
+
+def ingest(spark: SparkSession, args: Arguments) -> None:
+    """Read a table of uploaded CSV files into typed candidates."""
+    uploads = read_parquet(spark, args.uploads_path, INPUT_TABLES["candidate_files"])
+    _show(dict(intake.ingest_uploads(uploads, args.output_dir).groupBy("status").count().collect()))
+
+
+def train(spark: SparkSession, args: Arguments) -> None:
+    """Train, evaluate and save the model that scores candidates."""
+    observations = read_by_suffix(spark, args.observations_path, INPUT_TABLES["campaign_observations"])
+    lift_training.train_scoring_model(observations, args.output_dir, args.learner, _model_settings(args))
+    _show(files.read_json(spark, f"{args.output_dir}/evaluation.json"))
+
+
+def model_info(spark: SparkSession, args: Arguments) -> None:
+    """Show the kind, version, features and settings of a saved model."""
+    description = describe_model(spark, args.model_path)
+    _show({entry: description[entry] for entry in ("kind", "version", "feature_columns", "settings")})
+
+
+def score(spark: SparkSession, args: Arguments) -> None:
+    """Score a Parquet or CSV file of candidates."""
+    scoring.score_file(spark, args.input_path, args.output_path, args.model_path, args.min_uplift)
+
+
+def rank(spark: SparkSession, args: Arguments) -> None:
+    """Pick the candidates that gain most from promotion."""
+    scoring.rank_file(spark, args.input_path, args.output_path, args.model_path, args.top_k, args.min_uplift).show(10)
+
+
+def stream_monthly_history(spark: SparkSession, args: Arguments) -> None:
+    """Roll a stream of events up into monthly history."""
+    MonthlyHistoryStream(spark, args.output_dir).start(args.input_path, _pace(args)).awaitTermination()
+
+
+def stream_daily_engagement(spark: SparkSession, args: Arguments) -> None:
+    """Keep daily engagement per genre from a stream of events."""
+    job = DailyEngagementStream(spark, args.output_dir)
+    job.start(args.input_path, args.tracks_path, _pace(args)).awaitTermination()
+
+
+def stream_history_features(spark: SparkSession, args: Arguments) -> None:
+    """Keep history features current from a stream of monthly rows."""
+    HistoryFeatureStream(spark, args.output_dir).start(args.input_path, _pace(args)).awaitTermination()
+
+
+def stream_promotions(spark: SparkSession, args: Arguments) -> None:
+    """Follow the uplift of each promotion type from a stream of campaign results."""
+    monitor = PromotionMonitor(spark, args.output_dir)
+    monitor.start(args.input_path, _pace(args)).awaitTermination()
+    monitor.read().show(truncate=False)
+
+
+def stream_candidates(spark: SparkSession, args: Arguments) -> None:
+    """Validate and score a stream of candidates."""
+    job = CandidateScoringStream(spark, args.output_dir)
+    job.start(args.input_path, args.model_path, _pace(args)).awaitTermination()
+
+
+def stream_requests(spark: SparkSession, args: Arguments) -> None:
+    """Answer a stream of requests to the score or the rank endpoint."""
+    job = RequestStream(spark, args.output_dir, args.endpoint)
+    job.start(args.input_path, args.model_path, _pace(args)).awaitTermination()
+
+
+def _add_model_options(command: argparse.ArgumentParser, learners: Sequence[str]) -> None:
+    command.add_argument("--learner", choices=learners, default="x_learner")
+    command.add_argument("--full-size", action="store_true", help="hundreds of deep trees instead of the quick default")
+    command.add_argument("--estimator", choices=ESTIMATORS)
+    command.add_argument("--trees", type=int)
+    command.add_argument("--depth", type=int)
+    command.add_argument("--learning-rate", type=float)
+    command.add_argument("--min-leaf-rows", type=int)
+    command.add_argument("--seed", type=int)
+
+
+def _model_settings(args: Arguments) -> ModelSettings:
+    given = {field.name: getattr(args, field.name, None) for field in fields(ModelSettings)}
+    preset = FULL_LIFT_SETTINGS if args.full_size else ModelSettings()
+    return replace(preset, **{name: value for name, value in given.items() if value is not None})
+
+
+def _pace(args: Arguments) -> Pace:
+    return Pace(args.interval, args.files_per_batch)
+
+
+def _show(document: dict) -> None:
+    print(json.dumps(document, indent=2))
