@@ -62,6 +62,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     history = [row(INPUT_TABLES["engagement_history"], track_id=some_track()) for _ in range(250)]
     for month in history:
         month["month"] = f"{2026 + month['month_index'] // 12}-{month['month_index'] % 12 + 1:02d}"
+    history[0]["month"] = ""
     events = [
         row(INPUT_TABLES["listening_events"], event_id=number, track_id=some_track() if number % 20 else None)
         for number in range(400)

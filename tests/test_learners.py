@@ -1,14 +1,14 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.made_up import confounded_campaign
 from tests.support import INF, NAN, assert_same_rows, load
 from tracklift.columns import SCORING_FEATURES, FeatureSet
+from tracklift.models import encoding
 from tracklift.models.artifacts import MissingModelError
-from tracklift.models.encoding import FEATURES as VECTOR
-from tracklift.models.encoding import VectorEncoder
 from tracklift.models.learners import LEARNER_PARTS, LiftModel, fit_learner, fit_learners
 from tracklift.models.propensity import with_propensity
 from tracklift.models.regressors import ModelSettings
@@ -103,14 +103,24 @@ def test_training_stops_on_small_arms_and_unknown_names(campaign):
         ModelSettings("oracle")
 
 
-def test_vector_encoding_by_hand(table):
+def test_a_fresh_model_scores_in_a_session_that_observes_metrics(campaign, models):
+    seen = Observation()
+
+    models["x_learner"].transform(campaign).observe(seen, F.count("ite").alias("scored")).collect()
+
+    assert seen.get == {"scored": 600}
+
+
+@pytest.mark.parametrize("dense_indicators", [2, 1], ids=["dense", "sparse"])
+def test_vector_encoding_by_hand(table, monkeypatch, dense_indicators):
+    monkeypatch.setattr(encoding, "MAX_DENSE_INDICATORS", dense_indicators)
     rows = table("genre STRING, x DOUBLE", [("b", 1.0), ("b", 3.0), ("", NAN), ("", INF), ("rare", None), (None, None)])
-    encoder = VectorEncoder.fit(rows, FeatureSet(("genre",), ("x",)), max_categories=2)
+    encoder = encoding.VectorEncoder.fit(rows, FeatureSet(("genre",), ("x",)), max_categories=2)
 
     encoded = encoder.transform(table("genre STRING, x DOUBLE", [("b", 2.5), ("", 99.0), ("rare", None)]))
 
     assert encoder.slots == ["x", "genre=", "genre=b"]
-    assert [list(row[VECTOR].toArray()) for row in encoded.collect()] == [[0.5, 0, 1], [1, 1, 0], [0, 0, 0]]
+    assert [list(row[encoding.FEATURES].toArray()) for row in encoded.collect()] == [[0.5, 0, 1], [1, 1, 0], [0, 0, 0]]
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])

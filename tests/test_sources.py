@@ -7,7 +7,7 @@ from tests.support import NAN, assert_same_rows, load, physical_plan
 from tracklift.operators.features import feature_tables, training_view
 from tracklift.sources import files, scratch
 from tracklift.sources.feature_store import FeatureStore, MissingTableError
-from tracklift.sources.incremental import AppendTable, KeyedTable
+from tracklift.sources.incremental import AppendTable, DistinctLog, KeyedTable
 from tracklift.sources.schemas import BIGINT, DOUBLE, RAW_TABLES, TEXT, schema_of
 from tracklift.sources.tables import MissingColumnsError, read_by_suffix, read_tables
 
@@ -77,12 +77,25 @@ class TestIncrementalTables:
         assert log.read().collect() == [("a", 1)]
 
     def test_copies_are_dropped_within_and_across_batches(self, spark, table, tmp_path):
-        log = AppendTable(spark, str(tmp_path), self.SCHEMA)
-        deliveries = [[("a", 1), ("a", 1), ("b", 9)], [], [("b", 9), ("c", 5)]]
+        log = DistinctLog(spark, str(tmp_path), "id BIGINT", "id")
+        deliveries = [[1, 1, 9], [], [9, -5], [20], [-5, 20, 7]]
+
+        unseen = [log.append_unseen(table("id BIGINT", zip(ids)), batch) for batch, ids in enumerate(deliveries)]
+
+        assert [sorted(row.id for row in rows.collect()) for rows in unseen] == [[1, 9], [], [-5], [20], [7]]
 
-        unseen = [log.append_unseen(table(self.SCHEMA, rows), batch, "amount") for batch, rows in enumerate(deliveries)]
+    def test_lookups_open_neither_distant_batches_nor_untouched_partitions(self, spark, table, tmp_path):
+        log = DistinctLog(spark, str(tmp_path / "log"), "id BIGINT", "id")
+        totals = KeyedTable(spark, str(tmp_path / "totals"), self.SCHEMA, ["name"], partition_by="name")
+        for batch in range(2):
+            log.append_unseen(table("id BIGINT", [(batch,)]), batch)
+        totals.upsert(table(self.SCHEMA, [("june", 1), ("july", 2)]), 0)
+        # Deliberately corrupted, so that reading them would fail.
+        for part in [*tmp_path.glob("log/batch=1/*.parquet"), *tmp_path.glob("totals/*/*/name=june/*.parquet")]:
+            part.write_text("not Parquet")
 
-        assert [sorted(rows.collect()) for rows in unseen] == [[("a", 1), ("b", 9)], [], [("c", 5)]]
+        assert log.append_unseen(table("id BIGINT", [(50,)]), 2).collect() == [(50,)]
+        assert totals.added_to_stored(table(self.SCHEMA, [("july", 5)])).collect() == [("july", 7, "updated")]
 
     def test_upserts_equal_a_dictionary_across_compactions(self, spark, table, tmp_path):
         stored, expected = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["name"], compact_after=3), {}
@@ -91,7 +104,7 @@ class TestIncrementalTables:
             changes = dict.fromkeys(names, batch)
             stored.upsert(table(self.SCHEMA, changes.items()), batch)
             expected.update(changes)
-            assert sorted(stored.read().collect(), key=str) == sorted(table(self.SCHEMA, expected.items()).collect(), key=str)
+            assert_same_rows(stored.read(), table(self.SCHEMA, expected.items()))
 
         assert {Path(path).parent.name for path in stored.read().inputFiles()} == {"batch=3", "batch=4"}
 

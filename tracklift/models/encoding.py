@@ -4,12 +4,13 @@ Text compares exactly, and a null or unseen value sets no indicator. Numbers are
 deviations from the training mean, which also stands in for missing ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklift.columns import FeatureSet
@@ -22,6 +23,9 @@ from tracklift.sources.tables import require_columns, write_table
 # The column that holds a row's feature vector while a model works on it.
 FEATURES = "_features"
 
+# Up to this many indicators are set by plain comparisons in a dense vector; more by lookup in a sparse one.
+MAX_DENSE_INDICATORS = 64
+
 # Standardized values are kept within this many deviations, so that no input can make a prediction overflow.
 _MAX_DEVIATIONS = 1e12
 
@@ -129,15 +133,15 @@ class VectorEncoder:
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the column ``FEATURES``. A row's vector depends on that row alone, so ``rows`` may be a stream."""
         require_columns(rows, self.columns)
-        inputs = {f"_number_{i}": self._standardized(column) for i, column in enumerate(self.scales)}
-        encoded = rows.selectExpr(
-            "*", f"{_indicators(self.categorical)} AS _names", *(f"{value} AS {name}" for name, value in inputs.items())
-        )
-        if self.indicators:
-            one_hot = CountVectorizerModel.from_vocabulary(list(self.indicators), "_names", "_indicators")
-            encoded = one_hot.transform(encoded)
-        parts = [*inputs, *(["_indicators"] if self.indicators else [])]
-        return assemble(encoded, parts, len(self.slots)).drop("_names", *parts)
+        numbers = [self._standardized(column) for column in self.scales]
+        if len(self.indicators) <= MAX_DENSE_INDICATORS:
+            tests = (indicator.partition("=") for indicator in self.indicators)
+            flags = [f"string({quoted(column)}) <=> {text(value)}" for column, _, value in tests]
+            return with_features(rows, _dense_vector(numbers + flags), len(self.slots))
+        parts = rows.withColumns({"_numbers": _dense_vector(numbers), "_names": F.expr(_indicators(self.categorical))})
+        parts = CountVectorizerModel.from_vocabulary(list(self.indicators), "_names", "_flags").transform(parts)
+        widths = {"_numbers": len(numbers), "_flags": len(self.indicators)}
+        return assemble(parts, widths).drop("_names", *widths)
 
     def _standardized(self, column: str) -> str:
         scale = self.scales[column]
@@ -148,7 +152,23 @@ class VectorEncoder:
         return f"CAST(least(greatest({scale.standardized(finite(column))}, {double(low)}), {double(high)}) AS FLOAT)"
 
 
-def assemble(rows: DataFrame, parts: Sequence[str], width: int) -> DataFrame:
-    """Set ``FEATURES`` to the concatenation of ``parts``, described by its width alone so all count as numbers."""
-    assembled = VectorAssembler(inputCols=list(parts), outputCol="_assembled").transform(rows).drop(FEATURES)
-    return assembled.withColumnRenamed("_assembled", FEATURES).withMetadata(FEATURES, {"ml_attr": {"num_attrs": width}})
+def with_features(rows: DataFrame, vector: Column, width: int) -> DataFrame:
+    """Set ``FEATURES`` to ``vector``. Stating its width spares estimators a job to find it out."""
+    return rows.withColumn(FEATURES, vector).withMetadata(FEATURES, _of_width(width))
+
+
+def assemble(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
+    """Set ``FEATURES`` to the concatenation of vector columns, given with their ``widths``."""
+    parts = [name for name, width in widths.items() if width]
+    for name in parts:
+        rows = rows.withMetadata(name, _of_width(widths[name]))
+    assembled = VectorAssembler(inputCols=parts, outputCol="_assembled").transform(rows)
+    return with_features(assembled, F.col("_assembled"), sum(widths.values())).drop("_assembled")
+
+
+def _of_width(width: int) -> dict[str, Any]:
+    return {"ml_attr": {"num_attrs": width}}
+
+
+def _dense_vector(values: Sequence[str]) -> Column:
+    return array_to_vector(F.expr(f"CAST(array({', '.join(f'double({value})' for value in values)}) AS ARRAY<DOUBLE>)"))

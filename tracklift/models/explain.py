@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tracklift.models.encoding import FEATURES
 from tracklift.models.outcome import OutcomeModel
 from tracklift.models.shapley import AdditiveModel, Leaf, Turn
-from tracklift.models.trees import TreeEnsemble, prediction_weights, read_nodes
+from tracklift.models.spark_ml import TreeEnsemble, prediction_weights, read_nodes
 from tracklift.operators.ordering import top_rows
 from tracklift.sources.tables import small_table
 

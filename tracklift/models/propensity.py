@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tracklift.columns import FeatureSet
 from tracklift.execution import run_together
 from tracklift.models.encoding import FEATURES, VectorEncoder
+from tracklift.models.spark_ml import without_summary
 from tracklift.models.training_data import encoded_for_training
 
 MAX_ITERATIONS = 1000
@@ -47,7 +48,7 @@ def fit_propensity(encoded: DataFrame, treatment: str, row_count: int, tolerance
         maxIter=MAX_ITERATIONS,
         tol=tolerance,
     )
-    return Propensity((estimator.fit(encoded),))
+    return Propensity((without_summary(encoded.sparkSession, estimator.fit(encoded)),))
 
 
 def with_propensity(rows: DataFrame, features: FeatureSet, treatment: str) -> DataFrame:

@@ -25,9 +25,9 @@ from tracklift.models.artifacts import Artifact
 from tracklift.models.encoding import FEATURES, VectorEncoder
 from tracklift.models.outcome import OutcomeModel
 from tracklift.models.pair_gradients import LEVEL_COUNT, LEVELS_PER_UNIT, SCORE_LIMIT, newton_steps
-from tracklift.models.regressors import ESTIMATORS, ModelSettings, Regressor, fit_regressor, stage_estimator
+from tracklift.models.regressors import ESTIMATORS, ModelSettings, Regressor, fit_regressor, fit_stage
+from tracklift.models.spark_ml import as_ensemble
 from tracklift.models.training_data import encoded_for_training, in_key_order
-from tracklift.models.trees import as_ensemble
 from tracklift.operators.features import ranking_matrix
 
 RANKERS = ("pairwise", "lambdamart", "pointwise")
@@ -164,4 +164,4 @@ class _PairBooster:
         else:
             targets = in_key_order(placed.join(steps, cell), self.row_count)
         with cached(targets.select(FEATURES, "label", "weight")) as examples:
-            return stage_estimator(stage, self.settings).fit(examples)
+            return fit_stage(examples, stage, self.settings)

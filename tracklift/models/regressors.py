@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tracklift.functions.sql_text import quoted
 from tracklift.models.encoding import FEATURES
+from tracklift.models.spark_ml import without_summary
 
 # Each base estimator is a chain of stages, every stage fitted to what the ones before it left unexplained.
 ESTIMATORS = {
@@ -75,8 +76,12 @@ class Regressor:
         return rows
 
 
-def stage_estimator(stage: str, settings: ModelSettings) -> Estimator:
-    """The Spark ML estimator for a stage. It reads the columns ``FEATURES``, ``label`` and ``weight``."""
+def fit_stage(examples: DataFrame, stage: str, settings: ModelSettings) -> Model:
+    """Fit one Spark ML model to the columns ``FEATURES``, ``label`` and ``weight``."""
+    return without_summary(examples.sparkSession, _estimator(stage, settings).fit(examples))
+
+
+def _estimator(stage: str, settings: ModelSettings) -> Estimator:
     if stage == "linear":
         return GeneralizedLinearRegression(regParam=_RIDGE, **_COLUMNS)
     shape = {
@@ -104,5 +109,5 @@ def fit_regressor(
     for stage in ESTIMATORS[settings.estimator]:
         if stages:
             remaining = stages[-1].transform(remaining).selectExpr(FEATURES, "label - _prediction AS label", "weight")
-        stages.append(stage_estimator(stage, settings).fit(remaining))
+        stages.append(fit_stage(remaining, stage, settings))
     return Regressor(tuple(stages))

@@ -1,7 +1,8 @@
-"""Looking into and combining fitted Spark ML trees, for which PySpark has no API of its own."""
+"""The few things done to fitted Spark ML models for which PySpark has no API of its own."""
 
 from collections.abc import Sequence
 
+from pyspark.ml import Model
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import Row, SparkSession
 
@@ -11,6 +12,17 @@ from tracklift.sources.scratch import new_run_folder
 TreeEnsemble = GBTRegressionModel | RandomForestRegressionModel
 
 
+def without_summary(spark: SparkSession, model: Model) -> Model:
+    """``model`` without the training summary that linear models keep.
+
+    The summary holds on to the training rows and the session, and would be sent to every scoring task. That fails
+    outright in a session that uses ``DataFrame.observe``.
+    """
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(spark._jvm.scala.Option.empty())
+    return model
+
+
 def as_ensemble(spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float) -> GBTRegressionModel:
     """One standard model that predicts the sum of ``trees``, each times ``weight``, and is saved like any other."""
     regression, gateway = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway

@@ -32,16 +32,19 @@ _ADDITIVE = {
     "completion_sum": f"coalesce(sum({present('completion_rate')}), 0)",
 }
 
-# Each feature in terms of a summary `{s}`.
+# The sum of squared deviations from the mean.
+_SPREAD = "coalesce(var_pop(streams) * count(streams), 0)"
+
+# Each feature in terms of the parts of a summary, whose names start with `{s}`.
 _FEATURES = {
-    "hist_streams_sum_6m": "{s}.streams_sum",
-    "hist_streams_mean_6m": "try_divide({s}.streams_sum, {s}.streams_count)",
-    "hist_streams_std_6m": "sqrt({s}.streams_spread / greatest({s}.streams_count - 1, 1))",
-    "hist_saves_sum_6m": "{s}.saves_sum",
-    "hist_shares_sum_6m": "{s}.shares_sum",
-    "hist_skips_sum_6m": "{s}.skips_sum",
-    "hist_completion_mean_6m": "try_divide({s}.completion_sum, {s}.completion_count)",
-    "stream_velocity_6m": "try_divide(double({s}.latest.streams) - {s}.earliest.streams, {s}.streams_count - 1)",
+    "hist_streams_sum_6m": "{s}streams_sum",
+    "hist_streams_mean_6m": "try_divide({s}streams_sum, {s}streams_count)",
+    "hist_streams_std_6m": "sqrt({s}streams_spread / greatest({s}streams_count - 1, 1))",
+    "hist_saves_sum_6m": "{s}saves_sum",
+    "hist_shares_sum_6m": "{s}shares_sum",
+    "hist_skips_sum_6m": "{s}skips_sum",
+    "hist_completion_mean_6m": "try_divide({s}completion_sum, {s}completion_count)",
+    "stream_velocity_6m": "try_divide(double({s}latest.streams) - {s}earliest.streams, {s}streams_count - 1)",
 }
 HISTORY_FEATURES = tuple(_FEATURES)
 
@@ -56,66 +59,67 @@ _WINDOW_FEATURES = {
 }
 
 
-def summarize(history: DataFrame, by: Sequence[str] = ("track_id",)) -> DataFrame:
-    """The struct ``summary`` per group. ``history`` may be a stream."""
+def summarize(history: DataFrame) -> DataFrame:
+    """The struct ``summary`` of each track. ``history`` may be a stream."""
     point = "IF(streams IS NULL, NULL, struct(month_index, streams))"
-    parts = {
-        **_ADDITIVE,
-        "streams_spread": "coalesce(var_pop(streams) * count(streams), 0)",
-        "earliest": f"min({point})",
-        "latest": f"max({point})",
-    }
-    return history.groupBy(*by).agg(F.expr(_struct(parts)).alias("summary"))
-
-
-def merged(summaries: Sequence[str]) -> str:
-    """SQL for the summary of all rows behind the columns ``summaries``, any of which may be null."""
-
-    def total(term: str) -> str:
-        return "(" + " + ".join(f"coalesce({term.format(s=summary)}, 0)" for summary in summaries) + ")"
-
-    parts = {name: total("{s}." + name) for name in _ADDITIVE}
-    mean = f"try_divide({parts['streams_sum']}, {parts['streams_count']})"
-    # Squared deviations within the parts, plus those of the parts' means: stable even for huge, similar values.
-    parts["streams_spread"] = total(
-        "{s}.streams_spread + {s}.streams_count * pow(try_divide({s}.streams_sum, {s}.streams_count) - " + mean + ", 2)"
-    )
-    parts["earliest"] = f"least(NULL, {', '.join(f'{summary}.earliest' for summary in summaries)})"
-    parts["latest"] = f"greatest(NULL, {', '.join(f'{summary}.latest' for summary in summaries)})"
+    parts = {**_ADDITIVE, "streams_spread": _SPREAD, "earliest": f"min({point})", "latest": f"max({point})"}
+    return history.groupBy("track_id").agg(F.expr(_struct(parts)).alias("summary"))
+
+
+def merged(old: str, new: str) -> str:
+    """SQL for the summary of all rows behind the summaries ``old``, which may be null, and ``new``."""
+    parts = {name: f"coalesce({old}.{name}, 0) + {new}.{name}" for name in (*_ADDITIVE, "streams_spread")}
+    old_mean, new_mean = (_feature("hist_streams_mean_6m", f"{summary}.") for summary in (old, new))
+    pairs = f"double({old}.streams_count) * {new}.streams_count / greatest({parts['streams_count']}, 1)"
+    # The gap between the two means adds to the spread. Unlike a sum of squares, this is stable for huge counts.
+    parts["streams_spread"] += f" + coalesce(pow({old_mean} - {new_mean}, 2) * {pairs}, 0)"
+    parts["earliest"] = f"least({old}.earliest, {new}.earliest)"
+    parts["latest"] = f"greatest({old}.latest, {new}.latest)"
     return _struct(parts)
 
 
 def with_history_features(summaries: DataFrame) -> DataFrame:
     """Add the features that each row's ``summary`` gives. Undefined ones, as of a null summary, are 0."""
-    return summaries.selectExpr("*", *(f"{_feature(name, 'summary')} AS {name}" for name in HISTORY_FEATURES))
+    return summaries.selectExpr("*", *(f"{_feature(name)} AS {name}" for name in HISTORY_FEATURES))
 
 
 def trailing_features(history: DataFrame, window_months: Sequence[int] = (3, 6)) -> DataFrame:
-    """Features as they stood in each month that a track has, over trailing windows. Later months never count."""
-    reach = max(window_months)
-    monthly = summarize(history, ("track_id", "month_index")).selectExpr(
-        "track_id",
-        "month_index",
-        *(
-            f"lag(struct(month_index, summary), {back}) OVER (PARTITION BY track_id ORDER BY month_index) AS back_{back}"
-            for back in range(reach)
-        ),
-    )
-    members = monthly.withColumn("window_months", F.explode(F.lit(list(window_months)))).selectExpr(
-        "track_id",
-        "month_index",
-        "window_months",
-        *(
-            f"IF(month_index - back_{back}.month_index < window_months, back_{back}.summary, NULL) AS member_{back}"
-            for back in range(reach)
-        ),
-    )
-    windows = members.withColumn("summary", F.expr(merged([f"member_{back}" for back in range(reach)])))
-    return windows.selectExpr(
-        "track_id",
-        "month_index",
-        "window_months",
-        *(f"{_feature(feature, 'summary')} AS {name}" for name, feature in _WINDOW_FEATURES.items()),
+    """Features as they stood in each month that a track has, over trailing windows. Later months never count.
+
+    Rows are reduced to one per track and month first, so the windows run over a track's months, not its rows.
+    """
+    parts = {**_ADDITIVE, "streams_spread": _SPREAD, "fewest": "min(streams)", "most": "max(streams)"}
+    monthly = history.groupBy("track_id", "month_index").agg(*(F.expr(f"{x} AS {name}") for name, x in parts.items()))
+    in_order = "PARTITION BY track_id ORDER BY month_index"
+    level = {"month": "month_index", "count": "streams_count", "mean": _feature("hist_streams_mean_6m", "")}
+    columns = [
+        f"lag({value}, {back}, 0) OVER ({in_order}) AS {name}_{back}"
+        for back in range(max(window_months))
+        for name, value in level.items()
+    ]
+    spreads, features = [], []
+    for months in window_months:
+        prefix, frame = f"last_{months}_", f"OVER ({in_order} RANGE {months - 1} PRECEDING)"
+        columns += [
+            *(f"sum({name}) {frame} AS {prefix}{name}" for name in _ADDITIVE),
+            f"sum(streams_spread) {frame} AS {prefix}within_months",
+            f"try_divide(sum(streams_sum) {frame}, sum(streams_count) {frame}) AS {prefix}mean",
+            f"struct(first(fewest, true) {frame} AS streams) AS {prefix}earliest",
+            f"struct(last(most, true) {frame} AS streams) AS {prefix}latest",
+        ]
+        between_months = " + ".join(
+            f"IF(month_index - month_{back} < {months}, count_{back} * pow(mean_{back} - {prefix}mean, 2), 0)"
+            for back in range(months)
+        )
+        spreads.append(f"{prefix}within_months + {between_months} AS {prefix}streams_spread")
+        named = {name: _feature(feature, prefix) for name, feature in _WINDOW_FEATURES.items()}
+        features.append(f"{_struct(named)} AS {quoted(str(months))}")
+    return (
+        monthly.selectExpr("track_id", "month_index", *columns)
+        .selectExpr("*", *spreads)
+        .selectExpr("track_id", "month_index", *features)
+        .unpivot(["track_id", "month_index"], None, "window_months", "features")
+        .selectExpr("track_id", "month_index", "CAST(window_months AS INT)", "features.*")
     )
 
 
@@ -148,8 +152,8 @@ def month_control_totals(history: DataFrame) -> DataFrame:
     )
 
 
-def _feature(name: str, summary: str) -> str:
-    return f"coalesce({_FEATURES[name].format(s=summary)}, 0D)"
+def _feature(name: str, prefix: str = "summary.") -> str:
+    return f"coalesce({_FEATURES[name].format(s=prefix)}, 0D)"
 
 
 def _struct(fields: dict[str, str]) -> str:

@@ -17,9 +17,9 @@ from tracklift.operators.history import (
     summarize,
     with_history_features,
 )
-from tracklift.sources.incremental import AppendTable, KeyedTable
+from tracklift.sources.incremental import DistinctLog, KeyedTable
 from tracklift.sources.schemas import EVENT_LOG, INPUT_TABLES
-from tracklift.sources.tables import read_by_suffix
+from tracklift.sources.tables import read_by_suffix, restore_empty_text
 
 
 def load_monthly_deliveries(spark: SparkSession, deliveries: Sequence[str], history_path: str) -> DataFrame:
@@ -33,7 +33,7 @@ def load_monthly_deliveries(spark: SparkSession, deliveries: Sequence[str], hist
     parts = run_together(spark, *(partial(read_by_suffix, spark, path, schema) for path in deliveries))
     writer = reduce(DataFrame.unionByName, parts).write.partitionBy("month")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(history_path)
-    return spark.read.schema(schema).parquet(history_path)
+    return restore_empty_text(spark.read.schema(schema).parquet(history_path), ["month"]).select(schema.names)
 
 
 class MergedHistory:
@@ -46,8 +46,8 @@ class MergedHistory:
     _SCHEMA = f"track_id STRING, month STRING, {', '.join(f'{name} BIGINT' for name in COUNTS)}, merge_action STRING"
 
     def __init__(self, spark: SparkSession, path: str):
-        self._months = KeyedTable(spark, f"{path}/months", self._SCHEMA, ["track_id", "month"])
-        self._events = AppendTable(spark, f"{path}/events", EVENT_LOG)
+        self._months = KeyedTable(spark, f"{path}/months", self._SCHEMA, ["track_id", "month"], partition_by="month")
+        self._events = DistinctLog(spark, f"{path}/events", EVENT_LOG, "event_id")
 
     def start_from(self, history: DataFrame) -> None:
         """Fill an empty store with the monthly totals of ``history``. A store that has been started is left as is."""
@@ -60,7 +60,7 @@ class MergedHistory:
         and nothing is counted twice.
         """
         batch = max(self._events.batches(), default=0) + 1
-        self._events.append_unseen(event_ops.countable(events).select(EVENT_LOG.names), batch, "event_id")
+        self._events.append_unseen(event_ops.countable(events).select(EVENT_LOG.names), batch)
         for logged in range((self._months.last_batch() or 0) + 1, batch + 1):
             counts = event_ops.monthly_counts(self._events.read_batches([logged])).select("track_id", "month", *COUNTS)
             self._months.upsert(self._months.added_to_stored(counts), logged)
@@ -88,7 +88,7 @@ class HistoryFeatureStore:
         incoming = summarize(history).join(tracks, "track_id", "left_semi")
         refreshed = self._table.beside_stored(incoming).selectExpr(
             "track_id",
-            f"{merged(['stored.summary', 'incoming.summary'])} AS summary",
+            f"{merged('stored.summary', 'incoming.summary')} AS summary",
             "current_timestamp() AS feature_updated_at",
             "IF(stored IS NULL, 'inserted', 'updated') AS merge_action",
             f"{delivery}L AS delivery",

@@ -19,12 +19,11 @@ _NUMBER_PATTERNS = {
 }
 
 
-def _raw_fields(line: str) -> str:
-    return f"""IF(contains({line}, '"'), regexp_extract_all({line} || ',', r'{_FIELD}'), split({line}, ','))"""
-
-
-def _unquoted(field: str) -> str:
-    return f"""IF({field} LIKE '"%"', replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+def _fields(line: str) -> str:
+    """SQL for the array of a line's fields, without their quoting. Most lines have none, and are simply split."""
+    unquoted = """IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    with_quotes = f"transform(regexp_extract_all({line} || ',', r'{_FIELD}'), field -> {unquoted})"
+    return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
 
 
 def _typed(field: StructField) -> str:
@@ -38,7 +37,7 @@ def _with_headers(uploads: DataFrame) -> DataFrame:
     first_line = r"regexp_replace(substring_index(coalesce(content, ''), '\n', 1), r'\r\z', '')"
     return (
         uploads.withColumn("header", F.expr(first_line))
-        .withColumn("header", F.expr(f"transform({_raw_fields('header')}, name -> {_unquoted('name')})"))
+        .withColumn("header", F.expr(_fields("header")))
         .withColumn("missing_columns", F.array_except(F.lit(SCORING_INPUT.names), "header"))
     )
 
@@ -66,16 +65,12 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         # Splitting fields and checking numbers is the costly part, so a giant file is spread over all tasks first.
         .repartition("file_id", "line_index")
     )
-    texts = (
-        lines.selectExpr("*", f"{_raw_fields('line')} AS fields")
-        .selectExpr(
-            "file_id",
-            "line_index + 1L AS line_no",
-            "line",
-            "size(fields) = width AS well_shaped",
-            *(f"IF(size(fields) = width, get(fields, position_of.{name}), NULL) AS {name}" for name in names),
-        )
-        .selectExpr("file_id", "line_no", "line", "well_shaped", *(f"{_unquoted(name)} AS {name}" for name in names))
+    texts = lines.selectExpr("*", f"{_fields('line')} AS fields").selectExpr(
+        "file_id",
+        "line_index + 1L AS line_no",
+        "line",
+        "size(fields) = width AS well_shaped",
+        *(f"IF(size(fields) = width, get(fields, position_of.{name}), NULL) AS {name}" for name in names),
     )
     unreadable = " OR ".join(
         f"({field.name} != '' AND typed_{field.name} IS NULL)"

@@ -15,16 +15,20 @@ from pyspark.sql.types import StructType
 
 from tracklift.functions.sql_text import quoted
 from tracklift.sources import files
-from tracklift.sources.tables import small_table
+from tracklift.sources.tables import restore_empty_text, small_table
+
+# An upsert that touches more partitions than this reads them all rather than naming each.
+MAX_NAMED_PARTITIONS = 1000
 
 
 class AppendTable:
-    """Rows that are only ever added. Each is stored with the number of its ``batch``."""
+    """Rows that are only ever added. The columns in ``partition_by`` must never be null."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.partition_by = list(partition_by)
 
     def batches(self) -> list[int]:
         """Numbers of the committed batches, ascending."""
@@ -34,52 +38,83 @@ class AppendTable:
         return files.exists(self.spark, f"{self.path}/_committed/{batch}")
 
     def append(self, rows: DataFrame, batch: int) -> None:
+        if batch < 0:
+            raise ValueError(f"Batches are numbered from 0, not {batch}")
         if self.has_batch(batch):
             return
-        rows.to(self.schema).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        rows.to(self.schema).write.parquet(f"{self.path}/batch={batch}", "overwrite", self.partition_by)
         files.write_text(self.spark, f"{self.path}/_committed/{batch}", "")
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of ``batches``, with the column ``batch``."""
+        """The rows of ``batches``, each with the number of its ``batch``."""
         schema = f"{self.schema.toDDL()}, batch BIGINT"
         if not batches:
             return small_table(self.spark, [], schema)
         folders = [f"{self.path}/batch={batch}" for batch in batches]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return restore_empty_text(rows, self.partition_by).selectExpr(*map(quoted, self.schema.names), "batch")
 
     def read(self) -> DataFrame:
         return self.read_batches(self.batches()).drop("batch")
 
-    def append_unseen(self, rows: DataFrame, batch: int, identifier: str) -> DataFrame:
-        """Append one copy of each row whose ``identifier`` is new to the table, and return these rows.
 
-        Copies are recognised however far apart they arrive, which a watermark could not promise. They collapse
-        before the shuffle, and the lookup reads one column of the row groups within the batch's range of ids.
+class DistinctLog(AppendTable):
+    """Keeps the first copy of every row of a feed that redelivers, going by an integer ``identifier``.
+
+    Copies are recognized however far apart they arrive, which a watermark could not promise.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, identifier: str):
+        super().__init__(spark, path, schema)
+        self.identifier = identifier
+
+    def append_unseen(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Append one copy of each row that is new to the log, and return these rows.
+
+        Copies within the batch collapse before the shuffle. Earlier ones are looked up in one column of only those
+        batches and row groups whose range of ids overlaps this batch's.
         """
         if not self.has_batch(batch):
-            unseen = rows.dropDuplicates([identifier])
+            unseen = rows.dropDuplicates([self.identifier])
             if earlier := self.batches():
-                low, high = rows.agg(F.min(identifier), F.max(identifier)).first()
-                nearby = self.read_batches(earlier).select(identifier).where(F.col(identifier).between(low, high))
-                unseen = unseen.join(nearby, identifier, "left_anti")
+                unseen = unseen.join(self._logged_ids_near(rows, batch, earlier), self.identifier, "left_anti")
             self.append(unseen, batch)
         return self.read_batches([batch]).drop("batch")
 
+    def _logged_ids_near(self, rows: DataFrame, batch: int, earlier: Sequence[int]) -> DataFrame:
+        low, high = (bound or 0 for bound in rows.agg(F.min(self.identifier), F.max(self.identifier)).first())
+        # A range is noted in a file name, so that one listing gives them all. The first batch has none.
+        files.write_text(self.spark, f"{self.path}/_id_ranges/{batch}_{low}_{high}", "")
+        ranges = [tuple(map(int, name.split("_"))) for name in files.list_names(self.spark, f"{self.path}/_id_ranges")]
+        overlapping = {number for number, first, last in ranges if first <= high and last >= low}
+        apart = {number for number, _, _ in ranges} - overlapping
+        nearby = self.read_batches([number for number in earlier if number not in apart])
+        return nearby.select(self.identifier).where(F.col(self.identifier).between(low, high))
+
 
 class KeyedTable:
     """One current row per key. An upsert writes only the rows it changes; null is a key value like any other.
 
+    ``partition_by`` names a never-null key column, such as the month, that limits what an upsert has to read.
     After ``compact_after`` upserts the current rows are written as a new snapshot, which keeps reads short.
     Folders older than the latest snapshot are no longer read, and are left to the owner's retention policy.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: Sequence[str],
+        partition_by: str | None = None,
+        compact_after: int = 16,
     ):
         self.key = list(key)
+        self.partition_by = partition_by
         self.compact_after = compact_after
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-        self._changes = AppendTable(spark, f"{path}/changes", self._snapshots.schema)
+        partitions = [partition_by] if partition_by else []
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema, partitions)
+        self._changes = AppendTable(spark, f"{path}/changes", self._snapshots.schema, partitions)
 
     def last_batch(self) -> int | None:
         return max(self._snapshots.batches() + self._changes.batches(), default=None)
@@ -88,16 +123,7 @@ class KeyedTable:
         return self._changes.has_batch(batch) or self._snapshots.has_batch(batch)
 
     def read(self) -> DataFrame:
-        snapshot, pending = self._live_batches()
-        current = self._snapshots.read_batches(snapshot)
-        if pending:
-            changes = self._changes.read_batches(pending)
-            untouched = current.alias("stored").join(changes.alias("incoming"), self._same_key(), "left_anti")
-            if len(pending) > 1:
-                recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
-                changes = changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
-            current = untouched.unionByName(changes)
-        return current.drop("batch")
+        return self._current(F.lit(True))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace ``rows``, which hold each key at most once. Batch numbers must ascend."""
@@ -115,10 +141,16 @@ class KeyedTable:
 
     def beside_stored(self, rows: DataFrame) -> DataFrame:
         """The keys of ``rows`` with the structs ``incoming`` (the row) and ``stored`` (null for a new key)."""
-        stored = self.read().selectExpr(*map(quoted, self.key), "struct(*) AS _row").alias("stored")
-        incoming = rows.selectExpr(*map(quoted, self.key), "struct(*) AS _row").alias("incoming")
-        return incoming.join(stored, self._same_key(), "left").selectExpr(
-            *(f"incoming.{quoted(name)}" for name in self.key), "incoming._row AS incoming", "stored._row AS stored"
+        key = [quoted(name) for name in self.key]
+
+        def packed(table: DataFrame, alias: str) -> DataFrame:
+            values = ", ".join(quoted(name) for name in table.columns if name not in self.key)
+            return table.selectExpr(*key, f"struct({values}) AS _values").alias(alias)
+
+        stored = packed(self._current(self._in_partitions_of(rows)), "stored")
+        joined = packed(rows, "incoming").join(stored, self._same_key(), "left")
+        return joined.selectExpr(
+            *(f"incoming.{name}" for name in key), "incoming._values AS incoming", "stored._values AS stored"
         )
 
     def added_to_stored(self, increments: DataFrame) -> DataFrame:
@@ -130,6 +162,25 @@ class KeyedTable:
             "IF(stored IS NULL, 'inserted', 'updated') AS merge_action",
         )
 
+    def _current(self, key_filter: Column) -> DataFrame:
+        snapshot, pending = self._live_batches()
+        current = self._snapshots.read_batches(snapshot).where(key_filter)
+        if pending:
+            changes = self._changes.read_batches(pending).where(key_filter)
+            untouched = current.alias("stored").join(changes.alias("incoming"), self._same_key(), "left_anti")
+            if len(pending) > 1:
+                recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
+                changes = changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
+            current = untouched.unionByName(changes)
+        return current.drop("batch")
+
+    def _in_partitions_of(self, rows: DataFrame) -> Column:
+        if self.partition_by and self.last_batch() is not None:
+            touched = rows.select(self.partition_by).distinct().take(MAX_NAMED_PARTITIONS + 1)
+            if len(touched) <= MAX_NAMED_PARTITIONS:
+                return F.col(self.partition_by).isin([value for (value,) in touched])
+        return F.lit(True)
+
     def _live_batches(self) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the changes made since."""
         snapshot = self._snapshots.batches()[-1:]

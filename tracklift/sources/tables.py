@@ -128,6 +128,11 @@ def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, Data
     return dict(zip(tables, run_together(spark, *writes)))
 
 
+def restore_empty_text(rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
+    """Undo that Spark reads the empty text back as null from a partition column, given one that is never null."""
+    return rows.fillna("", list(partition_columns)) if partition_columns else rows
+
+
 def small_table(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few records (statistics, metrics) as a DataFrame. Going through Arrow spares starting Python workers."""
     struct = StructType.fromDDL(schema)

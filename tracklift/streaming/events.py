@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tracklift.execution import run_together
 from tracklift.operators import events as event_ops
-from tracklift.sources.incremental import AppendTable, KeyedTable
+from tracklift.sources.incremental import AppendTable, DistinctLog, KeyedTable
 from tracklift.sources.schemas import EVENT_LOG, INPUT_TABLES
 from tracklift.sources.tables import read_parquet, read_stream
 from tracklift.streaming.runner import Pace, start_stream
@@ -23,13 +23,14 @@ class MonthlyHistoryStream:
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
-        self.seen = AppendTable(spark, f"{output_dir}/events", EVENT_LOG)
+        self.seen = DistinctLog(spark, f"{output_dir}/events", EVENT_LOG, "event_id")
         self.rejected = AppendTable(spark, f"{output_dir}/rejected_events", f"{EVENT_LOG.toDDL()}, reason STRING")
         self.months = KeyedTable(
             spark,
             f"{output_dir}/monthly_history",
             f"track_id STRING, month STRING, {_COUNT_COLUMNS}, completion_sum DOUBLE, completion_count BIGINT",
             key=["track_id", "month"],
+            partition_by="month",
         )
 
     def start(self, events_path: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -40,7 +41,7 @@ class MonthlyHistoryStream:
         return event_ops.as_engagement_history(self.months.read())
 
     def _take(self, events: DataFrame, batch: int) -> None:
-        unseen = self.seen.append_unseen(events, batch, "event_id")
+        unseen = self.seen.append_unseen(events, batch)
         faulty = unseen.withColumn("reason", event_ops.rejection_reason()).where("reason IS NOT NULL")
         run_together(
             self.spark,
@@ -55,7 +56,7 @@ class DailyEngagementStream:
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
-        self.seen = AppendTable(spark, f"{output_dir}/events", EVENT_LOG)
+        self.seen = DistinctLog(spark, f"{output_dir}/events", EVENT_LOG, "event_id")
         self.days = KeyedTable(
             spark,
             f"{output_dir}/daily_engagement",
@@ -69,7 +70,7 @@ class DailyEngagementStream:
         def take(events: DataFrame, batch: int) -> None:
             unseen, tracks = run_together(
                 self.spark,
-                lambda: self.seen.append_unseen(events, batch, "event_id"),
+                lambda: self.seen.append_unseen(events, batch),
                 lambda: read_parquet(self.spark, tracks_path, INPUT_TABLES["tracks"]),
             )
             self.days.upsert(self.days.added_to_stored(event_ops.daily_genre_counts(unseen, tracks)), batch)

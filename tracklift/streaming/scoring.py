@@ -9,7 +9,7 @@ from tracklift.models.learners import LiftModel
 from tracklift.models.scoring import score_candidates, score_records
 from tracklift.operators.requests import rank_within_requests, request_entries, shortlist
 from tracklift.operators.validation import validate_candidates, validate_requests
-from tracklift.sources.incremental import AppendTable
+from tracklift.sources.incremental import AppendTable, DistinctLog
 from tracklift.sources.schemas import INPUT_TABLES
 from tracklift.sources.tables import read_stream
 from tracklift.streaming.runner import Pace, start_stream
@@ -65,7 +65,7 @@ class RequestStream:
         self.output_dir = output_dir
         self.endpoint = endpoint
         checked_schema = f"{INPUT_TABLES['score_requests'].toDDL()}, status STRING"
-        self.seen = AppendTable(spark, f"{output_dir}/requests", checked_schema)
+        self.seen = DistinctLog(spark, f"{output_dir}/requests", checked_schema, "request_id")
         self.rejected = AppendTable(spark, f"{output_dir}/rejected_requests", checked_schema)
         self.responses = AppendTable(
             spark,
@@ -82,7 +82,7 @@ class RequestStream:
             return _ENDPOINTS[self.endpoint](scored, "tau", ["track_id", "entry_no"])
 
         def take(checked: DataFrame, batch: int) -> None:
-            unseen = self.seen.append_unseen(checked, batch, "request_id")
+            unseen = self.seen.append_unseen(checked, batch)
             run_together(
                 self.spark,
                 lambda: self.responses.append(answer(unseen.where("status = 'ok'")), batch),
