@@ -30,7 +30,7 @@ _BY_NAME = {
     "promotion_type": ["none", "homepage", "playlist", "push_notification", "recommendation_slot", "Playlist", None],
     "month_index": [-1, 0, 1, 2, 5, 6, 9],
     "event_type": ["stream", "stream", "stream", "like", "save", "share", "skip", "STREAM", " like", None],
-    "event_ts": [_MONTH_END, _MONTH_END + timedelta(seconds=1), datetime(2025, 12, 5), datetime(2026, 3, 8, 2, 30), None],
+    "event_ts": [_MONTH_END, datetime(2026, 8, 1), datetime(2025, 12, 5), datetime(2026, 3, 8, 2, 30), None],
     "received_ts": [_MONTH_END + timedelta(hours=24, microseconds=extra) for extra in (0, 1, -(10**11))],
     "endpoint": ["score", "score", "rank", "rank", "rank", "RANK", None],
     "top_k": [None, None, 1, 2, 10_000, 0, 10_001],

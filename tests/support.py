@@ -52,7 +52,7 @@ def rank_correlation(left: pd.Series, right: pd.Series) -> float:
 
 
 def ordered_pairs(scores: pd.Series, relevance: pd.Series) -> tuple[float, int]:
-    """Of all relevant-irrelevant pairs: how many the relevant track wins, ties counting half, and how many there are."""
+    """The relevant-irrelevant pairs that are in the right order, ties counting half, and all such pairs."""
     lead = scores[relevance == 1].to_numpy()[:, None] - scores[relevance == 0].to_numpy()
     return (lead > 0).sum() + (lead == 0).sum() / 2, lead.size
 

@@ -58,8 +58,8 @@ def test_attributions_add_up_to_sparks_own_prediction(spark, estimator):
 
 
 def test_split_importance_is_the_share_of_squared_error_removed(table):
-    cells = [(a, b) for a in (0, 1) for b in (0, 1)] * 5
-    rows = table("track_id STRING, a INT, b INT, y INT", [(str(i), a, b, 4 * a + 2 * b) for i, (a, b) in enumerate(cells)])
+    cells = [(f"{copy}{a}{b}", a, b, 4 * a + 2 * b) for a in (0, 1) for b in (0, 1) for copy in range(5)]
+    rows = table("track_id STRING, a INT, b INT, y INT", cells)
     settings = ModelSettings("boosted_trees", trees=2, depth=1, learning_rate=0.5, min_leaf_rows=1)
     model = OutcomeModel.fit(rows, FeatureSet(numeric=("a", "b")), "y", settings)
 

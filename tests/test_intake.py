@@ -34,19 +34,29 @@ def parse_number(text: str, data_type):
         return None
 
 
+def parse_record(header: list[str], fields: list[str]) -> dict:
+    if len(fields) != len(header):
+        return {"status": "bad_shape"}
+    record = {"status": "ok"}
+    for field in SCORING_INPUT:
+        text = fields[header.index(field.name)] or None
+        is_number = text and field.dataType in (BIGINT, DOUBLE)
+        record[field.name] = parse_number(text, field.dataType) if is_number else text
+        if text and record[field.name] is None:
+            record["status"] = "bad_number"
+    return record
+
+
 def parse_in_python(uploads, schema: pa.Schema) -> pa.Table:
     records = []
     for file_id, _, content in uploads:
         header, *lines = csv.reader(re.split(r"\r?\n", content or ""))
-        for line_no, fields in enumerate(lines if set(SCORING_INPUT.names) <= set(header) else [], 2):
-            record = {"file_id": file_id, "line_no": line_no, "status": "ok" if len(fields) == len(header) else "bad_shape"}
-            for field in SCORING_INPUT if record["status"] == "ok" else []:
-                text = fields[header.index(field.name)] or None
-                is_number = text and field.dataType in (BIGINT, DOUBLE)
-                record[field.name] = parse_number(text, field.dataType) if is_number else text
-                if text and record[field.name] is None:
-                    record["status"] = "bad_number"
-            records += [record] if fields else []
+        if set(SCORING_INPUT.names) <= set(header):
+            records += [
+                {"file_id": file_id, "line_no": line_no, **parse_record(header, fields)}
+                for line_no, fields in enumerate(lines, 2)
+                if fields
+            ]
     return pa.Table.from_pylist(records, schema)
 
 

@@ -29,7 +29,7 @@ def document(path: Path) -> dict:
 
 class TestFeatureEtl:
     def test_a_rerun_replaces_half_written_outputs(self, spark, odd_dir, tmp_path):
-        made_up.write_rows(tmp_path / "promotion_features.parquet" / "part-0.parquet", "tracks", [{"track_id": "stale"}])
+        made_up.write_rows(tmp_path / "promotion_features.parquet/part-0.parquet", "tracks", [{"track_id": "stale"}])
         with pytest.raises(MissingTableError, match="promotion_features"):
             feature_etl.read_feature_tables(spark, str(tmp_path))
 
@@ -66,7 +66,7 @@ class TestHistoryUpkeep:
 
         assert sorted(history.select("month", "streams").collect()) == [("2026-01", 1), ("2026-01", 1), ("2026-02", 7)]
 
-    def test_overlapping_repeated_and_interrupted_merges_count_each_event_once(self, spark, odd_dir, tmp_path, monkeypatch):
+    def test_overlapping_repeated_and_stopped_merges_count_events_once(self, spark, odd_dir, tmp_path, monkeypatch):
         history, events = read_tables(spark, odd_dir, "engagement_history", "listening_events")
         store = history_upkeep.MergedHistory(spark, str(tmp_path))
         store.start_from(history)
@@ -124,7 +124,8 @@ class TestScoring:
     def test_minimum_lift_applies_only_above_zero(self, spark, tiny_dir, model_path, tmp_path):
         def lifts(min_uplift: float) -> pd.Series:
             source = f"{tiny_dir}/campaign_observations.parquet"
-            return scoring.rank_file(spark, source, str(tmp_path), model_path, 999, min_uplift).toPandas().incremental_lift
+            ranked = scoring.rank_file(spark, source, str(tmp_path), model_path, 999, min_uplift)
+            return ranked.toPandas().incremental_lift
 
         everything = lifts(0)
 
@@ -163,7 +164,8 @@ class TestReports:
 
         cli.main(["run", tiny_dir, str(tmp_path), *options.split()])
 
-        counts, report = document(tmp_path / "row_counts.json"), document(tmp_path / "evaluation/evaluation_report.json")
+        counts = document(tmp_path / "row_counts.json")
+        report = document(tmp_path / "evaluation/evaluation_report.json")
         lift_manifest = document(tmp_path / "uplift/training_manifest.json")
         ranking_manifest = document(tmp_path / "ranking/manifest.json")
         scores = load(tmp_path / "ranking", "ranking_scores")
@@ -173,8 +175,10 @@ class TestReports:
         for kind, path in {**lift_manifest["models"], **ranking_manifest["models"]}.items():
             assert document(Path(path) / "model.json")["kind"] == kind
         assert len(ranking_manifest["features"]) == 9
+        assert ranking_manifest["held_out"]["track_count"] == scores.is_test.sum()
         assert scores.catalog_rank.tolist() == list(range(1, len(scores) + 1))
         assert load(tmp_path, "top_promotion_candidates").track_id.tolist() == scores.track_id[:30].tolist()
         assert load(tmp_path / "dashboard", "display_table").track_id.tolist() == scores.track_id[:50].tolist()
-        assert {"uplift", "baselines", "ranking", "business"} < set(report) and len(report["feature_importance_top5"]) == 5
+        assert {"uplift", "baselines", "ranking", "business"} < set(report)
+        assert len(report["feature_importance_top5"]) == 5
         assert all(len(pd.read_parquet(chart)) for chart in (tmp_path / "evaluation/charts").iterdir())

@@ -67,9 +67,10 @@ def test_a_model_does_not_depend_on_row_order_or_partitioning(campaign, models):
 def test_control_outcomes_never_reach_the_promoted_prediction(campaign, models):
     altered = campaign.withColumn("streams", F.expr("IF(t = 0, streams * 3, streams)"))
 
-    refitted = fit_learner(altered, "t_learner", FEATURES, settings=SMALL).transform(campaign)
+    refitted = fit_learner(altered, "t_learner", FEATURES, settings=SMALL)
 
-    assert_same_rows(refitted.select("track_id", "mu_1"), models["t_learner"].transform(campaign).select("track_id", "mu_1"), 0)
+    before, after = (model.transform(campaign).select("track_id", "mu_1") for model in (models["t_learner"], refitted))
+    assert_same_rows(after, before, tolerance=0)
 
 
 def test_a_loaded_model_predicts_exactly_as_the_saved_one(spark, campaign, models, tmp_path):

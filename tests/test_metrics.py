@@ -18,10 +18,9 @@ def observed_gap(rows) -> float:
 
 def random_campaign(size: int, distinct_scores: int, promoted_share: float) -> list[tuple]:
     chance = np.random.default_rng(size)
-    return [
-        (f"T{i}", float(chance.integers(distinct_scores)), int(chance.random() < promoted_share), int(chance.integers(99)))
-        for i in range(size)
-    ]
+    scores, streams = chance.integers(distinct_scores, size=size), chance.integers(99, size=size)
+    promoted = chance.random(size) < promoted_share
+    return [(f"T{i}", float(scores[i]), int(promoted[i]), int(streams[i])) for i in range(size)]
 
 
 @pytest.mark.parametrize(

@@ -17,8 +17,11 @@ def of(*queries):
 
 @pytest.fixture(scope="module")
 def running(request, spark, sample_dir, in_background):
-    selected = dict.fromkeys(item.callspec.params["query"] for item in request.session.items if item.module is request.module)
-    return {query: in_background(lambda query: query(spark, sample_dir).toPandas(), query) for query in selected}
+    def run(query) -> pd.DataFrame:
+        return query(spark, sample_dir).toPandas()
+
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    return {query: in_background(run, query) for query in dict.fromkeys(selected)}
 
 
 @pytest.fixture

@@ -62,7 +62,8 @@ def test_one_list_of_equal_scores_is_spread_over_tasks(spark):
     rows = spark.range(400_000).selectExpr("CAST(id AS STRING) AS track_id", "'pop' AS genre", "1D AS score")
 
     ranked = ordering.with_rank(rows, "score", "rank", by=["genre"])
-    tasks = ranked.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.sum("rank").alias("ranks")).collect()
+    per_task = ranked.groupBy(F.spark_partition_id())
+    tasks = per_task.agg(F.count("*").alias("rows"), F.sum("rank").alias("ranks")).collect()
 
     assert sum(task.ranks for task in tasks) == 400_000 * 400_001 // 2
     assert max(task.rows for task in tasks) < 400_000 * 0.6

@@ -31,8 +31,8 @@ class TestReading:
         assert (rows.schema, rows.collect()) == (self.SCHEMA, [('a, "b"', 1, 0.5), ("c", None, None)])
 
     def test_every_missing_column_of_every_table_is_named(self, spark, tiny_dir, tmp_path):
-        load(tiny_dir, "tracks").drop(columns=["genre", "listener_demo_primary"]).to_parquet(tmp_path / "tracks.parquet")
-        load(tiny_dir, "campaigns").drop(columns=["t", "saves"]).to_parquet(tmp_path / "campaigns.parquet")
+        for name, dropped in {"tracks": ["genre", "listener_demo_primary"], "campaigns": ["t", "saves"]}.items():
+            load(tiny_dir, name).drop(columns=dropped).to_parquet(tmp_path / f"{name}.parquet")
 
         with pytest.raises(MissingColumnsError) as raised:
             read_tables(spark, str(tmp_path), "tracks", "campaigns")

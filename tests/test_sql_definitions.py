@@ -21,7 +21,7 @@ def results(request, spark, in_background):
     def run(name: str, folder: str):
         return QUERIES[name](spark, folder).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_query_equals_its_sql"]
+    selected = [item.callspec.params for item in request.session.items if item.function is test_query_equals_its_sql]
     return {
         (case["name"], case["folder"]): in_background(run, case["name"], request.getfixturevalue(case["folder"]))
         for case in selected

@@ -96,7 +96,9 @@ def test_candidates_get_their_batch_scores(spark, odd_dir, model_path, tmp_path,
 
 
 @pytest.mark.parametrize(("endpoint", "other"), [("score", "rank"), ("rank", "score")])
-def test_each_request_is_answered_or_rejected_once(spark, odd_dir, model_path, tmp_path, feed_with_a_crash, endpoint, other):
+def test_each_request_is_answered_or_rejected_once(
+    spark, odd_dir, model_path, tmp_path, feed_with_a_crash, endpoint, other
+):
     job = RequestStream(spark, str(tmp_path / "out"), endpoint)
     verdicts = run_sql(sql_definition("request_validation"), odd_dir).to_pandas()
     requests = load(odd_dir, "score_requests").drop_duplicates("request_id").merge(verdicts).set_index("request_id")

@@ -32,7 +32,8 @@ def segment_mean_lifts(
 
     imputed = F.when(arm == 1, outcome - F.col("m0")).otherwise(F.col("m1") - outcome)
     effect, weight = residual_effect(labels, "m", "g")
-    effects = _arm_means(expected, "_effect_segment", arm, imputed, "tau", r_lift=F.sum(effect * weight) / F.sum(weight))
+    weighted_effect = F.sum(effect * weight) / F.sum(weight)
+    effects = _arm_means(expected, "_effect_segment", arm, imputed, "tau", r_lift=weighted_effect)
     return expected.join(effects, "_effect_segment").select(
         "track_id", F.expr("m1 - m0 AS t_lift"), blended_effect("g", "tau1", "tau0").alias("x_lift"), "r_lift"
     )

@@ -25,11 +25,8 @@ def list_quality(depth: int = 10) -> list[Column]:
 
 def ranking_quality(labelled: DataFrame, score: str, by: Sequence[str] = (), depth: int = 10) -> DataFrame:
     """Size, relevant tracks and ``list_quality`` of each list."""
-    return (
-        running_totals(labelled, score, ["relevance"], by)
-        .groupBy(*by)
-        .agg(F.expr("count(*) AS track_count"), F.expr("count_if(relevance = 1) AS relevant_count"), *list_quality(depth))
-    )
+    sizes = [F.expr("count(*) AS track_count"), F.expr("count_if(relevance = 1) AS relevant_count")]
+    return running_totals(labelled, score, ["relevance"], by).groupBy(*by).agg(*sizes, *list_quality(depth))
 
 
 def precision_at_hits(labelled: DataFrame, score: str) -> DataFrame:

@@ -15,9 +15,9 @@ from tracklift.operators.validation import DEFAULT_TOP_K, MAX_TOP_K
 
 def request_entries(requests: DataFrame) -> DataFrame:
     """One row per entry of ``track_list``, numbered from 1 in ``entry_no``, with its request's arguments."""
-    return requests.selectExpr("request_id", "top_k", "min_uplift", "posexplode(track_list) AS (slot, entry)").selectExpr(
-        "request_id", "top_k", "min_uplift", "slot + 1 AS entry_no", "entry.*"
-    )
+    request = ["request_id", "top_k", "min_uplift"]
+    entries = requests.selectExpr(*request, "posexplode(track_list) AS (slot, entry)")
+    return entries.selectExpr(*request, "slot + 1 AS entry_no", "entry.*")
 
 
 def rank_within_requests(entries: DataFrame, lift: str, ties: Sequence[str]) -> DataFrame:

@@ -26,17 +26,26 @@ def with_test_flag(
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
     strata = {f"arm_{arm}": f"{quoted(treatment)} = {arm}" for arm in (0, 1)} if treatment else {"everyone": "true"}
-
-    def around_cut(count: int) -> range:
-        held_out = math.ceil(Fraction(str(test_share)) * count)
-        return range(held_out - 1, min(held_out + 1, count))
-
     for attempt in range(_DRAW_ATTEMPTS):
-        # 53 bits fit a double exactly. Should two keys draw the same number right at the cut, all draw again.
+        # 53 bits fit a double exactly. Should two keys draw the same number right at a cut, all draw again.
         draw = f"CAST(shiftrightunsigned(xxhash64({seed}L, {attempt}, {quoted(key)}), 11) AS DOUBLE)"
         draws = rows.selectExpr(*(f"IF({member}, {draw}, NULL) AS {name}" for name, member in strata.items()))
-        edges = {name: list(found.at.values()) for name, found in order_statistics(draws, [*strata], around_cut).items()}
-        if all(len(set(edge)) == len(edge) for edge in edges.values()):
-            held_out = [f"({strata[name]} AND {draw} <= {double(min(edge, default=None))})" for name, edge in edges.items()]
-            return rows.selectExpr("*", f"coalesce({' OR '.join(held_out)}, false) AS is_test")
+        if cutoffs := _highest_held_out(draws, Fraction(str(test_share))):
+            held_out = " OR ".join(f"({strata[name]} AND {draw} <= {double(cutoffs[name])})" for name in strata)
+            return rows.selectExpr("*", f"coalesce({held_out}, false) AS is_test")
     raise ValueError(f"Cannot split exactly, because {key} is not unique")
+
+
+def _highest_held_out(draws: DataFrame, share: Fraction) -> dict[str, float | None] | None:
+    """The highest draw within the lowest ``share`` of each column; None if one of them ties with the next draw."""
+
+    def around_cut(count: int) -> range:
+        held_out = math.ceil(share * count)
+        return range(held_out - 1, min(held_out + 1, count))
+
+    cutoffs = {}
+    for name, found in order_statistics(draws, draws.columns, around_cut).items():
+        if len(set(found.at.values())) < len(found.at):
+            return None
+        cutoffs[name] = min(found.at.values(), default=None)
+    return cutoffs

@@ -26,6 +26,22 @@ REPORT_FILE = "evaluation_report.json"
 
 _LIFT, _TRUTH = "predicted_lift_score", CAMPAIGN_LABELS.truth
 
+# What the metrics and charts read from the approaches' curves.
+_CURVE_COLUMNS = [
+    "approach",
+    "score",
+    "k",
+    "n",
+    "fraction",
+    "cumulative_uplift",
+    "random_uplift",
+    "relevance",
+    "running_relevance",
+    "total_relevance",
+    _TRUTH,
+    f"running_{_TRUTH}",
+]
+
 # The figures of an approach that has no tracks to order.
 _NO_TRACKS = {"row_count": 0, "qini": 0.0, "ndcg_at_10": 0.0, "average_precision": 0.0, "precision_at_10": 0.0}
 
@@ -44,11 +60,8 @@ def evaluate(
     needed = ["track_id", "t", "streams", _TRUTH, *(APPROACH_SCORES[name] for name in approaches)]
     usable = frame.where(is_usable()).dropna(subset=[_LIFT, _TRUTH])
     rows = with_relevance(materialize(usable.selectExpr(*needed, "budget_usd AS promotion_budget_usd")))
-    curve = curves.uplift_curve(stack_approaches(rows, approaches), "score", by=["approach"], sums=["relevance", _TRUTH])
-    curve = curve.selectExpr(
-        *("approach", "score", "k", "n", "fraction", "cumulative_uplift", "random_uplift"),
-        *("relevance", "running_relevance", "total_relevance", _TRUTH, f"running_{_TRUTH}"),
-    )
+    stacked = stack_approaches(rows, approaches)
+    curve = curves.uplift_curve(stacked, "score", by=["approach"], sums=["relevance", _TRUTH]).select(_CURVE_COLUMNS)
 
     with cached(curve) if chart_dir else nullcontext():
         metrics = curve.groupBy("approach").agg(F.expr("count(*) AS row_count"), *curves.curve_areas(), *list_quality())

@@ -23,7 +23,8 @@ def write_feature_importance(model: OutcomeModel, rows: DataFrame, output_dir: s
         importance = explain.split_importance(spark, model)
     else:
         importance = explain.attribution_summary(explain.attributions(model, rows))
-    top = write_table(explain.most_important(importance, CHARTED_FEATURES), table_path(output_dir, "feature_importance"))
+    charted = explain.most_important(importance, CHARTED_FEATURES)
+    top = write_table(charted, table_path(output_dir, "feature_importance"))
     leaders = top.orderBy("importance_rank").take(REPORTED_FEATURES)
     files.write_json(spark, f"{output_dir}/{TOP_FEATURES_FILE}", {row.feature: row.importance for row in leaders})
     return top

@@ -1,15 +1,16 @@
 """Training and saving the second-stage rankers."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from tracklift.columns import CAMPAIGN_LABELS
 from tracklift.execution import run_together
-from tracklift.models.rankers import RANKER_SETTINGS, fit_rankers, require_ranker
+from tracklift.models.rankers import RANKER_SETTINGS, RANKERS, fit_rankers, require_ranker
 from tracklift.models.regressors import ModelSettings
 from tracklift.operators.features import with_track_quality
 from tracklift.operators.ordering import with_rank
+from tracklift.operators.ranking_metrics import ranking_quality
 from tracklift.operators.relevance import with_relevance
 from tracklift.operators.splits import RANKING_TEST_SHARE, with_test_flag
 from tracklift.sources import files
@@ -32,25 +33,46 @@ def train_rankers(
     """Fit and save the pair-based rankers on 75% of ``rows``, and score all of them with the ``primary`` one.
 
     Returns the written ``ranking_scores``: the examples with ``ranking_score`` and ``catalog_rank``, best first.
+    The manifest records how well the held-out quarter is ordered.
     """
     require_ranker(primary)
     spark = rows.sparkSession
     examples = ranking_examples(rows, settings.seed)
     rankers = fit_rankers(examples.where("NOT is_test"), sorted({*PAIR_RANKERS, primary}), settings)
-    scored = rankers[primary].transform(examples)
+    scored = materialize(rankers[primary].transform(examples))
+    paths = {name: f"{output_dir}/{name}" for name in rankers}
+    scores_path = table_path(output_dir, "ranking_scores")
+    scores, held_out, *_ = run_together(
+        spark,
+        lambda: write_table(with_rank(scored, "ranking_score", "catalog_rank").orderBy("catalog_rank"), scores_path),
+        lambda: ranking_quality(scored.where("is_test"), "ranking_score").first(),
+        *(partial(rankers[name].save, spark, path) for name, path in paths.items()),
+    )
     manifest = {
         "primary": primary,
-        "models": {name: f"{output_dir}/{name}" for name in rankers},
+        "models": paths,
         "features": rankers[primary].encoder.columns,
         "target": CAMPAIGN_LABELS.truth if CAMPAIGN_LABELS.truth in rows.columns else "predicted_lift_score",
-        "output": table_path(output_dir, "ranking_scores"),
+        "held_out": held_out.asDict(),
+        "output": scores_path,
     }
-
-    def write_scores() -> DataFrame:
-        ranked = with_rank(materialize(scored), "ranking_score", "catalog_rank")
-        return write_table(ranked.orderBy("catalog_rank"), manifest["output"])
-
-    saves = [partial(rankers[name].save, spark, path) for name, path in manifest["models"].items()]
-    scores, *_ = run_together(spark, write_scores, *saves)
     files.write_json(spark, f"{output_dir}/manifest.json", manifest)
     return scores
+
+
+def compare_rankers(examples: DataFrame, settings: ModelSettings = RANKER_SETTINGS) -> DataFrame:
+    """List quality of every ``ranker`` on the held-out ``ranking_examples``, beside that of the lift they start from.
+
+    Measured on its own training rows, a ranker would look better than it is.
+    """
+    held_out = examples.where("is_test")
+    scored = {
+        name: ranker.transform(held_out)
+        for name, ranker in fit_rankers(examples.where("NOT is_test"), RANKERS, settings).items()
+    }
+    scored["predicted_lift"] = held_out.selectExpr("*", "predicted_lift_score AS ranking_score")
+    lists = [
+        rows.selectExpr(f"'{name}' AS ranker", "track_id", "relevance", "ranking_score")
+        for name, rows in scored.items()
+    ]
+    return ranking_quality(materialize(reduce(DataFrame.unionByName, lists)), "ranking_score", by=["ranker"])

@@ -30,7 +30,13 @@ SPEND_BY_GENRE_AND_TYPE = """
 
 CAMPAIGN_MODEL_COLUMNS = FeatureSet(
     (*CATALOG_FEATURES.categorical, "promotion_type"),
-    (*CATALOG_FEATURES.numeric, "promotion_duration_days", "promotion_budget_usd", "historical_streams", "completion_rate"),
+    (
+        *CATALOG_FEATURES.numeric,
+        "promotion_duration_days",
+        "promotion_budget_usd",
+        "historical_streams",
+        "completion_rate",
+    ),
 )
 
 TRAINING_SET_COLUMNS = FeatureSet(

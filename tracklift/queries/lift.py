@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklift.columns import BOOKING_FEATURES, CAMPAIGN_LABELS, OBSERVATION_LABELS, SCORING_FEATURES, FeatureSet
 from tracklift.functions.numeric import non_negative
-from tracklift.models.explain import attributions
+from tracklift.models import explain
 from tracklift.models.learners import fit_learner, with_residual_targets
 from tracklift.models.outcome import OutcomeModel
 from tracklift.models.propensity import with_propensity
@@ -88,7 +88,12 @@ def feature_importance_top20(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track's expected streams under promotion, split into the Shapley contributions of its booking columns."""
     campaigns = read_table(spark, data_dir, "campaigns")
-    return attributions(_promoted_arm_model(campaigns), campaigns)
+    return explain.attributions(_promoted_arm_model(campaigns), campaigns)
+
+
+def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each booking column moves the promoted arm's predictions, on average over all tracks."""
+    return explain.attribution_summary(prediction_attributions(spark, data_dir))
 
 
 def _lift(spark: SparkSession, data_dir: str, learner: str) -> DataFrame:

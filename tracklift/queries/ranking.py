@@ -12,7 +12,7 @@ from tracklift.operators.approaches import with_lift
 from tracklift.operators.features import training_view_from_raw, with_rates
 from tracklift.operators.ordering import with_rank
 from tracklift.plans.end_to_end import run_promotion
-from tracklift.plans.ranking_training import ranking_examples, train_rankers
+from tracklift.plans.ranking_training import compare_rankers, ranking_examples, train_rankers
 from tracklift.queries.inputs import campaigns_with_lift
 from tracklift.sources.schemas import RAW_TABLES
 from tracklift.sources.scratch import materialize, new_run_folder
@@ -44,6 +44,11 @@ def genre_grouped_ranker(spark: SparkSession, data_dir: str, settings: ModelSett
     return with_rank(materialize(scored), "ranking_score", "genre_rank", by=["genre"])
 
 
+def ranker_comparison(spark: SparkSession, data_dir: str, settings: ModelSettings = RANKER_SETTINGS) -> DataFrame:
+    """nDCG, average precision and precision of the three rankers and of the stored lift, on held-out tracks."""
+    return compare_rankers(_examples(spark, data_dir), settings)
+
+
 def ranking_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the rankers, and return the pairwise one's score and rank of every track."""
     *raw, lift_scores = read_tables(spark, data_dir, *RAW_TABLES, "prior_lift_scores")

@@ -10,7 +10,8 @@ WITH known AS (
            (true_ite_streams > (SELECT quantile_cont(true_ite_streams, 0.75) FROM known))::INT AS relevant,
            unnest((SELECT names FROM approaches)) AS approach,
            unnest([predicted_lift_score, coalesce(if(isnan(ranking_score), NULL, ranking_score), predicted_lift_score),
-                   historical_streams, engagement_index, 0.9::DOUBLE * engagement_index + 0.1::DOUBLE * streams]) AS score
+                   historical_streams, engagement_index, 0.9::DOUBLE * engagement_index + 0.1::DOUBLE * streams])
+                       AS score
     FROM known
 ), curve AS (
     SELECT approach, relevant, row_number() OVER so_far AS k, sum(relevant) OVER so_far AS hits,

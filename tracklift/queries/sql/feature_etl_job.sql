@@ -10,7 +10,8 @@ WITH history AS (
            if(isnan(artist_popularity_score), NULL, artist_popularity_score) AS artist_popularity_score,
            release_age_days, num_followers, playlist_appearances,
            if(isnan(listener_demo_gen_z_share), NULL, listener_demo_gen_z_share) AS listener_demo_gen_z_share,
-           if(isnan(listener_demo_millennial_share), NULL, listener_demo_millennial_share) AS listener_demo_millennial_share,
+           if(isnan(listener_demo_millennial_share), NULL, listener_demo_millennial_share)
+               AS listener_demo_millennial_share,
            if(isnan(listener_demo_premium_share), NULL, listener_demo_premium_share) AS listener_demo_premium_share,
            coalesce(total, 0)::DOUBLE AS hist_streams_sum_6m,
            coalesce(mean, 0) AS hist_streams_mean_6m,

@@ -8,7 +8,8 @@ SELECT track_id, k.genre, k.artist_tier,
        if(isnan(k.artist_popularity_score), NULL, k.artist_popularity_score) AS artist_popularity_score,
        k.release_age_days, k.num_followers, k.playlist_appearances,
        if(isnan(k.listener_demo_gen_z_share), NULL, k.listener_demo_gen_z_share) AS listener_demo_gen_z_share,
-       if(isnan(k.listener_demo_millennial_share), NULL, k.listener_demo_millennial_share) AS listener_demo_millennial_share,
+       if(isnan(k.listener_demo_millennial_share), NULL, k.listener_demo_millennial_share)
+           AS listener_demo_millennial_share,
        if(isnan(k.listener_demo_premium_share), NULL, k.listener_demo_premium_share) AS listener_demo_premium_share,
        coalesce(total, 0)::DOUBLE AS hist_streams_sum_6m,
        coalesce(mean, 0) AS hist_streams_mean_6m,

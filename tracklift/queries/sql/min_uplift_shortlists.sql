@@ -1,5 +1,6 @@
 WITH wanted AS (
-    SELECT DISTINCT request_id, coalesce(top_k, 100) AS top_k, coalesce(if(isnan(min_uplift), NULL, min_uplift), 0) AS min_uplift,
+    SELECT DISTINCT request_id, coalesce(top_k, 100) AS top_k,
+       coalesce(if(isnan(min_uplift), NULL, min_uplift), 0) AS min_uplift,
            entry.track_id AS track_id
     FROM (SELECT request_id, top_k, min_uplift, unnest(track_list) AS entry FROM score_requests WHERE endpoint = 'rank')
 )

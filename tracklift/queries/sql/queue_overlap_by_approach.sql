@@ -8,7 +8,8 @@ WITH scored AS (
     LEFT JOIN prior_ranking_scores USING (track_id)
 ), queued AS (
     SELECT * FROM scored
-    QUALIFY row_number() OVER (PARTITION BY approach ORDER BY if(isnan(score), NULL, score) DESC NULLS LAST, track_id) <= 500
+    QUALIFY row_number() OVER (PARTITION BY approach
+           ORDER BY if(isnan(score), NULL, score) DESC NULLS LAST, track_id) <= 500
 )
 SELECT approach, count(track_id) AS slots,
        count(*) FILTER (track_id IN (SELECT track_id FROM queued WHERE approach = 'uplift_model')) AS shared_tracks,

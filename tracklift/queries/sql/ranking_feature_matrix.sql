@@ -3,7 +3,8 @@ WITH history AS (
 ), known AS (
     SELECT track_id, if(isnan(predicted_lift_score), NULL, predicted_lift_score) AS lift,
            if(isnan(k.artist_popularity_score), NULL, k.artist_popularity_score) AS popularity, historical_streams, mean, saved,
-           if(isnan(engagement_index), NULL, engagement_index) AS engagement, if(isnan(completion_rate), NULL, completion_rate) AS completion,
+           if(isnan(engagement_index), NULL, engagement_index) AS engagement,
+           if(isnan(completion_rate), NULL, completion_rate) AS completion,
            if(streams <> 0, saves / streams, 0) AS rate
     FROM tracks k
     JOIN campaigns USING (track_id)

@@ -1,6 +1,7 @@
 WITH ranked AS (
     SELECT genre, true_ite_streams > quantile_cont(true_ite_streams, 0.75) OVER () AS relevant,
-           row_number() OVER (PARTITION BY genre ORDER BY if(isnan(ranking_score), NULL, ranking_score) DESC NULLS LAST, track_id) AS k
+           row_number() OVER (PARTITION BY genre
+               ORDER BY if(isnan(ranking_score), NULL, ranking_score) DESC NULLS LAST, track_id) AS k
     FROM campaigns JOIN prior_ranking_scores USING (track_id)
     WHERE NOT isnan(true_ite_streams)
 ), placed AS (

@@ -6,7 +6,8 @@ WITH scored AS (
     WHERE t IN (0, 1) AND streams IS NOT NULL
 ), ranked AS (
     SELECT *, count(*) OVER (PARTITION BY approach) AS n,
-           row_number() OVER (PARTITION BY approach ORDER BY if(isnan(score), NULL, score) DESC NULLS LAST, track_id) AS k
+           row_number() OVER (PARTITION BY approach
+               ORDER BY if(isnan(score), NULL, score) DESC NULLS LAST, track_id) AS k
     FROM scored
 )
 SELECT approach, top_percent, count(*) AS targeted,

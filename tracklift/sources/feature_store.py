@@ -48,7 +48,8 @@ class FeatureStore:
         checked = run_together(self.spark, *(partial(self._checked, name, rows) for name, rows in tables.items()))
         self.create()
         loaded_at = datetime.now(UTC)
-        run_together(self.spark, *(partial(self._replace, name, rows, loaded_at) for name, rows in zip(tables, checked)))
+        writes = [partial(self._replace, name, rows, loaded_at) for name, rows in zip(tables, checked)]
+        run_together(self.spark, *writes)
 
     def table(self, name: str) -> DataFrame:
         self._require_known(name)

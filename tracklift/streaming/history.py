@@ -20,8 +20,9 @@ class HistoryFeatureStream:
 
     def start(self, history_path: str, pace: Pace = Pace()) -> StreamingQuery:
         history = read_stream(self.spark, history_path, "engagement_history", pace.files_per_batch)
-        features = with_history_features(summarize(history)).select("track_id", "summary.history_rows", *HISTORY_FEATURES)
-        return start_upserts(features, self.features, self.output_dir, pace)
+        features = with_history_features(summarize(history))
+        rows = features.select("track_id", "summary.history_rows", *HISTORY_FEATURES)
+        return start_upserts(rows, self.features, self.output_dir, pace)
 
     def read(self) -> DataFrame:
         return self.features.read()
