@@ -1,6 +1,7 @@
 """Comparing results, and reading the input tables without Spark."""
 
 import os
+import re
 from pathlib import Path
 
 import duckdb
@@ -59,3 +60,9 @@ def ordered_pairs(scores: pd.Series, relevance: pd.Series) -> tuple[float, int]:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def longest_generated_method(rows: DataFrame) -> int:
+    """In bytes. The JVM interprets a method of over 8,000, and Spark cannot compile one of over 64 KB."""
+    code = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)))

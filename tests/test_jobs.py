@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from tests import made_up
 from tests.support import assert_same_rows, load, run_sql
 from tracklift import __version__, cli
+from tracklift.functions.arms import is_usable
 from tracklift.models.artifacts import MissingModelError
 from tracklift.operators.approaches import score_frame
+from tracklift.operators.curves import true_lift_curve
 from tracklift.operators.history import HISTORY_FEATURES, summarize, with_history_features
+from tracklift.operators.lift_metrics import calibration_deciles
 from tracklift.operators.scaling import FeatureStatistics
 from tracklift.plans import evaluation, feature_etl, history_upkeep, lift_training, reporting, scoring
 from tracklift.queries import sql_definition
@@ -142,6 +145,21 @@ class TestScoring:
 
 
 class TestReports:
+    def test_charts_equal_the_analyses_that_they_picture(self, spark, sample_dir, tmp_path):
+        frame = score_frame(*campaigns_and_scores(spark, sample_dir))
+        lift, truth = "predicted_lift_score", "true_ite_streams"
+        evaluated = frame.where(is_usable()).dropna(subset=[lift, truth])
+
+        evaluation.write_evaluation(frame, str(tmp_path))
+
+        charts = {path.stem: spark.read.parquet(str(path)) for path in (tmp_path / "charts").iterdir()}
+        whole_curve = true_lift_curve(evaluated, lift).select(charts["lift_curve"].columns)
+        assert_same_rows(charts["lift_calibration"], calibration_deciles(evaluated, lift))
+        assert_same_rows(charts["lift_curve"], whole_curve.join(charts["lift_curve"], "k", "left_semi"))
+        assert charts["qini_curve"].count() == 5 * charts["lift_curve"].count() == 5000
+        for name in ("lift_distribution", "lift_scatter"):
+            assert charts[name].toPandas().track_count.sum() == evaluated.count()
+
     def test_without_a_truth_column_the_predicted_lift_stands_in(self, spark, odd_dir, tmp_path):
         campaigns, *scores = campaigns_and_scores(spark, odd_dir)
         frame = score_frame(campaigns.drop("true_ite_streams", "artist_tier"), *scores)
@@ -174,6 +192,7 @@ class TestReports:
         assert (lift_manifest["primary_learner"], ranking_manifest["primary"]) == ("t_learner", "lambdamart")
         for kind, path in {**lift_manifest["models"], **ranking_manifest["models"]}.items():
             assert document(Path(path) / "model.json")["kind"] == kind
+        assert all(lift_manifest["held_out"][kind]["tau_mae"] > 0 for kind in lift_manifest["models"])
         assert len(ranking_manifest["features"]) == 9
         assert ranking_manifest["held_out"]["track_count"] == scores.is_test.sum()
         assert scores.catalog_rank.tolist() == list(range(1, len(scores) + 1))

@@ -1,18 +1,23 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.made_up import confounded_campaign
-from tests.support import INF, NAN, assert_same_rows, load
+from tests.support import INF, NAN, assert_same_rows, load, longest_generated_method, physical_plan
 from tracklift.columns import SCORING_FEATURES, FeatureSet
 from tracklift.models import encoding
 from tracklift.models.artifacts import MissingModelError
-from tracklift.models.learners import LEARNER_PARTS, LiftModel, fit_learner, fit_learners
+from tracklift.models.learners import LEARNERS, LiftModel, fit_learner, fit_learners
 from tracklift.models.propensity import with_propensity
 from tracklift.models.regressors import ModelSettings
+from tracklift.models.scoring import score_records
+from tracklift.models.tuning import LiftEstimator, LiftEvaluator
+from tracklift.operators.requests import request_entries, shortlist
 from tracklift.queries.lift import propensity_model
+from tracklift.sources.tables import read_table
 
 FEATURES = FeatureSet(("genre",), ("popularity", "age", "true_ite_streams"))
 SMALL = ModelSettings(trees=3, depth=2, min_leaf_rows=10)
@@ -28,10 +33,10 @@ def campaign(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def models(campaign):
-    return fit_learners(campaign, list(LEARNER_PARTS), FEATURES, settings=SMALL)
+    return fit_learners(campaign, list(LEARNERS), FEATURES, settings=SMALL)
 
 
-@pytest.mark.parametrize("learner", LEARNER_PARTS)
+@pytest.mark.parametrize("learner", LEARNERS)
 def test_learners_recover_a_known_effect_that_the_raw_gap_overstates(campaign, models, learner):
     found = models[learner].transform(campaign).toPandas()
     raw_gap = found.streams[found.t == 1].mean() - found.streams[found.t == 0].mean()
@@ -43,7 +48,7 @@ def test_learners_recover_a_known_effect_that_the_raw_gap_overstates(campaign, m
     np.testing.assert_allclose(found.mu_1 - found.mu_0, found.ite, atol=1e-9)
 
 
-@pytest.mark.parametrize("learner", LEARNER_PARTS)
+@pytest.mark.parametrize("learner", LEARNERS)
 def test_odd_rows_get_finite_and_moderate_predictions(table, models, learner):
     rows = table(
         "track_id STRING, genre STRING, popularity DOUBLE, age DOUBLE",
@@ -112,6 +117,41 @@ def test_a_fresh_model_scores_in_a_session_that_observes_metrics(campaign, model
     assert seen.get == {"scored": 600}
 
 
+def test_sparks_model_selection_prefers_trees_for_an_effect_with_steps(campaign):
+    estimator = LiftEstimator(FEATURES, learner="t_learner")
+    grid = ParamGridBuilder().addGrid(estimator.settings, [ModelSettings("linear"), SMALL]).build()
+    search = TrainValidationSplit(estimator=estimator, estimatorParamMaps=grid, evaluator=LiftEvaluator("tau_mae"))
+
+    chosen = search.setSeed(1).setParallelism(2).fit(campaign)
+
+    assert (chosen.bestModel.learner, chosen.bestModel.settings) == ("t_learner", SMALL)
+    assert chosen.validationMetrics[1] < chosen.validationMetrics[0]
+
+
+def test_scoring_stays_small_enough_for_the_jvm_to_compile(spark, tiny_dir, model_path):
+    scored = score_records(LiftModel.load(spark, model_path), read_table(spark, tiny_dir, "candidate_tracks"))
+
+    assert longest_generated_method(scored) < 8000
+
+
+def test_a_minimum_lift_does_not_run_the_model_again(spark, tiny_dir, model_path):
+    entries = request_entries(read_table(spark, tiny_dir, "score_requests"))
+    scored = score_records(LiftModel.load(spark, model_path), entries)
+
+    assert physical_plan(shortlist(scored, "tau", ["entry_no"])).count("zip_with") == 1
+
+
+def test_categories_are_data_and_never_code(table):
+    genres = ["${spark.app.name}", "'); --", "back\\slash", '"quoted"', "a=b", "民謡"]
+    rows = table("genre STRING", zip(genres))
+
+    encoded = encoding.VectorEncoder.fit(rows, FeatureSet(("genre",)), max_categories=9).transform(rows).collect()
+
+    assert {row.genre: list(row[encoding.FEATURES]) for row in encoded} == {
+        genre: [float(genre == other) for other in sorted(genres)] for genre in genres
+    }
+
+
 @pytest.mark.parametrize("dense_indicators", [2, 1], ids=["dense", "sparse"])
 def test_vector_encoding_by_hand(table, monkeypatch, dense_indicators):
     monkeypatch.setattr(encoding, "MAX_DENSE_INDICATORS", dense_indicators)

@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from tests.support import INF, NAN
-from tracklift.operators import lift_metrics, ordering, ranking_metrics
+from tests.support import INF, NAN, assert_same_rows
+from tracklift.operators import curves, distributions, lift_metrics, ordering, ranking_metrics
 from tracklift.operators.queues import business_impact, promotion_queue
 from tracklift.operators.relevance import with_relevance
 
@@ -50,6 +50,16 @@ def test_scorecard_equals_the_quadratic_definition(table, monkeypatch, rows):
     )
 
 
+def test_a_chart_of_few_points_gives_the_areas_of_the_whole_curve(table, monkeypatch):
+    monkeypatch.setattr(curves, "CHART_POINTS", 7)
+    curve = curves.uplift_curve(table(CAMPAIGN, random_campaign(100, 40, 0.3)), "score")
+
+    points = curves.chart_points(curve, ["cumulative_uplift"], terms=curves.AREA_TERMS)
+
+    assert sorted(row.k for row in points.collect()) == [15, 29, 43, 58, 72, 86, 100]
+    assert_same_rows(points.agg(*curves.curve_areas()), curve.agg(*curves.curve_areas()))
+
+
 @pytest.mark.parametrize(("predicted", "r2"), [([0.1, 0.1, 0.1], 1.0), ([0.1, 0.1, 0.2], 0.0)])
 def test_r2_of_a_constant_truth(table, predicted, r2):
     rows = table("score DOUBLE, truth DOUBLE", [(value, 0.1) for value in predicted] + [(9.0, NAN)])
@@ -77,7 +87,7 @@ def test_graded_ndcg_by_hand(table):
 
 
 def test_histogram_of_one_value_is_centred_on_it(table):
-    bins = lift_metrics.histogram(table("x DOUBLE", [(2.0,), (2.0,), (INF,), (NAN,)]), "x", bins=2)
+    bins = distributions.histogram(table("x DOUBLE", [(2.0,), (2.0,), (INF,), (NAN,)]), "x", bins=2)
 
     assert sorted(bins.collect()) == [(1, 1.5, 2.0, 0), (2, 2.0, 2.5, 2)]
 

@@ -66,7 +66,27 @@ def test_one_list_of_equal_scores_is_spread_over_tasks(spark):
     tasks = per_task.agg(F.count("*").alias("rows"), F.sum("rank").alias("ranks")).collect()
 
     assert sum(task.ranks for task in tasks) == 400_000 * 400_001 // 2
-    assert max(task.rows for task in tasks) < 400_000 * 0.6
+    assert max(task.rows for task in tasks) < 400_000 * 0.17
+
+
+def test_ranked_rows_are_written_in_order_after_a_single_shuffle(table, small_slices, tmp_path):
+    ranked = ordering.with_rank(table(SCHEMA, skewed_rows(900, ["pop"])), "score", "rank")
+
+    ranked.write.parquet(str(tmp_path / "ranked"))
+
+    assert len(list((tmp_path / "ranked").glob("part-*"))) == 8
+    assert pd.read_parquet(tmp_path / "ranked")["rank"].tolist() == list(range(1, 901))
+    assert "rangepartitioning" not in physical_plan(ranked)
+
+
+def test_a_long_list_gets_more_slices_than_the_session_has_partitions(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_SLICE_ROWS", 100)
+    rows = spark.range(2050).selectExpr("CAST(id AS STRING) AS track_id", "-id AS score")
+
+    ranked = ordering.with_rank(rows, "score", "rank").withColumn("task", F.spark_partition_id()).toPandas()
+
+    assert ranked.task.nunique() == 21
+    assert (ranked["rank"] == 1 - ranked.score).all()
 
 
 def test_cuts_divide_a_hot_value_evenly(spark):
@@ -75,8 +95,8 @@ def test_cuts_divide_a_hot_value_evenly(spark):
     sliced = ordering.with_bucket(rows, "position", ordering._even_cuts(rows, "position"), "slice")
     sizes = [row["count"] for row in sliced.groupBy("slice").count().collect()]
 
-    assert len(sizes) == 32
-    assert max(sizes) < 2 * 64_000 / 32
+    assert len(sizes) == 8
+    assert max(sizes) < 1.25 * 64_000 / 8
 
 
 @pytest.mark.parametrize("cut_count", [0, 1, 2, 7, 8, 5000])

@@ -9,7 +9,7 @@ from tracklift.sources import files, scratch
 from tracklift.sources.feature_store import FeatureStore, MissingTableError
 from tracklift.sources.incremental import AppendTable, DistinctLog, KeyedTable
 from tracklift.sources.schemas import BIGINT, DOUBLE, RAW_TABLES, TEXT, schema_of
-from tracklift.sources.tables import MissingColumnsError, read_by_suffix, read_tables
+from tracklift.sources.tables import MissingColumnsError, read_by_suffix, read_tables, require_replaceable, write_table
 
 
 class TestReading:
@@ -22,6 +22,20 @@ class TestReading:
 
         assert (rows.schema, rows.collect()) == (self.SCHEMA, [("a", 1, None)])
 
+    def test_counts_that_pandas_stored_as_doubles_are_read_as_counts(self, spark, tmp_path):
+        pd.DataFrame({"track_id": ["a", "b"], "t": [1, None], "share": [1, 0]}).to_parquet(tmp_path / "in.parquet")
+
+        rows = read_by_suffix(spark, str(tmp_path / "in.parquet"), self.SCHEMA)
+
+        assert (rows.schema, rows.collect()) == (self.SCHEMA, [("a", 1, 1.0), ("b", None, 0.0)])
+
+    def test_csv_files_that_disagree_on_their_columns_are_not_mixed_up(self, spark, tmp_path):
+        (tmp_path / "a.csv").write_text("track_id,t,share\na,1,0\n")
+        (tmp_path / "b.csv").write_text("track_id,share,t\nb,0,1\n")
+
+        with pytest.raises(Exception, match="header does not conform"):
+            read_by_suffix(spark, str(tmp_path), self.SCHEMA).collect()
+
     def test_any_other_suffix_is_csv(self, spark, tmp_path):
         # Made-up records, one of them deliberately unreadable.
         (tmp_path / "in.txt").write_text('share,track_id,t\n0.5,"a, ""b""",1\n12k,c,\n')
@@ -47,6 +61,21 @@ class TestReading:
         assert files.read_json(spark, path) == {"民謡": [0.1, None]}
 
 
+class TestWriting:
+    def test_a_folder_with_other_content_is_never_replaced(self, spark, tmp_path):
+        (tmp_path / "notes.txt").write_text("precious")
+
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_table(spark.range(1), str(tmp_path))
+        assert (tmp_path / "notes.txt").read_text() == "precious"
+
+    def test_an_output_may_not_hold_an_input(self, spark, tmp_path):
+        require_replaceable(spark, str(tmp_path / "scores"), [str(tmp_path / "scores.csv")])
+
+        with pytest.raises(FileExistsError, match="holds an input"):
+            require_replaceable(spark, str(tmp_path / "scores"), [f"file:{tmp_path}/scores/"])
+
+
 class TestScratch:
     def test_copies_go_to_the_folder_that_the_session_names(self, spark, tmp_path):
         session = spark.newSession()
@@ -77,7 +106,7 @@ class TestIncrementalTables:
         assert log.read().collect() == [("a", 1)]
 
     def test_copies_are_dropped_within_and_across_batches(self, spark, table, tmp_path):
-        log = DistinctLog(spark, str(tmp_path), "id BIGINT", "id")
+        log = DistinctLog(spark, str(tmp_path), "id")
         deliveries = [[1, 1, 9], [], [9, -5], [20], [-5, 20, 7]]
 
         unseen = [log.append_unseen(table("id BIGINT", zip(ids)), batch) for batch, ids in enumerate(deliveries)]
@@ -85,7 +114,7 @@ class TestIncrementalTables:
         assert [sorted(row.id for row in rows.collect()) for rows in unseen] == [[1, 9], [], [-5], [20], [7]]
 
     def test_lookups_open_neither_distant_batches_nor_untouched_partitions(self, spark, table, tmp_path):
-        log = DistinctLog(spark, str(tmp_path / "log"), "id BIGINT", "id")
+        log = DistinctLog(spark, str(tmp_path / "log"), "id")
         totals = KeyedTable(spark, str(tmp_path / "totals"), self.SCHEMA, ["name"], partition_by="name")
         for batch in range(2):
             log.append_unseen(table("id BIGINT", [(batch,)]), batch)
@@ -108,6 +137,16 @@ class TestIncrementalTables:
 
         assert {Path(path).parent.name for path in stored.read().inputFiles()} == {"batch=3", "batch=4"}
 
+    def test_compaction_rewrites_only_the_partitions_that_changed(self, spark, table, tmp_path):
+        totals = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["name"], partition_by="name", compact_after=2)
+
+        for batch, names in enumerate([["may", "june", "july", ""], ["june"], ["july"], ["july"], ["a/b"]]):
+            totals.accumulate(table(self.SCHEMA, [(name, 1) for name in names]), batch)
+
+        assert dict(totals.read().collect()) == {"": 1, "may": 1, "june": 2, "july": 3, "a/b": 1}
+        written_by = sorted(Path(path).parents[1].name for path in totals.read().inputFiles())
+        assert written_by == ["batch=0", "batch=0", "batch=2", "batch=4", "batch=4"]
+
     def test_batches_out_of_order_are_refused(self, spark, table, tmp_path):
         stored = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["name"])
         stored.upsert(table(self.SCHEMA, [("a", 1)]), 5)

@@ -110,7 +110,7 @@ def test_each_request_is_answered_or_rejected_once(
     if endpoint == "rank":
         # All valid entries of the made-up requests have the same features, and hence the same lift.
         reached = ~(requests.min_uplift > max(responses.tau.max(), 0))
-        lengths = lengths.clip(upper=requests.top_k).where(reached, 0)
+        lengths = lengths.astype(float).clip(upper=requests.top_k).where(reached, 0)
     assert responses.groupby("request_id").size().to_dict() == lengths[lengths > 0].to_dict()
     assert sorted(job.rejected.read().toPandas().request_id) == sorted(requests.index[requests.status != "ok"])
 

@@ -21,6 +21,10 @@ class Labels:
     outcome: str
     truth: str
 
+    @property
+    def names(self) -> tuple[str, str, str]:
+        return self.treatment, self.outcome, self.truth
+
 
 @dataclass(frozen=True)
 class FeatureSet:

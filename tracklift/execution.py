@@ -1,26 +1,45 @@
 """Small helpers for submitting Spark work."""
 
+import logging
+import time
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 MAX_CONCURRENT_ACTIONS = 16
 
 
-def run_together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions at once, so one fills the cores that another leaves idle.
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives ``submit(function, *arguments)``, which starts Spark work beside the caller's own.
 
-    Results come back in the order of ``tasks``. The caller's job group and scheduler pool carry over.
+    The caller's job group and scheduler pool carry over. The block ends when all work has, and fails if any did.
     """
+    submitted = []
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+
+        def submit(function: Callable[..., Any], *arguments: Any) -> Future:
+            submitted.append(pool.submit(inheritable_thread_target(spark)(function), *arguments))
+            return submitted[-1]
+
+        yield submit
+    for work in submitted:
+        work.result()
+
+
+def run_together(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so one fills the cores that another leaves idle, and list the results."""
     if len(tasks) <= 1:
         return [task() for task in tasks]
-    with ThreadPoolExecutor(min(len(tasks), MAX_CONCURRENT_ACTIONS)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
-        return [future.result() for future in futures]
+    with in_background(spark) as submit:
+        started = [submit(task) for task in tasks]
+    return [work.result() for work in started]
 
 
 @contextmanager
@@ -33,6 +52,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def logged(step: str) -> Iterator[None]:
+    """Log when a block or, as a decorator, a function starts, and how long it took."""
+    log.info("%s: started", step)
+    started = time.monotonic()
+    yield
+    log.info("%s: finished in %.1f s", step, time.monotonic() - started)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width that the session's owner chose for shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def partitions_for(spark: SparkSession, row_count: int, min_rows: int, max_rows: int) -> int:
+    """The session's shuffle width, narrowed or widened until a partition holds ``min_rows`` to ``max_rows``."""
+    return max(min(shuffle_partitions(spark), row_count // min_rows), row_count // max_rows + 1)

@@ -4,8 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tracklift.columns import CAMPAIGN_LABELS, Labels
-from tracklift.functions.numeric import ColumnOrName, as_column, clip
-from tracklift.functions.sql_text import quoted
+from tracklift.functions.basics import ColumnOrName, as_column
+from tracklift.functions.numeric import clip, or_zero
 
 # The fewest rows that each arm needs before a lift model is trained.
 MIN_ARM_ROWS = 10
@@ -17,21 +17,20 @@ RESIDUAL_EFFECT_LIMIT = 500.0
 
 def is_usable(labels: Labels = CAMPAIGN_LABELS) -> Column:
     """True for rows that belong to an arm and have an outcome."""
-    treatment, outcome = quoted(labels.treatment), quoted(labels.outcome)
-    return F.expr(f"{treatment} IN (0, 1) AND {outcome} IS NOT NULL AND NOT isnan({outcome})")
+    return F.col(labels.treatment).isin(0, 1) & F.isnotnull(labels.outcome) & ~F.isnan(labels.outcome)
 
 
 def arm_comparison(labels: Labels = CAMPAIGN_LABELS) -> list[Column]:
     """Aggregates of usable rows: arm sizes, promotion rate, arm means, and their gap (0 if an arm is empty)."""
-    treatment, outcome = quoted(labels.treatment), quoted(labels.outcome)
-    treated_mean, control_mean = (f"avg(IF({treatment} = {arm}, {outcome}, NULL))" for arm in (1, 0))
+    arm, outcome = F.col(labels.treatment), F.col(labels.outcome)
+    treated_mean, control_mean = F.avg(F.when(arm == 1, outcome)), F.avg(F.when(arm == 0, outcome))
     return [
-        F.expr(f"count_if({treatment} = 1) AS treated_count"),
-        F.expr(f"count_if({treatment} = 0) AS control_count"),
-        F.expr(f"avg({treatment}) AS promotion_rate"),
-        F.expr(f"{treated_mean} AS treated_mean"),
-        F.expr(f"{control_mean} AS control_mean"),
-        F.expr(f"coalesce({treated_mean} - {control_mean}, 0D) AS observed_uplift"),
+        F.count_if(arm == 1).alias("treated_count"),
+        F.count_if(arm == 0).alias("control_count"),
+        F.avg(arm).alias("promotion_rate"),
+        treated_mean.alias("treated_mean"),
+        control_mean.alias("control_mean"),
+        or_zero(treated_mean - control_mean).alias("observed_uplift"),
     ]
 
 

@@ -1,14 +1,17 @@
-"""The business's composite measures of a track."""
+"""The business's measures of a track and of a promotion."""
 
+import operator
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tracklift.functions.sql_text import double, present
+from tracklift.functions.basics import ColumnOrName, as_column
+from tracklift.functions.numeric import nan_to_null, or_zero
 
 # What one action of each kind is worth, in streams.
-ENGAGEMENT_WEIGHTS = {"streams": 1, "saves": 5, "likes": 2, "shares": 8}
+ENGAGEMENT_WEIGHTS = {"streams": 1.0, "saves": 5.0, "likes": 2.0, "shares": 8.0}
 
 # Ingredients of the quality score: their weight, and the value assumed when a table lacks the column.
 QUALITY_TERMS = {
@@ -20,18 +23,35 @@ QUALITY_TERMS = {
 
 def engagement_index() -> Column:
     """The weighted sum of a row's ``streams``, ``saves``, ``likes`` and ``shares``."""
-    return F.expr(" + ".join(f"{double(weight)} * {name}" for name, weight in ENGAGEMENT_WEIGHTS.items()))
+    return reduce(operator.add, (weight * F.col(name) for name, weight in ENGAGEMENT_WEIGHTS.items()))
 
 
 def engagement_prediction() -> Column:
     """A naive forecast from ``engagement_index`` and ``streams``; a baseline for the models to beat."""
-    return F.expr("0.9D * engagement_index + 0.1D * streams")
+    return 0.9 * F.col("engagement_index") + 0.1 * F.col("streams")
 
 
 def track_quality(columns: Collection[str]) -> Column:
     """The quality score of a table with these ``columns``. It is null where an ingredient is missing."""
     terms = [
-        f"{double(weight)} * {present(name) if name in columns else double(assumed)}"
+        weight * (nan_to_null(name) if name in columns else F.lit(assumed))
         for name, (weight, assumed) in QUALITY_TERMS.items()
     ]
-    return F.expr(" + ".join(terms))
+    return reduce(operator.add, terms)
+
+
+def budget(columns: Collection[str]) -> Column:
+    """The promotion budget in a table with these ``columns``; 0 where the value or the whole column is missing."""
+    return or_zero(nan_to_null("promotion_budget_usd")) if "promotion_budget_usd" in columns else F.lit(0.0)
+
+
+def per_dollar(gain: ColumnOrName, spent: ColumnOrName) -> Column:
+    """What a dollar brought; 0 where nothing was spent."""
+    spent = as_column(spent)
+    return F.when(spent > 0, as_column(gain) / spent).otherwise(0.0)
+
+
+def reaches_minimum(lift: ColumnOrName, minimum: Column | float) -> Column:
+    """Whether ``lift`` is worth a slot. Only a ``minimum`` above 0 is a limit; any other lets negative lifts pass."""
+    minimum = nan_to_null(F.lit(minimum))
+    return F.when(minimum > 0, as_column(lift) >= minimum).otherwise(True)

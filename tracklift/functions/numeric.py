@@ -1,27 +1,46 @@
 """Arithmetic that is safe on missing values and zero divisors."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
+from tracklift.functions.basics import ColumnOrName, as_column
 
 # Beyond this logit a probability is 0 or 1 for every practical purpose.
 LOGIT_LIMIT = 20.0
 
 
-def as_column(column: ColumnOrName) -> Column:
-    return F.col(column) if isinstance(column, str) else column
+def nan_to_null(column: ColumnOrName) -> Column:
+    """``column`` as a double, with null for NaN, which Spark would sort above all numbers and let poison sums."""
+    return F.nanvl(column, F.expr("CAST(NULL AS DOUBLE)"))
 
 
-def nan_to_null(column: ColumnOrName) -> Column:
-    """Spark sorts NaN above every number and lets it poison aggregates; null behaves as "missing" should."""
-    return F.nanvl(column, F.lit(None))
+def finite(column: ColumnOrName) -> Column:
+    """``column`` as a double, with null for NaN and for the infinities."""
+    value = as_column(column).cast("double")
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def or_zero(column: ColumnOrName) -> Column:
     return F.coalesce(column, F.lit(0))
 
 
+def total(column: ColumnOrName) -> Column:
+    """The sum of ``column``, which is 0 rather than null without values."""
+    return or_zero(F.sum(column))
+
+
+def varies(column: ColumnOrName) -> Column:
+    """Aggregate: whether the values differ. The deviation of equal values may be rounding noise rather than 0."""
+    return F.min(column) < F.max(column)
+
+
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division, exact where going through doubles would not be."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def safe_rate(numerator: ColumnOrName, divisor: ColumnOrName) -> Column:
     """``numerator / divisor``: 0 where the divisor is 0 or null, otherwise null where the numerator is."""
     divisor = as_column(divisor)

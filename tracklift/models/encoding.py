@@ -4,8 +4,10 @@ Text compares exactly, and a null or unseen value sets no indicator. Numbers are
 deviations from the training mean, which also stands in for missing ones.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import groupby
 from typing import Any
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
@@ -15,11 +17,15 @@ from pyspark.sql import functions as F
 
 from tracklift.columns import FeatureSet
 from tracklift.execution import run_together
-from tracklift.functions.sql_text import double, finite, present, quoted, text
+from tracklift.functions.basics import ColumnOrName, constant_array, named
+from tracklift.functions.numeric import finite
 from tracklift.operators.scaling import Scale, fit_scales
 from tracklift.sources import files
+from tracklift.sources.schemas import DOUBLE, TEXT, schema_of
 from tracklift.sources.tables import require_columns, write_table
 
+log = logging.getLogger(__name__)
+
 # The column that holds a row's feature vector while a model works on it.
 FEATURES = "_features"
 
@@ -30,20 +36,6 @@ MAX_DENSE_INDICATORS = 64
 _MAX_DEVIATIONS = 1e12
 
 
-def _indicators(columns: Sequence[str]) -> str:
-    """SQL for the array of a row's ``column=value`` indicator names; a null value gives a null element."""
-    names = ", ".join(f"{text(column + '=')} || {quoted(column)}" for column in columns)
-    return f"CAST(array({names}) AS ARRAY<STRING>)"
-
-
-def _count_indicators(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.selectExpr(f"explode({_indicators(columns)}) AS feature").dropna().groupBy("feature").count()
-
-
-def _scales_from(document: dict[str, Any]) -> dict[str, Scale]:
-    return {column: Scale(**scale) for column, scale in document["scales"].items()}
-
-
 @dataclass(frozen=True)
 class TableEncoding:
     """Encodes to one row per feature. The categories stay in a table, so there may be any number of them."""
@@ -73,14 +65,14 @@ class TableEncoding:
         """``key``, ``feature`` and ``encoded``: a row for each numeric feature and each indicator that is set."""
         require_columns(rows, [key, *self.categorical, *self.scales])
         encoded = (
-            rows.selectExpr(quoted(key), f"explode({_indicators(self.categorical)}) AS feature")
+            rows.select(key, F.explode(_indicator_names(self.categorical)).alias("feature"))
             .join(self.indicators, "feature", "left_semi")
-            .selectExpr(quoted(key), "feature", "1D AS encoded")
+            .select(key, "feature", F.lit(1.0).alias("encoded"))
         )
         if not self.scales:
             return encoded
-        pairs = ", ".join(f"{text(name)}, {scale.standardized(present(name))}" for name, scale in self.scales.items())
-        return encoded.union(rows.selectExpr(quoted(key), f"stack({len(self.scales)}, {pairs})"))
+        numbers = rows.select(key, *(scale.standardized(name).alias(name) for name, scale in self.scales.items()))
+        return encoded.unionByName(numbers.unpivot(key, None, "feature", "encoded"))
 
 
 @dataclass(frozen=True)
@@ -100,14 +92,16 @@ class VectorEncoder:
         """A model has a fixed width, so only the ``max_categories`` most frequent values get an indicator."""
         if not features.names:
             raise ValueError("There are no features to train on")
-        numbers = rows.selectExpr(*(f"{finite(name)} AS {quoted(name)}" for name in features.numeric))
+        numbers = rows.select(named({name: finite(name) for name in features.numeric}))
         frequent = _count_indicators(rows, features.categorical).orderBy(F.desc("count"), "feature")
-        scales, kept = run_together(
+        scales, found = run_together(
             rows.sparkSession,
             lambda: fit_scales(numbers, features.numeric, population=True),
-            lambda: frequent.take(max_categories) if features.categorical else [],
+            lambda: frequent.take(max_categories + 1) if features.categorical else [],
         )
-        return cls(features.categorical, tuple(sorted(row.feature for row in kept)), scales, clamp)
+        if len(found) > max_categories:
+            log.warning("More than %d text values; the rarer ones count as unseen", max_categories)
+        return cls(features.categorical, tuple(sorted(row.feature for row in found[:max_categories])), scales, clamp)
 
     @classmethod
     def from_document(cls, document: dict[str, Any]) -> "VectorEncoder":
@@ -128,28 +122,54 @@ class VectorEncoder:
     @property
     def slot_columns(self) -> list[str]:
         """The input column behind each element of the vector."""
-        return [*self.scales, *(indicator.partition("=")[0] for indicator in self.indicators)]
+        return [*self.scales, *map(_column_of, self.indicators)]
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``FEATURES``. A row's vector depends on that row alone, so ``rows`` may be a stream."""
-        require_columns(rows, self.columns)
-        numbers = [self._standardized(column) for column in self.scales]
+    def transform(self, rows: DataFrame, derived: Mapping[str, Column] | None = None) -> DataFrame:
+        """Add the column ``FEATURES``. A row's vector depends on that row alone, so ``rows`` may be a stream.
+
+        Numeric inputs named in ``derived`` are taken from these expressions instead of from columns.
+
+        The vector is built with array functions. One expression per slot would generate a method too long for the JVM
+        to compile, and scoring would be interpreted.
+        """
+        derived = derived or {}
+        require_columns(rows, [name for name in self.columns if name not in derived])
+        numbers = self._standardized([derived.get(name, name) for name in self.scales])
         if len(self.indicators) <= MAX_DENSE_INDICATORS:
-            tests = (indicator.partition("=") for indicator in self.indicators)
-            flags = [f"string({quoted(column)}) <=> {text(value)}" for column, _, value in tests]
-            return with_features(rows, _dense_vector(numbers + flags), len(self.slots))
-        parts = rows.withColumns({"_numbers": _dense_vector(numbers), "_names": F.expr(_indicators(self.categorical))})
+            return with_features(rows, array_to_vector(F.concat(numbers, *self._flags())), len(self.slots))
+        parts = rows.withColumns({"_numbers": array_to_vector(numbers), "_names": _indicator_names(self.categorical)})
         parts = CountVectorizerModel.from_vocabulary(list(self.indicators), "_names", "_flags").transform(parts)
-        widths = {"_numbers": len(numbers), "_flags": len(self.indicators)}
+        widths = {"_numbers": len(self.scales), "_flags": len(self.indicators)}
         return assemble(parts, widths).drop("_names", *widths)
 
-    def _standardized(self, column: str) -> str:
-        scale = self.scales[column]
-        low, high = -_MAX_DEVIATIONS, _MAX_DEVIATIONS
-        if self.clamp and scale.mean is not None:
+    def _standardized(self, values: Sequence[ColumnOrName]) -> Column:
+        def standardized(value: Column, scale: Column) -> Column:
+            deviations = F.least(F.greatest((value - scale["mean"]) / scale["std"], scale["low"]), scale["high"])
+            # Single precision drops the last bits, which vary with the order in which upstream sums were added up.
+            return F.when(finite(value).isNotNull(), deviations.cast("float").cast("double")).otherwise(0.0)
+
+        limits = [self._limits(scale) for scale in self.scales.values()]
+        scales = constant_array(limits, schema_of(mean=DOUBLE, std=DOUBLE, low=DOUBLE, high=DOUBLE))
+        return F.zip_with(F.array(*values).cast("array<double>"), scales, standardized)
+
+    def _limits(self, scale: Scale) -> dict[str, float | None]:
+        if scale.mean is None:
+            low = high = 0.0
+        elif self.clamp:
             low, high = ((edge - scale.mean) / scale.std for edge in (scale.minimum, scale.maximum))
-        # Single precision drops the last bits, which vary with the order in which upstream sums were added up.
-        return f"CAST(least(greatest({scale.standardized(finite(column))}, {double(low)}), {double(high)}) AS FLOAT)"
+        else:
+            low, high = -_MAX_DEVIATIONS, _MAX_DEVIATIONS
+        return {"mean": scale.mean, "std": scale.std, "low": low, "high": high}
+
+    def _flags(self) -> list[Column]:
+        """An array of zeros and at most one 1 for each text feature."""
+
+        def flags(column: str, values: Sequence[str]) -> Column:
+            text = F.col(column).cast("string")
+            return F.transform(constant_array(values, TEXT), lambda value: F.when(value == text, 1.0).otherwise(0.0))
+
+        per_column = groupby(self.indicators, _column_of)
+        return [flags(column, [name.partition("=")[2] for name in names]) for column, names in per_column]
 
 
 def with_features(rows: DataFrame, vector: Column, width: int) -> DataFrame:
@@ -170,5 +190,18 @@ def _of_width(width: int) -> dict[str, Any]:
     return {"ml_attr": {"num_attrs": width}}
 
 
-def _dense_vector(values: Sequence[str]) -> Column:
-    return array_to_vector(F.expr(f"CAST(array({', '.join(f'double({value})' for value in values)}) AS ARRAY<DOUBLE>)"))
+def _indicator_names(columns: Sequence[str]) -> Column:
+    """The array of a row's ``column=value`` indicator names; a null value gives a null element."""
+    return F.array(*(F.concat(F.lit(f"{column}="), column) for column in columns)).cast("array<string>")
+
+
+def _column_of(indicator: str) -> str:
+    return indicator.partition("=")[0]
+
+
+def _count_indicators(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select(F.explode(_indicator_names(columns)).alias("feature")).dropna().groupBy("feature").count()
+
+
+def _scales_from(document: dict[str, Any]) -> dict[str, Scale]:
+    return {column: Scale(**scale) for column, scale in document["scales"].items()}

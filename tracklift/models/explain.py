@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tracklift.functions.numeric import safe_rate
 from tracklift.models.encoding import FEATURES
 from tracklift.models.outcome import OutcomeModel
 from tracklift.models.shapley import AdditiveModel, Leaf, Turn
@@ -40,7 +41,7 @@ def split_importance(spark: SparkSession, model: OutcomeModel) -> DataFrame:
 
 def most_important(importance: DataFrame, count: int) -> DataFrame:
     ranked = top_rows(importance, "importance", count, "importance_rank", ties=["feature"])
-    return ranked.selectExpr("CAST(importance_rank AS INT)", "feature", "importance")
+    return ranked.select(F.col("importance_rank").cast("int"), "feature", "importance")
 
 
 def attributions(model: OutcomeModel, rows: DataFrame, key: str = "track_id") -> DataFrame:
@@ -75,14 +76,14 @@ def attributions(model: OutcomeModel, rows: DataFrame, key: str = "track_id") ->
 
 def attribution_summary(explained: DataFrame) -> DataFrame:
     """Per ``feature`` of ``attributions``: its mean and mean absolute contribution, and the latter's share."""
-    share = "try_divide(mean_absolute_contribution, sum(mean_absolute_contribution) OVER ())"
+    of_all_features = F.sum("mean_absolute_contribution").over(Window.partitionBy())
     return (
         explained.groupBy("feature")
         .agg(
-            F.expr("avg(contribution) AS mean_contribution"),
-            F.expr("avg(abs(contribution)) AS mean_absolute_contribution"),
+            F.avg("contribution").alias("mean_contribution"),
+            F.avg(F.abs("contribution")).alias("mean_absolute_contribution"),
         )
-        .selectExpr("*", f"coalesce({share}, 0D) AS importance")
+        .withColumn("importance", safe_rate("mean_absolute_contribution", of_all_features))
     )
 
 

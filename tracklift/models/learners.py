@@ -1,32 +1,26 @@
 """Meta-learners that estimate each track's lift from campaigns in which only one outcome per track is seen.
 
-``t_learner``
-    One outcome model per arm; the lift is their difference.
-``s_learner``
-    One outcome model that also sees the treatment; the lift is what switching the treatment changes.
-``x_learner``
-    Imputes every track's effect with the other arm's outcome model, learns these effects per arm, and blends the two
-    by propensity (Kuenzel et al., 2019). It copes best with a small promoted arm.
-``r_learner``
-    Learns the effect from what outcome and propensity models leave unexplained (Nie and Wager, 2021).
-
-The learners are built from named parts. A part that several of them need is fitted once, and parts that do not
-depend on each other are fitted at the same time.
+A learner is a way of combining named parts, each a Spark ML regressor or classifier. A part that several learners
+need is fitted once, and parts that do not depend on each other are fitted at the same time.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+import logging
+from abc import abstractmethod
+from collections.abc import Callable, Collection, Mapping, Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import ClassVar
 
+from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklift.columns import CAMPAIGN_LABELS, FeatureSet, Labels
-from tracklift.execution import run_together
+from tracklift.execution import in_background, run_together
 from tracklift.functions.arms import MIN_ARM_ROWS, blended_effect, is_usable, residual_effect
-from tracklift.functions.numeric import non_negative
-from tracklift.functions.sql_text import finite
+from tracklift.functions.numeric import finite
 from tracklift.models.artifacts import Artifact
 from tracklift.models.encoding import FEATURES, VectorEncoder, assemble
 from tracklift.models.outcome import OutcomeModel
@@ -35,14 +29,9 @@ from tracklift.models.regressors import ModelSettings, Regressor, fit_regressor
 from tracklift.models.training_data import encoded_for_training
 from tracklift.operators.features import training_set
 
-Parts = Mapping[str, Regressor | Propensity]
+log = logging.getLogger(__name__)
 
-LEARNER_PARTS = {
-    "t_learner": ("control", "treated"),
-    "s_learner": ("pooled",),
-    "x_learner": ("control", "treated", "propensity", "control_effect", "treated_effect"),
-    "r_learner": ("control", "marginal", "propensity", "residual_effect"),
-}
+Part = Regressor | Propensity
 
 # Effects are smoother and noisier than outcomes, so their models get half the trees and at most this depth.
 MAX_EFFECT_DEPTH = 6
@@ -50,77 +39,118 @@ MAX_EFFECT_DEPTH = 6
 _TRAINING_LABELS = replace(CAMPAIGN_LABELS, treatment="treatment", outcome="outcome")
 
 
-@dataclass(frozen=True)
-class LiftModel:
-    """A fitted learner."""
+class LiftModel(Model):
+    """A fitted learner.
 
-    learner: str
-    encoder: VectorEncoder
-    settings: ModelSettings
-    parts: Parts
+    ``transform`` adds the expected outcomes ``mu_0`` (unpromoted) and ``mu_1`` (promoted) and their difference ``ite``.
+    Every row gets finite values from its own features, so the input may be a stream.
+    """
+
+    learner: ClassVar[str]
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "LiftModel":
+    # A part comes after the parts that it is trained from.
+    part_names: ClassVar[tuple[str, ...]]
+
+    def __init__(self, encoder: VectorEncoder, settings: ModelSettings, parts: Mapping[str, Part]):
+        super().__init__()
+        self.encoder = encoder
+        self.settings = settings
+        self.parts = {name: parts[name] for name in self.part_names}
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "LiftModel":
         saved = Artifact.load(spark, path)
         require_learner(saved.kind)
         parts = {
             name: (Propensity if name == "propensity" else Regressor)(tuple(stages))
             for name, stages in saved.parts.items()
         }
-        return cls(saved.kind, saved.encoder, saved.settings, parts)
+        return LEARNERS[saved.kind](saved.encoder, saved.settings, parts)
 
     def save(self, spark: SparkSession, path: str) -> None:
         stages = {name: part.stages for name, part in self.parts.items()}
         Artifact(self.learner, self.encoder, self.settings, stages).save(spark, path)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the expected outcomes ``mu_0`` (unpromoted) and ``mu_1`` (promoted) and their difference ``ite``.
-
-        The X-learner also adds ``tau_0``, ``tau_1`` and ``propensity``; the R-learner ``outcome_pred``,
-        ``propensity`` and ``tau``. Every row gets finite values from its own features, so ``rows`` may be a stream.
-        """
-        predict = {
-            "t_learner": self._predict_per_arm,
-            "s_learner": self._predict_pooled,
-            "x_learner": self._predict_blended,
-            "r_learner": self._predict_from_residuals,
-        }[self.learner]
-        return predict(self.encoder.transform(rows)).drop(FEATURES)
-
     def promoted_arm_model(self) -> OutcomeModel:
         """The outcome model of the promoted arm, which T- and X-learners have."""
         if "treated" not in self.parts:
             raise ValueError(f"The {self.learner} has no outcome model of the promoted arm")
         return OutcomeModel(self.encoder, self.parts["treated"])
 
-    def _predict_per_arm(self, rows: DataFrame) -> DataFrame:
-        rows = _predict_outcome(self.parts["control"], rows, "mu_0")
-        return _predict_outcome(self.parts["treated"], rows, "mu_1").withColumn("ite", F.expr("mu_1 - mu_0"))
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return self._predict(self.encoder.transform(dataset)).drop(FEATURES)
+
+    @abstractmethod
+    def _predict(self, encoded: DataFrame) -> DataFrame:
+        """Add the learner's columns to rows that have their feature vector."""
+
+
+class TLearnerModel(LiftModel):
+    """One outcome model per arm; the lift is their difference."""
+
+    learner = "t_learner"
+    part_names = ("control", "treated")
+
+    def _predict(self, encoded: DataFrame) -> DataFrame:
+        rows = _predict_outcome(self.parts["control"], encoded, "mu_0")
+        rows = _predict_outcome(self.parts["treated"], rows, "mu_1")
+        return rows.withColumn("ite", F.col("mu_1") - F.col("mu_0"))
+
+
+class SLearnerModel(LiftModel):
+    """One outcome model that also sees the treatment; the lift is what switching the treatment changes."""
 
-    def _predict_pooled(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumnRenamed(FEATURES, "_track")
+    learner = "s_learner"
+    part_names = ("pooled",)
+
+    def _predict(self, encoded: DataFrame) -> DataFrame:
+        rows = encoded.withColumnRenamed(FEATURES, "_track")
         for arm in (0, 1):
             in_arm = _with_treatment_terms(rows, "_track", len(self.encoder.slots), F.lit(arm))
             rows = _predict_outcome(self.parts["pooled"], in_arm, f"mu_{arm}")
-        return rows.drop("_track").withColumn("ite", F.expr("mu_1 - mu_0"))
+        return rows.drop("_track").withColumn("ite", F.col("mu_1") - F.col("mu_0"))
+
 
-    def _predict_blended(self, rows: DataFrame) -> DataFrame:
-        rows = _predict_outcome(self.parts["control"], rows, "mu_0")
+class XLearnerModel(LiftModel):
+    """Learns each arm's effects from the other arm's outcome model, and blends the two (Kuenzel et al., 2019).
+
+    It copes best with a small promoted arm. Also adds the arms' effects ``tau_0`` and ``tau_1``, and ``propensity``.
+    """
+
+    learner = "x_learner"
+    part_names = ("control", "treated", "propensity", "control_effect", "treated_effect")
+
+    def _predict(self, encoded: DataFrame) -> DataFrame:
+        rows = _predict_outcome(self.parts["control"], encoded, "mu_0")
         rows = self.parts["control_effect"].predict(rows, "tau_0")
         rows = self.parts["treated_effect"].predict(rows, "tau_1")
         rows = self.parts["propensity"].predict(rows, "propensity")
         rows = rows.withColumn("ite", blended_effect("propensity", "tau_1", "tau_0"))
-        return rows.withColumn("mu_1", F.expr("mu_0 + ite"))
+        return rows.withColumn("mu_1", F.col("mu_0") + F.col("ite"))
+
 
-    def _predict_from_residuals(self, rows: DataFrame) -> DataFrame:
-        rows = _predict_outcome(self.parts["control"], rows, "mu_0")
+class RLearnerModel(LiftModel):
+    """Learns the effect from what outcome and propensity models leave unexplained (Nie and Wager, 2021).
+
+    Also adds ``outcome_pred``, ``propensity`` and ``tau``, the effect before ``mu_1`` is kept from going negative.
+    """
+
+    learner = "r_learner"
+    part_names = ("control", "marginal", "propensity", "residual_effect")
+
+    def _predict(self, encoded: DataFrame) -> DataFrame:
+        rows = _predict_outcome(self.parts["control"], encoded, "mu_0")
         rows = self.parts["marginal"].predict(rows, "outcome_pred")
         rows = self.parts["propensity"].predict(rows, "propensity")
         rows = self.parts["residual_effect"].predict(rows, "tau")
-        return rows.withColumn("mu_1", F.expr("greatest(mu_0 + tau, 0D)")).withColumn("ite", F.expr("mu_1 - mu_0"))
+        rows = rows.withColumn("mu_1", F.greatest(F.col("mu_0") + F.col("tau"), F.lit(0.0)))
+        return rows.withColumn("ite", F.col("mu_1") - F.col("mu_0"))
 
 
-def require_learner(name: str, choices: Sequence[str] = tuple(LEARNER_PARTS)) -> None:
+LEARNERS = {model.learner: model for model in (TLearnerModel, SLearnerModel, XLearnerModel, RLearnerModel)}
+
+
+def require_learner(name: str, choices: Collection[str] = LEARNERS) -> None:
     if name not in choices:
         raise ValueError(f"Unknown learner {name!r}; choose from {', '.join(choices)}")
 
@@ -149,7 +179,7 @@ def fit_learners(
     for learner in learners:
         require_learner(learner)
     spark = rows.sparkSession
-    examples = training_set(rows, features, labels).where(f"{finite('outcome')} IS NOT NULL")
+    examples = training_set(rows, features, labels).where(finite("outcome").isNotNull())
     (control_rows, treated_rows), encoder = run_together(
         spark,
         examples.selectExpr("count_if(treatment = 0)", "count_if(treatment = 1)").first,
@@ -160,19 +190,18 @@ def fit_learners(
             f"Each arm needs at least {MIN_ARM_ROWS} training rows; "
             f"there are {treated_rows} promoted and {control_rows} unpromoted"
         )
+    log.info("Fitting %s on %d promoted and %d unpromoted rows", ", ".join(learners), treated_rows, control_rows)
 
-    row_count = control_rows + treated_rows
-    needed = {part for learner in learners for part in LEARNER_PARTS[learner]}
-    parts = {}
-    with encoded_for_training(examples, row_count, encoder, ["treatment", "outcome"]) as encoded:
-        trainer = _PartTrainer(encoded, row_count, len(encoder.slots), settings, parts)
-        for wave in trainer.waves():
-            names = [name for name in wave if name in needed]
-            parts.update(zip(names, run_together(spark, *(wave[name] for name in names))))
-    return {
-        learner: LiftModel(learner, encoder, settings, {name: parts[name] for name in LEARNER_PARTS[learner]})
-        for learner in learners
-    }
+    row_count, started = control_rows + treated_rows, {}
+    with (
+        encoded_for_training(examples, row_count, encoder, ["treatment", "outcome"], ["treatment"]) as encoded,
+        in_background(spark) as submit,
+    ):
+        recipes = _PartTrainer(encoded, row_count, len(encoder.slots), settings, started).recipes()
+        for name in dict.fromkeys(part for learner in learners for part in LEARNERS[learner].part_names):
+            started[name] = submit(recipes[name])
+    parts = {name: work.result() for name, work in started.items()}
+    return {learner: LEARNERS[learner](encoder, settings, parts) for learner in learners}
 
 
 def with_residual_targets(predicted: DataFrame, labels: Labels = CAMPAIGN_LABELS) -> DataFrame:
@@ -184,29 +213,26 @@ def with_residual_targets(predicted: DataFrame, labels: Labels = CAMPAIGN_LABELS
 
 @dataclass(frozen=True)
 class _PartTrainer:
-    """Fits single parts. The effect models find the parts of the first wave in ``fitted``."""
+    """Fits single parts. An effect model waits for the parts it is trained from, which it finds in ``started``."""
 
     encoded: DataFrame
     row_count: int
     width: int
     settings: ModelSettings
-    fitted: Parts
-
-    def waves(self) -> list[dict[str, Callable[[], Regressor | Propensity]]]:
-        return [
-            {
-                "control": partial(self.outcome, self.arm(0)),
-                "treated": partial(self.outcome, self.arm(1)),
-                "marginal": partial(self.outcome, self.encoded),
-                "pooled": self.pooled_outcome,
-                "propensity": partial(fit_propensity, self.encoded, "treatment", self.row_count, WEIGHTING_TOLERANCE),
-            },
-            {
-                "control_effect": partial(self.imputed_effect, 0, "treated", "counterfactual - outcome"),
-                "treated_effect": partial(self.imputed_effect, 1, "control", "outcome - counterfactual"),
-                "residual_effect": self.effect_from_residuals,
-            },
-        ]
+    started: Mapping[str, Future]
+
+    def recipes(self) -> dict[str, Callable[[], Part]]:
+        outcome, counterfactual = F.col("outcome"), F.col("counterfactual")
+        return {
+            "control": partial(self.outcome, self.arm(0)),
+            "treated": partial(self.outcome, self.arm(1)),
+            "marginal": partial(self.outcome, self.encoded),
+            "pooled": self.pooled_outcome,
+            "propensity": partial(fit_propensity, self.encoded, "treatment", self.row_count, WEIGHTING_TOLERANCE),
+            "control_effect": partial(self.imputed_effect, 0, "treated", counterfactual - outcome),
+            "treated_effect": partial(self.imputed_effect, 1, "control", outcome - counterfactual),
+            "residual_effect": self.effect_from_residuals,
+        }
 
     @property
     def effect_settings(self) -> ModelSettings:
@@ -214,7 +240,7 @@ class _PartTrainer:
         return replace(self.settings, trees=trees, depth=depth)
 
     def arm(self, treatment: int) -> DataFrame:
-        return self.encoded.where(f"treatment = {treatment}")
+        return self.encoded.where(F.col("treatment") == treatment)
 
     def outcome(self, rows: DataFrame) -> Regressor:
         return fit_regressor(rows, F.col("outcome"), self.settings)
@@ -222,19 +248,19 @@ class _PartTrainer:
     def pooled_outcome(self) -> Regressor:
         return self.outcome(_with_treatment_terms(self.encoded, FEATURES, self.width, F.col("treatment")))
 
-    def imputed_effect(self, treatment: int, other_arm: str, effect: str) -> Regressor:
-        rows = _predict_outcome(self.fitted[other_arm], self.arm(treatment), "counterfactual")
-        return fit_regressor(rows, F.expr(effect), self.effect_settings)
+    def imputed_effect(self, treatment: int, other_arm: str, effect: Column) -> Regressor:
+        rows = _predict_outcome(self.started[other_arm].result(), self.arm(treatment), "counterfactual")
+        return fit_regressor(rows, effect, self.effect_settings)
 
     def effect_from_residuals(self) -> Regressor:
-        rows = self.fitted["marginal"].predict(self.encoded, "expected")
-        rows = self.fitted["propensity"].predict(rows, "propensity")
+        rows = self.started["marginal"].result().predict(self.encoded, "expected")
+        rows = self.started["propensity"].result().predict(rows, "propensity")
         effect, weight = residual_effect(_TRAINING_LABELS, "expected", "propensity")
         return fit_regressor(rows, effect, self.effect_settings, weight)
 
 
 def _predict_outcome(regressor: Regressor, encoded: DataFrame, output: str) -> DataFrame:
-    return regressor.predict(encoded, output).withColumn(output, non_negative(output))
+    return regressor.predict(encoded, output).withColumn(output, F.greatest(output, F.lit(0.0)))
 
 
 def _with_treatment_terms(rows: DataFrame, vector: str, width: int, treatment: Column) -> DataFrame:

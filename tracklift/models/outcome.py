@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracklift.columns import FeatureSet
 from tracklift.execution import run_together
-from tracklift.functions.sql_text import finite
+from tracklift.functions.numeric import finite
 from tracklift.models.encoding import FEATURES, VectorEncoder
 from tracklift.models.regressors import ModelSettings, Regressor, fit_regressor
 from tracklift.models.training_data import encoded_for_training
@@ -23,7 +23,7 @@ class OutcomeModel:
     @classmethod
     def fit(cls, rows: DataFrame, features: FeatureSet, outcome: str, settings: ModelSettings) -> "OutcomeModel":
         """Train on the rows that have an ``outcome``. Missing feature values drop no row."""
-        examples = rows.where(f"{finite(outcome)} IS NOT NULL")
+        examples = rows.where(finite(outcome).isNotNull())
         row_count, encoder = run_together(
             rows.sparkSession,
             examples.count,

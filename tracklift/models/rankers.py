@@ -20,15 +20,13 @@ from pyspark.sql import functions as F
 
 from tracklift.columns import RANKING_FEATURES
 from tracklift.execution import cached, run_together
-from tracklift.functions.sql_text import quoted
 from tracklift.models.artifacts import Artifact
 from tracklift.models.encoding import FEATURES, VectorEncoder
-from tracklift.models.outcome import OutcomeModel
 from tracklift.models.pair_gradients import LEVEL_COUNT, LEVELS_PER_UNIT, SCORE_LIMIT, newton_steps
 from tracklift.models.regressors import ESTIMATORS, ModelSettings, Regressor, fit_regressor, fit_stage
 from tracklift.models.spark_ml import as_ensemble
 from tracklift.models.training_data import encoded_for_training, in_key_order
-from tracklift.operators.features import ranking_matrix
+from tracklift.operators.features import ranking_inputs, ranking_matrix
 
 RANKERS = ("pairwise", "lambdamart", "pointwise")
 
@@ -63,9 +61,8 @@ class Ranker:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``ranking_score``, which depends on the row's features alone. Higher is better."""
-        matrix = ranking_matrix(rows.selectExpr("*", "struct(*) AS _row"), keep=["_row"])
-        scored = OutcomeModel(self.encoder, self.regressor).predict(matrix, "ranking_score")
-        return scored.select("_row.*", "ranking_score")
+        encoded = self.encoder.transform(rows, ranking_inputs(rows.columns))
+        return self.regressor.predict(encoded, "ranking_score").drop(FEATURES)
 
 
 def require_ranker(name: str) -> None:
@@ -89,10 +86,10 @@ def fit_rankers(
     for kind in kinds:
         require_ranker(kind)
     spark = labelled.sparkSession
-    list_name = f"to_json(struct({', '.join(map(quoted, by))}))" if by else "''"
-    listed = labelled.withColumns({"list_name": F.expr(list_name), "relevance": F.col("relevance").cast("int")})
+    list_name = F.to_json(F.struct(*by)) if by else F.lit("")
+    listed = labelled.withColumns({"list_name": list_name, "relevance": F.col("relevance").cast("int")})
     rows = ranking_matrix(listed, keep=_TRAINING_COLUMNS)
-    lists = rows.groupBy("list_name").agg(F.expr("count(*) AS size"), F.expr("sum(relevance) AS relevant"))
+    lists = rows.groupBy("list_name").agg(F.count("*").alias("size"), F.sum("relevance").alias("relevant"))
     (row_count, list_count, mixed_lists), encoder = run_together(
         spark,
         lists.selectExpr("coalesce(sum(size), 0)", "count(*)", "count_if(relevant > 0 AND relevant < size)").first,
@@ -137,7 +134,7 @@ class _PairBooster:
         trees = [self._fit_step("tree", scored)]
         while len(trees) < self.settings.trees:
             recent = Regressor((as_ensemble(spark, trees[settled_trees:], rate),))
-            scored = recent.predict(settled, "gain").withColumn("score", F.expr("score + gain")).drop("gain")
+            scored = recent.predict(settled, "gain").withColumn("score", F.col("score") + F.col("gain")).drop("gain")
             if len(trees) - settled_trees == TREES_PER_CHECKPOINT:
                 settled = scored = scored.checkpoint()
                 settled_trees = len(trees)
@@ -146,12 +143,12 @@ class _PairBooster:
 
     def _fit_step(self, stage: str, scored: DataFrame) -> Model:
         cell = ["list_name", "level", "relevance"]
-        level = f"CAST(rint(least(greatest(score, -{SCORE_LIMIT}), {SCORE_LIMIT}) * {LEVELS_PER_UNIT}) AS INT)"
-        placed = scored.selectExpr("*", f"{level} AS level")
+        bounded = F.least(F.greatest("score", F.lit(-SCORE_LIMIT)), F.lit(SCORE_LIMIT))
+        placed = scored.withColumn("level", F.rint(bounded * LEVELS_PER_UNIT).cast("int"))
         by_ndcg = self.by_ndcg
         steps = (
             placed.groupBy(cell)
-            .agg(F.expr("count(*) AS tracks"))
+            .agg(F.count("*").alias("tracks"))
             .groupBy("list_name")
             .applyInArrow(
                 lambda histogram: newton_steps(histogram, by_ndcg),

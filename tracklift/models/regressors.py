@@ -12,7 +12,6 @@ from pyspark.ml.regression import (
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklift.functions.sql_text import quoted
 from tracklift.models.encoding import FEATURES
 from tracklift.models.spark_ml import without_summary
 
@@ -69,7 +68,7 @@ class Regressor:
     stages: tuple[Model, ...] = ()
 
     def predict(self, encoded: DataFrame, output: str) -> DataFrame:
-        total = F.expr(f"{quoted(output)} + _prediction")
+        total = F.col(output) + F.col("_prediction")
         rows = encoded.withColumn(output, F.lit(0.0))
         for stage in self.stages:
             rows = stage.transform(rows).withColumn(output, total).drop("_prediction")
@@ -78,6 +77,9 @@ class Regressor:
 
 def fit_stage(examples: DataFrame, stage: str, settings: ModelSettings) -> Model:
     """Fit one Spark ML model to the columns ``FEATURES``, ``label`` and ``weight``."""
+    if stage != "linear":
+        # The last bits of a computed label vary from run to run, and would decide between equally good splits.
+        examples = examples.withColumns({name: F.col(name).cast("float") for name in ("label", "weight")})
     return without_summary(examples.sparkSession, _estimator(stage, settings).fit(examples))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklift.functions.sql_text import quoted
+from tracklift.functions.basics import constant
 from tracklift.models.learners import LiftModel
 from tracklift.operators.cleaning import with_counterfactuals
 from tracklift.operators.validation import mask_invalid_values
@@ -21,12 +21,11 @@ def score_records(model: LiftModel, rows: DataFrame) -> DataFrame:
     """
     require_columns(rows, ["track_id", *model.encoder.columns], "the candidates")
     records = with_counterfactuals(model.transform(mask_invalid_values(rows)), "mu_0", "ite")
-    propensity = "propensity" if "propensity" in model.parts else "CAST(NULL AS DOUBLE)"
-    kept = [quoted(name) for name in rows.columns if name not in model.encoder.columns]
-    return records.selectExpr(*kept, *REPORT_NAMES, f"{propensity} AS promotion_propensity")
+    propensity = F.col("propensity") if "propensity" in model.parts else constant(None)
+    kept = [name for name in rows.columns if name not in model.encoder.columns]
+    return records.select(*kept, *REPORT_NAMES, propensity.alias("promotion_propensity"))
 
 
-def score_candidates(model: LiftModel, candidates: DataFrame, min_uplift: float = 0.0) -> DataFrame:
-    """``score_records`` under their report names. A ``min_uplift`` of 0 or less keeps negative lifts too."""
-    scores = score_records(model, candidates).withColumnsRenamed(REPORT_NAMES)
-    return scores.where(F.col("incremental_lift") >= min_uplift) if min_uplift > 0 else scores
+def score_candidates(model: LiftModel, candidates: DataFrame) -> DataFrame:
+    """``score_records`` under their report names."""
+    return score_records(model, candidates).withColumnsRenamed(REPORT_NAMES)

@@ -35,7 +35,10 @@ def segment_mean_lifts(
     weighted_effect = F.sum(effect * weight) / F.sum(weight)
     effects = _arm_means(expected, "_effect_segment", arm, imputed, "tau", r_lift=weighted_effect)
     return expected.join(effects, "_effect_segment").select(
-        "track_id", F.expr("m1 - m0 AS t_lift"), blended_effect("g", "tau1", "tau0").alias("x_lift"), "r_lift"
+        "track_id",
+        (F.col("m1") - F.col("m0")).alias("t_lift"),
+        blended_effect("g", "tau1", "tau0").alias("x_lift"),
+        "r_lift",
     )
 
 

@@ -1,12 +1,11 @@
 """The cached, encoded rows that the many passes of a training run read."""
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from tracklift.execution import cached, shuffle_partitions
+from tracklift.execution import cached, partitions_for
 from tracklift.models.encoding import FEATURES, VectorEncoder
 from tracklift.sources.scratch import enable_checkpoints
 
@@ -15,26 +14,25 @@ MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 1_000_000
 
 
-def in_key_order(rows: DataFrame, row_count: int) -> DataFrame:
-    """Spread and sort ``rows`` by ``track_id``.
+def in_key_order(rows: DataFrame, row_count: int, first: Sequence[str] = ()) -> DataFrame:
+    """Spread ``rows`` by ``track_id``, and sort each partition by the columns ``first`` and then by that key.
 
     Trees pick their candidate thresholds from a sample by position, so a fixed layout is what makes a model
     independent of the order and partitioning of its input.
     """
-    partitions = max(
-        min(math.ceil(row_count / MIN_PARTITION_ROWS), shuffle_partitions(rows.sparkSession)),
-        math.ceil(row_count / MAX_PARTITION_ROWS),
-        1,
-    )
-    return rows.repartition(partitions, "track_id").sortWithinPartitions("track_id")
+    partitions = partitions_for(rows.sparkSession, row_count, MIN_PARTITION_ROWS, MAX_PARTITION_ROWS)
+    return rows.repartition(partitions, "track_id").sortWithinPartitions(*first, "track_id")
 
 
 @contextmanager
 def encoded_for_training(
-    rows: DataFrame, row_count: int, encoder: VectorEncoder, keep: Sequence[str]
+    rows: DataFrame, row_count: int, encoder: VectorEncoder, keep: Sequence[str], filtered_by: Sequence[str] = ()
 ) -> Iterator[DataFrame]:
-    """The columns ``keep`` and the feature vector of ``rows``, cached for the length of a block."""
+    """The columns ``keep`` and the feature vector of ``rows``, cached for the length of a block.
+
+    Rows that agree in ``filtered_by`` are cached together, so that a filter on it skips the others unread.
+    """
     enable_checkpoints(rows.sparkSession)
-    with cached(encoder.transform(in_key_order(rows, row_count)).select(*keep, FEATURES)) as encoded:
-        encoded.write.format("noop").mode("overwrite").save()
+    with cached(encoder.transform(in_key_order(rows, row_count, filtered_by)).select(*keep, FEATURES)) as encoded:
+        encoded.count()
         yield encoded

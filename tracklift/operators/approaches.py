@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklift.functions.engagement import engagement_prediction
-from tracklift.functions.sql_text import present, quoted
+from tracklift.functions.basics import named
+from tracklift.functions.engagement import budget, engagement_prediction
+from tracklift.functions.numeric import nan_to_null
 from tracklift.sources.tables import small_table
 
 # Each approach and the column that it orders tracks by.
@@ -29,14 +30,13 @@ def with_approach_scores(scored: DataFrame) -> DataFrame:
 
     Where the ranker gave no score the predicted lift stands in, and ``used_fallback`` says so.
     """
-    ranking = present("ranking_score")
-    budget = present("promotion_budget_usd") if "promotion_budget_usd" in scored.columns else "NULL"
+    ranking = nan_to_null("ranking_score")
     return scored.withColumns(
         {
-            "used_fallback": F.expr(f"{ranking} IS NULL"),
-            "ranking_score": F.expr(f"coalesce({ranking}, predicted_lift_score)"),
+            "used_fallback": ranking.isNull(),
+            "ranking_score": F.coalesce(ranking, "predicted_lift_score"),
             "engagement_prediction": engagement_prediction(),
-            "budget_usd": F.expr(f"coalesce({budget}, 0D)"),
+            "budget_usd": budget(scored.columns),
         }
     )
 
@@ -47,10 +47,10 @@ def score_frame(campaigns: DataFrame, lift_scores: DataFrame, ranking_scores: Da
     return with_approach_scores(with_lift(campaigns, lift_scores).join(ranking, "track_id", "left"))
 
 
-def stack_approaches(rows: DataFrame, approaches: Sequence[str]) -> DataFrame:
-    """Repeat ``rows`` for each ``approach`` with its ``score``, so that one shuffle serves all of them."""
-    pairs = ", ".join(f"'{name}', CAST({quoted(APPROACH_SCORES[name])} AS DOUBLE)" for name in approaches)
-    return rows.selectExpr("*", f"stack({len(approaches)}, {pairs}) AS (approach, score)")
+def stack_approaches(rows: DataFrame, approaches: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep`` once for each ``approach``, with its ``score``, so that one shuffle serves all of them."""
+    scores = {name: F.col(APPROACH_SCORES[name]).cast("double") for name in approaches}
+    return rows.select(*keep, *named(scores)).unpivot(list(keep), None, "approach", "score")
 
 
 def for_every_approach(figures: DataFrame, approaches: Sequence[str]) -> DataFrame:

@@ -2,39 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklift.columns import CAMPAIGN_LABELS, Labels
 from tracklift.functions.arms import MIN_ARM_ROWS, arm_comparison, is_usable
-from tracklift.functions.sql_text import present, quoted
+from tracklift.functions.basics import constant, record
+from tracklift.functions.numeric import nan_to_null, varies
 
 
 def arm_summary(rows: DataFrame, labels: Labels = CAMPAIGN_LABELS) -> DataFrame:
     """One row with the arms' sizes and means, the rows that belong to neither, and whether training can start."""
     assigned = rows.withColumn(labels.treatment, F.when(is_usable(labels), F.col(labels.treatment)))
-    return assigned.agg(*arm_comparison(labels), F.expr("count(*) AS row_count")).selectExpr(
+    unusable = F.count_if(F.isnull(labels.treatment)).alias("unusable_count")
+    return assigned.agg(*arm_comparison(labels), unusable).select(
         "treated_count",
         "control_count",
-        "row_count - treated_count - control_count AS unusable_count",
+        "unusable_count",
         "promotion_rate",
         "treated_mean",
         "control_mean",
         "observed_uplift",
-        f"least(treated_count, control_count) >= {MIN_ARM_ROWS} AS can_train",
+        (F.least("treated_count", "control_count") >= MIN_ARM_ROWS).alias("can_train"),
     )
 
 
 def uplift_by_segment(scored: DataFrame, by: Sequence[str], labels: Labels = CAMPAIGN_LABELS) -> DataFrame:
     """Observed uplift of each segment beside its mean predicted and, where known, mean true lift."""
-    truth = present(labels.truth) if labels.truth in scored.columns else "CAST(NULL AS DOUBLE)"
+    truth = nan_to_null(labels.truth) if labels.truth in scored.columns else constant(None)
     return (
         scored.where(is_usable(labels))
         .groupBy(*by)
         .agg(
             *arm_comparison(labels),
-            F.expr(f"avg({present('predicted_lift_score')}) AS mean_predicted_lift"),
-            F.expr(f"avg({truth}) AS mean_true_lift"),
+            F.avg(nan_to_null("predicted_lift_score")).alias("mean_predicted_lift"),
+            F.avg(truth).alias("mean_true_lift"),
         )
         .drop("treated_mean", "control_mean")
     )
@@ -48,41 +50,32 @@ def uplift_by_propensity_band(
     ``adjusted_uplift`` averages the bands that have both arms, weighted by size, which removes much of the bias
     that comes from promoting the tracks that would do well anyway.
     """
-    chance = quoted(propensity)
-    banded = (
-        rows.where(is_usable(labels))
-        .where(f"{chance} BETWEEN 0 AND 1")
-        .groupBy(F.expr(f"CAST(least(floor({bands} * {chance}), {bands - 1}) AS INT)").alias("band"))
-        .agg(*arm_comparison(labels), F.expr(f"avg({chance}) AS mean_propensity"))
-    )
-    weight = "IF(treated_count > 0 AND control_count > 0, treated_count + control_count, NULL)"
-    return banded.selectExpr(
-        "band",
-        "treated_count",
-        "control_count",
-        "mean_propensity",
-        "observed_uplift",
-        f"sum({weight} * observed_uplift) OVER () / sum({weight}) OVER () AS adjusted_uplift",
+    chance, treated, control = F.col(propensity), F.col("treated_count"), F.col("control_count")
+    weight, all_bands = F.when((treated > 0) & (control > 0), treated + control), Window.partitionBy()
+    adjusted = F.sum(weight * F.col("observed_uplift")).over(all_bands) / F.sum(weight).over(all_bands)
+    return (
+        rows.where(is_usable(labels) & chance.between(0, 1))
+        .groupBy(F.least(F.floor(bands * chance), F.lit(bands - 1)).cast("int").alias("band"))
+        .agg(*arm_comparison(labels), F.avg(chance).alias("mean_propensity"))
+        .select("band", treated, control, "mean_propensity", "observed_uplift", adjusted.alias("adjusted_uplift"))
     )
 
 
 def feature_balance(rows: DataFrame, features: Sequence[str], treatment: str = "t") -> DataFrame:
     """How far apart the arms' means of each feature are, in population standard deviations of both together."""
-    arm = quoted(treatment)
-    figures = []
-    for feature in features:
-        x = present(feature)
-        treated, control = (f"IF({arm} = {value}, {x}, NULL)" for value in (1, 0))
-        figures.append(
-            f"""struct(count({treated}) AS treated_count, count({control}) AS control_count,
-                       avg({treated}) AS treated_mean, avg({control}) AS control_mean,
-                       IF(min({x}) < max({x}), stddev_pop({x}), 1D) AS deviation) AS {quoted(feature)}"""
-        )
-    return (
-        rows.where(f"{arm} IN (0, 1)")
-        .selectExpr(*figures)
-        .unpivot([], None, "feature", "figures")
-        .select("feature", "figures.*")
-        .withColumn("standardized_gap", F.expr("try_divide(treated_mean - control_mean, deviation)"))
-        .drop("deviation")
-    )
+    is_treated, is_control = F.col(treatment) == 1, F.col(treatment) == 0
+
+    def figures(feature: str) -> Column:
+        values = nan_to_null(feature)
+        treated, control = F.when(is_treated, values), F.when(is_control, values)
+        deviation = F.when(varies(values), F.stddev_pop(values)).otherwise(1.0)
+        return record(
+            treated_count=F.count(treated),
+            control_count=F.count(control),
+            treated_mean=F.avg(treated),
+            control_mean=F.avg(control),
+            standardized_gap=F.try_divide(F.avg(treated) - F.avg(control), deviation),
+        ).alias(feature)
+
+    balance = rows.where(is_treated | is_control).agg(*map(figures, features))
+    return balance.unpivot([], None, "feature", "figures").select("feature", "figures.*")

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklift.functions.numeric import total
+
 # The column of each feature table whose sum is compared with the source after a load.
 CONTROL_COLUMNS = {
     "track_features": "hist_streams_sum_6m",
@@ -13,40 +15,39 @@ CONTROL_COLUMNS = {
     "engagement_features": "save_rate",
 }
 
-# What one track adds to each check.
-_CHECKS = {
-    "tracks_rows": "in_catalog",
-    "history_rows": "in_history",
-    "campaign_rows": "in_campaigns",
-    "master_rows": "IF(in_catalog > 0 AND in_campaigns > 0, 1, 0)",
-    "repeated_history_keys": "repeated_months",
-    "uncatalogued_history_rows": "IF(in_catalog IS NULL, in_history, 0)",
-    "uncatalogued_campaigns": "IF(in_catalog IS NULL, in_campaigns, 0)",
-    "tracks_without_history": "IF(in_history IS NULL, in_catalog, 0)",
-    "tracks_without_campaign": "IF(in_campaigns IS NULL, in_catalog, 0)",
-    "bad_treatment": "without_arm",
-    "missing_outcome": "without_outcome",
-}
-
 
 def audit_raw_tables(tracks: DataFrame, history: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Row counts and key and label faults, as ``check_name`` and ``found``. Each table is read once."""
-    catalog = tracks.groupBy("track_id").agg(F.expr("count(*) AS in_catalog"))
+    catalog = tracks.groupBy("track_id").agg(F.count("*").alias("in_catalog"))
     months = (
         history.groupBy("track_id", "month_index")
-        .agg(F.expr("count(*) AS copies"))
+        .agg(F.count("*").alias("copies"))
         .groupBy("track_id")
-        .agg(F.expr("sum(copies) AS in_history"), F.expr("count_if(copies > 1) AS repeated_months"))
+        .agg(F.sum("copies").alias("in_history"), F.count_if(F.col("copies") > 1).alias("repeated_months"))
     )
     bookings = campaigns.groupBy("track_id").agg(
-        F.expr("count(*) AS in_campaigns"),
-        F.expr("count_if(t IS NULL OR t NOT IN (0, 1)) AS without_arm"),
-        F.expr("count_if(streams IS NULL) AS without_outcome"),
+        F.count("*").alias("in_campaigns"),
+        F.count_if(F.isnull("t") | ~F.col("t").isin(0, 1)).alias("without_arm"),
+        F.count_if(F.isnull("streams")).alias("without_outcome"),
     )
+    in_catalog, in_history, in_campaigns = F.col("in_catalog"), F.col("in_history"), F.col("in_campaigns")
+    found_per_track = {
+        "tracks_rows": in_catalog,
+        "history_rows": in_history,
+        "campaign_rows": in_campaigns,
+        "master_rows": F.when(in_catalog.isNotNull() & in_campaigns.isNotNull(), 1),
+        "repeated_history_keys": F.col("repeated_months"),
+        "uncatalogued_history_rows": F.when(in_catalog.isNull(), in_history),
+        "uncatalogued_campaigns": F.when(in_catalog.isNull(), in_campaigns),
+        "tracks_without_history": F.when(in_history.isNull(), in_catalog),
+        "tracks_without_campaign": F.when(in_campaigns.isNull(), in_catalog),
+        "bad_treatment": F.col("without_arm"),
+        "missing_outcome": F.col("without_outcome"),
+    }
     return (
         catalog.join(months, "track_id", "full")
         .join(bookings, "track_id", "full")
-        .selectExpr(*(f"coalesce(sum({share}), 0L) AS {check}" for check, share in _CHECKS.items()))
+        .agg(*(total(found).alias(check) for check, found in found_per_track.items()))
         .unpivot([], None, "check_name", "found")
     )
 
@@ -54,13 +55,13 @@ def audit_raw_tables(tracks: DataFrame, history: DataFrame, campaigns: DataFrame
 def store_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Width, rows, distinct tracks, stamped rows and control total of each stored feature table."""
     lines = [
-        rows.selectExpr(
-            f"'{name}' AS table_name",
-            f"{len(rows.columns)} AS column_count",
-            "count(*) AS row_count",
-            "count(DISTINCT track_id) AS track_count",
-            "count(feature_updated_at) AS stamped_rows",
-            f"coalesce(sum(CAST({CONTROL_COLUMNS[name]} AS DOUBLE)), 0D) AS control_total",
+        rows.agg(
+            F.lit(name).alias("table_name"),
+            F.lit(len(rows.columns)).alias("column_count"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("track_id").alias("track_count"),
+            F.count("feature_updated_at").alias("stamped_rows"),
+            total(F.col(CONTROL_COLUMNS[name]).cast("double")).alias("control_total"),
         )
         for name, rows in tables.items()
     ]

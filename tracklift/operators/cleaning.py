@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklift.functions.numeric import ColumnOrName, as_column, clip, nan_to_null, non_negative
+from tracklift.functions.basics import ColumnOrName, as_column
+from tracklift.functions.numeric import clip, nan_to_null, non_negative
 
 # The attributes of a campaign that did not promote its track.
 UNPROMOTED_ATTRIBUTES = {"promotion_type": "none", "promotion_duration_days": 0, "promotion_budget_usd": 0.0}
@@ -41,4 +42,4 @@ def with_counterfactuals(rows: DataFrame, control_outcome: str, effect: str) ->
     """Set ``mu_0``, ``mu_1`` and ``tau`` from raw model outputs, such that neither outcome is negative."""
     baseline, effect = non_negative(nan_to_null(control_outcome)), nan_to_null(effect)
     bounded = F.when(effect >= -baseline, effect).when(effect < -baseline, 0.0 - baseline)
-    return rows.withColumns({"mu_0": baseline, "tau": bounded}).withColumn("mu_1", F.expr("mu_0 + tau"))
+    return rows.withColumns({"mu_0": baseline, "tau": bounded}).withColumn("mu_1", F.col("mu_0") + F.col("tau"))

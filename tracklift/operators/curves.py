@@ -5,11 +5,11 @@ The inputs are scanned several times; see ``running_totals``.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklift.columns import CAMPAIGN_LABELS, Labels
-from tracklift.functions.sql_text import present, quoted
+from tracklift.functions.numeric import nan_to_null, or_zero, quotient
 from tracklift.operators.ordering import running_totals, with_bucket
 from tracklift.operators.quantiles import approximate_quantiles
 from tracklift.sources.tables import small_table
@@ -19,7 +19,10 @@ CHART_POINTS = 1000
 # Keeps the normalized area finite when the model's curve encloses as much as the random line.
 AUUC_EPSILON = 1e-8
 
-_ARM_SUMS = ("treated", "treated_outcome", "control_outcome")
+# What a point of an uplift curve adds to the area under the curve, and to the area between it and the random line.
+AREA_TERMS = ("area", "area_over_random")
+
+_ARM_TERMS = ("treated", "treated_outcome", "control_outcome")
 
 
 def uplift_curve(
@@ -31,60 +34,67 @@ def uplift_curve(
     ``cumulative_uplift`` is ``k`` times that, and ``random_uplift`` is the straight line to the curve's end.
     Running totals of further ``sums`` come with the same shuffle.
     """
-    running = running_totals(_with_arm_terms(rows, labels), score, [*_ARM_SUMS, *sums], by)
-    gap, final_gap = _mean_gap("running_", "k"), _mean_gap("total_", "n")
-    return running.selectExpr(
-        "*",
-        "k / n AS fraction",
-        "running_treated AS treated_count",
-        "k - running_treated AS control_count",
-        f"{gap} AS observed_uplift",
-        f"k * {gap} AS cumulative_uplift",
-        f"k * {final_gap} AS random_uplift",
+    k, n = F.col("k"), F.col("n")
+    gap = _mean_gap("running", k)
+    cumulative, random = k * gap, k * _mean_gap("total", n)
+    # The trapezoid rule on evenly spaced points: all count alike, but for the two ends, which count half.
+    width = ((k > 1).cast("double") + (k < n).cast("double")) / 2 / n
+    return running_totals(_with_arm_terms(rows, labels), score, [*_ARM_TERMS, *sums], by).withColumns(
+        {
+            "fraction": k / n,
+            "treated_count": F.col("running_treated"),
+            "control_count": k - F.col("running_treated"),
+            "observed_uplift": gap,
+            "cumulative_uplift": cumulative,
+            "random_uplift": random,
+            "area": cumulative * width,
+            "area_over_random": (cumulative - random) * width,
+        }
     )
 
 
 def curve_areas() -> list[Column]:
     """Aggregates of an uplift curve: ``qini``, its area above the random line, and ``auuc_normalized``."""
-    # The trapezoid rule on evenly spaced points: all count alike, but for the two ends, which count half.
-    width = "(1D - IF(k = 1, 0.5D, 0D) - IF(k = n, 0.5D, 0D)) / n"
-    qini = f"sum((cumulative_uplift - random_uplift) * {width})"
-    area = f"sum(cumulative_uplift * {width})"
-    surplus = f"IF({area} = 0, 1D, {area} - max_by(cumulative_uplift, k) / 2)"
-    return [
-        F.expr(f"coalesce({qini}, 0D) AS qini"),
-        F.expr(f"coalesce({qini} / (abs({surplus}) + {AUUC_EPSILON}), 0D) AS auuc_normalized"),
-    ]
+    qini, area = F.sum("area_over_random"), F.sum("area")
+    surplus = F.when(area == 0, 1.0).otherwise(area - F.max_by("cumulative_uplift", "k") / 2)
+    return [or_zero(qini).alias("qini"), or_zero(qini / (F.abs(surplus) + AUUC_EPSILON)).alias("auuc_normalized")]
 
 
 def uplift_at(percent: int) -> Column:
     """Aggregate of an uplift curve: the observed uplift among the best ``percent`` of its tracks."""
-    return F.expr(f"coalesce(max(IF(k = {_targeted(percent)}, observed_uplift, NULL)), 0D)")
+    return or_zero(F.max(F.when(F.col("k") == _targeted(percent), F.col("observed_uplift"))))
 
 
 def at_percents(curve: DataFrame, percents: Sequence[int]) -> DataFrame:
     """The point of ``curve`` at each ``top_percent``: that share of the tracks rounded down, but at least one."""
     return (
-        curve.where(f"k IN ({', '.join(map(_targeted, percents))})")
+        curve.where(F.col("k").isin(*map(_targeted, percents)))
         .withColumn("top_percent", F.explode(F.lit(list(percents))))
-        .where(f"k = {_targeted('top_percent')}")
+        .where(F.col("k") == _targeted(F.col("top_percent")))
     )
 
 
-def chart_points(curve: DataFrame, points: int = CHART_POINTS) -> DataFrame:
-    """At most ``points`` evenly spaced, exact points of each curve, the last one included."""
-    return curve.where(f"{points} * k DIV n > {points} * (k - 1) DIV n")
+def chart_points(
+    curve: DataFrame, values: Sequence[str], by: Sequence[str] = (), terms: Sequence[str] = ()
+) -> DataFrame:
+    """``k``, ``n`` and ``values`` at up to 1,000 evenly spaced, exact points of each curve, the last one included.
+
+    ``terms`` are summed over the rows since the previous point, so metrics that add them up can be read from the chart.
+    """
+    stretch = quotient(CHART_POINTS * (F.col("k") - 1), F.col("n")).alias("_stretch")
+    at_end = [F.max_by(name, "k").alias(name) for name in ("k", "n", *values)]
+    return curve.groupBy(*by, stretch).agg(*at_end, *(F.sum(name).alias(name) for name in terms)).drop("_stretch")
 
 
 def captured_truth(truth: str = CAMPAIGN_LABELS.truth) -> Column:
     """Given running totals of ``truth``: the true effect captured so far, per track of the whole list."""
-    return F.expr(f"{quoted('running_' + truth)} / n AS cumulative_true_lift")
+    return F.col(f"running_{truth}") / F.col("n")
 
 
 def true_lift_curve(rows: DataFrame, score: str, truth: str = CAMPAIGN_LABELS.truth) -> DataFrame:
     """How much of the known true effect the ``k`` best-scored tracks capture, for every ``k``."""
     running = running_totals(rows.dropna(subset=truth), score, [truth])
-    return running.select("*", F.expr("k / n AS fraction"), captured_truth(truth))
+    return running.withColumns({"fraction": F.col("k") / F.col("n"), "cumulative_true_lift": captured_truth(truth)})
 
 
 def uplift_by_score_cutoff(rows: DataFrame, score: str, labels: Labels = CAMPAIGN_LABELS) -> DataFrame:
@@ -92,7 +102,7 @@ def uplift_by_score_cutoff(rows: DataFrame, score: str, labels: Labels = CAMPAIG
 
     Only the placing of ``min_score`` is approximate. The figures are exact for the tracks at or above it.
     """
-    scored = _with_arm_terms(rows, labels).selectExpr(f"{present(score)} AS score", *_ARM_SUMS).dropna(subset="score")
+    scored = _with_arm_terms(rows, labels).select(nan_to_null(score).alias("score"), *_ARM_TERMS).dropna(subset="score")
     sketch = approximate_quantiles(scored, ["score"], range(100)).where("value_count > 0").collect()
     cutoffs = small_table(
         rows.sparkSession,
@@ -101,34 +111,37 @@ def uplift_by_score_cutoff(rows: DataFrame, score: str, labels: Labels = CAMPAIG
     )
     entering = (
         with_bucket(scored, "score", sorted(row.estimate for row in sketch), "cutoffs_met")
-        .groupBy(F.expr("101 - cutoffs_met").alias("top_percent"))
-        .agg(F.expr("count(*) AS tracks"), *(F.expr(f"sum({name}) AS {name}") for name in _ARM_SUMS))
+        .groupBy((101 - F.col("cutoffs_met")).alias("top_percent"))
+        .agg(F.count("*").alias("tracks"), *(F.sum(name).alias(name) for name in _ARM_TERMS))
     )
-    running = cutoffs.join(entering, "top_percent", "left").selectExpr(
-        *cutoffs.columns, *(f"sum({x}) OVER (ORDER BY top_percent) AS running_{x}" for x in ("tracks", *_ARM_SUMS))
-    )
-    return running.selectExpr(
-        *cutoffs.columns,
-        "running_tracks AS targeted",
-        f"running_tracks * {_mean_gap('running_', 'running_tracks')} AS cumulative_uplift",
+    so_far = {f"running_{name}": F.sum(name).over(Window.orderBy("top_percent")) for name in ("tracks", *_ARM_TERMS)}
+    targeted = F.col("running_tracks")
+    uplift = targeted * _mean_gap("running", targeted)
+    return (
+        cutoffs.join(entering, "top_percent", "left")
+        .withColumns(so_far)
+        .select(*cutoffs.columns, targeted.alias("targeted"), uplift.alias("cumulative_uplift"))
     )
 
 
 def _with_arm_terms(rows: DataFrame, labels: Labels) -> DataFrame:
-    treated, outcome = f"{quoted(labels.treatment)} = 1", f"CAST({quoted(labels.outcome)} AS DOUBLE)"
-    return rows.selectExpr(
-        "*",
-        f"IF({treated}, 1L, 0L) AS treated",
-        f"IF({treated}, {outcome}, 0D) AS treated_outcome",
-        f"IF({treated}, 0D, {outcome}) AS control_outcome",
+    treated, outcome = F.col(labels.treatment) == 1, F.col(labels.outcome).cast("double")
+    return rows.withColumns(
+        {
+            "treated": F.when(treated, 1).otherwise(0),
+            "treated_outcome": F.when(treated, outcome).otherwise(0.0),
+            "control_outcome": F.when(treated, 0.0).otherwise(outcome),
+        }
     )
 
 
-def _mean_gap(prefix: str, count: str) -> str:
-    treated_mean = f"try_divide({prefix}treated_outcome, {prefix}treated)"
-    control_mean = f"try_divide({prefix}control_outcome, {count} - {prefix}treated)"
-    return f"coalesce({treated_mean} - {control_mean}, 0D)"
+def _mean_gap(sums: str, count: Column) -> Column:
+    """The gap between the arms' means among ``count`` rows, from their ``running`` or their ``total`` sums."""
+    treated = F.col(f"{sums}_treated")
+    treated_mean = F.try_divide(f"{sums}_treated_outcome", treated)
+    control_mean = F.try_divide(f"{sums}_control_outcome", count - treated)
+    return or_zero(treated_mean - control_mean)
 
 
-def _targeted(percent: int | str) -> str:
-    return f"greatest(n * {percent} DIV 100, 1)"
+def _targeted(percent: Column | int) -> Column:
+    return F.greatest(quotient(F.col("n") * percent, 100), F.lit(1))

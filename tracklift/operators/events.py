@@ -3,17 +3,21 @@
 Events are always counted per track before they meet another table, so a viral track reaches a join as one row.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklift.functions.engagement import engagement_index
-from tracklift.functions.numeric import safe_rate
-from tracklift.functions.sql_text import present
+from tracklift.functions.numeric import nan_to_null, safe_rate, total
 
 # Each count and the event type that adds to it. Types must be spelt exactly so.
 EVENT_TYPES = {"streams": "stream", "likes": "like", "saves": "save", "shares": "share", "skips": "skip"}
 
-LATE_AFTER_HOURS = 24
+# What every roll-up reads of an event.
+COUNTED_COLUMNS = ("event_id", "track_id", "event_type", "event_ts")
+
+LATE_AFTER = timedelta(hours=24)
 
 # The month whose month_index is 0.
 FIRST_MONTH = "2026-01"
@@ -21,8 +25,6 @@ FIRST_MONTH = "2026-01"
 # 2^14 registers give a standard error of 0.8%. Small audiences are kept in a sparse, near-exact form.
 LISTENER_SKETCH_BITS = 14
 
-_MONTH_START = "trunc(CAST(event_ts AS DATE), 'month')"
-
 
 def has_known_type() -> Column:
     return F.col("event_type").isin(*EVENT_TYPES.values())
@@ -40,62 +42,58 @@ def rejection_reason() -> Column:
 
 def countable(events: DataFrame) -> DataFrame:
     """The events without a ``rejection_reason``, selected in a way that reaches the Parquet scan."""
-    return events.where("track_id IS NOT NULL AND event_ts IS NOT NULL").where(has_known_type())
+    return events.where(F.isnotnull("track_id") & F.isnotnull("event_ts") & has_known_type())
 
 
-def monthly_counts(events: DataFrame) -> DataFrame:
-    """Counts of distinct ``events`` per track and calendar month, with the sum and number of stream completions."""
-    completion = f"IF(event_type = 'stream', {present('completion')}, NULL)"
-    return (
-        countable(events)
-        .groupBy("track_id", F.expr(_MONTH_START).alias("month"))
-        .agg(
-            *_type_counts(),
-            F.expr(f"coalesce(sum({completion}), 0) AS completion_sum"),
-            F.expr(f"count({completion}) AS completion_count"),
-        )
-        .withColumn("month", F.date_format("month", "yyyy-MM"))
-    )
+def monthly_counts(events: DataFrame, *extras: Column) -> DataFrame:
+    """Counts of distinct ``events`` per track and calendar month, and the aggregates ``extras``."""
+    return _per_track_and_month(events, *_type_counts(), *extras)
+
+
+def completion_totals() -> list[Column]:
+    """Aggregates of events: the sum and the number of stream completions. Unlike their mean, they can be added up."""
+    completion = F.when(F.col("event_type") == "stream", nan_to_null("completion"))
+    return [total(completion).alias("completion_sum"), F.count(completion).alias("completion_count")]
 
 
 def as_engagement_history(counts: DataFrame, first_month: str = FIRST_MONTH) -> DataFrame:
-    """``monthly_counts`` in the layout of the ``engagement_history`` table."""
+    """``monthly_counts`` with ``completion_totals``, in the layout of the ``engagement_history`` table."""
     months_passed = F.months_between(F.to_date("month"), F.to_date(F.lit(first_month)))
     return counts.select(
         "track_id",
         "month",
         months_passed.cast("long").alias("month_index"),
         *EVENT_TYPES,
-        F.expr("try_divide(completion_sum, completion_count) AS completion_rate"),
+        F.try_divide("completion_sum", "completion_count").alias("completion_rate"),
     )
 
 
 def daily_genre_counts(events: DataFrame, tracks: DataFrame) -> DataFrame:
     """Counts of distinct ``events`` per day and genre. Those that arrived late count only in ``late_events``."""
-    late = f"received_ts > event_ts + INTERVAL {LATE_AFTER_HOURS} HOURS"
+    late = F.col("received_ts") > F.col("event_ts") + LATE_AFTER
     per_track = (
         countable(events)
         .groupBy("track_id", F.to_date("event_ts").alias("event_date"))
-        .agg(*_type_counts(f"NOT ({late})"), F.expr(f"count_if({late}) AS late_events"))
+        .agg(*_type_counts(~late), F.count_if(late).alias("late_events"))
     )
     return (
         per_track.join(tracks.select("track_id", "genre"), "track_id")
         .groupBy("event_date", "genre")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in (*EVENT_TYPES, "late_events")))
+        .agg(*(F.sum(name).alias(name) for name in (*EVENT_TYPES, "late_events")))
     )
 
 
 def rates_by_genre_and_arm(events: DataFrame, tracks: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Counts, engagement index and rates per genre and arm. Redelivered events count once."""
     distinct = events.where(has_known_type()).select("event_id", "track_id", "event_type").distinct()
-    arm = F.expr("CASE t WHEN 1 THEN 'treated' WHEN 0 THEN 'control' ELSE 'unassigned' END")
+    arm = F.when(F.col("t") == 1, "treated").when(F.col("t") == 0, "control").otherwise("unassigned")
     segments = (
         distinct.groupBy("track_id")
         .agg(*_type_counts())
         .join(tracks.select("track_id", "genre"), "track_id")
         .join(campaigns.select("track_id", "t"), "track_id", "left")
         .groupBy("genre", arm.alias("arm"))
-        .agg(F.expr("count(*) AS track_count"), *(F.expr(f"sum({name}) AS {name}") for name in EVENT_TYPES))
+        .agg(F.count("*").alias("track_count"), *(F.sum(name).alias(name) for name in EVENT_TYPES))
     )
     return segments.withColumns(
         {
@@ -109,15 +107,16 @@ def rates_by_genre_and_arm(events: DataFrame, tracks: DataFrame, campaigns: Data
 
 def monthly_listeners(events: DataFrame) -> DataFrame:
     """Estimated distinct signed-in listeners who streamed each track in each month, from mergeable sketches."""
-    sketch = F.hll_sketch_agg("listener_id", LISTENER_SKETCH_BITS)
-    return (
-        countable(events)
-        .where("event_type = 'stream' AND listener_id IS NOT NULL")
-        .groupBy("track_id", F.expr(_MONTH_START).alias("month"))
-        .agg(F.hll_sketch_estimate(sketch).alias("listeners"))
-        .withColumn("month", F.date_format("month", "yyyy-MM"))
-    )
+    listeners = F.hll_sketch_estimate(F.hll_sketch_agg("listener_id", LISTENER_SKETCH_BITS)).alias("listeners")
+    return _per_track_and_month(events.where("event_type = 'stream' AND listener_id IS NOT NULL"), listeners)
+
+
+def _per_track_and_month(events: DataFrame, *aggregates: Column) -> DataFrame:
+    # Months are grouped as dates, and only the groups are formatted as text.
+    groups = countable(events).groupBy("track_id", F.trunc(F.to_date("event_ts"), "month").alias("month"))
+    return groups.agg(*aggregates).withColumn("month", F.date_format("month", "yyyy-MM"))
 
 
-def _type_counts(condition: str = "true") -> list[Column]:
-    return [F.expr(f"count_if(event_type = '{kind}' AND {condition}) AS {name}") for name, kind in EVENT_TYPES.items()]
+def _type_counts(condition: Column | bool = True) -> list[Column]:
+    event_type = F.col("event_type")
+    return [F.count_if((event_type == kind) & condition).alias(name) for name, kind in EVENT_TYPES.items()]

@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tracklift.columns import (
     CAMPAIGN_LABELS,
@@ -15,9 +16,9 @@ from tracklift.columns import (
     is_latent,
 )
 from tracklift.functions.arms import is_usable
+from tracklift.functions.basics import named
 from tracklift.functions.engagement import track_quality
-from tracklift.functions.numeric import safe_rate
-from tracklift.functions.sql_text import present, quoted
+from tracklift.functions.numeric import nan_to_null, or_zero, safe_rate
 from tracklift.operators.history import summarize, with_history_features
 from tracklift.sources.schemas import FEATURE_TABLES
 from tracklift.sources.tables import require_columns
@@ -49,17 +50,17 @@ _VIEW_COLUMNS = {
 def track_features(tracks: DataFrame, history: DataFrame) -> DataFrame:
     """Every catalogued track with the aggregates of its history, which are 0 if it has none."""
     joined = with_history_features(tracks.join(summarize(history), "track_id", "left"))
-    return joined.selectExpr(*FEATURE_TABLES["track_features"].names)
+    return joined.select(FEATURE_TABLES["track_features"].names)
 
 
 def with_promotion_flags(campaigns: DataFrame) -> DataFrame:
-    flags = [f"CAST(promotion_type <=> '{kind}' AS BIGINT) AS {flag}" for flag, kind in PROMOTION_FLAGS.items()]
-    return campaigns.selectExpr("*", *flags)
+    booked = F.col("promotion_type")
+    return campaigns.withColumns({flag: booked.eqNullSafe(kind).cast("long") for flag, kind in PROMOTION_FLAGS.items()})
 
 
 def promotion_features(campaigns: DataFrame) -> DataFrame:
     """Treatment and attributes of each campaign, with a 0/1 flag per exactly spelt promotion type."""
-    return with_promotion_flags(campaigns).selectExpr(*FEATURE_TABLES["promotion_features"].names)
+    return with_promotion_flags(campaigns).select(FEATURE_TABLES["promotion_features"].names)
 
 
 def with_rates(campaigns: DataFrame, rates: Sequence[str] = tuple(RATES)) -> DataFrame:
@@ -68,7 +69,7 @@ def with_rates(campaigns: DataFrame, rates: Sequence[str] = tuple(RATES)) -> Dat
 
 def engagement_features(campaigns: DataFrame) -> DataFrame:
     """Outcomes and look-back totals of each campaign, with its save, share and skip rates."""
-    return with_rates(campaigns).selectExpr(*FEATURE_TABLES["engagement_features"].names)
+    return with_rates(campaigns).select(FEATURE_TABLES["engagement_features"].names)
 
 
 def feature_tables(tracks: DataFrame, history: DataFrame, campaigns: DataFrame) -> dict[str, DataFrame]:
@@ -84,7 +85,7 @@ def training_view(tables: Mapping[str, DataFrame], truth: DataFrame | None = Non
 
     The latent columns of ``truth`` (such as the true effect) are attached as labels for ranking and evaluation.
     """
-    track, promotion, engagement = (tables[name].selectExpr("track_id", *kept) for name, kept in _VIEW_COLUMNS.items())
+    track, promotion, engagement = (tables[name].select("track_id", *kept) for name, kept in _VIEW_COLUMNS.items())
     view = track.join(promotion, "track_id").join(engagement, "track_id")
     labels = [] if truth is None else _truth_columns(truth)
     return view.join(truth.select("track_id", *labels), "track_id", "left") if labels else view
@@ -92,13 +93,13 @@ def training_view(tables: Mapping[str, DataFrame], truth: DataFrame | None = Non
 
 def training_view_from_raw(tracks: DataFrame, history: DataFrame, campaigns: DataFrame) -> DataFrame:
     """``training_view`` for when no feature tables are stored: one scan and join of the campaigns instead of three."""
-    booked = with_rates(with_promotion_flags(campaigns)).selectExpr(
+    booked = with_rates(with_promotion_flags(campaigns)).select(
         "track_id",
         *_VIEW_COLUMNS["promotion_features"],
         *_VIEW_COLUMNS["engagement_features"],
-        *map(quoted, _truth_columns(campaigns)),
+        *_truth_columns(campaigns),
     )
-    catalog = track_features(tracks, history).selectExpr("track_id", *_VIEW_COLUMNS["track_features"])
+    catalog = track_features(tracks, history).select("track_id", *_VIEW_COLUMNS["track_features"])
     return catalog.join(booked, "track_id")
 
 
@@ -109,11 +110,11 @@ def without_latent(rows: DataFrame) -> DataFrame:
 def training_set(rows: DataFrame, features: FeatureSet, labels: Labels = CAMPAIGN_LABELS) -> DataFrame:
     """``track_id``, ``treatment``, ``outcome`` and the allowed ``features`` of the usable rows."""
     require_columns(rows, ["track_id", labels.treatment, labels.outcome], "the training data")
-    return rows.where(is_usable(labels)).selectExpr(
+    return rows.where(is_usable(labels)).select(
         "track_id",
-        f"CAST({quoted(labels.treatment)} AS INT) AS treatment",
-        f"CAST({quoted(labels.outcome)} AS DOUBLE) AS outcome",
-        *map(quoted, features.allowed_in(rows.columns).names),
+        F.col(labels.treatment).cast("int").alias("treatment"),
+        F.col(labels.outcome).cast("double").alias("outcome"),
+        *features.allowed_in(rows.columns).names,
     )
 
 
@@ -124,11 +125,16 @@ def with_track_quality(rows: DataFrame) -> DataFrame:
     return rows.withColumn("track_quality_score", track_quality(rows.columns))
 
 
+def ranking_inputs(columns: Sequence[str]) -> dict[str, Column]:
+    """The ranking features that a table with these ``columns`` allows, as doubles with 0 for missing values."""
+    values = {name: F.col(name) for name in RANKING_FEATURES.allowed_in(columns).names}
+    values.setdefault("track_quality_score", track_quality(columns))
+    return {name: or_zero(nan_to_null(values[name])) for name in RANKING_FEATURES.names if name in values}
+
+
 def ranking_matrix(rows: DataFrame, keep: Sequence[str] = ("track_id",)) -> DataFrame:
-    """``keep`` and the ranking features that ``rows`` allows, as doubles with 0 for missing values."""
-    rated = with_track_quality(rows)
-    features = RANKING_FEATURES.allowed_in(rated.columns).numeric
-    return rated.selectExpr(*map(quoted, keep), *(f"coalesce({present(name)}, 0D) AS {name}" for name in features))
+    """The columns ``keep`` and the ``ranking_inputs`` of ``rows``."""
+    return rows.select(*keep, *named(ranking_inputs(rows.columns)))
 
 
 def _truth_columns(campaigns: DataFrame) -> list[str]:

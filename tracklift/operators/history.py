@@ -3,15 +3,19 @@
 Rows are first reduced to a *summary* of fixed size. Summaries combine before any shuffle, so a track with a great
 many rows costs no more than another, and summaries of different months or deliveries merge without the rows.
 Every row counts, repeats included; null and NaN values are skipped.
+
+A summary holds counts and sums, the *spread* of streams (their summed squared deviations from the mean, which unlike
+a sum of squares stays precise for huge counts), and the ``earliest`` and ``latest`` streams by month.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tracklift.functions.basics import named, record
 from tracklift.functions.engagement import engagement_index
-from tracklift.functions.sql_text import present, quoted
+from tracklift.functions.numeric import nan_to_null, or_zero, total
 
 COUNTS = ("streams", "likes", "saves", "shares", "skips")
 
@@ -20,67 +24,42 @@ SUMMARY_SCHEMA = """
     skips_sum DOUBLE, completion_count BIGINT, completion_sum DOUBLE, streams_spread DOUBLE,
     earliest STRUCT<month_index: BIGINT, streams: BIGINT>, latest STRUCT<month_index: BIGINT, streams: BIGINT>"""
 
-# The parts of a summary that merge by addition.
-_ADDITIVE = {
-    "history_rows": "count(*)",
-    "streams_count": "count(streams)",
-    "streams_sum": "coalesce(sum(CAST(streams AS DOUBLE)), 0)",
-    "saves_sum": "coalesce(sum(CAST(saves AS DOUBLE)), 0)",
-    "shares_sum": "coalesce(sum(CAST(shares AS DOUBLE)), 0)",
-    "skips_sum": "coalesce(sum(CAST(skips AS DOUBLE)), 0)",
-    "completion_count": f"count({present('completion_rate')})",
-    "completion_sum": f"coalesce(sum({present('completion_rate')}), 0)",
+# Each column of the feature tables, and the figure of a track's summary that it holds.
+HISTORY_FEATURES = {
+    "hist_streams_sum_6m": "streams_sum",
+    "hist_streams_mean_6m": "streams_mean",
+    "hist_streams_std_6m": "streams_std",
+    "hist_saves_sum_6m": "saves_sum",
+    "hist_shares_sum_6m": "shares_sum",
+    "hist_skips_sum_6m": "skips_sum",
+    "hist_completion_mean_6m": "completion_mean",
+    "stream_velocity_6m": "stream_velocity",
 }
 
-# The sum of squared deviations from the mean.
-_SPREAD = "coalesce(var_pop(streams) * count(streams), 0)"
-
-# Each feature in terms of the parts of a summary, whose names start with `{s}`.
-_FEATURES = {
-    "hist_streams_sum_6m": "{s}streams_sum",
-    "hist_streams_mean_6m": "try_divide({s}streams_sum, {s}streams_count)",
-    "hist_streams_std_6m": "sqrt({s}streams_spread / greatest({s}streams_count - 1, 1))",
-    "hist_saves_sum_6m": "{s}saves_sum",
-    "hist_shares_sum_6m": "{s}shares_sum",
-    "hist_skips_sum_6m": "{s}skips_sum",
-    "hist_completion_mean_6m": "try_divide({s}completion_sum, {s}completion_count)",
-    "stream_velocity_6m": "try_divide(double({s}latest.streams) - {s}earliest.streams, {s}streams_count - 1)",
-}
-HISTORY_FEATURES = tuple(_FEATURES)
-
-# Features of a trailing window, which has no fixed length to name them after.
-_WINDOW_FEATURES = {
-    "streams_sum": "hist_streams_sum_6m",
-    "streams_mean": "hist_streams_mean_6m",
-    "streams_std": "hist_streams_std_6m",
-    "saves_sum": "hist_saves_sum_6m",
-    "completion_mean": "hist_completion_mean_6m",
-    "stream_velocity": "stream_velocity_6m",
-}
+TRAILING_FEATURES = ("streams_sum", "streams_mean", "streams_std", "saves_sum", "completion_mean", "stream_velocity")
 
 
 def summarize(history: DataFrame) -> DataFrame:
     """The struct ``summary`` of each track. ``history`` may be a stream."""
-    point = "IF(streams IS NULL, NULL, struct(month_index, streams))"
-    parts = {**_ADDITIVE, "streams_spread": _SPREAD, "earliest": f"min({point})", "latest": f"max({point})"}
-    return history.groupBy("track_id").agg(F.expr(_struct(parts)).alias("summary"))
+    point = F.when(F.isnotnull("streams"), F.struct("month_index", "streams"))
+    summary = record(**_sums(), earliest=F.min(point), latest=F.max(point))
+    return history.groupBy("track_id").agg(summary.alias("summary"))
 
 
-def merged(old: str, new: str) -> str:
-    """SQL for the summary of all rows behind the summaries ``old``, which may be null, and ``new``."""
-    parts = {name: f"coalesce({old}.{name}, 0) + {new}.{name}" for name in (*_ADDITIVE, "streams_spread")}
-    old_mean, new_mean = (_feature("hist_streams_mean_6m", f"{summary}.") for summary in (old, new))
-    pairs = f"double({old}.streams_count) * {new}.streams_count / greatest({parts['streams_count']}, 1)"
-    # The gap between the two means adds to the spread. Unlike a sum of squares, this is stable for huge counts.
-    parts["streams_spread"] += f" + coalesce(pow({old_mean} - {new_mean}, 2) * {pairs}, 0)"
-    parts["earliest"] = f"least({old}.earliest, {new}.earliest)"
-    parts["latest"] = f"greatest({old}.latest, {new}.latest)"
-    return _struct(parts)
+def merged(old: Column, new: Column) -> Column:
+    """The summary of all rows behind the summaries ``old``, which may be null, and ``new``."""
+    added = record(
+        **{name: or_zero(old[name]) + new[name] for name in _sums()},
+        earliest=F.least(old["earliest"], new["earliest"]),
+        latest=F.greatest(old["latest"], new["latest"]),
+    )
+    return _with_spread_between(added, [old, new])
 
 
 def with_history_features(summaries: DataFrame) -> DataFrame:
     """Add the features that each row's ``summary`` gives. Undefined ones, as of a null summary, are 0."""
-    return summaries.selectExpr("*", *(f"{_feature(name)} AS {name}" for name in HISTORY_FEATURES))
+    figures = _figures(F.col("summary"))
+    return summaries.withColumns({feature: figures[figure] for feature, figure in HISTORY_FEATURES.items()})
 
 
 def trailing_features(history: DataFrame, window_months: Sequence[int] = (3, 6)) -> DataFrame:
@@ -88,44 +67,30 @@ def trailing_features(history: DataFrame, window_months: Sequence[int] = (3, 6))
 
     Rows are reduced to one per track and month first, so the windows run over a track's months, not its rows.
     """
-    parts = {**_ADDITIVE, "streams_spread": _SPREAD, "fewest": "min(streams)", "most": "max(streams)"}
-    monthly = history.groupBy("track_id", "month_index").agg(*(F.expr(f"{x} AS {name}") for name, x in parts.items()))
-    in_order = "PARTITION BY track_id ORDER BY month_index"
-    level = {"month": "month_index", "count": "streams_count", "mean": _feature("hist_streams_mean_6m", "")}
-    columns = [
-        f"lag({value}, {back}, 0) OVER ({in_order}) AS {name}_{back}"
-        for back in range(max(window_months))
-        for name, value in level.items()
-    ]
-    spreads, features = [], []
-    for months in window_months:
-        prefix, frame = f"last_{months}_", f"OVER ({in_order} RANGE {months - 1} PRECEDING)"
-        columns += [
-            *(f"sum({name}) {frame} AS {prefix}{name}" for name in _ADDITIVE),
-            f"sum(streams_spread) {frame} AS {prefix}within_months",
-            f"try_divide(sum(streams_sum) {frame}, sum(streams_count) {frame}) AS {prefix}mean",
-            f"struct(first(fewest, true) {frame} AS streams) AS {prefix}earliest",
-            f"struct(last(most, true) {frame} AS streams) AS {prefix}latest",
-        ]
-        between_months = " + ".join(
-            f"IF(month_index - month_{back} < {months}, count_{back} * pow(mean_{back} - {prefix}mean, 2), 0)"
-            for back in range(months)
-        )
-        spreads.append(f"{prefix}within_months + {between_months} AS {prefix}streams_spread")
-        named = {name: _feature(feature, prefix) for name, feature in _WINDOW_FEATURES.items()}
-        features.append(f"{_struct(named)} AS {quoted(str(months))}")
+    extremes = {"fewest": F.min("streams"), "most": F.max("streams")}
+    monthly = history.groupBy("track_id", "month_index").agg(*named(_sums() | extremes))
+    in_order = Window.partitionBy("track_id").orderBy("month_index")
+    month = F.struct("month_index", "streams_count", "streams_sum")
+    recent_months = {f"back_{back}": F.lag(month, back).over(in_order) for back in range(max(window_months))}
+    added = {f"last_{months}": _added_over(in_order.rangeBetween(1 - months, 0)) for months in window_months}
+
+    def features(months: int) -> Column:
+        recent = [F.col(f"back_{back}") for back in range(months)]
+        inside = [F.when(F.col("month_index") - earlier["month_index"] < months, earlier) for earlier in recent]
+        figures = _figures(_with_spread_between(F.col(f"last_{months}"), inside))
+        return record(**{name: figures[name] for name in TRAILING_FEATURES}).alias(str(months))
+
     return (
-        monthly.selectExpr("track_id", "month_index", *columns)
-        .selectExpr("*", *spreads)
-        .selectExpr("track_id", "month_index", *features)
+        monthly.withColumns(recent_months | added)
+        .select("track_id", "month_index", *map(features, window_months))
         .unpivot(["track_id", "month_index"], None, "window_months", "features")
-        .selectExpr("track_id", "month_index", "CAST(window_months AS INT)", "features.*")
+        .select("track_id", "month_index", F.col("window_months").cast("int"), "features.*")
     )
 
 
 def monthly_totals(history: DataFrame) -> DataFrame:
     """One row per track and month, with each count summed over repeats and supplements."""
-    return history.groupBy("track_id", "month").agg(*(F.expr(f"coalesce(sum({x}), 0) AS {x}") for x in COUNTS))
+    return history.groupBy("track_id", "month").agg(*(total(name).alias(name) for name in COUNTS))
 
 
 def monthly_engagement(history: DataFrame) -> DataFrame:
@@ -136,9 +101,9 @@ def monthly_engagement(history: DataFrame) -> DataFrame:
 def look_back_totals(tracks: DataFrame, history: DataFrame) -> DataFrame:
     """The ``historical_`` figures with which a new campaign is booked, for catalogued tracks that have history."""
     totals = history.groupBy("track_id").agg(
-        F.expr("count(*) AS history_rows"),
-        *(F.expr(f"coalesce(sum({name}), 0) AS historical_{name}") for name in COUNTS),
-        F.expr(f"avg({present('completion_rate')}) AS avg_completion_rate"),
+        F.count("*").alias("history_rows"),
+        *(total(name).alias(f"historical_{name}") for name in COUNTS),
+        F.avg(nan_to_null("completion_rate")).alias("avg_completion_rate"),
     )
     return tracks.select("track_id", "genre", "artist_tier").join(totals, "track_id")
 
@@ -146,15 +111,51 @@ def look_back_totals(tracks: DataFrame, history: DataFrame) -> DataFrame:
 def month_control_totals(history: DataFrame) -> DataFrame:
     """Rows, distinct tracks and summed counts per month, to reconcile a stored history with its deliveries."""
     return history.groupBy("month").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(DISTINCT track_id) AS track_count"),
-        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in COUNTS),
+        F.count("*").alias("row_count"),
+        F.count_distinct("track_id").alias("track_count"),
+        *(total(name).alias(name) for name in COUNTS),
     )
 
 
-def _feature(name: str, prefix: str = "summary.") -> str:
-    return f"coalesce({_FEATURES[name].format(s=prefix)}, 0D)"
+def _sums() -> dict[str, Column]:
+    """Aggregates for the parts of a summary that merge by addition."""
+    completion = nan_to_null("completion_rate")
+    return {
+        "history_rows": F.count("*"),
+        "streams_count": F.count("streams"),
+        **{f"{name}_sum": total(F.col(name).cast("double")) for name in ("streams", "saves", "shares", "skips")},
+        "completion_count": F.count(completion),
+        "completion_sum": total(completion),
+        "streams_spread": or_zero(F.var_pop("streams") * F.count("streams")),
+    }
+
+
+def _added_over(months: WindowSpec) -> Column:
+    """The monthly summaries in a window, added up."""
+    return record(
+        **{name: F.sum(name).over(months) for name in _sums()},
+        earliest=record(streams=F.first("fewest", ignorenulls=True).over(months)),
+        latest=record(streams=F.last("most", ignorenulls=True).over(months)),
+    )
+
+
+def _with_spread_between(added: Column, pieces: Sequence[Column]) -> Column:
+    """Complete the sum of the summaries ``pieces``: how far their means lie from the common one is spread too."""
+    between = (or_zero(piece["streams_count"] * F.pow(_mean(piece) - _mean(added), 2)) for piece in pieces)
+    return added.withField("streams_spread", sum(between, added["streams_spread"]))
+
+
+def _mean(summary: Column) -> Column:
+    return F.try_divide(summary["streams_sum"], summary["streams_count"])
 
 
-def _struct(fields: dict[str, str]) -> str:
-    return f"struct({', '.join(f'{value} AS {quoted(name)}' for name, value in fields.items())})"
+def _figures(summary: Column) -> dict[str, Column]:
+    steps = F.greatest(summary["streams_count"] - 1, F.lit(1))
+    figures = {
+        **{name: summary[name] for name in ("streams_sum", "saves_sum", "shares_sum", "skips_sum")},
+        "streams_mean": _mean(summary),
+        "streams_std": F.sqrt(summary["streams_spread"] / steps),
+        "completion_mean": F.try_divide(summary["completion_sum"], summary["completion_count"]),
+        "stream_velocity": (summary["latest"]["streams"].cast("double") - summary["earliest"]["streams"]) / steps,
+    }
+    return {name: or_zero(figure) for name, figure in figures.items()}

@@ -7,26 +7,24 @@ from pyspark.sql import functions as F
 
 from tracklift.columns import CAMPAIGN_LABELS, Labels
 from tracklift.functions.arms import is_usable
-from tracklift.functions.sql_text import double, finite, present, quoted
+from tracklift.functions.numeric import nan_to_null, quotient, varies
 from tracklift.operators.curves import curve_areas, uplift_at, uplift_curve
 from tracklift.operators.ordering import running_totals
 
-HISTOGRAM_BINS = 50
+# What a track adds to the figures of its tenth of the order.
+CALIBRATION_TERMS = ("tracks", "predicted", "true", "absolute_error")
 
 
 def effect_errors(score: str, truth: str) -> list[Column]:
     """Aggregates ``tau_mae``, ``tau_rmse`` and ``tau_r2`` over the rows with a true effect; null without any."""
-    actual = present(truth)
-    error = f"({quoted(score)} - {actual})"
-    squared = f"avg({error} * {error})"
+    actual = nan_to_null(truth)
+    error = F.col(score) - actual
+    squared = F.avg(error * error)
+    explained = F.when(varies(actual), 1 - F.try_divide(squared, F.var_pop(actual)))
     return [
-        F.expr(f"avg(abs({error})) AS tau_mae"),
-        F.expr(f"sqrt({squared}) AS tau_rmse"),
-        F.expr(
-            f"""CASE WHEN min({actual}) < max({actual}) THEN 1 - try_divide({squared}, var_pop({actual}))
-                     WHEN {squared} = 0 THEN 1D
-                     WHEN {squared} > 0 THEN 0D END AS tau_r2"""
-        ),
+        F.avg(F.abs(error)).alias("tau_mae"),
+        F.sqrt(squared).alias("tau_rmse"),
+        explained.otherwise((squared == 0).cast("double")).alias("tau_r2"),
     ]
 
 
@@ -37,7 +35,7 @@ def scorecard(rows: DataFrame, score: str, labels: Labels = CAMPAIGN_LABELS, by:
     """
     curve = uplift_curve(rows.where(is_usable(labels)).dropna(subset=score), score, labels, by)
     return curve.groupBy(*by).agg(
-        F.expr("count(*) AS row_count"),
+        F.count("*").alias("row_count"),
         *curve_areas(),
         uplift_at(10).alias("uplift_at_10pct"),
         uplift_at(20).alias("uplift_at_20pct"),
@@ -46,38 +44,34 @@ def scorecard(rows: DataFrame, score: str, labels: Labels = CAMPAIGN_LABELS, by:
     )
 
 
+def qini_by_segment(rows: DataFrame, score: str, by: Sequence[str], labels: Labels = CAMPAIGN_LABELS) -> DataFrame:
+    """Size, promoted tracks, overall uplift and Qini of each segment of the usable ``rows``, as a list of its own."""
+    return (
+        uplift_curve(rows, score, labels, by)
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("track_count"),
+            F.max("treated_count").alias("treated_count"),
+            F.max_by("cumulative_uplift", "k").alias("total_uplift"),
+            *curve_areas(),
+        )
+        .drop("auuc_normalized")
+    )
+
+
 def calibration_deciles(rows: DataFrame, score: str, truth: str = CAMPAIGN_LABELS.truth) -> DataFrame:
     """Mean predicted and mean true lift in each tenth of the score order; decile 1 holds the highest scores."""
-    return calibration_of_ranked(running_totals(rows.dropna(subset=[score, truth]), score), score, truth)
+    ranked = running_totals(rows.dropna(subset=[score, truth]), score)
+    return deciles_from_terms(with_calibration_terms(ranked, score, truth))
 
 
-def calibration_of_ranked(ranked: DataFrame, score: str, truth: str) -> DataFrame:
-    """``calibration_deciles`` of rows that have their position ``k`` and the list length ``n`` already."""
-    return ranked.groupBy(F.expr("CAST(10 * (k - 1) DIV n + 1 AS INT)").alias("decile")).agg(
-        F.expr("count(*) AS track_count"),
-        F.expr(f"avg({quoted(score)}) AS mean_predicted"),
-        F.expr(f"avg({quoted(truth)}) AS mean_true"),
-        F.expr(f"avg(abs({quoted(score)} - {quoted(truth)})) AS mean_absolute_error"),
-    )
+def with_calibration_terms(rows: DataFrame, score: str, truth: str) -> DataFrame:
+    predicted, true = F.col(score), F.col(truth)
+    return rows.withColumns(dict(zip(CALIBRATION_TERMS, (F.lit(1), predicted, true, F.abs(predicted - true)))))
 
 
-def histogram(rows: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Counts of the finite values in equally wide bins, empty ones included. The last bin holds the maximum."""
-    values = rows.selectExpr(f"{finite(column)} AS x").dropna()
-    minimum, maximum = values.agg(F.min("x"), F.max("x")).first()
-    if minimum is not None and minimum == maximum:
-        minimum, maximum = minimum - 0.5, maximum + 0.5
-    low, span = double(minimum), f"({double(maximum)} - {double(minimum)})"
-    hits = values.selectExpr(f"least(floor(try_divide({bins} * (x - {low}), {span})), {bins - 1}) AS slot", "1L AS hit")
-    empty_bins = rows.sparkSession.range(0 if minimum is None else bins, numPartitions=1).selectExpr("id", "0L")
-    return (
-        hits.union(empty_bins)
-        .groupBy("slot")
-        .agg(F.expr("sum(hit) AS track_count"))
-        .selectExpr(
-            "CAST(slot + 1 AS INT) AS bin",
-            f"{low} + slot * {span} / {bins} AS lower_edge",
-            f"{low} + (slot + 1) * {span} / {bins} AS upper_edge",
-            "track_count",
-        )
-    )
+def deciles_from_terms(ranked: DataFrame) -> DataFrame:
+    """``calibration_deciles`` of rows or chart points that have ``k``, ``n`` and the calibration terms."""
+    decile = quotient(10 * (F.col("k") - 1), F.col("n")) + 1
+    means = [(F.sum(name) / F.sum("tracks")).alias(f"mean_{name}") for name in CALIBRATION_TERMS[1:]]
+    return ranked.groupBy(decile.cast("int").alias("decile")).agg(F.sum("tracks").alias("track_count"), *means)

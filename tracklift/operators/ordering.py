@@ -4,22 +4,25 @@ The order is the same everywhere: score descending, null and NaN together last,
 """
 
 import json
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tracklift.execution import shuffle_partitions
-from tracklift.functions.numeric import nan_to_null
-from tracklift.functions.sql_text import quoted
+from tracklift.execution import partitions_for
+from tracklift.functions.basics import constant_array, named
+from tracklift.functions.numeric import nan_to_null, or_zero, quotient
 
-# Several slices per shuffle partition even out the collisions of hashing slices to partitions.
-SLICES_PER_PARTITION = 4
-MAX_SLICES = 16_384
+# Rows per slice of a global order: enough to be worth a task, and few enough to be sorted in memory.
 MIN_SLICE_ROWS = 400
-SAMPLE_ROWS_PER_SLICE = 20
+MAX_SLICE_ROWS = 5_000_000
+MAX_SLICES = 16_384
+
+# The sample from which the cuts between slices are taken.
+SAMPLE_ROWS_PER_SLICE = 200
+MAX_SAMPLE_ROWS = 500_000
 
 
 def best_first(score: str, ties: Sequence[str] = ("track_id",)) -> list[Column]:
@@ -44,7 +47,7 @@ def top_rows_per_group(rows: DataFrame, score: str, count: int, rank: str, by: S
 
 def with_rank(rows: DataFrame, score: str, rank: str, by: Sequence[str] = ()) -> DataFrame:
     """Number all rows of each list from 1, best first. See ``running_totals`` for what ``rows`` should be."""
-    return running_totals(rows, score, by=by).selectExpr(*map(quoted, rows.columns), f"k AS {quoted(rank)}")
+    return running_totals(rows, score, by=by).select(*rows.columns, F.col("k").alias(rank))
 
 
 def running_totals(
@@ -55,47 +58,34 @@ def running_totals(
     ``by`` separates lists, within which ``key`` must be unique; the summed columns must not be null. ``rows`` is
     scanned several times, so it should be a stored table or a narrow transformation of one.
 
-    The order (list, score, key) is cut into slices of about equal size. Each slice is summed by a window of its
-    own, and the totals of the slices before it are added. Cuts fall inside lists and inside runs of equal scores,
-    so neither a hot list nor a hot score makes a large task.
+    The order (list, score, key) is cut into slices of about equal size, one per task. Each slice is summed by a window
+    of its own, and the totals of the slices before it are added. Cuts fall inside lists and inside runs of equal
+    scores, so neither a hot list nor a hot score makes a large task. The rows are shuffled once and come out in order.
     """
-    lists = ["_list"] if by else []
-    # Null fields of a struct compare as equal, which makes null a list like any other. NaN sorts last.
-    ordered = rows.selectExpr(
-        "*",
-        *([f"struct({', '.join(map(quoted, by))}) AS _list"] if by else []),
-        f"coalesce(0D - {quoted(score)}, CAST('NaN' AS DOUBLE)) AS _descent",
-    ).withColumn("_order", F.struct(*lists, "_descent", key))
-    sliced = with_bucket(ordered, "_order", _even_cuts(ordered, "_order"), "_slice").drop("_order")
-
-    measures = [("1L", "k", "n"), *((quoted(x), quoted(f"running_{x}"), quoted(f"total_{x}")) for x in sums)]
-    whole_list = "PARTITION BY _list" if by else ""
-    earlier_slices = f"{whole_list} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    whole_slice = f"PARTITION BY {', '.join(['_slice', *lists])}"
-    slice_so_far = f"{whole_slice} ORDER BY _descent, {quoted(key)} ROWS UNBOUNDED PRECEDING"
-
-    # Only lists that a cut divides carry anything over: at most two rows per cut, however many lists there are.
-    carried = (
-        sliced.groupBy("_slice", *lists)
-        .agg(*(F.expr(f"sum({value}) AS _sum_{i}") for i, (value, _, _) in enumerate(measures)))
-        .selectExpr(
-            "_slice",
-            *lists,
-            f"count(*) OVER ({whole_list}) AS _slices",
-            *(f"sum(_sum_{i}) OVER ({earlier_slices}) AS _before_{i}" for i in range(len(measures))),
-            *(f"sum(_sum_{i}) OVER ({whole_list}) AS _list_total_{i}" for i in range(len(measures))),
-        )
-        .where("_slices > 1")
-    )
-    within = sliced.selectExpr(
+    ordered = rows.withColumn("_descent", F.coalesce(0.0 - F.col(score), F.lit(math.nan)))
+    ordered = ordered.withColumn("_order", F.struct(*by, "_descent", key))
+    cuts = _even_cuts(ordered, "_order")
+    sliced = with_bucket(ordered, "_order", cuts, "_slice").drop("_order")
+
+    measures = {"rows": F.lit(1), **{name: F.col(name) for name in sums}}
+    in_order = Window.partitionBy("_slice", *by).orderBy("_descent", key)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    within_slices = sliced.repartitionById(len(cuts) + 1, "_slice").select(
         "*",
-        *(f"sum({value}) OVER ({slice_so_far}) AS _so_far_{i}" for i, (value, _, _) in enumerate(measures)),
-        *(f"sum({value}) OVER ({whole_slice}) AS _slice_total_{i}" for i, (value, _, _) in enumerate(measures)),
+        *(F.sum(value).over(so_far).alias(f"_so_far_{name}") for name, value in measures.items()),
+        *(F.sum(value).over(whole).alias(f"_in_slice_{name}") for name, value in measures.items()),
+        _piece(by),
     )
-    return within.join(F.broadcast(carried), ["_slice", *lists], "left").selectExpr(
-        *map(quoted, rows.columns),
-        *(f"_so_far_{i} + coalesce(_before_{i}, 0) AS {running}" for i, (_, running, _) in enumerate(measures)),
-        *(f"coalesce(_list_total_{i}, _slice_total_{i}) AS {total}" for i, (_, _, total) in enumerate(measures)),
+
+    figures = {}
+    for name in measures:
+        figures[f"running_{name}"] = F.col(f"_so_far_{name}") + or_zero(f"_before_{name}")
+        figures[f"total_{name}"] = F.coalesce(f"_in_list_{name}", f"_in_slice_{name}")
+    return (
+        within_slices.join(F.broadcast(_carried_over(sliced, measures, by)), "_piece", "left")
+        .select(*rows.columns, *named(figures))
+        .withColumnsRenamed({"running_rows": "k", "total_rows": "n"})
     )
 
 
@@ -104,22 +94,48 @@ def with_bucket(rows: DataFrame, column: str, cuts: Sequence[Any], bucket: str)
 
     This is a binary search with one projection per halving, which keeps it inside generated code.
     """
-    cut_type = ArrayType(rows.schema[column].dataType)
-    value, found = F.col(column), F.col(bucket)
+    value, found, value_type = F.col(column), F.col(bucket), rows.schema[column].dataType
     rows = rows.withColumn(bucket, F.lit(0))
     for level in reversed(range(len(cuts).bit_length())):
         step = 1 << level
-        midpoints = F.from_json(F.lit(json.dumps(cuts[step - 1 :: 2 * step])), cut_type)
+        midpoints = constant_array(cuts[step - 1 :: 2 * step], value_type)
         rows = rows.withColumn(bucket, found * 2 + F.when(F.get(midpoints, found) <= value, 1).otherwise(0))
     return rows
 
 
+def _piece(by: Sequence[str]) -> Column:
+    """The part of one list that lies in one slice. Null fields of structs join as equal, so null is a list too."""
+    return F.struct("_slice", *by).alias("_piece")
+
+
+def _carried_over(sliced: DataFrame, measures: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
+    """For each piece of a list that a cut divides, the sums over the earlier pieces and over the whole list.
+
+    There are at most two such pieces per cut, however many rows and lists there are.
+    """
+    whole_list = Window.partitionBy(*by)
+    earlier = whole_list.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        sliced.groupBy("_slice", *by)
+        .agg(*(F.sum(value).alias(name) for name, value in measures.items()))
+        .select(
+            _piece(by),
+            F.count("*").over(whole_list).alias("_pieces"),
+            *(F.sum(name).over(earlier).alias(f"_before_{name}") for name in measures),
+            *(F.sum(name).over(whole_list).alias(f"_in_list_{name}") for name in measures),
+        )
+        .where("_pieces > 1")
+    )
+
+
 def _even_cuts(rows: DataFrame, column: str) -> list[Any]:
     """Values that divide ``column`` about evenly, from a sample of bounded size. They affect balance, not results."""
     row_count = rows.count()
-    slices = min(SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES, row_count // MIN_SLICE_ROWS)
-    if slices < 2:
+    slices = min(partitions_for(rows.sparkSession, row_count, MIN_SLICE_ROWS, MAX_SLICE_ROWS), MAX_SLICES)
+    if slices == 1:
         return []
-    sample = rows.sample(min(1.0, slices * SAMPLE_ROWS_PER_SLICE / row_count), seed=0)
-    values = json.loads(sample.selectExpr(f"to_json(sort_array(collect_list({column})))").first()[0])
-    return [values[len(values) * i // slices] for i in range(1, slices)] if values else []
+    sampled_rows = min(slices * SAMPLE_ROWS_PER_SLICE, MAX_SAMPLE_ROWS, row_count)
+    sample = rows.sample(sampled_rows / row_count, seed=0).agg(F.sort_array(F.collect_list(column)).alias("sample"))
+    numbers = F.sequence(F.lit(1).cast("long"), F.lit(slices - 1))
+    cuts = F.transform(numbers, lambda number: F.get("sample", quotient(number * F.size("sample"), slices).cast("int")))
+    return json.loads(sample.select(F.to_json(cuts)).first()[0])

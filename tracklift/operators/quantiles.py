@@ -5,14 +5,16 @@ exact count places the rank inside the bracket, and the bracket is narrowed unti
 Every pass is a plain aggregate that shuffles no rows, and shrinks a bracket about a hundredfold.
 """
 
-import json
 import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType
 
-from tracklift.functions.sql_text import double, present, quoted
+from tracklift.functions.basics import ColumnOrName, constant_array, named, record
+from tracklift.functions.numeric import nan_to_null
 
 # A sketch is read at this many even steps; its rank error is a tenth of a step.
 GRID_STEPS = 400
@@ -33,70 +35,19 @@ class OrderStatistics:
     at: dict[int, float] = field(default_factory=dict)
 
 
-def _sketch(values: str) -> str:
-    grid = json.dumps([step / GRID_STEPS for step in range(GRID_STEPS + 1)])
-    return f"percentile_approx({values}, from_json('{grid}', 'array<double>'), {SKETCH_ACCURACY})"
-
-
-@dataclass(frozen=True)
-class _Bracket:
-    """The value of rank ``rank`` lies from ``low`` to ``high``, with at most ``size`` values strictly between."""
-
-    column: str
-    rank: int
-    low: float
-    high: float
-    size: int
-
-    @classmethod
-    def from_grid(cls, column: str, rank: int, grid: Sequence[float], first_rank: int, count: int) -> "_Bracket":
-        """The bracket within ``grid``, a sketch of the ``count`` values from ``first_rank`` on."""
-        offset = rank - first_rank
-        low = max(GRID_STEPS * offset // count - 1, 0)
-        high = min(GRID_STEPS * (offset + 1) // count + 2, GRID_STEPS)
-        return cls(column, rank, grid[low], grid[high], (high - low + 1) * count // GRID_STEPS)
-
-    def probe(self) -> str:
-        """An aggregate that counts values around the bracket, and either picks from or sketches those inside."""
-        value, low, high = quoted(self.column), double(self.low), double(self.high)
-        inside = f"IF({value} > {low} AND {value} < {high}, {value}, NULL)"
-        if self.size <= MAX_SORTED_VALUES:
-            offset = f"try_cast({self.rank} - count_if({value} <= {low}) AS INT)"
-            content = f"get(sort_array(collect_list({inside})), {offset})"
-        else:
-            content = _sketch(inside)
-        return f"""struct(
-            count_if({value} < {low}) AS below_low, count_if({value} <= {low}) AS through_low,
-            count_if({value} < {high}) AS below_high, count_if({value} <= {high}) AS through_high,
-            {content} AS content)"""
-
-    def narrowed(self, probe: Row) -> "float | _Bracket":
-        """The wanted value if the result of ``probe`` settles it, else a smaller bracket."""
-        if not probe.below_low <= self.rank < probe.through_high:
-            raise RuntimeError(f"{self.column} changed between two passes; store the input first")
-        if self.rank < probe.through_low:
-            return self.low
-        if self.rank >= probe.below_high:
-            return self.high
-        if self.size <= MAX_SORTED_VALUES:
-            return probe.content
-        inside = probe.below_high - probe.through_low
-        return self.from_grid(self.column, self.rank, probe.content, probe.through_low, inside)
-
-
 def order_statistics(
     rows: DataFrame, columns: Sequence[str], ranks: Callable[[int], Iterable[int]]
 ) -> dict[str, OrderStatistics]:
     """Exact values of each column at the ranks that ``ranks`` names for its count. Null and NaN are skipped."""
-    values = rows.selectExpr(*(f"{present(name)} AS {quoted(name)}" for name in columns))
-    sketches = values.selectExpr(*(f"struct(count({x}), {_sketch(x)}) AS {x}" for x in map(quoted, columns))).first()
+    values = rows.select(named({name: nan_to_null(name) for name in columns}))
+    sketches = values.agg(*(record(count=F.count(name), grid=_sketch(name)).alias(name) for name in columns)).first()
     found, brackets = {}, []
     for column, (count, grid) in zip(columns, sketches):
         found[column] = OrderStatistics(count)
         if count:
             brackets += [_Bracket.from_grid(column, rank, grid, 0, count) for rank in set(ranks(count))]
     while brackets:
-        probes = values.selectExpr(*(f"{bracket.probe()} AS probe_{i}" for i, bracket in enumerate(brackets))).first()
+        probes = values.agg(*(bracket.probe().alias(f"probe_{i}") for i, bracket in enumerate(brackets))).first()
         searched, brackets = brackets, []
         for bracket, probe in zip(searched, probes):
             outcome = bracket.narrowed(probe)
@@ -126,16 +77,68 @@ def exact_quantiles(rows: DataFrame, columns: Sequence[str], shares: Sequence[fl
 
 def approximate_quantiles(rows: DataFrame, columns: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
     """One pass that gives ``column_name``, ``percentile``, the exact ``value_count`` and an occurring ``estimate``."""
-    shares = ", ".join(double(percentile / 100) for percentile in percentiles)
-    sketches = [
-        f"""struct(count({present(name)}) AS value_count,
-                   percentile_approx({present(name)}, array({shares}), {APPROXIMATE_ACCURACY}) AS estimates
-            ) AS {quoted(name)}"""
-        for name in columns
-    ]
+    shares = constant_array([percentile / 100 for percentile in percentiles], DoubleType())
+
+    def sketch(values: Column) -> Column:
+        return record(value_count=F.count(values), estimates=F.percentile_approx(values, shares, APPROXIMATE_ACCURACY))
+
     return (
-        rows.selectExpr(*sketches)
+        rows.agg(*(sketch(nan_to_null(name)).alias(name) for name in columns))
         .unpivot([], None, "column_name", "sketch")
-        .selectExpr("*", f"posexplode(array({', '.join(map(str, percentiles))})) AS (slot, percentile)")
-        .selectExpr("column_name", "percentile", "sketch.value_count", "sketch.estimates[slot] AS estimate")
+        .select("*", F.posexplode(constant_array(percentiles, IntegerType())).alias("slot", "percentile"))
+        .select("column_name", "percentile", "sketch.value_count", F.get("sketch.estimates", "slot").alias("estimate"))
     )
+
+
+def _sketch(values: ColumnOrName) -> Column:
+    grid = constant_array([step / GRID_STEPS for step in range(GRID_STEPS + 1)], DoubleType())
+    return F.percentile_approx(values, grid, SKETCH_ACCURACY)
+
+
+@dataclass(frozen=True)
+class _Bracket:
+    """The value of rank ``rank`` lies from ``low`` to ``high``, with at most ``size`` values strictly between."""
+
+    column: str
+    rank: int
+    low: float
+    high: float
+    size: int
+
+    @classmethod
+    def from_grid(cls, column: str, rank: int, grid: Sequence[float], first_rank: int, count: int) -> "_Bracket":
+        """The bracket within ``grid``, a sketch of the ``count`` values from ``first_rank`` on."""
+        offset = rank - first_rank
+        low = max(GRID_STEPS * offset // count - 1, 0)
+        high = min(GRID_STEPS * (offset + 1) // count + 2, GRID_STEPS)
+        return cls(column, rank, grid[low], grid[high], (high - low + 1) * count // GRID_STEPS)
+
+    def probe(self) -> Column:
+        """An aggregate that counts values around the bracket, and either picks from or sketches those inside."""
+        value = F.col(self.column)
+        inside = F.when((value > self.low) & (value < self.high), value)
+        through_low = F.count_if(value <= self.low)
+        if self.size <= MAX_SORTED_VALUES:
+            content = F.get(F.sort_array(F.collect_list(inside)), (self.rank - through_low).try_cast("int"))
+        else:
+            content = _sketch(inside)
+        return record(
+            below_low=F.count_if(value < self.low),
+            through_low=through_low,
+            below_high=F.count_if(value < self.high),
+            through_high=F.count_if(value <= self.high),
+            content=content,
+        )
+
+    def narrowed(self, probe: Row) -> "float | _Bracket":
+        """The wanted value if the result of ``probe`` settles it, else a smaller bracket."""
+        if not probe.below_low <= self.rank < probe.through_high:
+            raise RuntimeError(f"{self.column} changed between two passes; store the input first")
+        if self.rank < probe.through_low:
+            return self.low
+        if self.rank >= probe.below_high:
+            return self.high
+        if self.size <= MAX_SORTED_VALUES:
+            return probe.content
+        inside = probe.below_high - probe.through_low
+        return self.from_grid(self.column, self.rank, probe.content, probe.through_low, inside)

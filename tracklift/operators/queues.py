@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklift.columns import CAMPAIGN_LABELS
-from tracklift.functions.sql_text import double, present
+from tracklift.functions.engagement import budget, per_dollar
+from tracklift.functions.numeric import nan_to_null, or_zero, total
 from tracklift.operators.approaches import APPROACH_SCORES, for_every_approach
-from tracklift.operators.ordering import best_first, top_rows
+from tracklift.operators.curves import chart_points
+from tracklift.operators.ordering import best_first, running_totals, top_rows
 
 QUEUE_LENGTH = 500
 
@@ -19,6 +21,8 @@ SAVES_PER_STREAM = 0.08
 
 def promotion_queue(scored: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
     """The best tracks with their ``promotion_rank``: by ``ranking_score``, or without that column by lift."""
+    if length < 1:
+        raise ValueError(f"A queue needs at least one slot, not {length}")
     score = "ranking_score" if "ranking_score" in scored.columns else "predicted_lift_score"
     return top_rows(scored, score, length, "promotion_rank")
 
@@ -31,23 +35,20 @@ def business_impact(
     saves_per_stream: float = SAVES_PER_STREAM,
 ) -> DataFrame:
     """One row with the extra streams and saves of the best-scored tracks, their budget and the streams per dollar."""
-    budget = present("promotion_budget_usd") if "promotion_budget_usd" in scored.columns else "0D"
-    totals = (
-        scored.orderBy(*best_first(score))
-        .limit(length)
-        .selectExpr(
-            "count(*) AS slots",
-            f"coalesce(sum({present(truth)}), 0D) AS incremental_streams",
-            f"coalesce(sum({budget}), 0D) AS total_budget_usd",
-        )
-    )
-    return totals.selectExpr(
-        "slots",
-        "incremental_streams",
-        f"{double(saves_per_stream)} * incremental_streams AS incremental_saves",
-        "total_budget_usd",
-        "IF(total_budget_usd > 0, incremental_streams / total_budget_usd, 0D) AS promotion_efficiency",
-    )
+    figures = _impact(F.count("*"), total(nan_to_null(truth)), total(budget(scored.columns)), saves_per_stream)
+    return scored.orderBy(*best_first(score)).limit(length).agg(*figures)
+
+
+def impact_by_queue_length(
+    scored: DataFrame,
+    score: str = "predicted_lift_score",
+    truth: str = CAMPAIGN_LABELS.truth,
+    saves_per_stream: float = SAVES_PER_STREAM,
+) -> DataFrame:
+    """``business_impact`` for up to 1,000 queue lengths, spaced evenly up to all of the stored ``scored`` rows."""
+    terms = scored.withColumns({"gain": or_zero(nan_to_null(truth)), "cost": budget(scored.columns)})
+    points = chart_points(running_totals(terms, score, ["gain", "cost"]), ["running_gain", "running_cost"])
+    return points.select(_impact(F.col("k"), F.col("running_gain"), F.col("running_cost"), saves_per_stream))
 
 
 def compare_queues(frame: DataFrame, approaches: Sequence[str], length: int = QUEUE_LENGTH) -> DataFrame:
@@ -55,19 +56,28 @@ def compare_queues(frame: DataFrame, approaches: Sequence[str], length: int = QU
     queues = [
         frame.orderBy(*best_first(APPROACH_SCORES[name]))
         .limit(length)
-        .selectExpr(f"'{name}' AS approach", "track_id", "t", f"{present(CAMPAIGN_LABELS.truth)} AS gain")
+        .select(F.lit(name).alias("approach"), "track_id", "t", CAMPAIGN_LABELS.truth)
         for name in approaches
     ]
-    shared = F.expr(f"bool_or(approach = '{approaches[0]}') OVER (PARTITION BY track_id)")
     figures = (
         reduce(DataFrame.unionByName, queues)
-        .withColumn("shared", shared)
+        .withColumn("shared", F.bool_or(F.col("approach") == approaches[0]).over(Window.partitionBy("track_id")))
         .groupBy("approach")
         .agg(
-            F.expr("count(*) AS slots"),
-            F.expr("count_if(shared) AS shared_tracks"),
-            F.expr("count_if(t = 1) AS already_promoted"),
-            F.expr("sum(gain) AS incremental_streams"),
+            F.count("*").alias("slots"),
+            F.count_if("shared").alias("shared_tracks"),
+            F.count_if(F.col("t") == 1).alias("already_promoted"),
+            F.sum(nan_to_null(CAMPAIGN_LABELS.truth)).alias("incremental_streams"),
         )
     )
     return for_every_approach(figures, approaches)
+
+
+def _impact(slots: Column, streams: Column, spent: Column, saves_per_stream: float) -> list[Column]:
+    return [
+        slots.alias("slots"),
+        streams.alias("incremental_streams"),
+        (saves_per_stream * streams).alias("incremental_saves"),
+        spent.alias("total_budget_usd"),
+        per_dollar(streams, spent).alias("promotion_efficiency"),
+    ]

@@ -5,54 +5,75 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklift.functions.sql_text import quoted
+from tracklift.functions.numeric import or_zero, total
 from tracklift.operators.ordering import running_totals, top_rows
 
+# How far down a list nDCG and precision look.
+DEPTH = 10
 
-def list_quality(depth: int = 10) -> list[Column]:
-    """Aggregates of a list with running totals of 0/1 ``relevance``: nDCG, average precision and precision.
+# What a track adds to the quality of its list.
+QUALITY_TERMS = ("relevance", "gain", "ideal_gain", "precision_at_hit", "early_hit")
+
+
+def ranking_quality(labelled: DataFrame, score: str, by: Sequence[str] = (), depth: int = DEPTH) -> DataFrame:
+    """Size, relevant tracks and ``list_quality`` of each list of rows with a 0/1 ``relevance``."""
+    ranked = with_quality_terms(running_totals(labelled, score, ["relevance"], by), depth)
+    sizes = [F.count("*").alias("track_count"), total("relevance").alias("relevant_count")]
+    return ranked.groupBy(*by).agg(*sizes, *list_quality(depth))
+
+
+def with_quality_terms(ranked: DataFrame, depth: int = DEPTH) -> DataFrame:
+    """Add the quality terms to rows with running totals of ``relevance``."""
+    k, relevance = F.col("k"), F.col("relevance")
+    discount = F.log2(k + 1)
+    return ranked.withColumns(
+        {
+            "gain": F.when(k <= depth, relevance / discount),
+            "ideal_gain": F.when((k <= depth) & (k <= F.col("total_relevance")), 1 / discount),
+            "precision_at_hit": relevance * F.col("running_relevance") / k,
+            "early_hit": F.when(k <= depth, relevance),
+        }
+    )
+
+
+def list_quality(depth: int = DEPTH) -> list[Column]:
+    """Aggregates of a list's quality terms: nDCG, average precision and precision.
 
     Precision divides by ``depth`` even in a shorter list. Without relevant tracks all three are 0.
     """
-    gain = f"sum(IF(k <= {depth}, relevance / log2(k + 1), 0D))"
-    ideal_gain = f"sum(IF(k <= least({depth}, total_relevance), 1 / log2(k + 1), 0D))"
     return [
-        F.expr(f"coalesce(try_divide({gain}, {ideal_gain}), 0D) AS ndcg_at_{depth}"),
-        F.expr("coalesce(avg(IF(relevance = 1, running_relevance / k, NULL)), 0D) AS average_precision"),
-        F.expr(f"count_if(relevance = 1 AND k <= {depth}) / {depth} AS precision_at_{depth}"),
+        or_zero(F.try_divide(F.sum("gain"), F.sum("ideal_gain"))).alias(f"ndcg_at_{depth}"),
+        or_zero(F.try_divide(F.sum("precision_at_hit"), F.sum("relevance"))).alias("average_precision"),
+        (total("early_hit") / depth).alias(f"precision_at_{depth}"),
     ]
 
 
-def ranking_quality(labelled: DataFrame, score: str, by: Sequence[str] = (), depth: int = 10) -> DataFrame:
-    """Size, relevant tracks and ``list_quality`` of each list."""
-    sizes = [F.expr("count(*) AS track_count"), F.expr("count_if(relevance = 1) AS relevant_count")]
-    return running_totals(labelled, score, ["relevance"], by).groupBy(*by).agg(*sizes, *list_quality(depth))
-
-
 def precision_at_hits(labelled: DataFrame, score: str) -> DataFrame:
     """Precision and recall at the position ``k`` of every relevant track."""
+    hits = F.col("running_relevance")
     return (
         running_totals(labelled, score, ["relevance"])
         .where("relevance = 1")
-        .selectExpr(
+        .select(
             "k",
             "track_id",
-            "running_relevance AS hits",
-            "running_relevance / k AS precision_at_k",
-            "running_relevance / total_relevance AS recall_at_k",
+            hits.alias("hits"),
+            (hits / F.col("k")).alias("precision_at_k"),
+            (hits / F.col("total_relevance")).alias("recall_at_k"),
         )
     )
 
 
-def graded_ndcg(rows: DataFrame, score: str, grade: str, depth: int = 10) -> DataFrame:
+def graded_ndcg(rows: DataFrame, score: str, grade: str, depth: int = DEPTH) -> DataFrame:
     """One row with ``dcg``, ``ideal_dcg`` and ``ndcg`` for relevance of any grade, whose gain is ``2^grade - 1``."""
 
     def gain_when_ordered_by(column: str) -> DataFrame:
-        gain = f"sum((pow(2, {quoted(grade)}) - 1) / log2(_position + 1))"
-        return top_rows(rows, column, depth, "_position").selectExpr(f"coalesce({gain}, 0D) AS dcg")
+        gain = (F.pow(2, F.col(grade)) - 1) / F.log2(F.col("_position") + 1)
+        return top_rows(rows, column, depth, "_position").agg(total(gain).alias("dcg"))
 
+    ideal = F.col("ideal_dcg")
     return (
         gain_when_ordered_by(score)
         .withColumn("ideal_dcg", gain_when_ordered_by(grade).scalar())
-        .withColumn("ndcg", F.expr("IF(ideal_dcg > 0, dcg / ideal_dcg, 0D)"))
+        .withColumn("ndcg", F.when(ideal > 0, F.col("dcg") / ideal).otherwise(0.0))
     )

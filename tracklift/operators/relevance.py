@@ -1,10 +1,13 @@
 """Relevance labels: the tracks whose effect is in the top quarter."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tracklift.columns import CAMPAIGN_LABELS
-from tracklift.functions.sql_text import double, present
+from tracklift.functions.basics import constant
+from tracklift.functions.numeric import nan_to_null
 from tracklift.operators.quantiles import approximate_quantiles, exact_quantiles
+from tracklift.sources.tables import available_columns
 
 RELEVANT_ABOVE_PERCENTILE = 75
 
@@ -15,14 +18,13 @@ def with_relevance(rows: DataFrame, *, truth: str = CAMPAIGN_LABELS.truth, appro
     The target is the true effect, or ``predicted_lift_score`` where that is missing or ``rows`` lacks the column.
     An ``approximate`` threshold takes one pass over ``rows``, the exact one at least two.
     """
-    sources = [present(name) for name in (truth, "predicted_lift_score") if name in rows.columns]
+    sources = available_columns(rows, [truth, "predicted_lift_score"])
     if not sources:
         raise ValueError(f"Relevance needs the column {truth} or predicted_lift_score")
-    targeted = rows.selectExpr("*", f"coalesce({', '.join(sources)}) AS target")
+    targeted = rows.withColumn("target", F.coalesce(*map(nan_to_null, sources)))
     if approximate:
         threshold = approximate_quantiles(targeted, ["target"], [RELEVANT_ABOVE_PERCENTILE]).first().estimate
     else:
         (threshold,) = exact_quantiles(targeted, ["target"], [RELEVANT_ABOVE_PERCENTILE / 100])["target"]
-    return targeted.selectExpr(
-        "*", f"{double(threshold)} AS threshold", f"IF(target > {double(threshold)}, 1, 0) AS relevance"
-    )
+    relevance = F.when(F.col("target") > constant(threshold), 1).otherwise(0)
+    return targeted.withColumns({"threshold": constant(threshold), "relevance": relevance})

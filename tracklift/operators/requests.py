@@ -8,16 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklift.functions.sql_text import present, quoted
+from tracklift.functions.engagement import reaches_minimum
 from tracklift.operators.ordering import best_first
-from tracklift.operators.validation import DEFAULT_TOP_K, MAX_TOP_K
+from tracklift.operators.validation import has_valid_top_k, requested_top_k
+
+_ARGUMENTS = ("request_id", "top_k", "min_uplift")
 
 
 def request_entries(requests: DataFrame) -> DataFrame:
     """One row per entry of ``track_list``, numbered from 1 in ``entry_no``, with its request's arguments."""
-    request = ["request_id", "top_k", "min_uplift"]
-    entries = requests.selectExpr(*request, "posexplode(track_list) AS (slot, entry)")
-    return entries.selectExpr(*request, "slot + 1 AS entry_no", "entry.*")
+    entries = requests.select(*_ARGUMENTS, F.posexplode("track_list").alias("slot", "entry"))
+    return entries.select(*_ARGUMENTS, (F.col("slot") + 1).alias("entry_no"), "entry.*")
 
 
 def rank_within_requests(entries: DataFrame, lift: str, ties: Sequence[str]) -> DataFrame:
@@ -27,15 +28,17 @@ def rank_within_requests(entries: DataFrame, lift: str, ties: Sequence[str]) ->
 
 def shortlist(entries: DataFrame, lift: str, ties: Sequence[str]) -> DataFrame:
     """Each request's best ``top_k`` entries with their ``rank``. ``min_uplift`` applies only if it is above 0."""
-    worthwhile = entries.where(f"IF({present('min_uplift')} > 0, {quoted(lift)} >= min_uplift, true)")
-    return rank_within_requests(worthwhile, lift, ties).where(f"rank <= coalesce(top_k, {DEFAULT_TOP_K})")
+    # The minimum only cuts off the end of a ranked list. Applied before the window, Spark would push it below the
+    # model that predicts the lift, and run that model once more for every use of its result.
+    wanted = (F.col("rank") <= requested_top_k()) & reaches_minimum(lift, F.col("min_uplift"))
+    return rank_within_requests(entries, lift, ties).where(wanted)
 
 
 def shortlists_from_scores(requests: DataFrame, lift_scores: DataFrame) -> DataFrame:
     """Answer ranking requests by looking up stored scores. Retries count once; unscored tracks are left out."""
     wanted = (
-        requests.where(f"endpoint = 'rank' AND (top_k IS NULL OR top_k BETWEEN 1 AND {MAX_TOP_K})")
-        .selectExpr("request_id", "top_k", "min_uplift", "explode(track_list.track_id) AS track_id")
+        requests.where((F.col("endpoint") == "rank") & has_valid_top_k())
+        .select(*_ARGUMENTS, F.explode("track_list.track_id").alias("track_id"))
         .distinct()
     )
     scores = lift_scores.select("track_id", "predicted_lift_score").dropna()

@@ -3,13 +3,15 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracklift.execution import run_together
-from tracklift.functions.sql_text import double, present, quoted
+from tracklift.functions.basics import constant, named
+from tracklift.functions.numeric import nan_to_null, or_zero
 from tracklift.operators.quantiles import exact_quantiles
 from tracklift.sources import files
-from tracklift.sources.tables import small_table
+from tracklift.sources.tables import available_columns, small_table
 
 # Track features that get a normalized twin, and campaign columns whose gaps are filled with the median.
 NORMALIZED_COLUMNS = (
@@ -32,24 +34,23 @@ class Scale:
     minimum: float | None
     maximum: float | None
 
-    def standardized(self, value: str) -> str:
-        """SQL for ``value`` in deviations from the mean; a missing value counts as the mean."""
-        return f"coalesce(({value} - {double(self.mean)}) / {double(self.std)}, 0D)"
+    def standardized(self, column: str) -> Column:
+        """``column`` in deviations from the mean; a missing value counts as the mean."""
+        return or_zero((nan_to_null(column) - constant(self.mean)) / self.std)
 
 
 def fit_scales(rows: DataFrame, columns: Sequence[str], *, population: bool = False) -> dict[str, Scale]:
     """Scales of all ``columns`` in one pass, with the sample or the ``population`` standard deviation."""
     if not columns:
         return {}
-    deviation = "stddev_pop" if population else "stddev_samp"
-    # Comparing the extremes finds a constant column; its computed deviation may be rounding noise rather than 0.
-    statistics = [
-        f"struct(IF(min({x}) < max({x}), avg({x}), min({x})), IF(min({x}) < max({x}), {deviation}({x}), 1D),"
-        f" min({x}), max({x})) AS scale_{i}"
-        for i, x in enumerate(map(present, columns))
-    ]
-    found = rows.selectExpr(*statistics).first()
-    return {column: Scale(mean, std or 1.0, low, high) for column, (mean, std, low, high) in zip(columns, found)}
+    deviation = F.stddev_pop if population else F.stddev_samp
+    statistics = [F.struct(F.avg(name), deviation(name), F.min(name), F.max(name)) for name in columns]
+    found = rows.select(named({name: nan_to_null(name) for name in columns})).agg(*statistics).first()
+    # Equal extremes reveal a constant column, whose computed mean and deviation may carry rounding noise.
+    return {
+        name: Scale(low, 1.0, low, high) if low == high else Scale(mean, std or 1.0, low, high)
+        for name, (mean, std, low, high) in zip(columns, found)
+    }
 
 
 def fit_medians(rows: DataFrame, columns: Sequence[str] = IMPUTED_COLUMNS) -> dict[str, float | None]:
@@ -58,38 +59,16 @@ def fit_medians(rows: DataFrame, columns: Sequence[str] = IMPUTED_COLUMNS) -> di
 
 def with_normalized(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     """Add ``<column>_normalized`` for each column of ``rows`` that has a scale."""
-    twins = [
-        f"{scale.standardized(present(column))} AS {quoted(column + '_normalized')}"
-        for column, scale in scales.items()
-        if column in rows.columns
-    ]
-    return rows.selectExpr("*", *twins)
+    scaled = available_columns(rows, list(scales))
+    return rows.withColumns({f"{name}_normalized": scales[name].standardized(name) for name in scaled})
 
 
 def impute(rows: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
     """Fill null and NaN in the columns that have a median, and count each row's gaps in ``missing_count``."""
-    filled = {
-        column: f"coalesce({present(column)}, {double(median)}) AS {quoted(column)}"
-        for column, median in medians.items()
-        if column in rows.columns
-    }
-    gaps = " + ".join(["0", *(f"CAST({present(column)} IS NULL AS INT)" for column in filled)])
-    return rows.selectExpr(*(filled.get(name, quoted(name)) for name in rows.columns), f"{gaps} AS missing_count")
-
-
-def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each column, skipping null and NaN."""
-    quartiles = exact_quantiles(rows, columns, [0.25, 0.5, 0.75])
-    figures = []
-    for column in columns:
-        x = present(column)
-        p25, p50, p75 = map(double, quartiles[column])
-        figures.append(
-            f"""struct(count({x}) AS value_count, avg({x}) AS mean_value, stddev_samp({x}) AS std_value,
-                       min({x}) AS min_value, {p25} AS p25, {p50} AS p50, {p75} AS p75, max({x}) AS max_value
-                ) AS {quoted(column)}"""
-        )
-    return rows.selectExpr(*figures).unpivot([], None, "column_name", "figures").select("column_name", "figures.*")
+    values = {name: nan_to_null(name) for name in available_columns(rows, list(medians))}
+    filled = {name: F.coalesce(value, constant(medians[name])) for name, value in values.items()}
+    gaps = sum((value.isNull().cast("int") for value in values.values()), F.lit(0))
+    return rows.withColumns({**filled, "missing_count": gaps})
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,14 @@
 """Hold-out splits of exact size that depend on nothing but the keys and a seed."""
 
 import math
+import operator
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tracklift.functions.sql_text import double, quoted
+from tracklift.functions.basics import constant
 from tracklift.operators.quantiles import order_statistics
 
 # Shares of rows that the lift models and the rankers hold out.
@@ -18,21 +21,28 @@ _DRAW_ATTEMPTS = 4
 def with_test_flag(
     rows: DataFrame, test_share: float, treatment: str | None = None, key: str = "track_id", seed: int = 42
 ) -> DataFrame:
-    """Add ``is_test``, true for exactly ``ceil(test_share * n)`` rows: of each 0/1 arm if ``treatment`` is given.
+    """Add ``is_test``; see ``is_held_out``."""
+    return rows.withColumn("is_test", is_held_out(rows, test_share, treatment, key, seed))
+
+
+def is_held_out(
+    rows: DataFrame, test_share: float, treatment: str | None = None, key: str = "track_id", seed: int = 42
+) -> Column:
+    """A test that exactly ``ceil(test_share * n)`` of ``rows`` pass: of each 0/1 arm if ``treatment`` is given.
 
     Every row draws a number by hashing its unique ``key``, and the lowest draws are held out. Only the cut-off is
     searched for, so the rows themselves are neither sorted nor shuffled. Rows outside both arms are never held out.
     """
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-    strata = {f"arm_{arm}": f"{quoted(treatment)} = {arm}" for arm in (0, 1)} if treatment else {"everyone": "true"}
+    strata = {f"arm_{arm}": F.col(treatment) == arm for arm in (0, 1)} if treatment else {"everyone": F.lit(True)}
     for attempt in range(_DRAW_ATTEMPTS):
         # 53 bits fit a double exactly. Should two keys draw the same number right at a cut, all draw again.
-        draw = f"CAST(shiftrightunsigned(xxhash64({seed}L, {attempt}, {quoted(key)}), 11) AS DOUBLE)"
-        draws = rows.selectExpr(*(f"IF({member}, {draw}, NULL) AS {name}" for name, member in strata.items()))
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), F.lit(attempt), key), 11).cast("double")
+        draws = rows.select(*(F.when(member, draw).alias(name) for name, member in strata.items()))
         if cutoffs := _highest_held_out(draws, Fraction(str(test_share))):
-            held_out = " OR ".join(f"({strata[name]} AND {draw} <= {double(cutoffs[name])})" for name in strata)
-            return rows.selectExpr("*", f"coalesce({held_out}, false) AS is_test")
+            drawn = (member & (draw <= constant(cutoffs[name])) for name, member in strata.items())
+            return reduce(operator.or_, drawn).eqNullSafe(True)
     raise ValueError(f"Cannot split exactly, because {key} is not unique")
 
 

@@ -1,70 +1,78 @@
 """The rules that candidates and scoring requests must meet. All of it works on streams too."""
 
-from pyspark.sql import DataFrame
+import math
+import operator
+from functools import reduce
 
-from tracklift.functions.sql_text import quoted
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tracklift.functions.numeric import or_zero
 from tracklift.sources.schemas import SCORING_INPUT
-from tracklift.sources.tables import require_columns
+from tracklift.sources.tables import available_columns, require_columns
 
-# Lowest and highest valid value of each numeric scoring feature; None means no limit.
+# Lowest and highest valid value of each numeric scoring feature.
 VALID_RANGES = {
-    "artist_monthly_listeners": (0, None),
+    "artist_monthly_listeners": (0, math.inf),
     "track_popularity_score": (0, 1),
-    "prior_stream_velocity": (0, None),
-    "social_mention_count": (0, None),
-    "days_since_release": (0, None),
+    "prior_stream_velocity": (0, math.inf),
+    "social_mention_count": (0, math.inf),
+    "days_since_release": (0, math.inf),
     "acousticness": (0, 1),
     "danceability": (0, 1),
-    "existing_playlist_placements": (0, None),
+    "existing_playlist_placements": (0, math.inf),
 }
 
+ENDPOINTS = ("score", "rank")
+
 # Length of a ranked list when the caller names none, and the longest that a request may ask for.
 DEFAULT_TOP_K = 100
 MAX_TOP_K = 10_000
 
 
-def _passes(field: str, prefix: str = "") -> str:
-    """SQL, never null, for whether a field is present and in range. Any text passes."""
-    value = prefix + field
-    checks = [f"{value} IS NOT NULL"]
-    if field in VALID_RANGES:
-        low, high = VALID_RANGES[field]
-        checks += [f"{value} >= {low}", f"NOT isnan({value})" if high is None else f"{value} <= {high}"]
-    return f"({' AND '.join(checks)})"
+def requested_top_k() -> Column:
+    return F.coalesce("top_k", F.lit(DEFAULT_TOP_K))
+
+
+def has_valid_top_k() -> Column:
+    return requested_top_k().between(1, MAX_TOP_K)
 
 
 def validate_candidates(candidates: DataFrame) -> DataFrame:
     """Add ``failed_fields`` (sorted names, joined by commas) and ``is_valid``."""
     require_columns(candidates, SCORING_INPUT.names, "the candidates")
-    failures = ", ".join(f"IF({_passes(name)}, NULL, '{name}')" for name in sorted(SCORING_INPUT.names))
-    return candidates.selectExpr("*", f"concat_ws(',', {failures}) AS failed_fields").selectExpr(
-        "*", "failed_fields = '' AS is_valid"
-    )
+    failures = [F.when(~_passes(name, F.col(name)), name) for name in sorted(SCORING_INPUT.names)]
+    checked = candidates.withColumn("failed_fields", F.concat_ws(",", *failures))
+    return checked.withColumn("is_valid", F.col("failed_fields") == "")
 
 
 def mask_invalid_values(candidates: DataFrame) -> DataFrame:
     """Turn numbers outside their valid range into nulls, so that a typing error cannot pass for a strong signal."""
-    return candidates.selectExpr(
-        *(
-            f"IF({_passes(name)}, {name}, NULL) AS {name}" if name in VALID_RANGES else quoted(name)
-            for name in candidates.columns
-        )
-    )
+    numbers = {name: F.col(name) for name in available_columns(candidates, list(VALID_RANGES))}
+    return candidates.withColumns({name: F.when(_passes(name, value), value) for name, value in numbers.items()})
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Add ``entry_count``, ``bad_entries`` and ``status``. One bad entry rejects the whole request."""
-    entry_passes = " AND ".join(_passes(name, "entry.") for name in SCORING_INPUT.names)
-    counted = requests.selectExpr(
-        "*",
-        "coalesce(array_size(track_list), 0) AS entry_count",
-        f"coalesce(array_size(filter(track_list, entry -> NOT ({entry_passes}))), 0) AS bad_entries",
-    )
-    return counted.selectExpr(
-        "*",
-        f"""CASE WHEN endpoint IS NULL OR endpoint NOT IN ('score', 'rank') THEN 'bad_endpoint'
-                 WHEN track_list IS NULL THEN 'missing_tracks'
-                 WHEN endpoint = 'rank' AND top_k NOT BETWEEN 1 AND {MAX_TOP_K} THEN 'bad_top_k'
-                 WHEN bad_entries > 0 THEN 'bad_track'
-                 ELSE 'ok' END AS status""",
+
+    def is_bad(entry: Column) -> Column:
+        return ~reduce(operator.and_, (_passes(name, entry[name]) for name in SCORING_INPUT.names))
+
+    endpoint = F.col("endpoint")
+    status = (
+        F.when(endpoint.isNull() | ~endpoint.isin(*ENDPOINTS), "bad_endpoint")
+        .when(F.isnull("track_list"), "missing_tracks")
+        .when((endpoint == "rank") & ~has_valid_top_k(), "bad_top_k")
+        .when(F.col("bad_entries") > 0, "bad_track")
+        .otherwise("ok")
     )
+    counts = {
+        "entry_count": or_zero(F.array_size("track_list")),
+        "bad_entries": or_zero(F.array_size(F.filter("track_list", is_bad))),
+    }
+    return requests.withColumns(counts).withColumn("status", status)
+
+
+def _passes(field: str, value: Column) -> Column:
+    """Whether ``value`` is present and in range; never null. Any text passes. NaN lies above infinity, and fails."""
+    return value.between(*VALID_RANGES[field]).eqNullSafe(True) if field in VALID_RANGES else value.isNotNull()

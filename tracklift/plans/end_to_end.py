@@ -3,8 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tracklift.execution import run_together
+from tracklift.columns import CAMPAIGN_LABELS, PRE_TREATMENT_FEATURES, RANKING_FEATURES
+from tracklift.execution import in_background, logged
 from tracklift.models.learners import require_learner
 from tracklift.models.rankers import RANKER_SETTINGS, require_ranker
 from tracklift.models.regressors import ModelSettings
@@ -16,11 +18,14 @@ from tracklift.plans.explanation import TOP_FEATURES_FILE, write_feature_importa
 from tracklift.plans.feature_etl import read_feature_tables, run_feature_etl
 from tracklift.plans.lift_training import CATALOG_LEARNERS, train_catalog_models
 from tracklift.plans.ranking_training import train_rankers
-from tracklift.plans.reporting import write_dashboard, write_queue
+from tracklift.plans.reporting import EXTRACT_ROWS, SHOWN_CAMPAIGN_COLUMNS, write_dashboard, write_queue
 from tracklift.sources import files
 from tracklift.sources.schemas import RAW_TABLES
 from tracklift.sources.scratch import materialize
-from tracklift.sources.tables import read_tables
+from tracklift.sources.tables import available_columns, read_tables
+
+# What the stages after the lift models need of the training view.
+_RANKED_COLUMNS = ("track_id", *SHOWN_CAMPAIGN_COLUMNS, *CAMPAIGN_LABELS.names, *RANKING_FEATURES.names)
 
 
 @dataclass(frozen=True)
@@ -32,6 +37,7 @@ class PromotionRun:
     row_counts: dict[str, int]
 
 
+@logged("Promotion run")
 def run_promotion(
     spark: SparkSession,
     raw_dir: str,
@@ -55,31 +61,30 @@ def run_promotion(
     feature_dir, report_dir = feature_dir or f"{output_dir}/features", f"{output_dir}/evaluation"
     raw = dict(zip(RAW_TABLES, read_tables(spark, raw_dir, *RAW_TABLES)))
     tables = read_feature_tables(spark, feature_dir) if reuse_features else run_feature_etl(spark, raw_dir, feature_dir)
-    view = materialize(training_view(tables, truth=raw["campaigns"]))
+    view = training_view(tables, truth=raw["campaigns"])
+    view = materialize(view.select(available_columns(view, [*_RANKED_COLUMNS, *PRE_TREATMENT_FEATURES.names])))
 
     lift = train_catalog_models(view, f"{output_dir}/uplift", learner, lift_settings)
-    scores, _ = run_together(
-        spark,
-        lambda: train_rankers(with_lift(view, lift.predictions), f"{output_dir}/ranking", ranker, ranker_settings),
-        lambda: write_feature_importance(lift.models["t_learner"].promoted_arm_model(), view, report_dir),
-    )
-    queue = write_queue(scores, output_dir, queue_length)
+    with in_background(spark) as submit:
+        submit(write_feature_importance, lift.models["t_learner"].promoted_arm_model(), view, report_dir)
+        candidates = with_lift(view.select(available_columns(view, _RANKED_COLUMNS)), lift.predictions)
+        scores = train_rankers(candidates, f"{output_dir}/ranking", ranker, ranker_settings)
 
+    # The scores are stored best first, so this reads only the start of the table.
+    leaders = scores.where(F.col("catalog_rank") <= max(queue_length, EXTRACT_ROWS))
     top_features = {"feature_importance_top5": files.read_json(spark, f"{report_dir}/{TOP_FEATURES_FILE}")}
-    stages = {
-        **raw,
-        **tables,
-        "training_view": view,
-        "ite_predictions": lift.predictions,
-        "ranking_scores": scores,
-        "top_promotion_candidates": queue,
-    }
-    report, *counts = run_together(
-        spark,
-        lambda: write_evaluation(with_approach_scores(scores), report_dir, top_features),
-        *(rows.count for rows in stages.values()),
-    )
-    write_dashboard(scores, report, f"{output_dir}/dashboard")
-    row_counts = dict(zip(stages, counts))
+    with in_background(spark) as submit:
+        evaluation = submit(write_evaluation, with_approach_scores(scores), report_dir, top_features)
+        queue = write_queue(leaders, output_dir, queue_length)
+        stages = {
+            **raw,
+            **tables,
+            "training_view": view,
+            "ite_predictions": lift.predictions,
+            "ranking_scores": scores,
+            "top_promotion_candidates": queue,
+        }
+        row_counts = {name: rows.count() for name, rows in stages.items()}
+    write_dashboard(leaders, evaluation.result(), f"{output_dir}/dashboard")
     files.write_json(spark, f"{output_dir}/row_counts.json", row_counts)
-    return PromotionRun(queue, report, row_counts)
+    return PromotionRun(queue, evaluation.result(), row_counts)

@@ -1,24 +1,21 @@
 """The evaluation report: the models against the baselines, and the tables behind its charts."""
 
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklift.columns import CAMPAIGN_LABELS
-from tracklift.execution import cached, run_together
+from tracklift.execution import in_background, logged, run_together
 from tracklift.functions.arms import is_usable
-from tracklift.operators import curves
+from tracklift.operators import curves, distributions, lift_metrics, ranking_metrics
 from tracklift.operators.approaches import APPROACH_SCORES, BASELINES, stack_approaches
-from tracklift.operators.lift_metrics import calibration_of_ranked, effect_errors, histogram
 from tracklift.operators.queues import QUEUE_LENGTH, business_impact
-from tracklift.operators.ranking_metrics import list_quality
 from tracklift.operators.relevance import with_relevance
 from tracklift.sources import files
 from tracklift.sources.scratch import materialize
-from tracklift.sources.tables import small_table, write_tables
+from tracklift.sources.tables import small_table, table_path, write_table
 
 Report = dict[str, Any]
 
@@ -26,52 +23,81 @@ REPORT_FILE = "evaluation_report.json"
 
 _LIFT, _TRUTH = "predicted_lift_score", CAMPAIGN_LABELS.truth
 
-# What the metrics and charts read from the approaches' curves.
-_CURVE_COLUMNS = [
-    "approach",
-    "score",
-    "k",
-    "n",
-    "fraction",
-    "cumulative_uplift",
-    "random_uplift",
-    "relevance",
-    "running_relevance",
-    "total_relevance",
-    _TRUTH,
-    f"running_{_TRUTH}",
-]
-
 # The figures of an approach that has no tracks to order.
 _NO_TRACKS = {"row_count": 0, "qini": 0.0, "ndcg_at_10": 0.0, "average_precision": 0.0, "precision_at_10": 0.0}
 
 
-def evaluate(
-    frame: DataFrame, approaches: Sequence[str] = tuple(APPROACH_SCORES), chart_dir: str | None = None
-) -> Report:
+def evaluate(frame: DataFrame, approaches: Sequence[str] = tuple(APPROACH_SCORES)) -> Report:
     """Measure the lift model and the other ``approaches`` on a ``score_frame``; one sort serves them all.
 
     Tracks count if they have an arm, an outcome, a predicted lift and a true effect. Without a truth column the
-    predicted lift stands in for it. With ``chart_dir``, the tables behind the curve charts are written there.
+    predicted lift stands in for it.
     """
     approaches = list(dict.fromkeys(["uplift_model", *approaches]))
+    tracks = _evaluated_tracks(frame, approaches)
+    return _report(tracks, _curve_points(tracks, approaches), approaches)
+
+
+@logged("Evaluation")
+def write_evaluation(frame: DataFrame, output_dir: str, extra_sections: Mapping[str, Any] | None = None) -> Report:
+    """Write what ``evaluate`` finds for all approaches and, under ``charts``, a small table for each chart."""
+    spark, approaches = frame.sparkSession, list(APPROACH_SCORES)
+
+    def write_chart(name: str, table: DataFrame) -> None:
+        write_table(table, table_path(f"{output_dir}/charts", name))
+
+    tracks = _evaluated_tracks(frame, approaches)
+    with in_background(spark) as submit:
+        submit(lambda: write_chart("lift_distribution", distributions.histogram(tracks, _LIFT)))
+        submit(lambda: write_chart("lift_scatter", distributions.calibration_grid(tracks, _LIFT, _TRUTH)))
+        points = materialize(_curve_points(tracks, approaches))
+        for chart in _curve_charts(points).items():
+            submit(write_chart, *chart)
+        report = {**_report(tracks, points, approaches), **(extra_sections or {})}
+        submit(write_chart, "approach_comparison", approach_table(spark, report).coalesce(1))
+        submit(write_chart, "business_metrics", _business_table(spark, report).coalesce(1))
+    files.write_json(spark, f"{output_dir}/{REPORT_FILE}", report)
+    return report
+
+
+def approach_table(spark: SparkSession, report: Report) -> DataFrame:
+    """Qini and ranking quality of each approach in ``report``."""
+    return small_table(
+        spark,
+        [{"approach": name, **figures} for name, figures in report["approaches"].items()],
+        """approach STRING, row_count BIGINT, qini DOUBLE,
+           ndcg_at_10 DOUBLE, average_precision DOUBLE, precision_at_10 DOUBLE""",
+    )
+
+
+def _evaluated_tracks(frame: DataFrame, approaches: Sequence[str]) -> DataFrame:
     if _TRUTH not in frame.columns:
         frame = frame.withColumn(_TRUTH, F.col(_LIFT))
-    needed = ["track_id", "t", "streams", _TRUTH, *(APPROACH_SCORES[name] for name in approaches)]
+    scores, budget = [APPROACH_SCORES[name] for name in approaches], F.col("budget_usd").alias("promotion_budget_usd")
     usable = frame.where(is_usable()).dropna(subset=[_LIFT, _TRUTH])
-    rows = with_relevance(materialize(usable.selectExpr(*needed, "budget_usd AS promotion_budget_usd")))
-    stacked = stack_approaches(rows, approaches)
-    curve = curves.uplift_curve(stacked, "score", by=["approach"], sums=["relevance", _TRUTH]).select(_CURVE_COLUMNS)
-
-    with cached(curve) if chart_dir else nullcontext():
-        metrics = curve.groupBy("approach").agg(F.expr("count(*) AS row_count"), *curves.curve_areas(), *list_quality())
-        measured, errors, business, _ = run_together(
-            frame.sparkSession,
-            metrics.collect,
-            rows.agg(*effect_errors(_LIFT, _TRUTH)).first,
-            business_impact(rows).first,
-            lambda: write_tables(chart_dir, _curve_charts(rows, curve)) if chart_dir else None,
-        )
+    return materialize(usable.select("track_id", *CAMPAIGN_LABELS.names, *scores, budget))
+
+
+def _curve_points(tracks: DataFrame, approaches: Sequence[str]) -> DataFrame:
+    """Each approach's curves, reduced to their chart points and the sums that all metrics of its order need."""
+    stacked = stack_approaches(with_relevance(tracks), approaches, ["track_id", *CAMPAIGN_LABELS.names, "relevance"])
+    curve = curves.uplift_curve(stacked, "score", by=["approach"], sums=["relevance", _TRUTH])
+    return curves.chart_points(
+        lift_metrics.with_calibration_terms(ranking_metrics.with_quality_terms(curve), "score", _TRUTH),
+        values=["fraction", "cumulative_uplift", "random_uplift", f"running_{_TRUTH}"],
+        by=["approach"],
+        terms=[*curves.AREA_TERMS, *ranking_metrics.QUALITY_TERMS, *lift_metrics.CALIBRATION_TERMS],
+    )
+
+
+def _report(tracks: DataFrame, points: DataFrame, approaches: Sequence[str]) -> Report:
+    metrics = [F.max("n").alias("row_count"), *curves.curve_areas(), *ranking_metrics.list_quality()]
+    measured, errors, business = run_together(
+        tracks.sparkSession,
+        points.groupBy("approach").agg(*metrics).collect,
+        tracks.agg(*lift_metrics.effect_errors(_LIFT, _TRUTH)).first,
+        business_impact(tracks).first,
+    )
     found = {row.approach: {figure: row[figure] for figure in _NO_TRACKS} for row in measured}
     figures = {name: found.get(name, _NO_TRACKS) for name in approaches}
     qini = figures["uplift_model"]["qini"]
@@ -93,39 +119,16 @@ def evaluate(
     }
 
 
-def write_evaluation(frame: DataFrame, output_dir: str, extra_sections: Mapping[str, Any] | None = None) -> Report:
-    """Write the report of a ``score_frame`` and, under ``charts``, a small table for each of its charts."""
-    spark, chart_dir = frame.sparkSession, f"{output_dir}/charts"
-    report = {**evaluate(frame, chart_dir=chart_dir), **(extra_sections or {})}
-    business = small_table(
-        spark,
-        [{"metric": metric, "value": value} for metric, value in report["business"].items()],
-        "metric STRING, value DOUBLE",
-    )
-    summaries = {
-        "approach_comparison": approach_table(spark, report),
-        "business_metrics": business.selectExpr("*", "value / 1000 AS thousands"),
-    }
-    write_tables(chart_dir, {name: table.coalesce(1) for name, table in summaries.items()})
-    files.write_json(spark, f"{output_dir}/{REPORT_FILE}", report)
-    return report
-
-
-def approach_table(spark: SparkSession, report: Report) -> DataFrame:
-    """Qini and ranking quality of each approach in ``report``."""
-    return small_table(
-        spark,
-        [{"approach": name, **figures} for name, figures in report["approaches"].items()],
-        """approach STRING, row_count BIGINT, qini DOUBLE,
-           ndcg_at_10 DOUBLE, average_precision DOUBLE, precision_at_10 DOUBLE""",
-    )
-
-
-def _curve_charts(rows: DataFrame, curve: DataFrame) -> dict[str, DataFrame]:
-    points, lift_model = curves.chart_points(curve), "approach = 'uplift_model'"
+def _curve_charts(points: DataFrame) -> dict[str, DataFrame]:
+    lift_model = points.where("approach = 'uplift_model'")
     return {
         "qini_curve": points.select("approach", "k", "fraction", "cumulative_uplift", "random_uplift"),
-        "lift_curve": points.where(lift_model).select("k", "fraction", curves.captured_truth()),
-        "lift_calibration": calibration_of_ranked(curve.where(lift_model), "score", _TRUTH),
-        "lift_distribution": histogram(rows, _LIFT),
+        "lift_curve": lift_model.select("k", "fraction", curves.captured_truth().alias("cumulative_true_lift")),
+        "lift_calibration": lift_metrics.deciles_from_terms(lift_model),
     }
+
+
+def _business_table(spark: SparkSession, report: Report) -> DataFrame:
+    figures = report["business"].items()
+    records = [{"metric": name, "value": value, "thousands": value / 1000} for name, value in figures]
+    return small_table(spark, records, "metric STRING, value DOUBLE, thousands DOUBLE")

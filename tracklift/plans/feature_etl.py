@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklift.execution import cached, run_together
+from tracklift.execution import cached, logged, run_together
 from tracklift.operators.audit import store_inventory
 from tracklift.operators.features import feature_tables
 from tracklift.operators.scaling import FeatureStatistics, with_normalized
@@ -14,6 +14,7 @@ from tracklift.sources.tables import read_parquet, read_tables, require_unique,
 STATISTICS_FILE = "normalization_stats.json"
 
 
+@logged("Feature ETL")
 def run_feature_etl(spark: SparkSession, raw_dir: str, output_dir: str) -> dict[str, DataFrame]:
     """Write the feature tables and their statistics to ``output_dir``, and return the written tables by name.
 
@@ -40,6 +41,7 @@ def read_feature_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame
     return {name: read_parquet(spark, table_path(folder, name), schema) for name, schema in FEATURE_TABLES.items()}
 
 
+@logged("Feature store load")
 def publish_features(spark: SparkSession, raw_dir: str, store: FeatureStore) -> DataFrame:
     """Rebuild the feature tables from ``raw_dir``, load them into ``store`` and report what it then holds."""
     store.load(feature_tables(*read_tables(spark, raw_dir, *RAW_TABLES)))

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklift.execution import run_together
+from tracklift.execution import logged, run_together
 from tracklift.operators import events as event_ops
 from tracklift.operators.history import (
     COUNTS,
@@ -17,11 +17,12 @@ from tracklift.operators.history import (
     summarize,
     with_history_features,
 )
-from tracklift.sources.incremental import DistinctLog, KeyedTable
-from tracklift.sources.schemas import EVENT_LOG, INPUT_TABLES
+from tracklift.sources.incremental import AppendTable, DistinctLog, KeyedTable
+from tracklift.sources.schemas import INPUT_TABLES
 from tracklift.sources.tables import read_by_suffix, restore_empty_text
 
 
+@logged("History load")
 def load_monthly_deliveries(spark: SparkSession, deliveries: Sequence[str], history_path: str) -> DataFrame:
     """Load deliveries (Parquet or CSV) into a history table partitioned by month, and return the whole table.
 
@@ -43,27 +44,31 @@ class MergedHistory:
     if none has.
     """
 
-    _SCHEMA = f"track_id STRING, month STRING, {', '.join(f'{name} BIGINT' for name in COUNTS)}, merge_action STRING"
+    _COUNTS = f"track_id STRING, month STRING, {', '.join(f'{name} BIGINT' for name in COUNTS)}"
 
     def __init__(self, spark: SparkSession, path: str):
-        self._months = KeyedTable(spark, f"{path}/months", self._SCHEMA, ["track_id", "month"], partition_by="month")
-        self._events = DistinctLog(spark, f"{path}/events", EVENT_LOG, "event_id")
+        schema = f"{self._COUNTS}, merge_action STRING"
+        self._months = KeyedTable(spark, f"{path}/months", schema, ["track_id", "month"], partition_by="month")
+        self._increments = AppendTable(spark, f"{path}/increments", self._COUNTS)
+        self._seen = DistinctLog(spark, f"{path}/event_ids", "event_id")
 
     def start_from(self, history: DataFrame) -> None:
         """Fill an empty store with the monthly totals of ``history``. A store that has been started is left as is."""
         self._months.upsert(monthly_totals(history).withColumn("merge_action", F.lit("unchanged")), batch=0)
 
+    @logged("Event merge")
     def merge(self, events: DataFrame) -> None:
         """Add the events that the store has not seen yet.
 
-        Events are logged before they are counted, so whatever a stopped run logged is counted by the next one,
-        and nothing is counted twice.
+        Events count as seen once their increments are written, and written increments are applied by this run or, if
+        it stops, by the next. So nothing is lost, and nothing is counted twice.
         """
-        batch = max(self._events.batches(), default=0) + 1
-        self._events.append_unseen(event_ops.countable(events).select(EVENT_LOG.names), batch)
-        for logged in range((self._months.last_batch() or 0) + 1, batch + 1):
-            counts = event_ops.monthly_counts(self._events.read_batches([logged])).select("track_id", "month", *COUNTS)
-            self._months.upsert(self._months.added_to_stored(counts), logged)
+        batch = max(self._increments.batches(), default=0) + 1
+        unseen = self._seen.append_unseen(events.select(*event_ops.COUNTED_COLUMNS), batch)
+        self._increments.append(event_ops.monthly_counts(unseen), batch)
+        for written in range((self._months.last_batch() or 0) + 1, batch + 1):
+            increments = self._increments.read_batches([written]).drop("batch")
+            self._months.upsert(self._months.added_to_stored(increments), written)
 
     def read(self) -> DataFrame:
         return self._months.read()
@@ -83,15 +88,16 @@ class HistoryFeatureStore:
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, self._SCHEMA, ["track_id"])
 
+    @logged("Feature refresh")
     def refresh(self, history: DataFrame, tracks: DataFrame, delivery: int) -> None:
         """Merge in the ``history`` rows of a delivery. Numbers must ascend; one that was applied before is skipped."""
         incoming = summarize(history).join(tracks, "track_id", "left_semi")
-        refreshed = self._table.beside_stored(incoming).selectExpr(
+        refreshed = self._table.beside_stored(incoming).select(
             "track_id",
-            f"{merged('stored.summary', 'incoming.summary')} AS summary",
-            "current_timestamp() AS feature_updated_at",
-            "IF(stored IS NULL, 'inserted', 'updated') AS merge_action",
-            f"{delivery}L AS delivery",
+            "merge_action",
+            merged(F.col("stored.summary"), F.col("incoming.summary")).alias("summary"),
+            F.current_timestamp().alias("feature_updated_at"),
+            F.lit(delivery).alias("delivery"),
         )
         self._table.upsert(with_history_features(refreshed), delivery)
 

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from tracklift.execution import run_together
+from tracklift.execution import logged, run_together
 from tracklift.operators.validation import validate_candidates, validate_requests
 from tracklift.sources.csv_uploads import parse_uploads, refused_files
 from tracklift.sources.scratch import materialize
 from tracklift.sources.tables import write_tables
 
 
+@logged("Upload ingest")
 def ingest_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:
     """Parse uploaded CSV files and return every record with its status.
 

@@ -17,16 +17,16 @@ from tracklift.columns import (
     FeatureSet,
     Labels,
 )
-from tracklift.execution import run_together
+from tracklift.execution import in_background, logged, run_together
 from tracklift.functions.arms import is_usable
-from tracklift.models.learners import LEARNER_PARTS, LiftModel, fit_learner, fit_learners, require_learner
+from tracklift.models.learners import LEARNERS, LiftModel, fit_learner, fit_learners, require_learner
 from tracklift.models.regressors import ModelSettings
 from tracklift.models.scoring import score_candidates
 from tracklift.operators.features import without_latent
-from tracklift.operators.lift_metrics import scorecard
+from tracklift.operators.lift_metrics import effect_errors, scorecard
 from tracklift.operators.splits import LIFT_TEST_SHARE, with_test_flag
 from tracklift.sources import files
-from tracklift.sources.tables import require_columns, small_table, table_path, write_table
+from tracklift.sources.tables import available_columns, require_columns, small_table, table_path, write_table
 
 CATALOG_LEARNERS = ("t_learner", "s_learner", "x_learner")
 SCORING_LEARNERS = ("t_learner", "x_learner", "r_learner")
@@ -46,6 +46,7 @@ def hold_out(rows: DataFrame, labels: Labels, seed: int, test_share: float = LIF
     return with_test_flag(rows.where(is_usable(labels)), test_share, labels.treatment, seed=seed)
 
 
+@logged("Lift model training")
 def train_catalog_models(
     view: DataFrame,
     output_dir: str,
@@ -56,39 +57,32 @@ def train_catalog_models(
 ) -> CatalogTraining:
     """Fit and save the T-, S- and X-learner on 80% of each arm of a stored training ``view``.
 
-    The ``primary`` one predicts every track of the view into ``ite_predictions``.
+    The ``primary`` one predicts every track of the view into ``ite_predictions``. The manifest records each learner's
+    errors on the held-out 20%.
     """
     require_learner(primary, CATALOG_LEARNERS)
     spark = view.sparkSession
-    training = hold_out(view, labels, settings.seed).where("NOT is_test")
-    models = fit_learners(training, CATALOG_LEARNERS, features, labels, settings)
-    predicted = (
-        models[primary]
-        .transform(view)
-        .selectExpr(
-            "track_id",
-            "ite AS predicted_lift_score",
-            "mu_0",
-            "mu_1",
-            "mu_0 AS control_outcome_pred",
-            "mu_1 AS treatment_outcome_pred",
-        )
-    )
+    rows = hold_out(view, labels, settings.seed)
+    models = fit_learners(rows.where("NOT is_test"), CATALOG_LEARNERS, features, labels, settings)
+    paths = {name: f"{output_dir}/{name}" for name in models}
+    predictions_path = table_path(output_dir, "ite_predictions")
+    with in_background(spark) as submit:
+        errors = {name: submit(_errors, model, rows.where("is_test"), labels) for name, model in models.items()}
+        for name, path in paths.items():
+            submit(models[name].save, spark, path)
+        predictions = write_table(_as_ite_predictions(models[primary].transform(view)), predictions_path)
     manifest = {
-        "models": {name: f"{output_dir}/{name}" for name in models},
+        "models": paths,
         "primary_learner": primary,
         "feature_columns": models[primary].encoder.columns,
-        "predictions_path": table_path(output_dir, "ite_predictions"),
+        "predictions_path": predictions_path,
+        "held_out": {name: found.result() for name, found in errors.items()},
     }
-    predictions, *_ = run_together(
-        spark,
-        partial(write_table, predicted, manifest["predictions_path"]),
-        *(partial(models[name].save, spark, path) for name, path in manifest["models"].items()),
-    )
     files.write_json(spark, f"{output_dir}/training_manifest.json", manifest)
     return CatalogTraining(models, predictions)
 
 
+@logged("Scoring model training")
 def train_scoring_model(
     observations: DataFrame,
     output_dir: str,
@@ -114,23 +108,22 @@ def train_scoring_model(
         "predictions": table_path(output_dir, "predictions"),
         "feature_columns": model.encoder.columns,
     }
-    predictions = write_table(score_candidates(model, rows), manifest["predictions"])
-    split_figures = predictions.selectExpr(
-        "count_if(NOT is_test) AS train_size",
-        "count_if(is_test) AS test_size",
-        f"avg(IF(is_test, NULL, {labels.treatment})) AS train_promotion_rate",
-        f"avg(IF(is_test, {labels.treatment}, NULL)) AS test_promotion_rate",
-    )
-    held_out, sizes, _ = run_together(
-        spark,
-        lambda: scorecard(predictions.where("is_test"), "incremental_lift", labels).drop("row_count").first(),
-        split_figures.first,
-        partial(model.save, spark, manifest["artifact"]),
-    )
+    is_test, arm = F.col("is_test"), F.col(labels.treatment)
+    with in_background(spark) as submit:
+        submit(model.save, spark, manifest["artifact"])
+        predictions = write_table(score_candidates(model, rows), manifest["predictions"])
+        split = predictions.agg(
+            F.count_if(~is_test).alias("train_size"),
+            F.count_if(is_test).alias("test_size"),
+            F.avg(F.when(~is_test, arm)).alias("train_promotion_rate"),
+            F.avg(F.when(is_test, arm)).alias("test_promotion_rate"),
+        )
+        sizes = submit(split.first)
+        held_out = scorecard(predictions.where(is_test), "incremental_lift", labels).drop("row_count").first()
     metrics = {
         "learner": learner,
         **held_out.asDict(),
-        **sizes.asDict(),
+        **sizes.result().asDict(),
         "trained_at": finished.isoformat(),
         "training_seconds": (finished - started).total_seconds(),
     }
@@ -139,6 +132,7 @@ def train_scoring_model(
     return without_latent(predictions)
 
 
+@logged("Learner comparison")
 def compare_learners(
     campaigns: DataFrame,
     output_dir: str,
@@ -152,12 +146,10 @@ def compare_learners(
     """
     spark = campaigns.sparkSession
     rows = hold_out(campaigns, labels, settings.seed)
-    models = fit_learners(rows.where("NOT is_test"), list(LEARNER_PARTS), features, labels, settings)
-    truth = [labels.truth] if labels.truth in rows.columns else []
+    models = fit_learners(rows.where("NOT is_test"), list(LEARNERS), features, labels, settings)
+    kept = ["track_id", F.col("ite").alias("predicted_lift"), *available_columns(rows, labels.names)]
     held_out = [
-        model.transform(rows.where("is_test")).selectExpr(
-            f"'{name}' AS learner", "track_id", "ite AS predicted_lift", labels.treatment, labels.outcome, *truth
-        )
+        model.transform(rows.where("is_test")).select(F.lit(name).alias("learner"), *kept)
         for name, model in models.items()
     ]
     predictions = write_table(reduce(DataFrame.unionByName, held_out), table_path(output_dir, "held_out_predictions"))
@@ -190,3 +182,23 @@ def lift_per_outcome(
         for outcome, model in zip(outcomes, run_together(campaigns.sparkSession, *fits))
     ]
     return reduce(DataFrame.unionByName, lifts)
+
+
+def _as_ite_predictions(predicted: DataFrame) -> DataFrame:
+    return predicted.selectExpr(
+        "track_id",
+        "ite AS predicted_lift_score",
+        "mu_0",
+        "mu_1",
+        "mu_0 AS control_outcome_pred",
+        "mu_1 AS treatment_outcome_pred",
+    )
+
+
+def _errors(model: LiftModel, rows: DataFrame, labels: Labels) -> dict[str, float | None]:
+    """How far the model is from the outcome in each row's own arm and, where it is known, from the true effect."""
+    own_arm = F.when(F.col(labels.treatment) == 1, F.col("mu_1")).otherwise(F.col("mu_0"))
+    figures = [F.avg(F.abs(own_arm - F.col(labels.outcome))).alias("outcome_mae")]
+    if labels.truth in rows.columns:
+        figures += effect_errors("ite", labels.truth)
+    return model.transform(rows).agg(*figures).first().asDict()

@@ -1,18 +1,19 @@
 """Training and saving the second-stage rankers."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tracklift.columns import CAMPAIGN_LABELS
-from tracklift.execution import run_together
+from tracklift.execution import in_background, logged, run_together
 from tracklift.models.rankers import RANKER_SETTINGS, RANKERS, fit_rankers, require_ranker
 from tracklift.models.regressors import ModelSettings
 from tracklift.operators.features import with_track_quality
 from tracklift.operators.ordering import with_rank
 from tracklift.operators.ranking_metrics import ranking_quality
 from tracklift.operators.relevance import with_relevance
-from tracklift.operators.splits import RANKING_TEST_SHARE, with_test_flag
+from tracklift.operators.splits import RANKING_TEST_SHARE, is_held_out
 from tracklift.sources import files
 from tracklift.sources.scratch import materialize
 from tracklift.sources.tables import require_columns, table_path, write_table
@@ -23,10 +24,14 @@ PAIR_RANKERS = ("pairwise", "lambdamart")
 def ranking_examples(rows: DataFrame, seed: int = RANKER_SETTINGS.seed) -> DataFrame:
     """Tracks with a predicted lift, stored, with ``track_quality_score``, ``relevance`` and ``is_test`` added."""
     require_columns(rows, ["track_id", "predicted_lift_score"], "the ranking data")
-    labelled = with_relevance(materialize(with_track_quality(rows))).drop("target", "threshold")
-    return with_test_flag(labelled, RANKING_TEST_SHARE, seed=seed)
+    stored = materialize(with_track_quality(rows))
+    labelled, is_test = run_together(
+        rows.sparkSession, lambda: with_relevance(stored), lambda: is_held_out(stored, RANKING_TEST_SHARE, seed=seed)
+    )
+    return labelled.drop("target", "threshold").withColumn("is_test", is_test)
 
 
+@logged("Ranker training")
 def train_rankers(
     rows: DataFrame, output_dir: str, primary: str = "pairwise", settings: ModelSettings = RANKER_SETTINGS
 ) -> DataFrame:
@@ -39,21 +44,20 @@ def train_rankers(
     spark = rows.sparkSession
     examples = ranking_examples(rows, settings.seed)
     rankers = fit_rankers(examples.where("NOT is_test"), sorted({*PAIR_RANKERS, primary}), settings)
-    scored = materialize(rankers[primary].transform(examples))
     paths = {name: f"{output_dir}/{name}" for name in rankers}
     scores_path = table_path(output_dir, "ranking_scores")
-    scores, held_out, *_ = run_together(
-        spark,
-        lambda: write_table(with_rank(scored, "ranking_score", "catalog_rank").orderBy("catalog_rank"), scores_path),
-        lambda: ranking_quality(scored.where("is_test"), "ranking_score").first(),
-        *(partial(rankers[name].save, spark, path) for name, path in paths.items()),
-    )
+    with in_background(spark) as submit:
+        for name, path in paths.items():
+            submit(rankers[name].save, spark, path)
+        scored = materialize(rankers[primary].transform(examples))
+        held_out = submit(lambda: ranking_quality(scored.where("is_test"), "ranking_score").first())
+        scores = write_table(with_rank(scored, "ranking_score", "catalog_rank"), scores_path)
     manifest = {
         "primary": primary,
         "models": paths,
         "features": rankers[primary].encoder.columns,
         "target": CAMPAIGN_LABELS.truth if CAMPAIGN_LABELS.truth in rows.columns else "predicted_lift_score",
-        "held_out": held_out.asDict(),
+        "held_out": held_out.result().asDict(),
         "output": scores_path,
     }
     files.write_json(spark, f"{output_dir}/manifest.json", manifest)
@@ -72,7 +76,7 @@ def compare_rankers(examples: DataFrame, settings: ModelSettings = RANKER_SETTIN
     }
     scored["predicted_lift"] = held_out.selectExpr("*", "predicted_lift_score AS ranking_score")
     lists = [
-        rows.selectExpr(f"'{name}' AS ranker", "track_id", "relevance", "ranking_score")
+        rows.select(F.lit(name).alias("ranker"), "track_id", "relevance", "ranking_score")
         for name, rows in scored.items()
     ]
     return ranking_quality(materialize(reduce(DataFrame.unionByName, lists)), "ranking_score", by=["ranker"])

@@ -1,18 +1,22 @@
 """What people look at after a run: the promotion queue, the dashboard's tables and an analyst's summary."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tracklift.execution import run_together
+from tracklift.operators.distributions import describe
 from tracklift.operators.queues import QUEUE_LENGTH, promotion_queue
-from tracklift.operators.scaling import describe
 from tracklift.plans.evaluation import Report
 from tracklift.sources import files
-from tracklift.sources.tables import table_path, write_table
+from tracklift.sources.tables import available_columns, table_path, write_table
 
 DISPLAY_ROWS = 50
 EXTRACT_ROWS = 1000
 PREVIEW_ROWS = 10
 
+# What queues and extracts show of a track's campaign.
+SHOWN_CAMPAIGN_COLUMNS = ("genre", "artist_tier", "t", "streams", "historical_streams", "promotion_budget_usd")
+
 # The columns of the dashboard's table, of the analyst's preview of the queue, and of the campaign summary.
 DISPLAY_COLUMNS = (
     "track_id",
@@ -39,7 +43,7 @@ def write_dashboard(scored: DataFrame, report: Report, output_dir: str) -> DataF
     Returns the display table, which leaves out any of its columns that ``scored`` lacks.
     """
     extract = write_table(promotion_queue(scored, EXTRACT_ROWS), table_path(output_dir, "dashboard_sample"))
-    shown = extract.where(f"promotion_rank <= {DISPLAY_ROWS}").select(_available(extract, DISPLAY_COLUMNS))
+    shown = extract.where(F.col("promotion_rank") <= DISPLAY_ROWS).select(available_columns(extract, DISPLAY_COLUMNS))
     headline = {
         "qini": report["uplift"]["qini_coefficient"],
         "auuc": report["uplift"]["auuc"],
@@ -58,8 +62,8 @@ def write_analysis(campaigns: DataFrame, scored: DataFrame, report: Report, outp
     summary_path = table_path(output_dir, "campaign_summary")
     summary, preview = run_together(
         spark,
-        lambda: write_table(describe(campaigns, _available(campaigns, SUMMARY_COLUMNS)), summary_path),
-        best.select(_available(best, PREVIEW_COLUMNS)).collect,
+        lambda: write_table(describe(campaigns, available_columns(campaigns, SUMMARY_COLUMNS)), summary_path),
+        best.select(available_columns(best, PREVIEW_COLUMNS)).collect,
     )
     analysis = {
         "promotion_rate": summary.where("column_name = 'promoted'").first().mean_value,
@@ -70,7 +74,3 @@ def write_analysis(campaigns: DataFrame, scored: DataFrame, report: Report, outp
     }
     files.write_json(spark, f"{output_dir}/analysis.json", analysis)
     return summary
-
-
-def _available(rows: DataFrame, wanted: tuple[str, ...]) -> list[str]:
-    return [name for name in wanted if name in rows.columns]

@@ -2,24 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracklift.execution import logged
+from tracklift.functions.engagement import reaches_minimum
 from tracklift.models.learners import LiftModel
 from tracklift.models.scoring import score_candidates
 from tracklift.operators.ordering import best_first, top_rows
 from tracklift.operators.validation import DEFAULT_TOP_K
 from tracklift.sources.schemas import DOUBLE, INPUT_TABLES, TEXT, schema_of
 from tracklift.sources.scratch import materialize
-from tracklift.sources.tables import read_by_suffix, write_table
+from tracklift.sources.tables import available_columns, read_by_suffix, require_replaceable, write_table
 
+_LIFT = "incremental_lift"
 
+
+@logged("Candidate scoring")
 def score_file(
     spark: SparkSession, input_path: str, output_path: str, model_path: str, min_uplift: float = 0.0
 ) -> DataFrame:
-    """Write every candidate's engagement with and without promotion, highest lift first, and return these rows."""
+    """Write every candidate's engagement with and without promotion, highest lift first, and return these rows.
+
+    A ``min_uplift`` of 0 or less keeps negative lifts too.
+    """
+    scores = _scores(spark, input_path, model_path)
+    require_replaceable(spark, output_path, [input_path, model_path])
     # A global sort reads its input twice; storing the scores first runs the model only once.
-    scores = materialize(_scores(spark, input_path, model_path, min_uplift))
-    return write_table(scores.orderBy(*best_first("incremental_lift", _identifiers(scores))), output_path)
+    worthwhile = materialize(scores).where(reaches_minimum(_LIFT, min_uplift))
+    return write_table(worthwhile.orderBy(*best_first(_LIFT, _identifiers(scores))), output_path)
 
 
+@logged("Candidate ranking")
 def rank_file(
     spark: SparkSession,
     input_path: str,
@@ -28,15 +39,19 @@ def rank_file(
     top_k: int = DEFAULT_TOP_K,
     min_uplift: float = 0.0,
 ) -> DataFrame:
-    """Write the ``top_k`` candidates that gain most from promotion with their ``rank``, and return these rows."""
+    """Write the ``top_k`` candidates that gain most from promotion with their ``rank``, and return these rows.
+
+    A ``min_uplift`` above 0 cuts the list short where the lift falls below it.
+    """
     if top_k < 1:
         raise ValueError(f"top_k must be at least 1, not {top_k}")
-    scores = _scores(spark, input_path, model_path, min_uplift)
-    ranked = top_rows(scores, "incremental_lift", top_k, "rank", _identifiers(scores))
+    scores = _scores(spark, input_path, model_path)
+    require_replaceable(spark, output_path, [input_path, model_path])
+    ranked = top_rows(scores, _LIFT, top_k, "rank", _identifiers(scores)).where(reaches_minimum(_LIFT, min_uplift))
     return write_table(ranked.select("rank", *scores.columns), output_path)
 
 
-def _scores(spark: SparkSession, input_path: str, model_path: str, min_uplift: float) -> DataFrame:
+def _scores(spark: SparkSession, input_path: str, model_path: str) -> DataFrame:
     """Scores of a Parquet or CSV input, which must have ``track_id`` and the features that the model names."""
     model = LiftModel.load(spark, model_path)
     types = {
@@ -45,8 +60,8 @@ def _scores(spark: SparkSession, input_path: str, model_path: str, min_uplift: f
         **{field.name: field.dataType for field in INPUT_TABLES["candidate_tracks"]},
     }
     schema = schema_of(**{name: types[name] for name in ("candidate_id", "track_id", *model.encoder.columns)})
-    return score_candidates(model, read_by_suffix(spark, input_path, schema), min_uplift)
+    return score_candidates(model, read_by_suffix(spark, input_path, schema))
 
 
 def _identifiers(scores: DataFrame) -> list[str]:
-    return [name for name in ("track_id", "candidate_id") if name in scores.columns]
+    return available_columns(scores, ["track_id", "candidate_id"])

@@ -1,6 +1,7 @@
 """What the campaigns show before any model is trained: arms, overlap, splits and labels."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tracklift.columns import BOOKING_FEATURES, CAMPAIGN_LABELS, OBSERVATION_LABELS
 from tracklift.operators import arms
@@ -18,7 +19,7 @@ def treatment_arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arm sizes, promotion rate and raw outcome gap of both training sources."""
     sources = {"campaigns": CAMPAIGN_LABELS, "campaign_observations": OBSERVATION_LABELS}
     campaigns, observations = (
-        arms.arm_summary(rows, labels).selectExpr(f"'{name}' AS source_table", "*")
+        arms.arm_summary(rows, labels).select(F.lit(name).alias("source_table"), "*")
         for (name, labels), rows in zip(sources.items(), read_tables(spark, data_dir, *sources))
     )
     return campaigns.unionByName(observations)

@@ -1,10 +1,9 @@
 """How good the stored lift and ranking scores are."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tracklift.functions.arms import is_usable
-from tracklift.operators import curves, lift_metrics, ranking_metrics
+from tracklift.operators import curves, distributions, lift_metrics, ranking_metrics
 from tracklift.operators.approaches import APPROACH_SCORES, score_frame, stack_approaches
 from tracklift.operators.relevance import with_relevance
 from tracklift.plans.evaluation import approach_table, write_evaluation
@@ -19,7 +18,7 @@ _LIFT, _TRUTH = "predicted_lift_score", "true_ite_streams"
 
 def baseline_score_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model scores, baseline scores, outcome and budget of each track."""
-    return score_frame(*campaigns_and_scores(spark, data_dir)).selectExpr(
+    return score_frame(*campaigns_and_scores(spark, data_dir)).select(
         "track_id",
         "t",
         "streams",
@@ -53,8 +52,8 @@ def uplift_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qini_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most 1,000 exact points of the uplift curves of the lift model and two baselines."""
-    points = curves.chart_points(_approach_curves(spark, data_dir))
-    return points.select("approach", "k", "fraction", "cumulative_uplift", "random_uplift")
+    values = ["fraction", "cumulative_uplift", "random_uplift"]
+    return curves.chart_points(_approach_curves(spark, data_dir), values, by=["approach"]).drop("n")
 
 
 def uplift_at_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,17 +65,7 @@ def uplift_at_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qini_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lift model's Qini with each genre as a list of its own."""
-    return (
-        curves.uplift_curve(_usable(spark, data_dir, _LIFT, "genre"), _LIFT, by=["genre"])
-        .groupBy("genre")
-        .agg(
-            F.expr("count(*) AS track_count"),
-            F.expr("max(treated_count) AS treated_count"),
-            F.expr("max_by(cumulative_uplift, k) AS total_uplift"),
-            *curves.curve_areas(),
-        )
-        .drop("auuc_normalized")
-    )
+    return lift_metrics.qini_by_segment(_usable(spark, data_dir, _LIFT, "genre"), _LIFT, ["genre"])
 
 
 def approx_uplift_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +84,14 @@ def lift_calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return lift_metrics.calibration_deciles(_with_truth(spark, data_dir), _LIFT)
 
 
+def lift_calibration_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against true lift of all tracks, counted in the cells of a 50 by 50 grid."""
+    return distributions.calibration_grid(_with_truth(spark, data_dir), _LIFT, _TRUTH)
+
+
 def lift_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted lifts counted in 50 equally wide bins."""
-    return lift_metrics.histogram(read_table(spark, data_dir, "prior_lift_scores"), _LIFT)
+    return distributions.histogram(read_table(spark, data_dir, "prior_lift_scores"), _LIFT)
 
 
 def precision_at_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,18 +106,19 @@ def ranking_quality_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _usable(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     usable = campaigns_with_lift(spark, data_dir).where(is_usable())
-    return materialize(usable.selectExpr("track_id", "t", "streams", *columns))
+    return materialize(usable.select("track_id", "t", "streams", *columns))
 
 
 def _with_truth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(campaigns_with_lift(spark, data_dir).selectExpr("track_id", _LIFT, _TRUTH).dropna(subset=_TRUTH))
+    return materialize(campaigns_with_lift(spark, data_dir).select("track_id", _LIFT, _TRUTH).dropna(subset=_TRUTH))
 
 
 def _approach_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _usable(spark, data_dir, *(APPROACH_SCORES[name] for name in CHARTED_APPROACHES))
-    return curves.uplift_curve(stack_approaches(rows, CHARTED_APPROACHES), "score", by=["approach"])
+    stacked = stack_approaches(rows, CHARTED_APPROACHES, ["track_id", "t", "streams"])
+    return curves.uplift_curve(stacked, "score", by=["approach"])
 
 
 def _labelled_ranking(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     known = campaigns_with_ranking(spark, data_dir).dropna(subset=_TRUTH)
-    return with_relevance(materialize(known.selectExpr("track_id", "ranking_score", _TRUTH, *columns)))
+    return with_relevance(materialize(known.select("track_id", "ranking_score", _TRUTH, *columns)))

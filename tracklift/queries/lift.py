@@ -22,23 +22,23 @@ OUTCOMES = ("streams", "likes", "saves", "shares")
 
 def t_learner_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's lift from separate outcome models for the two arms."""
-    return _lift(spark, data_dir, "t_learner").selectExpr("track_id", "mu_0", "mu_1", "ite")
+    return _lift(spark, data_dir, "t_learner").select("track_id", "mu_0", "mu_1", "ite")
 
 
 def s_learner_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's lift from one outcome model that takes the treatment as a feature."""
-    return _lift(spark, data_dir, "s_learner").selectExpr("track_id", "mu_0", "mu_1", "ite")
+    return _lift(spark, data_dir, "s_learner").select("track_id", "mu_0", "mu_1", "ite")
 
 
 def x_learner_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's lift from imputed effects blended by propensity, with every stage shown."""
     predicted = _lift(spark, data_dir, "x_learner")
-    return predicted.selectExpr("track_id", "mu_0", "tau_0", "tau_1", "propensity", "ite", "mu_1")
+    return predicted.select("track_id", "mu_0", "tau_0", "tau_1", "propensity", "ite", "mu_1")
 
 
 def r_learner_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each campaign's lift from outcome and treatment residuals, with every stage shown."""
-    return with_residual_targets(_lift(spark, data_dir, "r_learner")).selectExpr(
+    return with_residual_targets(_lift(spark, data_dir, "r_learner")).select(
         "track_id", "outcome_pred", "propensity", "pseudo_effect", "weight", "tau", "mu_0", "mu_1", "ite"
     )
 

@@ -20,8 +20,8 @@ COMPARED_APPROACHES = ("uplift_model", "ranking_model", "historical_streams", "e
 def promotion_queue_job(spark: SparkSession, data_dir: str, length: int = queues.QUEUE_LENGTH) -> DataFrame:
     """Write and return the promotion queue."""
     columns = ["track_id", "ranking_score", "predicted_lift_score", "genre", "artist_tier", "promotion_budget_usd"]
-    scored = _fully_scored(*campaigns_and_scores(spark, data_dir)).selectExpr(*columns)
-    return reporting.write_queue(scored, new_run_folder(spark, "queue"), length).selectExpr("promotion_rank", *columns)
+    scored = _fully_scored(*campaigns_and_scores(spark, data_dir)).select(*columns)
+    return reporting.write_queue(scored, new_run_folder(spark, "queue"), length).select("promotion_rank", *columns)
 
 
 def dashboard_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +44,16 @@ def business_impact_top500(spark: SparkSession, data_dir: str) -> DataFrame:
     return queues.business_impact(campaigns_with_lift(spark, data_dir))
 
 
+def business_impact_by_queue_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a queue by predicted lift gains and costs at up to 1,000 lengths, for deciding how many slots to book."""
+    columns = ["track_id", "predicted_lift_score", "true_ite_streams", "promotion_budget_usd"]
+    return queues.impact_by_queue_length(materialize(campaigns_with_lift(spark, data_dir).select(columns)))
+
+
 def queue_overlap_by_approach(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each approach's queue shares with the lift model's, and what it would gain."""
     scores = [APPROACH_SCORES[name] for name in COMPARED_APPROACHES]
-    frame = score_frame(*campaigns_and_scores(spark, data_dir)).selectExpr("track_id", "t", "true_ite_streams", *scores)
+    frame = score_frame(*campaigns_and_scores(spark, data_dir)).select("track_id", "t", "true_ite_streams", *scores)
     return queues.compare_queues(materialize(frame), COMPARED_APPROACHES)
 
 
@@ -56,14 +62,14 @@ def top_candidates_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     lift = "predicted_lift_score"
     scored = with_lift(*read_tables(spark, data_dir, "tracks", "prior_lift_scores")).dropna(subset=lift)
     ranked = top_rows_per_group(scored, lift, GENRE_QUEUE_LENGTH, "genre_rank", by=["genre"])
-    return ranked.selectExpr("genre", "genre_rank", "track_id", "artist_tier", lift)
+    return ranked.select("genre", "genre_rank", "track_id", "artist_tier", lift)
 
 
 def lift_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored model outputs as non-negative counterfactual records, with the whole catalog ranked by lift."""
     scores = read_table(spark, data_dir, "prior_lift_scores")
     records = with_counterfactuals(scores, "control_outcome_pred", "predicted_lift_score")
-    return with_rank(records.selectExpr("track_id", "mu_1", "mu_0", "tau"), "tau", "rank")
+    return with_rank(records.select("track_id", "mu_1", "mu_0", "tau"), "tau", "rank")
 
 
 def min_uplift_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,4 +78,5 @@ def min_uplift_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fully_scored(campaigns: DataFrame, lift_scores: DataFrame, ranking_scores: DataFrame) -> DataFrame:
-    return with_lift(campaigns, lift_scores).join(ranking_scores, "track_id")
+    shown = campaigns.select("track_id", *reporting.SHOWN_CAMPAIGN_COLUMNS)
+    return with_lift(shown, lift_scores).join(ranking_scores, "track_id")

@@ -26,21 +26,21 @@ _RESULT = ("track_id", "relevance", "is_test", "ranking_score")
 def pointwise_ranker(spark: SparkSession, data_dir: str, settings: ModelSettings = TREE_RANKER_SETTINGS) -> DataFrame:
     """Scores from boosted trees that regress the relevance label."""
     examples = _examples(spark, data_dir)
-    return fit_ranker(examples.where("NOT is_test"), "pointwise", settings).transform(examples).selectExpr(*_RESULT)
+    return fit_ranker(examples.where("NOT is_test"), "pointwise", settings).transform(examples).select(*_RESULT)
 
 
 def lambdamart_ranker(spark: SparkSession, data_dir: str, settings: ModelSettings = TREE_RANKER_SETTINGS) -> DataFrame:
     """Scores from the saved copy of a ranker whose trees are fitted to nDCG-weighted pairs."""
     examples, path = _examples(spark, data_dir), new_run_folder(spark, "lambdamart")
     fit_ranker(examples.where("NOT is_test"), "lambdamart", settings).save(spark, path)
-    return Ranker.load(spark, path).transform(examples).selectExpr(*_RESULT)
+    return Ranker.load(spark, path).transform(examples).select(*_RESULT)
 
 
 def genre_grouped_ranker(spark: SparkSession, data_dir: str, settings: ModelSettings = RANKER_SETTINGS) -> DataFrame:
     """Scores and ranks within each genre, from one ranker that learns only from pairs of the same genre."""
     examples = _examples(spark, data_dir, keep=["genre"])
     ranker = fit_ranker(examples.where("NOT is_test"), "pairwise", settings, by=["genre"])
-    scored = ranker.transform(examples).selectExpr("track_id", "genre", "relevance", "is_test", "ranking_score")
+    scored = ranker.transform(examples).select("track_id", "genre", "relevance", "is_test", "ranking_score")
     return with_rank(materialize(scored), "ranking_score", "genre_rank", by=["genre"])
 
 
@@ -53,7 +53,7 @@ def ranking_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the rankers, and return the pairwise one's score and rank of every track."""
     *raw, lift_scores = read_tables(spark, data_dir, *RAW_TABLES, "prior_lift_scores")
     scores = train_rankers(with_lift(training_view_from_raw(*raw), lift_scores), new_run_folder(spark, "ranking"))
-    return scores.selectExpr(*_RESULT, "catalog_rank")
+    return scores.select(*_RESULT, "catalog_rank")
 
 
 def end_to_end_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +66,4 @@ def _examples(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> D
     """Ranking examples with the features that the campaigns and the stored lift scores give."""
     rows = with_rates(campaigns_with_lift(spark, data_dir), ["save_rate"])
     features = RANKING_FEATURES.allowed_in(rows.columns).names
-    return ranking_examples(rows.selectExpr("track_id", *keep, "true_ite_streams", *features))
+    return ranking_examples(rows.select("track_id", *keep, "true_ite_streams", *features))

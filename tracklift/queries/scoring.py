@@ -42,7 +42,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rank_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to the stream of ranking requests: each request's best entries."""
-    return _responses(spark, data_dir, "rank").selectExpr(
+    return _responses(spark, data_dir, "rank").select(
         "request_id", "rank", "entry_no", "track_id", "mu_1", "mu_0", "tau", "promotion_propensity"
     )
 

@@ -1,12 +1,17 @@
 """Uploaded CSV files of candidates, stored as one table row per file.
 
-Every file has a header of its own, so columns are matched per file. A record takes one line.
+Every file has a header of its own, so columns are matched per file, which Spark's CSV reader cannot do. A record
+takes one line.
 """
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DataType
 
+from tracklift.functions.basics import named, record
 from tracklift.sources.schemas import BIGINT, DOUBLE, SCORING_INPUT
 
 # A quoted or a bare field, followed by its comma. Possessive repeats keep long fields from backtracking.
@@ -19,32 +24,9 @@ _NUMBER_PATTERNS = {
 }
 
 
-def _fields(line: str) -> str:
-    """SQL for the array of a line's fields, without their quoting. Most lines have none, and are simply split."""
-    unquoted = """IF(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    with_quotes = f"transform(regexp_extract_all({line} || ',', r'{_FIELD}'), field -> {unquoted})"
-    return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
-
-
-def _typed(field: StructField) -> str:
-    if field.dataType not in _NUMBER_PATTERNS:
-        return f"nullif({field.name}, '')"
-    pattern = _NUMBER_PATTERNS[field.dataType]
-    return f"IF({field.name} RLIKE r'{pattern}', try_cast({field.name} AS {field.dataType.simpleString()}), NULL)"
-
-
-def _with_headers(uploads: DataFrame) -> DataFrame:
-    first_line = r"regexp_replace(substring_index(coalesce(content, ''), '\n', 1), r'\r\z', '')"
-    return (
-        uploads.withColumn("header", F.expr(first_line))
-        .withColumn("header", F.expr(_fields("header")))
-        .withColumn("missing_columns", F.array_except(F.lit(SCORING_INPUT.names), "header"))
-    )
-
-
 def refused_files(uploads: DataFrame) -> DataFrame:
     """The files whose header lacks required columns, with the names of these. An empty file lacks them all."""
-    return _with_headers(uploads).where("size(missing_columns) > 0").select("file_id", "file_name", "missing_columns")
+    return _with_headers(uploads).where(F.size("missing_columns") > 0).select("file_id", "file_name", "missing_columns")
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -54,33 +36,56 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     unreadable number (only that value is null), and otherwise ``ok``. Empty fields are null.
     ``line`` holds the text of the records that are not ``ok``.
     """
-    names = SCORING_INPUT.names
-    positions = ", ".join(f"CAST(array_position(header, '{name}') - 1 AS INT) AS {name}" for name in names)
-    lines = (
-        _with_headers(uploads)
-        .where("size(missing_columns) = 0")
-        .selectExpr("file_id", "content", "size(header) AS width", f"struct({positions}) AS position_of")
-        .selectExpr("file_id", "width", "position_of", r"posexplode(split(content, r'\r?\n')) AS (line_index, line)")
-        .where("line_index > 0 AND line != ''")
-        # Splitting fields and checking numbers is the costly part, so a giant file is spread over all tasks first.
-        .repartition("file_id", "line_index")
-    )
-    texts = lines.selectExpr("*", f"{_fields('line')} AS fields").selectExpr(
-        "file_id",
-        "line_index + 1L AS line_no",
-        "line",
-        "size(fields) = width AS well_shaped",
-        *(f"IF(size(fields) = width, get(fields, position_of.{name}), NULL) AS {name}" for name in names),
+    # Splitting fields and checking numbers is the costly part, so a giant file is spread over all tasks first.
+    lines = _record_lines(uploads).repartition("file_id", "line_no").withColumn("fields", _fields(F.col("line")))
+    well_shaped, position_of = F.size("fields") == F.col("width"), F.col("position_of")
+    texts = {f"{name}_text": F.when(well_shaped, F.get("fields", position_of[name])) for name in SCORING_INPUT.names}
+    values = {field.name: _typed(F.col(f"{field.name}_text"), field.dataType) for field in SCORING_INPUT}
+    numbers = [field.name for field in SCORING_INPUT if field.dataType in _NUMBER_PATTERNS]
+    unreadable = reduce(operator.or_, ((F.col(f"{name}_text") != "") & F.isnull(name) for name in numbers))
+    status = F.when(~F.col("well_shaped"), "bad_shape").when(unreadable, "bad_number").otherwise("ok")
+    return (
+        lines.select("file_id", "line_no", "line", well_shaped.alias("well_shaped"), *named(texts))
+        .withColumns(values)
+        .withColumn("status", status)
+        .select("file_id", "line_no", "status", *values, F.when(F.col("status") != "ok", F.col("line")).alias("line"))
     )
-    unreadable = " OR ".join(
-        f"({field.name} != '' AND typed_{field.name} IS NULL)"
-        for field in SCORING_INPUT
-        if field.dataType in _NUMBER_PATTERNS
+
+
+def _with_headers(uploads: DataFrame) -> DataFrame:
+    first_line = F.regexp_replace(F.substring_index(F.coalesce("content", F.lit("")), "\n", 1), r"\r\z", "")
+    return (
+        uploads.withColumn("header", first_line)
+        .withColumn("header", _fields(F.col("header")))
+        .withColumn("missing_columns", F.array_except(F.lit(SCORING_INPUT.names), "header"))
     )
-    return texts.selectExpr("*", *(f"{_typed(field)} AS typed_{field.name}" for field in SCORING_INPUT)).selectExpr(
-        "file_id",
-        "line_no",
-        f"CASE WHEN NOT well_shaped THEN 'bad_shape' WHEN {unreadable} THEN 'bad_number' ELSE 'ok' END AS status",
-        *(f"typed_{name} AS {name}" for name in names),
-        f"IF(NOT well_shaped OR {unreadable}, line, NULL) AS line",
+
+
+def _record_lines(uploads: DataFrame) -> DataFrame:
+    """The lines after each accepted header, with the header's ``width`` and the ``position_of`` each column in it."""
+    positions = {name: (F.array_position("header", name) - 1).cast("int") for name in SCORING_INPUT.names}
+    return (
+        _with_headers(uploads)
+        .where(F.size("missing_columns") == 0)
+        .withColumns({"width": F.size("header"), "position_of": record(**positions)})
+        .select("file_id", "width", "position_of", F.posexplode(F.split("content", r"\r?\n")).alias("line_no", "line"))
+        .withColumn("line_no", F.col("line_no").cast("long") + 1)
+        .where("line_no > 1 AND line != ''")
     )
+
+
+def _fields(line: Column) -> Column:
+    """The array of a line's fields, without their quoting. Most lines have none, and are simply split."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inner).otherwise(field)
+
+    with_quotes = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)), unquoted)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def _typed(text: Column, data_type: DataType) -> Column:
+    if data_type in _NUMBER_PATTERNS:
+        return F.when(text.rlike(_NUMBER_PATTERNS[data_type]), text.try_cast(data_type))
+    return F.when(text != "", text)

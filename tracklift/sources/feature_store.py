@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklift.execution import run_together, shuffle_partitions
-from tracklift.functions.sql_text import quoted, text
 from tracklift.sources import files
 from tracklift.sources.schemas import FEATURE_TABLES
 from tracklift.sources.tables import conform
@@ -72,13 +71,13 @@ class FeatureStore:
     def _declare(self, name: str) -> None:
         if self.spark.catalog.tableExists(self._qualified(name)):
             return
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.dataset)} LOCATION {text(self.location)}")
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.dataset, self.location])
         self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self._qualified(name)}
-                ({FEATURE_TABLES[name].toDDL()}, feature_updated_at TIMESTAMP)
+            f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({FEATURE_TABLES[name].toDDL()}, feature_updated_at TIMESTAMP)
                 USING parquet
-                CLUSTERED BY (track_id) SORTED BY (track_id) INTO {self._buckets()} BUCKETS
-                LOCATION {text(f'{self.location}/{name}')}"""
+                CLUSTERED BY (track_id) SORTED BY (track_id) INTO {self._buckets():d} BUCKETS
+                LOCATION ?""",
+            [self._qualified(name), f"{self.location}/{name}"],
         )
 
     def _replace(self, name: str, rows: DataFrame, loaded_at: datetime) -> None:
@@ -94,7 +93,7 @@ class FeatureStore:
         return files.read_json(self.spark, self._layout_path)["buckets"]
 
     def _qualified(self, name: str) -> str:
-        return f"{quoted(self.dataset)}.{name}"
+        return f"{self.dataset}.{name}"
 
     @staticmethod
     def _checked(name: str, rows: DataFrame) -> DataFrame:

@@ -1,34 +1,35 @@
 """Parquet tables that grow by numbered batches and tolerate a batch being run twice.
 
-A batch is written to a folder of its own and counts only once a marker for it exists under ``_committed``.
-Readers therefore never see half a batch, an interrupted batch is simply written again, and a finished one is
-skipped. A table takes one writer at a time.
+Plain Parquet has neither transactions nor ``MERGE``. So a batch is written to a folder of its own and counts only once
+a marker for it exists under ``_committed``: readers never see half a batch, an interrupted batch is simply written
+again, and a finished one is skipped. A table takes one writer at a time.
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tracklift.functions.sql_text import quoted
+from tracklift.execution import cached
+from tracklift.functions.numeric import or_zero
 from tracklift.sources import files
-from tracklift.sources.tables import restore_empty_text, small_table
+from tracklift.sources.tables import restore_empty_text, small_table, write_table
 
 # An upsert that touches more partitions than this reads them all rather than naming each.
 MAX_NAMED_PARTITIONS = 1000
 
 
 class AppendTable:
-    """Rows that are only ever added. The columns in ``partition_by`` must never be null."""
+    """Rows that are only ever added. The column ``partition_by`` must never be null."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str | None = None):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition_by = list(partition_by)
+        self._partition_columns = [partition_by] if partition_by else []
 
     def batches(self) -> list[int]:
         """Numbers of the committed batches, ascending."""
@@ -42,62 +43,70 @@ class AppendTable:
             raise ValueError(f"Batches are numbered from 0, not {batch}")
         if self.has_batch(batch):
             return
-        rows.to(self.schema).write.parquet(f"{self.path}/batch={batch}", "overwrite", self.partition_by)
+        rows.to(self.schema).write.parquet(f"{self.path}/batch={batch}", "overwrite", self._partition_columns)
         files.write_text(self.spark, f"{self.path}/_committed/{batch}", "")
 
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of ``batches``, each with the number of its ``batch``."""
+    def folders(self, batch: int) -> dict[str, str]:
+        """The folder of each partition of ``batch``, within the table. Without partitions there is one, unnamed."""
+        if not self._partition_columns:
+            return {"": f"batch={batch}"}
+        names = files.list_names(self.spark, f"{self.path}/batch={batch}")
+        return {name: f"batch={batch}/{name}" for name in names if "=" in name}
+
+    def read_folders(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in ``folders``, each with the number of its ``batch``."""
         schema = f"{self.schema.toDDL()}, batch BIGINT"
-        if not batches:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
             return small_table(self.spark, [], schema)
-        folders = [f"{self.path}/batch={batch}" for batch in batches]
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        return restore_empty_text(rows, self.partition_by).selectExpr(*map(quoted, self.schema.names), "batch")
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        return restore_empty_text(rows, self._partition_columns).select(*self.schema.names, "batch")
+
+    def read_batches(self, batches: Iterable[int]) -> DataFrame:
+        return self.read_folders(f"batch={batch}" for batch in batches)
 
     def read(self) -> DataFrame:
         return self.read_batches(self.batches()).drop("batch")
 
 
-class DistinctLog(AppendTable):
-    """Keeps the first copy of every row of a feed that redelivers, going by an integer ``identifier``.
+class DistinctLog:
+    """Tells new rows from redelivered copies, by a log of the integer ``identifier`` of every row so far.
 
     Copies are recognized however far apart they arrive, which a watermark could not promise.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, identifier: str):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, identifier: str):
+        self.spark = spark
+        self.path = path
         self.identifier = identifier
 
     def append_unseen(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Append one copy of each row that is new to the log, and return these rows.
+        """Log the ids of ``rows``, and return one copy of each row that no batch before ``batch`` held.
 
-        Copies within the batch collapse before the shuffle. Earlier ones are looked up in one column of only those
-        batches and row groups whose range of ids overlaps this batch's.
+        Copies must be equal in all columns. Those within the batch collapse before the shuffle. Earlier ones are
+        looked up only in the batches and row groups whose range of ids overlaps this batch's.
         """
-        if not self.has_batch(batch):
-            unseen = rows.dropDuplicates([self.identifier])
-            if earlier := self.batches():
-                unseen = unseen.join(self._logged_ids_near(rows, batch, earlier), self.identifier, "left_anti")
-            self.append(unseen, batch)
-        return self.read_batches([batch]).drop("batch")
-
-    def _logged_ids_near(self, rows: DataFrame, batch: int, earlier: Sequence[int]) -> DataFrame:
-        low, high = (bound or 0 for bound in rows.agg(F.min(self.identifier), F.max(self.identifier)).first())
-        # A range is noted in a file name, so that one listing gives them all. The first batch has none.
+        ids = write_table(rows.select(self.identifier), f"{self.path}/batch={batch}")
+        low, high = ids.agg(F.min(self.identifier), F.max(self.identifier)).first()
+        if low is None:
+            return rows.distinct()
+        # A range is noted in a file name, so that one listing gives them all.
         files.write_text(self.spark, f"{self.path}/_id_ranges/{batch}_{low}_{high}", "")
-        ranges = [tuple(map(int, name.split("_"))) for name in files.list_names(self.spark, f"{self.path}/_id_ranges")]
-        overlapping = {number for number, first, last in ranges if first <= high and last >= low}
-        apart = {number for number, _, _ in ranges} - overlapping
-        nearby = self.read_batches([number for number in earlier if number not in apart])
-        return nearby.select(self.identifier).where(F.col(self.identifier).between(low, high))
+        ranges = (map(int, name.split("_")) for name in files.list_names(self.spark, f"{self.path}/_id_ranges"))
+        nearby = {number for number, first, last in ranges if number < batch and first <= high and last >= low}
+        if not nearby:
+            return rows.distinct()
+        earlier = self.spark.read.schema(ids.schema).parquet(*(f"{self.path}/batch={number}" for number in nearby))
+        in_range = earlier.where(F.col(self.identifier).between(low, high)).distinct()
+        return rows.distinct().join(in_range, self.identifier, "left_anti")
 
 
 class KeyedTable:
     """One current row per key. An upsert writes only the rows it changes; null is a key value like any other.
 
     ``partition_by`` names a never-null key column, such as the month, that limits what an upsert has to read.
-    After ``compact_after`` upserts the current rows are written as a new snapshot, which keeps reads short.
-    Folders older than the latest snapshot are no longer read, and are left to the owner's retention policy.
+    After ``compact_after`` upserts, the partitions they touched are written as a new snapshot, which keeps reads
+    short. Superseded folders are no longer read, and are left to the owner's retention policy.
     """
 
     def __init__(
@@ -109,12 +118,12 @@ class KeyedTable:
         partition_by: str | None = None,
         compact_after: int = 16,
     ):
+        self.spark = spark
         self.key = list(key)
         self.partition_by = partition_by
         self.compact_after = compact_after
-        partitions = [partition_by] if partition_by else []
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema, partitions)
-        self._changes = AppendTable(spark, f"{path}/changes", self._snapshots.schema, partitions)
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema, partition_by)
+        self._changes = AppendTable(spark, f"{path}/changes", self._snapshots.schema, partition_by)
 
     def last_batch(self) -> int | None:
         return max(self._snapshots.batches() + self._changes.batches(), default=None)
@@ -123,68 +132,90 @@ class KeyedTable:
         return self._changes.has_batch(batch) or self._snapshots.has_batch(batch)
 
     def read(self) -> DataFrame:
-        return self._current(F.lit(True))
+        return self._merged(self._snapshot_folders().values(), F.lit(True))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace ``rows``, which hold each key at most once. Batch numbers must ascend."""
         if self.has_batch(batch):
             return
-        snapshot, pending = self._live_batches()
-        if not snapshot:
-            self._snapshots.append(rows, batch)
+        latest = self.last_batch()
+        if latest is None:
+            self._write_snapshot(rows, batch, untouched={})
             return
-        if batch < (latest := max(snapshot + pending)):
+        if batch < latest:
             raise ValueError(f"Batch {batch} cannot be applied after batch {latest}")
         self._changes.append(rows, batch)
-        if len(pending) + 1 >= self.compact_after:
-            self._snapshots.append(self.read(), batch)
-
-    def beside_stored(self, rows: DataFrame) -> DataFrame:
-        """The keys of ``rows`` with the structs ``incoming`` (the row) and ``stored`` (null for a new key)."""
-        key = [quoted(name) for name in self.key]
+        if len(self._pending_changes()) >= self.compact_after:
+            self._compact(batch)
 
-        def packed(table: DataFrame, alias: str) -> DataFrame:
-            values = ", ".join(quoted(name) for name in table.columns if name not in self.key)
-            return table.selectExpr(*key, f"struct({values}) AS _values").alias(alias)
+    def accumulate(self, increments: DataFrame, batch: int) -> None:
+        """Add ``increments`` to the stored counters of their keys."""
+        if self.last_batch() is None:
+            self.upsert(increments, batch)
+            return
+        # They are read twice: for the partitions that they touch, and for the sums.
+        with cached(increments):
+            self.upsert(self.added_to_stored(increments), batch)
 
-        stored = packed(self._current(self._in_partitions_of(rows)), "stored")
-        joined = packed(rows, "incoming").join(stored, self._same_key(), "left")
-        return joined.selectExpr(
-            *(f"incoming.{name}" for name in key), "incoming._values AS incoming", "stored._values AS stored"
+    def beside_stored(self, rows: DataFrame) -> DataFrame:
+        """The keys of ``rows`` with the structs ``incoming`` (the row) and ``stored``, and the ``merge_action`` due."""
+
+        def packed(table: DataFrame, name: str) -> DataFrame:
+            return table.select(*self.key, F.struct(*table.drop(*self.key).columns).alias(name))
+
+        stored = self._merged(self._snapshot_folders().values(), self._in_partitions_of(rows))
+        return (
+            packed(rows, "incoming")
+            .alias("new")
+            .join(packed(stored, "stored").alias("old"), self._same_key(), "left")
+            .select("new.*", "stored")
+            .withColumn("merge_action", F.when(F.isnull("stored"), "inserted").otherwise("updated"))
         )
 
     def added_to_stored(self, increments: DataFrame) -> DataFrame:
         """``increments`` with the stored value added to each column outside the key, and a ``merge_action``."""
-        counters = [quoted(name) for name in increments.columns if name not in self.key]
-        return self.beside_stored(increments).selectExpr(
-            *map(quoted, self.key),
-            *(f"incoming.{name} + coalesce(stored.{name}, 0) AS {name}" for name in counters),
-            "IF(stored IS NULL, 'inserted', 'updated') AS merge_action",
-        )
+        incoming, stored = F.col("incoming"), F.col("stored")
+        sums = [(incoming[name] + or_zero(stored[name])).alias(name) for name in increments.drop(*self.key).columns]
+        return self.beside_stored(increments).select(*self.key, *sums, "merge_action")
 
-    def _current(self, key_filter: Column) -> DataFrame:
-        snapshot, pending = self._live_batches()
-        current = self._snapshots.read_batches(snapshot).where(key_filter)
-        if pending:
+    def _merged(self, snapshot_folders: Iterable[str], key_filter: Column) -> DataFrame:
+        current = self._snapshots.read_folders(snapshot_folders).where(key_filter)
+        if pending := self._pending_changes():
             changes = self._changes.read_batches(pending).where(key_filter)
-            untouched = current.alias("stored").join(changes.alias("incoming"), self._same_key(), "left_anti")
+            untouched = current.alias("old").join(changes.alias("new"), self._same_key(), "left_anti")
             if len(pending) > 1:
                 recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
                 changes = changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
             current = untouched.unionByName(changes)
         return current.drop("batch")
 
+    def _compact(self, batch: int) -> None:
+        touched = {partition for change in self._pending_changes() for partition in self._changes.folders(change)}
+        folders = self._snapshot_folders()
+        outdated = [folders.pop(partition) for partition in touched & folders.keys()]
+        self._write_snapshot(self._merged(outdated, F.lit(True)), batch, untouched=folders)
+
+    def _write_snapshot(self, rows: DataFrame, batch: int, untouched: dict[str, str]) -> None:
+        files.write_json(self.spark, f"{self._snapshots.path}/_untouched/{batch}.json", untouched)
+        self._snapshots.append(rows, batch)
+
+    def _snapshot_folders(self) -> dict[str, str]:
+        """Where each partition was last written in full: by the latest snapshot, or by one that it points to."""
+        for batch in self._snapshots.batches()[-1:]:
+            untouched = files.read_json(self.spark, f"{self._snapshots.path}/_untouched/{batch}.json")
+            return untouched | self._snapshots.folders(batch)
+        return {}
+
+    def _pending_changes(self) -> list[int]:
+        snapshot = max(self._snapshots.batches(), default=-1)
+        return [batch for batch in self._changes.batches() if batch > snapshot]
+
     def _in_partitions_of(self, rows: DataFrame) -> Column:
-        if self.partition_by and self.last_batch() is not None:
+        if self.partition_by:
             touched = rows.select(self.partition_by).distinct().take(MAX_NAMED_PARTITIONS + 1)
             if len(touched) <= MAX_NAMED_PARTITIONS:
                 return F.col(self.partition_by).isin([value for (value,) in touched])
         return F.lit(True)
 
-    def _live_batches(self) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the changes made since."""
-        snapshot = self._snapshots.batches()[-1:]
-        return snapshot, [batch for batch in self._changes.batches() if snapshot and batch > snapshot[0]]
-
     def _same_key(self) -> Column:
-        return reduce(operator.and_, (F.expr(f"stored.{name} <=> incoming.{name}") for name in map(quoted, self.key)))
+        return reduce(operator.and_, (F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key))

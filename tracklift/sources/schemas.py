@@ -117,11 +117,6 @@ OPTIONAL_COLUMNS = frozenset(
     {"true_ite_streams", "_tau", "candidate_id", "listener_demo_primary", "surface", "player_info"}
 )
 
-# What is kept of an event once it is known to be no copy.
-EVENT_LOG = StructType(
-    [field for field in INPUT_TABLES["listening_events"] if field.name not in ("listener_id", "surface", "player_info")]
-)
-
 FEATURE_TABLES = {
     "track_features": schema_of(
         track_id=TEXT,

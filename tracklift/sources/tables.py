@@ -9,13 +9,14 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import NumericType, StructType
 
 from tracklift.execution import run_together
-from tracklift.functions.sql_text import quoted
+from tracklift.functions.numeric import nan_to_null
 from tracklift.sources import files
-from tracklift.sources.schemas import INPUT_TABLES, OPTIONAL_COLUMNS
+from tracklift.sources.schemas import DOUBLE, INPUT_TABLES, OPTIONAL_COLUMNS
 
 
 class MissingColumnsError(ValueError):
@@ -32,6 +33,12 @@ def absent_columns(rows: DataFrame, wanted: Iterable[str]) -> list[str]:
     return [name for name in wanted if name.lower() not in found]
 
 
+def available_columns(rows: DataFrame, wanted: Sequence[str]) -> list[str]:
+    """Those of ``wanted`` that ``rows`` has, in order and each once."""
+    absent = absent_columns(rows, wanted)
+    return [name for name in dict.fromkeys(wanted) if name not in absent]
+
+
 def require_columns(rows: DataFrame, required: Iterable[str], source: str = "the input") -> None:
     if missing := absent_columns(rows, required):
         raise MissingColumnsError(source, missing)
@@ -49,32 +56,39 @@ def conform(rows: DataFrame, schema: StructType, source: str, *, lenient: bool =
     A value that cannot be converted stops the job, or becomes null if ``lenient``.
     """
     require_columns(rows, [name for name in schema.names if name not in OPTIONAL_COLUMNS], source)
-    absent = absent_columns(rows, schema.names)
-    columns = []
-    for field in schema:
-        if field.name in absent:
-            continue
-        name = quoted(field.name)
-        value = f"{'try_cast' if lenient else 'CAST'}({name} AS {field.dataType.simpleString()})"
-        columns.append(f"nanvl({value}, NULL) AS {name}" if field.dataType == DoubleType() else f"{value} AS {name}")
-    return rows.selectExpr(*columns)
+    rows = rows.select(available_columns(rows, schema.names))
+    converted = {}
+    for field in rows.schema:
+        declared = schema[field.name].dataType
+        if field.dataType != declared:
+            column = F.col(field.name)
+            converted[field.name] = column.try_cast(declared) if lenient else column.cast(declared)
+        if declared == DOUBLE:
+            converted[field.name] = nan_to_null(converted.get(field.name, field.name))
+    return rows.withColumns(converted)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file or folder, read with ``schema``.
 
-    Spark would fill a declared column that the files lack with nulls, so a footer is checked first.
+    A footer is checked first, because Spark would fill a declared column that the files lack with nulls, and would
+    refuse a count that is stored as a double, which is how pandas stores counts with gaps.
     """
-    stored = {name.lower() for name in spark.read.parquet(path).columns}
-    available = StructType([field for field in schema if field.name.lower() in stored])
-    return conform(spark.read.schema(available).parquet(path), schema, path)
+    stored = {field.name.lower(): field.dataType for field in spark.read.parquet(path).schema}
+    readable = StructType()
+    for field in schema:
+        if found := stored.get(field.name.lower()):
+            readable.add(field.name, found if isinstance(found, NumericType) else field.dataType)
+    return conform(spark.read.schema(readable).parquet(path), schema, path)
 
 
 def read_by_suffix(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Parquet if ``path`` ends in ``.parquet``, else CSV with a header, in which unreadable numbers become null."""
     if path.rstrip("/").lower().endswith(".parquet"):
         return read_parquet(spark, path, schema)
-    return conform(spark.read.csv(path, header=True, escape='"'), schema, path, lenient=True)
+    # Without the header check, files of one folder that order their columns differently would be mixed up silently.
+    texts = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    return conform(texts, schema, path, lenient=True)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -115,8 +129,17 @@ def read_stream(spark: SparkSession, path: str, name: str, files_per_batch: int
     return conform(reader.parquet(path), INPUT_TABLES[name], path)
 
 
+def require_replaceable(spark: SparkSession, path: str, inputs: Sequence[str] = ()) -> None:
+    """Stop unless ``path`` is free or holds a table that Spark wrote, so that a mistyped output destroys nothing."""
+    if any(f"{files.absolute(spark, source)}/".startswith(f"{files.absolute(spark, path)}/") for source in inputs):
+        raise FileExistsError(f"{path} holds an input of this job and cannot be its output")
+    if foreign := [name for name in files.list_names(spark, path) if not name.startswith(("part-", "_", "."))]:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of an earlier output")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier or half-written table, and return the stored rows."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

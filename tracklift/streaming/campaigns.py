@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracklift.functions.arms import is_usable
+from tracklift.functions.engagement import per_dollar
+from tracklift.functions.numeric import or_zero, total
 from tracklift.sources.incremental import KeyedTable
 from tracklift.sources.tables import read_stream
 from tracklift.streaming.runner import Pace, start_upserts
@@ -28,11 +30,11 @@ class PromotionMonitor:
             read_stream(self.spark, campaigns_path, "campaigns", pace.files_per_batch)
             .where(is_usable())
             # All control rows form one group, whatever type a cancelled booking left on them.
-            .groupBy("t", F.expr("IF(t = 1, promotion_type, NULL)").alias("promotion_type"))
+            .groupBy("t", F.when(F.col("t") == 1, F.col("promotion_type")).alias("promotion_type"))
             .agg(
-                F.expr("count(*) AS tracks"),
-                F.expr("avg(streams) AS mean_streams"),
-                F.expr("coalesce(sum(promotion_budget_usd), 0D) AS total_budget_usd"),
+                F.count("*").alias("tracks"),
+                F.avg("streams").alias("mean_streams"),
+                total("promotion_budget_usd").alias("total_budget_usd"),
             )
         )
         return start_upserts(totals, self.totals, self.output_dir, pace)
@@ -41,17 +43,17 @@ class PromotionMonitor:
         """Observed uplift over the control arm, and extra streams per dollar, of each promotion type."""
         totals = self.totals.read()
         control_mean = totals.where("t = 0").agg(F.max("mean_streams")).scalar()
-        uplift = "coalesce(mean_streams - control_mean, 0D)"
+        uplift = or_zero(F.col("mean_streams") - F.col("control_mean"))
         return (
             totals.where("t = 1")
             .withColumn("control_mean", control_mean)
-            .selectExpr(
+            .select(
                 "promotion_type",
-                "tracks AS treated_count",
-                "mean_streams AS treated_mean",
+                F.col("tracks").alias("treated_count"),
+                F.col("mean_streams").alias("treated_mean"),
                 "control_mean",
-                f"{uplift} AS observed_uplift",
+                uplift.alias("observed_uplift"),
                 "total_budget_usd",
-                f"IF(total_budget_usd > 0, {uplift} * tracks / total_budget_usd, 0D) AS streams_per_usd",
+                per_dollar(uplift * F.col("tracks"), "total_budget_usd").alias("streams_per_usd"),
             )
         )

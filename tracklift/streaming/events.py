@@ -1,7 +1,7 @@
 """Engagement tables kept up to date from the raw event feed.
 
 Events come weeks late and are redelivered long after the original, so no watermark is safe. New events are told
-from copies against a log of the ones seen, counted, and added to the stored totals of their own day or month.
+from copies against a log of the ids seen, counted, and added to the stored totals of their own day or month.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tracklift.execution import run_together
 from tracklift.operators import events as event_ops
 from tracklift.sources.incremental import AppendTable, DistinctLog, KeyedTable
-from tracklift.sources.schemas import EVENT_LOG, INPUT_TABLES
+from tracklift.sources.schemas import INPUT_TABLES, TEXT, schema_of
 from tracklift.sources.tables import read_parquet, read_stream
 from tracklift.streaming.runner import Pace, start_stream
 
 _COUNT_COLUMNS = ", ".join(f"{name} BIGINT" for name in event_ops.EVENT_TYPES)
 
+_DAILY_INPUT = [*event_ops.COUNTED_COLUMNS, "received_ts"]
+_MONTHLY_INPUT = [*_DAILY_INPUT, "completion"]
+
 
 class MonthlyHistoryStream:
     """Rolls events up into rows of the ``engagement_history`` table, and sets aside those that cannot be counted."""
@@ -23,8 +26,9 @@ class MonthlyHistoryStream:
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
-        self.seen = DistinctLog(spark, f"{output_dir}/events", EVENT_LOG, "event_id")
-        self.rejected = AppendTable(spark, f"{output_dir}/rejected_events", f"{EVENT_LOG.toDDL()}, reason STRING")
+        self.seen = DistinctLog(spark, f"{output_dir}/event_ids", "event_id")
+        event = {name: INPUT_TABLES["listening_events"][name].dataType for name in _MONTHLY_INPUT}
+        self.rejected = AppendTable(spark, f"{output_dir}/rejected_events", schema_of(**event, reason=TEXT))
         self.months = KeyedTable(
             spark,
             f"{output_dir}/monthly_history",
@@ -35,7 +39,7 @@ class MonthlyHistoryStream:
 
     def start(self, events_path: str, pace: Pace = Pace()) -> StreamingQuery:
         events = read_stream(self.spark, events_path, "listening_events", pace.files_per_batch)
-        return start_stream(events.select(EVENT_LOG.names), self._take, self.output_dir, pace)
+        return start_stream(events.select(_MONTHLY_INPUT), self._take, self.output_dir, pace)
 
     def read(self) -> DataFrame:
         return event_ops.as_engagement_history(self.months.read())
@@ -43,10 +47,11 @@ class MonthlyHistoryStream:
     def _take(self, events: DataFrame, batch: int) -> None:
         unseen = self.seen.append_unseen(events, batch)
         faulty = unseen.withColumn("reason", event_ops.rejection_reason()).where("reason IS NOT NULL")
+        counts = event_ops.monthly_counts(unseen, *event_ops.completion_totals())
         run_together(
             self.spark,
             lambda: self.rejected.append(faulty, batch),
-            lambda: self.months.upsert(self.months.added_to_stored(event_ops.monthly_counts(unseen)), batch),
+            lambda: self.months.accumulate(counts, batch),
         )
 
 
@@ -56,7 +61,7 @@ class DailyEngagementStream:
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
-        self.seen = DistinctLog(spark, f"{output_dir}/events", EVENT_LOG, "event_id")
+        self.seen = DistinctLog(spark, f"{output_dir}/event_ids", "event_id")
         self.days = KeyedTable(
             spark,
             f"{output_dir}/daily_engagement",
@@ -73,10 +78,10 @@ class DailyEngagementStream:
                 lambda: self.seen.append_unseen(events, batch),
                 lambda: read_parquet(self.spark, tracks_path, INPUT_TABLES["tracks"]),
             )
-            self.days.upsert(self.days.added_to_stored(event_ops.daily_genre_counts(unseen, tracks)), batch)
+            self.days.accumulate(event_ops.daily_genre_counts(unseen, tracks), batch)
 
         events = read_stream(self.spark, events_path, "listening_events", pace.files_per_batch)
-        return start_stream(event_ops.countable(events).select(EVENT_LOG.names), take, self.output_dir, pace)
+        return start_stream(event_ops.countable(events).select(_DAILY_INPUT), take, self.output_dir, pace)
 
     def read(self) -> DataFrame:
         return self.days.read()

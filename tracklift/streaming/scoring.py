@@ -64,9 +64,9 @@ class RequestStream:
         self.spark = spark
         self.output_dir = output_dir
         self.endpoint = endpoint
-        checked_schema = f"{INPUT_TABLES['score_requests'].toDDL()}, status STRING"
-        self.seen = DistinctLog(spark, f"{output_dir}/requests", checked_schema, "request_id")
-        self.rejected = AppendTable(spark, f"{output_dir}/rejected_requests", checked_schema)
+        self.seen = DistinctLog(spark, f"{output_dir}/request_ids", "request_id")
+        rejected_schema = f"{INPUT_TABLES['score_requests'].toDDL()}, status STRING"
+        self.rejected = AppendTable(spark, f"{output_dir}/rejected_requests", rejected_schema)
         self.responses = AppendTable(
             spark,
             f"{output_dir}/responses",
@@ -81,8 +81,8 @@ class RequestStream:
             scored = score_records(model, request_entries(accepted))
             return _ENDPOINTS[self.endpoint](scored, "tau", ["track_id", "entry_no"])
 
-        def take(checked: DataFrame, batch: int) -> None:
-            unseen = self.seen.append_unseen(checked, batch)
+        def take(arrived: DataFrame, batch: int) -> None:
+            unseen = validate_requests(self.seen.append_unseen(arrived, batch))
             run_together(
                 self.spark,
                 lambda: self.responses.append(answer(unseen.where("status = 'ok'")), batch),
@@ -91,7 +91,7 @@ class RequestStream:
 
         requests = read_stream(self.spark, requests_path, "score_requests", pace.files_per_batch)
         for_another = F.col("endpoint").isin(*(_ENDPOINTS.keys() - {self.endpoint})).eqNullSafe(True)
-        return start_stream(validate_requests(requests.where(~for_another)), take, self.output_dir, pace)
+        return start_stream(requests.where(~for_another), take, self.output_dir, pace)
 
     def read(self) -> DataFrame:
         return self.responses.read()
