@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.made_up import confounded_campaign
 from tests.support import INF, NAN, assert_same_rows, load, longest_generated_method, physical_plan
-from tracklift.columns import SCORING_FEATURES, FeatureSet
+from tracklift.columns import PRE_TREATMENT_FEATURES, SCORING_FEATURES, FeatureSet
 from tracklift.models import encoding
 from tracklift.models.artifacts import MissingModelError
 from tracklift.models.learners import LEARNERS, LiftModel, fit_learner, fit_learners
@@ -15,9 +15,12 @@ from tracklift.models.propensity import with_propensity
 from tracklift.models.regressors import ModelSettings
 from tracklift.models.scoring import score_records
 from tracklift.models.tuning import LiftEstimator, LiftEvaluator
+from tracklift.operators.features import training_view_from_raw
 from tracklift.operators.requests import request_entries, shortlist
 from tracklift.queries.lift import propensity_model
-from tracklift.sources.tables import read_table
+from tracklift.sources.schemas import RAW_TABLES
+from tracklift.sources.scratch import materialize
+from tracklift.sources.tables import read_table, read_tables
 
 FEATURES = FeatureSet(("genre",), ("popularity", "age", "true_ite_streams"))
 SMALL = ModelSettings(trees=3, depth=2, min_leaf_rows=10)
@@ -129,16 +132,19 @@ def test_sparks_model_selection_prefers_trees_for_an_effect_with_steps(campaign)
 
 
 def test_scoring_stays_small_enough_for_the_jvm_to_compile(spark, tiny_dir, model_path):
-    scored = score_records(LiftModel.load(spark, model_path), read_table(spark, tiny_dir, "candidate_tracks"))
+    view = materialize(training_view_from_raw(*read_tables(spark, tiny_dir, *RAW_TABLES)))
+    catalog = fit_learner(view, "x_learner", PRE_TREATMENT_FEATURES, settings=SMALL).transform(view).select(LIFT)
+    candidates = score_records(LiftModel.load(spark, model_path), read_table(spark, tiny_dir, "candidate_tracks"))
 
-    assert longest_generated_method(scored) < 8000
+    assert longest_generated_method(catalog) < 8000
+    assert longest_generated_method(candidates) < 8000
 
 
 def test_a_minimum_lift_does_not_run_the_model_again(spark, tiny_dir, model_path):
     entries = request_entries(read_table(spark, tiny_dir, "score_requests"))
     scored = score_records(LiftModel.load(spark, model_path), entries)
 
-    assert physical_plan(shortlist(scored, "tau", ["entry_no"])).count("zip_with") == 1
+    assert physical_plan(shortlist(scored, "tau", ["entry_no"])).count("array<float>") == 1
 
 
 def test_categories_are_data_and_never_code(table):

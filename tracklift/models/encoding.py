@@ -5,6 +5,7 @@ deviations from the training mean, which also stands in for missing ones.
 """
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import groupby
@@ -14,14 +15,15 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tracklift.columns import FeatureSet
 from tracklift.execution import run_together
-from tracklift.functions.basics import ColumnOrName, constant_array, named
-from tracklift.functions.numeric import finite
+from tracklift.functions.basics import ColumnOrName, as_column, constant_array, named
+from tracklift.functions.numeric import finite, or_zero
 from tracklift.operators.scaling import Scale, fit_scales
 from tracklift.sources import files
-from tracklift.sources.schemas import DOUBLE, TEXT, schema_of
+from tracklift.sources.schemas import DOUBLE, TEXT
 from tracklift.sources.tables import require_columns, write_table
 
 log = logging.getLogger(__name__)
@@ -29,7 +31,7 @@ log = logging.getLogger(__name__)
 # The column that holds a row's feature vector while a model works on it.
 FEATURES = "_features"
 
-# Up to this many indicators are set by plain comparisons in a dense vector; more by lookup in a sparse one.
+# Up to this many indicators go into a dense vector; more go into a sparse one.
 MAX_DENSE_INDICATORS = 64
 
 # Standardized values are kept within this many deviations, so that no input can make a prediction overflow.
@@ -109,10 +111,14 @@ class VectorEncoder:
         categorical, indicators = tuple(document["categorical"]), tuple(document["indicators"])
         return cls(categorical, indicators, _scales_from(document), document["clamp"])
 
+    @property
+    def features(self) -> FeatureSet:
+        return FeatureSet(self.categorical, tuple(self.scales))
+
     @property
     def columns(self) -> list[str]:
         """The input columns."""
-        return [*self.categorical, *self.scales]
+        return list(self.features.names)
 
     @property
     def slots(self) -> list[str]:
@@ -128,48 +134,29 @@ class VectorEncoder:
         """Add the column ``FEATURES``. A row's vector depends on that row alone, so ``rows`` may be a stream.
 
         Numeric inputs named in ``derived`` are taken from these expressions instead of from columns.
-
-        The vector is built with array functions. One expression per slot would generate a method too long for the JVM
-        to compile, and scoring would be interpreted.
         """
         derived = derived or {}
         require_columns(rows, [name for name in self.columns if name not in derived])
-        numbers = self._standardized([derived.get(name, name) for name in self.scales])
+        numbers = F.array(*(self._standardized(derived.get(name, name), scale) for name, scale in self.scales.items()))
+        # Single precision drops the last bits, which vary with the order in which upstream sums were added up.
+        numbers = numbers.cast("array<float>").cast("array<double>")
         if len(self.indicators) <= MAX_DENSE_INDICATORS:
-            return with_features(rows, array_to_vector(F.concat(numbers, *self._flags())), len(self.slots))
+            flags = [_one_hot(column, list(names)) for column, names in groupby(self.indicators, _column_of)]
+            return with_features(rows, array_to_vector(F.concat(numbers, *flags)), len(self.slots))
         parts = rows.withColumns({"_numbers": array_to_vector(numbers), "_names": _indicator_names(self.categorical)})
         parts = CountVectorizerModel.from_vocabulary(list(self.indicators), "_names", "_flags").transform(parts)
         widths = {"_numbers": len(self.scales), "_flags": len(self.indicators)}
         return assemble(parts, widths).drop("_names", *widths)
 
-    def _standardized(self, values: Sequence[ColumnOrName]) -> Column:
-        def standardized(value: Column, scale: Column) -> Column:
-            deviations = F.least(F.greatest((value - scale["mean"]) / scale["std"], scale["low"]), scale["high"])
-            # Single precision drops the last bits, which vary with the order in which upstream sums were added up.
-            return F.when(finite(value).isNotNull(), deviations.cast("float").cast("double")).otherwise(0.0)
-
-        limits = [self._limits(scale) for scale in self.scales.values()]
-        scales = constant_array(limits, schema_of(mean=DOUBLE, std=DOUBLE, low=DOUBLE, high=DOUBLE))
-        return F.zip_with(F.array(*values).cast("array<double>"), scales, standardized)
-
-    def _limits(self, scale: Scale) -> dict[str, float | None]:
+    def _standardized(self, column: ColumnOrName, scale: Scale) -> Column:
         if scale.mean is None:
-            low = high = 0.0
-        elif self.clamp:
+            return F.lit(0.0)
+        low, high = -_MAX_DEVIATIONS, _MAX_DEVIATIONS
+        if self.clamp:
             low, high = ((edge - scale.mean) / scale.std for edge in (scale.minimum, scale.maximum))
-        else:
-            low, high = -_MAX_DEVIATIONS, _MAX_DEVIATIONS
-        return {"mean": scale.mean, "std": scale.std, "low": low, "high": high}
-
-    def _flags(self) -> list[Column]:
-        """An array of zeros and at most one 1 for each text feature."""
-
-        def flags(column: str, values: Sequence[str]) -> Column:
-            text = F.col(column).cast("string")
-            return F.transform(constant_array(values, TEXT), lambda value: F.when(value == text, 1.0).otherwise(0.0))
-
-        per_column = groupby(self.indicators, _column_of)
-        return [flags(column, [name.partition("=")[2] for name in names]) for column, names in per_column]
+        value = as_column(column).cast("double")
+        deviations = F.least(F.greatest((value - scale.mean) * (1 / scale.std), F.lit(low)), F.lit(high))
+        return F.when(F.abs(value) < math.inf, deviations).otherwise(0.0)
 
 
 def with_features(rows: DataFrame, vector: Column, width: int) -> DataFrame:
@@ -195,6 +182,17 @@ def _indicator_names(columns: Sequence[str]) -> Column:
     return F.array(*(F.concat(F.lit(f"{column}="), column) for column in columns)).cast("array<string>")
 
 
+def _one_hot(column: str, indicators: Sequence[str]) -> Column:
+    """The 0/1 array for the ``indicators`` of one text column, looked up in a table with a row per value.
+
+    A comparison per value would generate a method too long for the JVM to compile, and scoring would be interpreted.
+    """
+    values = [name.partition("=")[2] for name in indicators]
+    table = [[float(value == found) for value in values] for found in (None, *values)]
+    position = or_zero(F.array_position(constant_array(values, TEXT), F.col(column).cast("string")))
+    return F.get(constant_array(table, ArrayType(DOUBLE)), position.cast("int"))
+
+
 def _column_of(indicator: str) -> str:
     return indicator.partition("=")[0]
 

@@ -17,19 +17,25 @@ CONTROL_COLUMNS = {
 
 
 def audit_raw_tables(tracks: DataFrame, history: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Row counts and key and label faults, as ``check_name`` and ``found``. Each table is read once."""
-    catalog = tracks.groupBy("track_id").agg(F.count("*").alias("in_catalog"))
+    """Row counts and key and label faults, as ``check_name`` and ``found``.
+
+    The tables are stacked and grouped by track, which reads each once and needs no join.
+    """
+    catalog = tracks.select("track_id", F.lit(1).alias("in_catalog"))
     months = (
         history.groupBy("track_id", "month_index")
-        .agg(F.count("*").alias("copies"))
-        .groupBy("track_id")
-        .agg(F.sum("copies").alias("in_history"), F.count_if(F.col("copies") > 1).alias("repeated_months"))
+        .agg(F.count("*").alias("in_history"), F.when(F.count("*") > 1, 1).alias("repeated_months"))
+        .drop("month_index")
     )
-    bookings = campaigns.groupBy("track_id").agg(
-        F.count("*").alias("in_campaigns"),
-        F.count_if(F.isnull("t") | ~F.col("t").isin(0, 1)).alias("without_arm"),
-        F.count_if(F.isnull("streams")).alias("without_outcome"),
+    bookings = campaigns.select(
+        "track_id",
+        F.lit(1).alias("in_campaigns"),
+        F.when(F.isnull("t") | ~F.col("t").isin(0, 1), 1).alias("without_arm"),
+        F.when(F.isnull("streams"), 1).alias("without_outcome"),
     )
+    stacked = catalog.unionByName(months, allowMissingColumns=True).unionByName(bookings, allowMissingColumns=True)
+    per_track = stacked.groupBy("track_id").agg(*(F.sum(name).alias(name) for name in stacked.columns[1:]))
+
     in_catalog, in_history, in_campaigns = F.col("in_catalog"), F.col("in_history"), F.col("in_campaigns")
     found_per_track = {
         "tracks_rows": in_catalog,
@@ -44,12 +50,8 @@ def audit_raw_tables(tracks: DataFrame, history: DataFrame, campaigns: DataFrame
         "bad_treatment": F.col("without_arm"),
         "missing_outcome": F.col("without_outcome"),
     }
-    return (
-        catalog.join(months, "track_id", "full")
-        .join(bookings, "track_id", "full")
-        .agg(*(total(found).alias(check) for check, found in found_per_track.items()))
-        .unpivot([], None, "check_name", "found")
-    )
+    totals = per_track.agg(*(total(found).alias(check) for check, found in found_per_track.items()))
+    return totals.unpivot([], None, "check_name", "found")
 
 
 def store_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:

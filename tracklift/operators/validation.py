@@ -48,8 +48,12 @@ def validate_candidates(candidates: DataFrame) -> DataFrame:
 
 def mask_invalid_values(candidates: DataFrame) -> DataFrame:
     """Turn numbers outside their valid range into nulls, so that a typing error cannot pass for a strong signal."""
-    numbers = {name: F.col(name) for name in available_columns(candidates, list(VALID_RANGES))}
-    return candidates.withColumns({name: F.when(_passes(name, value), value) for name, value in numbers.items()})
+
+    def masked(name: str) -> Column:
+        value, (low, high) = F.col(name), VALID_RANGES[name]
+        return F.when(value >= low if high == math.inf else value.between(low, high), value)
+
+    return candidates.withColumns({name: masked(name) for name in available_columns(candidates, list(VALID_RANGES))})
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:

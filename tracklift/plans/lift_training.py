@@ -40,10 +40,12 @@ class CatalogTraining:
     predictions: DataFrame
 
 
-def hold_out(rows: DataFrame, labels: Labels, seed: int, test_share: float = LIFT_TEST_SHARE) -> DataFrame:
-    """The usable rows, with ``is_test`` on the same share of each arm."""
+def hold_out(
+    rows: DataFrame, labels: Labels, seed: int, test_share: float = LIFT_TEST_SHARE, stratify: bool = True
+) -> DataFrame:
+    """The usable rows, with ``is_test`` on the same share of each arm or, without ``stratify``, of both together."""
     require_columns(rows, ["track_id", labels.treatment, labels.outcome], "the training data")
-    return with_test_flag(rows.where(is_usable(labels)), test_share, labels.treatment, seed=seed)
+    return with_test_flag(rows.where(is_usable(labels)), test_share, labels.treatment if stratify else None, seed=seed)
 
 
 @logged("Lift model training")
@@ -91,6 +93,7 @@ def train_scoring_model(
     features: FeatureSet = SCORING_FEATURES,
     labels: Labels = OBSERVATION_LABELS,
     test_share: float = LIFT_TEST_SHARE,
+    stratify: bool = True,
 ) -> DataFrame:
     """Fit the model that scores candidates, measure it on held-out rows, and return all rows' predictions.
 
@@ -98,7 +101,7 @@ def train_scoring_model(
     """
     require_learner(learner, SCORING_LEARNERS)
     spark, started = observations.sparkSession, datetime.now(UTC)
-    rows = hold_out(observations, labels, settings.seed, test_share)
+    rows = hold_out(observations, labels, settings.seed, test_share, stratify)
     model = fit_learner(without_latent(rows).where("NOT is_test"), learner, features, labels, settings)
     finished = datetime.now(UTC)
     manifest = {

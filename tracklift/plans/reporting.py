@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklift.execution import run_together
+from tracklift.operators.approaches import with_lift
 from tracklift.operators.distributions import describe
 from tracklift.operators.queues import QUEUE_LENGTH, promotion_queue
 from tracklift.plans.evaluation import Report
@@ -32,6 +33,12 @@ PREVIEW_COLUMNS = ("track_id", "promotion_rank", "predicted_lift_score", "rankin
 SUMMARY_COLUMNS = ("promoted", "streams", "true_ite_streams")
 
 
+def fully_scored(campaigns: DataFrame, lift_scores: DataFrame, ranking_scores: DataFrame) -> DataFrame:
+    """The tracks that all three tables have, with both scores and what is shown of their campaign."""
+    shown = with_lift(campaigns.select("track_id", *available_columns(campaigns, SHOWN_CAMPAIGN_COLUMNS)), lift_scores)
+    return shown.join(ranking_scores.select("track_id", "ranking_score"), "track_id")
+
+
 def write_queue(scored: DataFrame, output_dir: str, length: int = QUEUE_LENGTH) -> DataFrame:
     """Replace ``top_promotion_candidates`` with the best ``length`` tracks, and return them."""
     return write_table(promotion_queue(scored, length), table_path(output_dir, "top_promotion_candidates"))

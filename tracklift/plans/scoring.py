@@ -8,7 +8,7 @@ from tracklift.models.learners import LiftModel
 from tracklift.models.scoring import score_candidates
 from tracklift.operators.ordering import best_first, top_rows
 from tracklift.operators.validation import DEFAULT_TOP_K
-from tracklift.sources.schemas import DOUBLE, INPUT_TABLES, TEXT, schema_of
+from tracklift.sources.schemas import with_model_features
 from tracklift.sources.scratch import materialize
 from tracklift.sources.tables import available_columns, read_by_suffix, require_replaceable, write_table
 
@@ -54,12 +54,7 @@ def rank_file(
 def _scores(spark: SparkSession, input_path: str, model_path: str) -> DataFrame:
     """Scores of a Parquet or CSV input, which must have ``track_id`` and the features that the model names."""
     model = LiftModel.load(spark, model_path)
-    types = {
-        **dict.fromkeys(model.encoder.categorical, TEXT),
-        **dict.fromkeys(model.encoder.scales, DOUBLE),
-        **{field.name: field.dataType for field in INPUT_TABLES["candidate_tracks"]},
-    }
-    schema = schema_of(**{name: types[name] for name in ("candidate_id", "track_id", *model.encoder.columns)})
+    schema = with_model_features("candidate_tracks", model.encoder.features)
     return score_candidates(model, read_by_suffix(spark, input_path, schema))
 
 

@@ -5,8 +5,25 @@ or ``tracklift.streaming`` directly. Where SQL can state a result, ``sql/<functi
 of the Spark code, in DuckDB's dialect, and the tests hold the two together.
 """
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
 from importlib import resources
 
+from pyspark.sql import DataFrame, SparkSession
+
+
+def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every analysis of this package, by name."""
+    topics = [module.name for module in pkgutil.iter_modules(__path__) if module.name != "inputs"]
+    return {
+        name: function
+        for module in (importlib.import_module(f"{__name__}.{topic}") for topic in topics)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def sql_definition(name: str) -> str:
     """The SQL that states what the function ``name`` returns, over views named after the input tables."""

@@ -20,7 +20,7 @@ COMPARED_APPROACHES = ("uplift_model", "ranking_model", "historical_streams", "e
 def promotion_queue_job(spark: SparkSession, data_dir: str, length: int = queues.QUEUE_LENGTH) -> DataFrame:
     """Write and return the promotion queue."""
     columns = ["track_id", "ranking_score", "predicted_lift_score", "genre", "artist_tier", "promotion_budget_usd"]
-    scored = _fully_scored(*campaigns_and_scores(spark, data_dir)).select(*columns)
+    scored = reporting.fully_scored(*campaigns_and_scores(spark, data_dir)).select(*columns)
     return reporting.write_queue(scored, new_run_folder(spark, "queue"), length).select("promotion_rank", *columns)
 
 
@@ -28,14 +28,14 @@ def dashboard_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard's tables and headline figures, and return its display table."""
     tables = campaigns_and_scores(spark, data_dir)
     report = evaluate(score_frame(*tables), ["ranking_model"])
-    return reporting.write_dashboard(_fully_scored(*tables), report, new_run_folder(spark, "dashboard"))
+    return reporting.write_dashboard(reporting.fully_scored(*tables), report, new_run_folder(spark, "dashboard"))
 
 
 def campaign_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write an analyst's summary of a run, and return its campaign statistics."""
     campaigns, *scores = campaigns_and_scores(spark, data_dir)
     report = evaluate(score_frame(campaigns, *scores), ["ranking_model", "historical_streams"])
-    scored = _fully_scored(campaigns, *scores)
+    scored = reporting.fully_scored(campaigns, *scores)
     return reporting.write_analysis(campaigns, scored, report, new_run_folder(spark, "analysis"))
 
 
@@ -75,8 +75,3 @@ def lift_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def min_uplift_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to the ranking requests from stored scores, with each request's own minimum lift and length."""
     return shortlists_from_scores(*read_tables(spark, data_dir, "score_requests", "prior_lift_scores"))
-
-
-def _fully_scored(campaigns: DataFrame, lift_scores: DataFrame, ranking_scores: DataFrame) -> DataFrame:
-    shown = campaigns.select("track_id", *reporting.SHOWN_CAMPAIGN_COLUMNS)
-    return with_lift(shown, lift_scores).join(ranking_scores, "track_id")

@@ -9,6 +9,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next step an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM interprets longer methods, which is slower than doing without whole-stage code generation.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streaming state holds a row per track, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -11,6 +11,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tracklift.columns import SCORING_FEATURES, FeatureSet
+
 TEXT, BIGINT, DOUBLE, UTC_TIME = StringType(), LongType(), DoubleType(), TimestampNTZType()
 
 
@@ -142,3 +144,11 @@ FEATURE_TABLES = {
         track_id=TEXT, **_ENGAGEMENT_COLUMNS, save_rate=DOUBLE, share_rate=DOUBLE, skip_rate=DOUBLE
     ),
 }
+
+
+def with_model_features(table: str, features: FeatureSet) -> StructType:
+    """The schema of the observations or the candidates, for a model that takes ``features`` instead of the usual."""
+    declared = {field.name: field.dataType for field in INPUT_TABLES[table]}
+    types = dict.fromkeys(features.categorical, TEXT) | dict.fromkeys(features.numeric, DOUBLE) | declared
+    others = [name for name in declared if name not in SCORING_FEATURES.names]
+    return schema_of(**{name: types[name] for name in (*others, *features.names)})

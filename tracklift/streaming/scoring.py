@@ -78,7 +78,8 @@ class RequestStream:
         model = LiftModel.load(self.spark, model_path)
 
         def answer(accepted: DataFrame) -> DataFrame:
-            scored = score_records(model, request_entries(accepted))
+            # Scoring is the costly part, so the entries of a giant request are spread over all tasks first.
+            scored = score_records(model, request_entries(accepted).repartition("request_id", "entry_no"))
             return _ENDPOINTS[self.endpoint](scored, "tau", ["track_id", "entry_no"])
 
         def take(arrived: DataFrame, batch: int) -> None:
