@@ -148,6 +148,7 @@ def test_a_minimum_lift_does_not_run_the_model_again(spark, tiny_dir, model_path
 
 
 def test_categories_are_data_and_never_code(table):
+    # Made-up genres that would break, or be expanded in, SQL text.
     genres = ["${spark.app.name}", "'); --", "back\\slash", '"quoted"', "a=b", "民謡"]
     rows = table("genre STRING", zip(genres))
 

@@ -27,6 +27,7 @@ from tracklift.models.regressors import ESTIMATORS, ModelSettings, Regressor, fi
 from tracklift.models.spark_ml import as_ensemble
 from tracklift.models.training_data import encoded_for_training, in_key_order
 from tracklift.operators.features import ranking_inputs, ranking_matrix
+from tracklift.sources.scratch import materialize
 
 RANKERS = ("pairwise", "lambdamart", "pointwise")
 
@@ -159,6 +160,7 @@ class _PairBooster:
         if 2 * LEVEL_COUNT * self.list_count <= MAX_BROADCAST_GRADIENTS:
             targets = placed.join(F.broadcast(steps), cell)
         else:
-            targets = in_key_order(placed.join(steps, cell), self.row_count)
+            # Once they are stored, Spark broadcasts them if they really are few, and otherwise splits hot cells.
+            targets = in_key_order(placed.join(materialize(steps), cell), self.row_count)
         with cached(targets.select(FEATURES, "label", "weight")) as examples:
             return fit_stage(examples, stage, self.settings)

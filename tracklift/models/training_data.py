@@ -10,7 +10,7 @@ from tracklift.models.encoding import FEATURES, VectorEncoder
 from tracklift.sources.scratch import enable_checkpoints
 
 # Below the first size a task costs more to start than to run; above the second its cached block gets unwieldy.
-MIN_PARTITION_ROWS = 4_000
+MIN_PARTITION_ROWS = 8_000
 MAX_PARTITION_ROWS = 1_000_000
 
 

@@ -16,7 +16,11 @@ from tracklift.sources.tables import read_table, read_tables
 
 
 def treatment_arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arm sizes, promotion rate and raw outcome gap of both training sources."""
+    """Arm sizes, promotion rate and raw outcome gap of both training sources.
+
+    Run it before training: ``can_train`` is false if an arm has under ten usable rows. The gap is no estimate of the
+    effect, since promotions go to tracks that differ from the rest.
+    """
     sources = {"campaigns": CAMPAIGN_LABELS, "campaign_observations": OBSERVATION_LABELS}
     campaigns, observations = (
         arms.arm_summary(rows, labels).select(F.lit(name).alias("source_table"), "*")
@@ -26,45 +30,71 @@ def treatment_arm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arm_feature_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How promoted and unpromoted tracks differed before the campaign, feature by feature."""
+    """How promoted and unpromoted tracks differed before the campaign, feature by feature.
+
+    A large standardized gap marks a feature that steered who was promoted, and that a lift model therefore has to see.
+    """
     return arms.feature_balance(read_table(spark, data_dir, "campaigns"), BOOKING_FEATURES.numeric)
 
 
 def propensity_band_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed uplift among tracks with a similar chance of promotion."""
+    """Observed uplift among tracks with a similar chance of promotion.
+
+    A band with one arm only shows where the campaign offers nothing to compare with. Chances outside 0 to 1 are left
+    out.
+    """
     return arms.uplift_by_propensity_band(read_table(spark, data_dir, "campaigns"))
 
 
 def segment_observed_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed, predicted and true lift by genre and artist tier."""
+    """Observed, predicted and true lift by genre and artist tier.
+
+    It shows where the model is off for a whole segment. Campaigns without a score still count in the observed figures.
+    """
     campaigns, lift_scores = read_tables(spark, data_dir, "campaigns", "prior_lift_scores")
     return arms.uplift_by_segment(with_lift(campaigns, lift_scores, "left"), ["genre", "artist_tier"])
 
 
 def approx_campaign_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles of the large campaign columns, from one pass."""
+    """Quartiles of the large campaign columns, from one pass.
+
+    For summaries that can do without the further passes of exact quartiles. Each is off by at most a ten-thousandth of
+    the rows.
+    """
     campaigns = read_table(spark, data_dir, "campaigns")
     return approximate_quantiles(campaigns, [*IMPUTED_COLUMNS, "streams", "true_ite_streams"], [25, 50, 75])
 
 
 def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lift models' split: a fifth of each arm is held out."""
+    """The lift models' split: a fifth of each arm is held out.
+
+    Both parts keep the promotion rate. The draw depends on ``track_id`` alone, so a rerun holds out the same tracks.
+    """
     assigned = read_table(spark, data_dir, "campaigns").where("t IN (0, 1)").select("track_id", "t")
     return with_test_flag(assigned, LIFT_TEST_SHARE, treatment="t")
 
 
 def ranking_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rankers' split: a quarter of the scored tracks is held out."""
+    """The rankers' split: a quarter of the scored tracks is held out.
+
+    The count is exact, rounded up, and neither scores nor labels affect the draw.
+    """
     return with_test_flag(materialize(campaigns_with_lift(spark, data_dir).select("track_id")), RANKING_TEST_SHARE)
 
 
 def relevance_labels(spark: SparkSession, data_dir: str, approximate: bool = False) -> DataFrame:
-    """The top quarter of tracks by effect, labelled relevant."""
+    """The top quarter of tracks by effect, labelled relevant.
+
+    This is what the rankers learn. The effect is the true one where it is known, else the predicted lift.
+    """
     effects = campaigns_with_lift(spark, data_dir).select("track_id", "true_ite_streams", "predicted_lift_score")
     labelled = with_relevance(materialize(effects), approximate=approximate)
     return labelled.select("track_id", "target", "threshold", "relevance")
 
 
 def approx_relevance_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``relevance_labels`` with a sketched threshold."""
+    """``relevance_labels`` with a sketched threshold.
+
+    It takes one pass less, and mislabels at most a ten-thousandth of the tracks, all of them right at the threshold.
+    """
     return relevance_labels(spark, data_dir, approximate=True)

@@ -17,7 +17,11 @@ _LIFT, _TRUTH = "predicted_lift_score", "true_ite_streams"
 
 
 def baseline_score_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model scores, baseline scores, outcome and budget of each track."""
+    """Model scores, baseline scores, outcome and budget of each track.
+
+    Every evaluation starts from this table. Where the ranker has no score, the predicted lift stands in and
+    ``used_fallback`` is set.
+    """
     return score_frame(*campaigns_and_scores(spark, data_dir)).select(
         "track_id",
         "t",
@@ -33,74 +37,117 @@ def baseline_score_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluation_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the full evaluation report, and return Qini and ranking quality of each approach."""
+    """Write the full evaluation report, and return Qini and ranking quality of each approach.
+
+    It answers whether the two models choose better than promoting what is popular already. All approaches are measured
+    on the same tracks: those with an arm, an outcome, a lift score and a true effect.
+    """
     frame = score_frame(*campaigns_and_scores(spark, data_dir))
     return approach_table(spark, write_evaluation(frame, new_run_folder(spark, "evaluation")))
 
 
 def uplift_model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Qini, normalized AUUC, mean lift and errors of the stored lift scores."""
+    """Qini, normalized AUUC, mean lift and errors of the stored lift scores.
+
+    One row to compare model versions by. The areas need only observed outcomes; the errors cover the tracks whose true
+    effect is known.
+    """
     card = lift_metrics.scorecard(_usable(spark, data_dir, _LIFT, _TRUTH), _LIFT)
     return card.drop("uplift_at_10pct", "uplift_at_20pct")
 
 
 def uplift_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cumulative uplift curve and its random-targeting line, one point per track."""
+    """The cumulative uplift curve and its random-targeting line, one point per track.
+
+    The further the curve rises above the line, the more is gained by promoting in the model's order. Unscored tracks
+    come last.
+    """
     curve = curves.uplift_curve(_usable(spark, data_dir, _LIFT), _LIFT)
     return curve.select("k", "track_id", "fraction", "cumulative_uplift", "random_uplift")
 
 
 def qini_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At most 1,000 exact points of the uplift curves of the lift model and two baselines."""
+    """At most 1,000 exact points of the uplift curves of the lift model and two baselines.
+
+    A chart cannot draw a point per track. These are evenly spaced, and each still counts all tracks before it.
+    """
     values = ["fraction", "cumulative_uplift", "random_uplift"]
     return curves.chart_points(_approach_curves(spark, data_dir), values, by=["approach"]).drop("n")
 
 
 def uplift_at_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed uplift in the top 10%, 20% and so on, for the lift model and two baselines."""
+    """Observed uplift in the top 10%, 20% and so on, for the lift model and two baselines.
+
+    A useful order starts high and falls; at 100% all approaches meet at the campaign's raw gap.
+    """
     return curves.at_percents(_approach_curves(spark, data_dir), range(10, 101, 10)).selectExpr(
         "approach", "top_percent", "k AS targeted", "treated_count", "control_count", "observed_uplift"
     )
 
 
 def qini_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lift model's Qini with each genre as a list of its own."""
+    """The lift model's Qini with each genre as a list of its own.
+
+    Where it is near or below 0, the model does no better within that genre than chance.
+    """
     return lift_metrics.qini_by_segment(_usable(spark, data_dir, _LIFT, "genre"), _LIFT, ["genre"])
 
 
 def approx_uplift_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uplift curve at 100 sketched score cut-offs, for choosing a targeting threshold."""
+    """The uplift curve at 100 sketched score cut-offs, for choosing a targeting threshold.
+
+    It sorts no rows. Tracks that tie with a cut-off are all targeted, as they would be by a threshold.
+    """
     return curves.uplift_by_score_cutoff(_usable(spark, data_dir, _LIFT), _LIFT)
 
 
 def true_lift_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The true effect captured as more tracks are targeted by predicted lift."""
+    """The true effect captured as more tracks are targeted by predicted lift.
+
+    Unlike the uplift curve it is free of selection bias, but needs the true effect. It ends at the mean effect.
+    """
     curve = curves.true_lift_curve(_with_truth(spark, data_dir), _LIFT)
     return curve.select("k", "track_id", "fraction", "cumulative_true_lift")
 
 
 def lift_calibration_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted against true lift, by tenth of the prediction."""
+    """Predicted against true lift, by tenth of the prediction.
+
+    A model can order tracks well and still overstate the gain, which matters once a budget is set from its figures.
+    """
     return lift_metrics.calibration_deciles(_with_truth(spark, data_dir), _LIFT)
 
 
 def lift_calibration_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted against true lift of all tracks, counted in the cells of a 50 by 50 grid."""
+    """Predicted against true lift of all tracks, counted in the cells of a 50 by 50 grid.
+
+    It stands in for a scatter chart, and shows the outliers that means per tenth hide.
+    """
     return distributions.calibration_grid(_with_truth(spark, data_dir), _LIFT, _TRUTH)
 
 
 def lift_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted lifts counted in 50 equally wide bins."""
+    """Predicted lifts counted in 50 equally wide bins.
+
+    A spike gives away a default score, and the part below 0 shows how many tracks the model expects promotion to harm.
+    """
     return distributions.histogram(read_table(spark, data_dir, "prior_lift_scores"), _LIFT)
 
 
 def precision_at_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision and recall at every relevant track of the stored ranking."""
+    """Precision and recall at every relevant track of the stored ranking.
+
+    Average precision is the mean of these precisions; the curve shows how deep a queue can go before it thins out.
+    """
     return ranking_metrics.precision_at_hits(_labelled_ranking(spark, data_dir), "ranking_score")
 
 
 def ranking_quality_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """nDCG, average precision and precision of the stored ranking, with each genre as a list of its own."""
+    """nDCG, average precision and precision of the stored ranking, with each genre as a list of its own.
+
+    Relevance is the top quarter of the whole catalog by true effect, so a weak genre may have no relevant track and
+    score 0.
+    """
     return ranking_metrics.ranking_quality(_labelled_ranking(spark, data_dir, "genre"), "ranking_score", by=["genre"])
 
 

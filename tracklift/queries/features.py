@@ -45,27 +45,44 @@ TRAINING_SET_COLUMNS = FeatureSet(
 
 
 def raw_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts and the key and label faults of the raw tables."""
+    """Row counts and the key and label faults of the raw tables.
+
+    Run it before a pipeline run: it shows how many tracks the joins will lose and how many campaigns cannot be trained
+    on.
+    """
     return audit_raw_tables(*read_tables(spark, data_dir, *RAW_TABLES))
 
 
 def feature_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the feature ETL and return the written track features."""
+    """Run the feature ETL and return the written track features.
+
+    Every catalogued track gets its history aggregates (0 without history) and six normalized columns. The promotion and
+    engagement features and the statistics are written beside them.
+    """
     return run_feature_etl(spark, data_dir, new_run_folder(spark, "features"))["track_features"]
 
 
 def promotion_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Treatment, attributes and type flags of each campaign."""
+    """Treatment, attributes and type flags of each campaign.
+
+    Only an exactly spelt type sets a flag, so an unknown one gives four zeros instead of a guess.
+    """
     return features.promotion_features(read_table(spark, data_dir, "campaigns"))
 
 
 def engagement_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcomes, look-back totals and rates of each campaign."""
+    """Outcomes, look-back totals and rates of each campaign.
+
+    The rates make large and small tracks comparable. A rate is 0 where there is nothing to divide by.
+    """
     return features.engagement_features(read_table(spark, data_dir, "campaigns"))
 
 
 def normalization_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the means, deviations and medians that normalization and imputation use, and return the saved copy."""
+    """Save the means, deviations and medians that normalization and imputation use, and return the saved copy.
+
+    New rows must be scaled with the training data's figures, not with their own, so the figures are kept.
+    """
     tracks, history, campaigns = read_tables(spark, data_dir, *RAW_TABLES)
     path = f"{new_run_folder(spark, 'statistics')}/{STATISTICS_FILE}"
     scaling.FeatureStatistics.fit(features.track_features(tracks, history), campaigns).save(spark, path)
@@ -73,59 +90,93 @@ def normalization_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Budget, duration and look-back streams of each campaign, with gaps filled by the column's median."""
+    """Budget, duration and look-back streams of each campaign, with gaps filled by the column's median.
+
+    A few huge values would drag a mean. ``missing_count`` tells how much of a row was filled in.
+    """
     campaigns = read_table(spark, data_dir, "campaigns").select("track_id", *scaling.IMPUTED_COLUMNS)
     return scaling.impute(campaigns, scaling.fit_medians(campaigns))
 
 
 def promotion_attribute_gating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Campaign attributes, cleared where the track was not promoted."""
+    """Campaign attributes, cleared where the track was not promoted.
+
+    A cancelled booking leaves a type and a budget on a control row, which would be counted as money spent.
+    """
     campaigns = read_table(spark, data_dir, "campaigns")
     return cleaning.clear_unpromoted(campaigns.select("track_id", "t", *cleaning.UNPROMOTED_ATTRIBUTES))
 
 
 def propensity_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged promotion chances, rescaled to the target promotion rate."""
+    """Logged promotion chances, rescaled to the target promotion rate.
+
+    They are then kept within 0.02 to 0.98, so that weighting by their inverse cannot blow up.
+    """
     calibrated = cleaning.with_calibrated_propensity(read_table(spark, data_dir, "campaigns"))
     return calibrated.select("track_id", "calibrated_propensity")
 
 
 def feature_store_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a feature store and report what it holds."""
+    """Load a feature store and report what it holds.
+
+    The counts and control totals are read back from the store, to be reconciled with the sources. A load replaces the
+    one before it.
+    """
     return publish_features(spark, data_dir, FeatureStore(spark, new_run_folder(spark, "store")))
 
 
 def master_training_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store's three tables joined into the training view, with the true effect as a label."""
+    """The store's three tables joined into the training view, with the true effect as a label.
+
+    One row per track that has both a catalog entry and a campaign. The label serves rankers and evaluation; no model
+    takes it as a feature.
+    """
     store, campaigns = _loaded_store(spark, data_dir)
     return features.training_view(store.tables(), truth=campaigns)
 
 
 def feature_store_sql_report(spark: SparkSession, data_dir: str, query: str = SPEND_BY_GENRE_AND_TYPE) -> DataFrame:
-    """The answer to an analyst's ``query`` over the feature tables."""
+    """The answer to an analyst's ``query`` over the feature tables.
+
+    The SQL may name ``track_features``, ``promotion_features`` and ``engagement_features``. By default it totals spend
+    and engagement by genre and promotion type.
+    """
     store, _ = _loaded_store(spark, data_dir)
     return store.sql(query)
 
 
 def latent_free_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key, labels and allowed features of the usable campaigns, without any ground truth."""
+    """Key, labels and allowed features of the usable campaigns, without any ground truth.
+
+    It is safe to hand to any model. Wanted features that the campaigns lack are left out.
+    """
     return features.training_set(read_table(spark, data_dir, "campaigns"), TRAINING_SET_COLUMNS)
 
 
 def ranking_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rankers' nine features of every track that has a campaign and a stored lift score."""
+    """The rankers' nine features of every track that has a campaign and a stored lift score.
+
+    They are unscaled, with 0 for whatever is missing. Quality blends completion, save rate and the artist's popularity.
+    """
     *raw, lift_scores = read_tables(spark, data_dir, *RAW_TABLES, "prior_lift_scores")
     return features.ranking_matrix(with_lift(features.training_view_from_raw(*raw), lift_scores))
 
 
 def campaign_feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The campaigns' model columns, one-hot encoded and standardized."""
+    """The campaigns' model columns, one-hot encoded and standardized.
+
+    One row per track and feature, leaving out indicators that are 0. The fitted encoding is saved for reuse.
+    """
     campaigns = read_table(spark, data_dir, "campaigns")
     return _saved_encoding(campaigns, CAMPAIGN_MODEL_COLUMNS).transform(campaigns, "track_id")
 
 
 def candidate_feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidates, encoded with the categories and scales of the training observations."""
+    """Candidates, encoded with the categories and scales of the training observations.
+
+    So a candidate is encoded the same whatever is handed in with it. A category that training never saw sets no
+    indicator.
+    """
     observations, candidates = read_tables(spark, data_dir, "campaign_observations", "candidate_tracks")
     return _saved_encoding(observations, SCORING_FEATURES).transform(candidates, "candidate_id")
 

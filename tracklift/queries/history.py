@@ -9,23 +9,37 @@ from tracklift.sources.tables import read_table, read_tables
 
 
 def campaign_history_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each catalogued track's look-back totals for a new campaign."""
+    """Each catalogued track's look-back totals for a new campaign.
+
+    Every history row counts, since repeats of a month are supplements. Tracks without history are left out.
+    """
     return history.look_back_totals(*read_tables(spark, data_dir, "tracks", "engagement_history"))
 
 
 def monthly_engagement_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The engagement index of each track and month."""
+    """The engagement index of each track and month.
+
+    It weighs a save as 5 streams, a like as 2 and a share as 8, so that one figure follows how a track is received.
+    """
     months = history.monthly_engagement(read_table(spark, data_dir, "engagement_history"))
     return months.select("track_id", "month", "streams", "saves", "likes", "shares", "engagement_index")
 
 
 def monthly_feature_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History features as they stood in each past month, over three and six months."""
+    """History features as they stood in each past month, over three and six months.
+
+    Training on an earlier campaign with today's features would let its own outcome leak in; these rows hold nothing
+    later than their month.
+    """
     return history.trailing_features(read_table(spark, data_dir, "engagement_history"))
 
 
 def history_merge_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored monthly history after the raw events have been merged into it."""
+    """The stored monthly history after the raw events have been merged into it.
+
+    Each event counts once, in the month it happened, so late ones correct old months. ``merge_action`` tells new rows
+    from corrected and untouched ones.
+    """
     months, feed = read_tables(spark, data_dir, "engagement_history", "listening_events")
     store = MergedHistory(spark, new_run_folder(spark, "history"))
     store.start_from(months)
@@ -34,10 +48,18 @@ def history_merge_from_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_rates_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Engagement index and save, share and skip rates from raw events, by genre and arm."""
+    """Engagement index and save, share and skip rates from raw events, by genre and arm.
+
+    A check on the campaign tool's figures from an independent source. Catalogued tracks without an arm are
+    ``unassigned``.
+    """
     return events.rates_by_genre_and_arm(*read_tables(spark, data_dir, "listening_events", "tracks", "campaigns"))
 
 
 def approx_monthly_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct listeners of each track and month."""
+    """Estimated distinct listeners of each track and month.
+
+    An audience size, which streams alone do not give. A viral track costs a sketch of fixed size, and redelivered
+    events change nothing.
+    """
     return events.monthly_listeners(read_table(spark, data_dir, "listening_events"))

@@ -8,17 +8,29 @@ from tracklift.sources.tables import read_table
 
 
 def csv_candidate_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the uploaded CSV files, typed, with its status."""
+    """Every record of the uploaded CSV files, typed, with its status.
+
+    Uploads are made by hand, so nothing is lost silently: readable records are written for scoring, unreadable ones are
+    kept with their text, and files that lack a column are reported.
+    """
     return intake.ingest_uploads(read_table(spark, data_dir, "candidate_files"), new_run_folder(spark, "uploads"))
 
 
 def candidate_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each candidate is valid, and which of its fields fail."""
+    """Whether each candidate is valid, and which of its fields fail.
+
+    Valid rows are written for scoring and the others quarantined, so that whoever handed them in can be told what to
+    fix.
+    """
     candidates = read_table(spark, data_dir, "candidate_tracks")
     checked = intake.screen_candidates(candidates, new_run_folder(spark, "candidates"))
     return checked.select("candidate_id", "track_id", "is_valid", "failed_fields")
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each request is accepted, or why not."""
+    """Whether each request is accepted, or why not.
+
+    One bad entry rejects a whole request, since a ranking of the remainder would mislead. Rejected requests are
+    quarantined; retries count once.
+    """
     return intake.screen_requests(read_table(spark, data_dir, "score_requests"), new_run_folder(spark, "requests"))

@@ -21,58 +21,93 @@ OUTCOMES = ("streams", "likes", "saves", "shares")
 
 
 def t_learner_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's lift from separate outcome models for the two arms."""
+    """Each campaign's lift from separate outcome models for the two arms.
+
+    The simplest learner. The errors of the two models add up in their difference, most of all when the promoted arm is
+    small.
+    """
     return _lift(spark, data_dir, "t_learner").select("track_id", "mu_0", "mu_1", "ite")
 
 
 def s_learner_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's lift from one outcome model that takes the treatment as a feature."""
+    """Each campaign's lift from one outcome model that takes the treatment as a feature.
+
+    Both arms share what they have in common, at the risk of understating a small effect.
+    """
     return _lift(spark, data_dir, "s_learner").select("track_id", "mu_0", "mu_1", "ite")
 
 
 def x_learner_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's lift from imputed effects blended by propensity, with every stage shown."""
+    """Each campaign's lift from imputed effects blended by propensity, with every stage shown.
+
+    The default learner: it uses the large unpromoted arm to tell what each promoted track would have had anyway.
+    """
     predicted = _lift(spark, data_dir, "x_learner")
     return predicted.select("track_id", "mu_0", "tau_0", "tau_1", "propensity", "ite", "mu_1")
 
 
 def r_learner_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's lift from outcome and treatment residuals, with every stage shown."""
+    """Each campaign's lift from outcome and treatment residuals, with every stage shown.
+
+    It learns most from tracks whose treatment was least to be expected. The target and weight are null where a row did
+    not train.
+    """
     return with_residual_targets(_lift(spark, data_dir, "r_learner")).select(
         "track_id", "outcome_pred", "propensity", "pseudo_effect", "weight", "tau", "mu_0", "mu_1", "ite"
     )
 
 
 def segment_mean_learners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """T-, X- and R-learner baselines from genre and tier averages."""
+    """T-, X- and R-learner baselines from genre and tier averages.
+
+    They can be checked by hand, and a trained model that does not beat them is not worth its cost.
+    """
     return segment_mean_lifts(read_table(spark, data_dir, "campaigns"))
 
 
 def multi_outcome_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each campaign's lift in streams, likes, saves and shares."""
+    """Each campaign's lift in streams, likes, saves and shares.
+
+    A promotion may buy plays without winning fans. Each outcome gets an X-learner of its own.
+    """
     return lift_training.lift_per_outcome(read_table(spark, data_dir, "campaigns"), OUTCOMES)
 
 
 def learner_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four learners' predictions and errors on the same held-out tracks."""
+    """The four learners' predictions and errors on the same held-out tracks.
+
+    For choosing the primary learner: ``is_best`` marks the one closest to the true effect. Their full scorecards are
+    written as JSON.
+    """
     return lift_training.compare_learners(read_table(spark, data_dir, "campaigns"), new_run_folder(spark, "learners"))
 
 
 def uplift_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the catalog's lift models, and return the X-learner's prediction for every track."""
+    """Train and save the catalog's lift models, and return the X-learner's prediction for every track.
+
+    The T-, S- and X-learner train on 80% of each arm, and see only what was known before the campaign.
+    """
     view = materialize(training_view_from_raw(*read_tables(spark, data_dir, *RAW_TABLES)))
     return lift_training.train_catalog_models(view, new_run_folder(spark, "uplift")).predictions
 
 
 def propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each observation's chance of being promoted."""
+    """Each observation's chance of being promoted.
+
+    A ridge logistic regression, run to its optimum. Chances near 0 or 1 mark tracks whose lift the data can hardly
+    tell.
+    """
     observations = read_table(spark, data_dir, "campaign_observations")
     estimated = with_propensity(observations, SCORING_FEATURES, OBSERVATION_LABELS.treatment)
     return estimated.select("track_id", "promotion_propensity")
 
 
 def outcome_regressor(spark: SparkSession, data_dir: str, settings: ModelSettings = TREES_ONLY) -> DataFrame:
-    """Campaign streams predicted from the treatment and the booking columns, with a fifth of each arm held out."""
+    """Campaign streams predicted from the treatment and the booking columns, with a fifth of each arm held out.
+
+    A check of the boosted trees that the learners build on: errors on the held-out rows show whether ``settings`` are
+    large enough.
+    """
     rows = lift_training.hold_out(read_table(spark, data_dir, "campaigns"), CAMPAIGN_LABELS, settings.seed)
     features = FeatureSet(BOOKING_FEATURES.categorical, ("t", *BOOKING_FEATURES.numeric))
     predicted = OutcomeModel.fit(rows.where("NOT is_test"), features, "streams", settings).predict(rows, "estimate")
@@ -80,19 +115,29 @@ def outcome_regressor(spark: SparkSession, data_dir: str, settings: ModelSetting
 
 
 def feature_importance_top20(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty features that matter most to the promoted arm's outcome model."""
+    """The twenty features that matter most to the promoted arm's outcome model.
+
+    Importance is a feature's share of the squared error that the trees' splits remove. A surprise near the top often
+    means leakage.
+    """
     campaigns = read_table(spark, data_dir, "campaigns")
     return write_feature_importance(_promoted_arm_model(campaigns), campaigns, new_run_folder(spark, "importance"))
 
 
 def prediction_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every track's expected streams under promotion, split into the Shapley contributions of its booking columns."""
+    """Every track's expected streams under promotion, split into the Shapley contributions of its booking columns.
+
+    It answers why one track got its figure: its contributions add up to ``prediction`` less ``base_value``.
+    """
     campaigns = read_table(spark, data_dir, "campaigns")
     return explain.attributions(_promoted_arm_model(campaigns), campaigns)
 
 
 def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each booking column moves the promoted arm's predictions, on average over all tracks."""
+    """How far each booking column moves the promoted arm's predictions, on average over all tracks.
+
+    Unlike split importance it is in streams, and counts the values of a text column as one feature.
+    """
     return explain.attribution_summary(prediction_attributions(spark, data_dir))
 
 

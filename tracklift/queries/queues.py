@@ -18,21 +18,31 @@ COMPARED_APPROACHES = ("uplift_model", "ranking_model", "historical_streams", "e
 
 
 def promotion_queue_job(spark: SparkSession, data_dir: str, length: int = queues.QUEUE_LENGTH) -> DataFrame:
-    """Write and return the promotion queue."""
+    """Write and return the promotion queue.
+
+    The tracks to promote next, by stored ranking score. Only those with a campaign and a row in both score tables are
+    eligible.
+    """
     columns = ["track_id", "ranking_score", "predicted_lift_score", "genre", "artist_tier", "promotion_budget_usd"]
     scored = reporting.fully_scored(*campaigns_and_scores(spark, data_dir)).select(*columns)
     return reporting.write_queue(scored, new_run_folder(spark, "queue"), length).select("promotion_rank", *columns)
 
 
 def dashboard_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the dashboard's tables and headline figures, and return its display table."""
+    """Write the dashboard's tables and headline figures, and return its display table.
+
+    The dashboard then reads 50 rows, an extract of 1,000 and a few numbers, however large the catalog is.
+    """
     tables = campaigns_and_scores(spark, data_dir)
     report = evaluate(score_frame(*tables), ["ranking_model"])
     return reporting.write_dashboard(reporting.fully_scored(*tables), report, new_run_folder(spark, "dashboard"))
 
 
 def campaign_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write an analyst's summary of a run, and return its campaign statistics."""
+    """Write an analyst's summary of a run, and return its campaign statistics.
+
+    Beside these exact quartiles it writes the promotion rate, the ten best tracks and the key metrics.
+    """
     campaigns, *scores = campaigns_and_scores(spark, data_dir)
     report = evaluate(score_frame(campaigns, *scores), ["ranking_model", "historical_streams"])
     scored = reporting.fully_scored(campaigns, *scores)
@@ -40,25 +50,38 @@ def campaign_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_impact_top500(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extra streams, extra saves and streams per dollar of the 500 tracks with the highest predicted lift."""
+    """Extra streams, extra saves and streams per dollar of the 500 tracks with the highest predicted lift.
+
+    The model's worth in the business's own terms, from these tracks' true effects and budgets.
+    """
     return queues.business_impact(campaigns_with_lift(spark, data_dir))
 
 
 def business_impact_by_queue_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a queue by predicted lift gains and costs at up to 1,000 lengths, for deciding how many slots to book."""
+    """What a queue by predicted lift gains and costs at up to 1,000 lengths, for deciding how many slots to book.
+
+    The lengths are evenly spaced, and the last is the whole catalog.
+    """
     columns = ["track_id", "predicted_lift_score", "true_ite_streams", "promotion_budget_usd"]
     return queues.impact_by_queue_length(materialize(campaigns_with_lift(spark, data_dir).select(columns)))
 
 
 def queue_overlap_by_approach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each approach's queue shares with the lift model's, and what it would gain."""
+    """What each approach's queue shares with the lift model's, and what it would gain.
+
+    A model earns its keep only if it picks other tracks than a baseline does, and they gain more.
+    """
     scores = [APPROACH_SCORES[name] for name in COMPARED_APPROACHES]
     frame = score_frame(*campaigns_and_scores(spark, data_dir)).select("track_id", "t", "true_ite_streams", *scores)
     return queues.compare_queues(materialize(frame), COMPARED_APPROACHES)
 
 
 def top_candidates_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's 100 catalogued tracks with the highest predicted lift."""
+    """Each genre's 100 catalogued tracks with the highest predicted lift.
+
+    For slots that are filled per genre, where one overall queue would be taken up by the large genres. Unscored tracks
+    are left out.
+    """
     lift = "predicted_lift_score"
     scored = with_lift(*read_tables(spark, data_dir, "tracks", "prior_lift_scores")).dropna(subset=lift)
     ranked = top_rows_per_group(scored, lift, GENRE_QUEUE_LENGTH, "genre_rank", by=["genre"])
@@ -66,12 +89,19 @@ def top_candidates_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lift_score_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored model outputs as non-negative counterfactual records, with the whole catalog ranked by lift."""
+    """Stored model outputs as non-negative counterfactual records, with the whole catalog ranked by lift.
+
+    A raw model can predict fewer than no streams. Both outcomes are raised to 0 and the lift adjusted to match;
+    negative lifts stay.
+    """
     scores = read_table(spark, data_dir, "prior_lift_scores")
     records = with_counterfactuals(scores, "control_outcome_pred", "predicted_lift_score")
     return with_rank(records.select("track_id", "mu_1", "mu_0", "tau"), "tau", "rank")
 
 
 def min_uplift_shortlists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answers to the ranking requests from stored scores, with each request's own minimum lift and length."""
+    """Answers to the ranking requests from stored scores, with each request's own minimum lift and length.
+
+    No model is needed, but tracks without a stored score cannot be placed and are left out.
+    """
     return shortlists_from_scores(*read_tables(spark, data_dir, "score_requests", "prior_lift_scores"))

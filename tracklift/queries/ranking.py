@@ -24,20 +24,30 @@ _RESULT = ("track_id", "relevance", "is_test", "ranking_score")
 
 
 def pointwise_ranker(spark: SparkSession, data_dir: str, settings: ModelSettings = TREE_RANKER_SETTINGS) -> DataFrame:
-    """Scores from boosted trees that regress the relevance label."""
+    """Scores from boosted trees that regress the relevance label.
+
+    The cheapest ranker, and the yardstick for the pair-based ones. Rows with ``is_test`` did not train.
+    """
     examples = _examples(spark, data_dir)
     return fit_ranker(examples.where("NOT is_test"), "pointwise", settings).transform(examples).select(*_RESULT)
 
 
 def lambdamart_ranker(spark: SparkSession, data_dir: str, settings: ModelSettings = TREE_RANKER_SETTINGS) -> DataFrame:
-    """Scores from the saved copy of a ranker whose trees are fitted to nDCG-weighted pairs."""
+    """Scores from the saved copy of a ranker whose trees are fitted to nDCG-weighted pairs.
+
+    It cares most about mistakes near the top, which is the part of the order that gets promoted. All training tracks
+    form one list.
+    """
     examples, path = _examples(spark, data_dir), new_run_folder(spark, "lambdamart")
     fit_ranker(examples.where("NOT is_test"), "lambdamart", settings).save(spark, path)
     return Ranker.load(spark, path).transform(examples).select(*_RESULT)
 
 
 def genre_grouped_ranker(spark: SparkSession, data_dir: str, settings: ModelSettings = RANKER_SETTINGS) -> DataFrame:
-    """Scores and ranks within each genre, from one ranker that learns only from pairs of the same genre."""
+    """Scores and ranks within each genre, from one ranker that learns only from pairs of the same genre.
+
+    For slots that are filled per genre, where it is no use to know that one genre gains more than another.
+    """
     examples = _examples(spark, data_dir, keep=["genre"])
     ranker = fit_ranker(examples.where("NOT is_test"), "pairwise", settings, by=["genre"])
     scored = ranker.transform(examples).select("track_id", "genre", "relevance", "is_test", "ranking_score")
@@ -45,19 +55,29 @@ def genre_grouped_ranker(spark: SparkSession, data_dir: str, settings: ModelSett
 
 
 def ranker_comparison(spark: SparkSession, data_dir: str, settings: ModelSettings = RANKER_SETTINGS) -> DataFrame:
-    """nDCG, average precision and precision of the three rankers and of the stored lift, on held-out tracks."""
+    """nDCG, average precision and precision of the three rankers and of the stored lift, on held-out tracks.
+
+    For choosing the primary ranker, and for seeing whether a second stage improves on the lift at all.
+    """
     return compare_rankers(_examples(spark, data_dir), settings)
 
 
 def ranking_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the rankers, and return the pairwise one's score and rank of every track."""
+    """Train and save the rankers, and return the pairwise one's score and rank of every track.
+
+    They learn from lift, quality, popularity, history and engagement which tracks are in the top quarter by effect.
+    """
     *raw, lift_scores = read_tables(spark, data_dir, *RAW_TABLES, "prior_lift_scores")
     scores = train_rankers(with_lift(training_view_from_raw(*raw), lift_scores), new_run_folder(spark, "ranking"))
     return scores.select(*_RESULT, "catalog_rank")
 
 
 def end_to_end_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run everything from the raw tables on, and return the promotion queue."""
+    """Run everything from the raw tables on, and return the promotion queue.
+
+    Features, lift models, rankers, evaluation and dashboard tables are all written; ``plans.end_to_end`` has the
+    options.
+    """
     queue = run_promotion(spark, data_dir, new_run_folder(spark, "promotion")).queue
     return queue.select("promotion_rank", "track_id", "genre", "artist_tier", "predicted_lift_score", "ranking_score")
 

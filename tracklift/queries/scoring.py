@@ -12,36 +12,55 @@ from tracklift.streaming.scoring import CandidateScoringStream, RequestStream
 
 
 def observation_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, evaluate and save the scoring model, and return its predictions for the usable observations."""
+    """Train, evaluate and save the scoring model, and return its predictions for the usable observations.
+
+    A fifth of each arm is held out, so the saved metrics say what to expect of the model on new candidates.
+    """
     return train_scoring_model(read_table(spark, data_dir, "campaign_observations"), new_run_folder(spark, "training"))
 
 
 def batch_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every candidate's engagement with and without promotion."""
+    """Every candidate's engagement with and without promotion.
+
+    No row is refused: missing, unseen and out-of-range values count as unknown. The scores are written highest lift
+    first.
+    """
     output = table_path(new_run_folder(spark, "scoring"), "scores")
     return score_file(spark, table_path(data_dir, "candidate_tracks"), output, _saved_model(spark, data_dir))
 
 
 def batch_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 candidates that gain most from promotion."""
+    """The 100 candidates that gain most from promotion.
+
+    A track that was handed in twice competes twice; ``candidate_id`` tells the entries apart.
+    """
     output = table_path(new_run_folder(spark, "scoring"), "ranked")
     return rank_file(spark, table_path(data_dir, "candidate_tracks"), output, _saved_model(spark, data_dir))
 
 
 def stream_candidate_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of the valid candidates, read as a stream."""
+    """Scores of the valid candidates, read as a stream.
+
+    They equal the batch scores. Invalid candidates are quarantined with their failing fields.
+    """
     job = CandidateScoringStream(spark, new_run_folder(spark, "candidate-stream"))
     job.start(table_path(data_dir, "candidate_tracks"), _saved_model(spark, data_dir)).awaitTermination()
     return job.read()
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answers to the stream of scoring requests: every entry, ranked within its request."""
+    """Answers to the stream of scoring requests: every entry, ranked within its request.
+
+    A request is answered once however often it is retried, and not at all if one of its entries is invalid.
+    """
     return _responses(spark, data_dir, "score")
 
 
 def stream_rank_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answers to the stream of ranking requests: each request's best entries."""
+    """Answers to the stream of ranking requests: each request's best entries.
+
+    A request sets its own ``top_k`` and, if above 0, ``min_uplift``. Invalid requests are quarantined.
+    """
     return _responses(spark, data_dir, "rank").select(
         "request_id", "rank", "entry_no", "track_id", "mu_1", "mu_0", "tau", "promotion_propensity"
     )

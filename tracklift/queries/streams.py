@@ -10,28 +10,42 @@ from tracklift.streaming.history import HistoryFeatureStream
 
 
 def stream_monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly engagement history rolled up from the event stream."""
+    """Monthly engagement history rolled up from the event stream.
+
+    Each event counts once, in its own month, however late it comes. Those without a track, a time or a known type are
+    quarantined.
+    """
     job = MonthlyHistoryStream(spark, new_run_folder(spark, "monthly-stream"))
     job.start(table_path(data_dir, "listening_events")).awaitTermination()
     return job.read()
 
 
 def stream_daily_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily engagement per genre from the event stream, with late events counted apart."""
+    """Daily engagement per genre from the event stream, with late events counted apart.
+
+    Events that arrive over a day late go to ``late_events``, so a day's figures settle and stay as they were reported.
+    """
     job = DailyEngagementStream(spark, new_run_folder(spark, "daily-stream"))
     job.start(table_path(data_dir, "listening_events"), table_path(data_dir, "tracks")).awaitTermination()
     return job.read()
 
 
 def stream_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each track's history features from the stream of monthly rows."""
+    """Each track's history features from the stream of monthly rows.
+
+    They equal the batch ETL's in whatever order the months arrive, and only tracks with new rows are rewritten.
+    """
     job = HistoryFeatureStream(spark, new_run_folder(spark, "history-stream"))
     job.start(table_path(data_dir, "engagement_history")).awaitTermination()
     return job.read()
 
 
 def stream_promotion_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed uplift and streams per dollar of each promotion type, from the stream of campaign results."""
+    """Observed uplift and streams per dollar of each promotion type, from the stream of campaign results.
+
+    An early sign of which placements pay. Each type is compared with the whole control arm, without correcting for
+    selection.
+    """
     job = PromotionMonitor(spark, new_run_folder(spark, "campaign-stream"))
     job.start(table_path(data_dir, "campaigns")).awaitTermination()
     return job.read()
