@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import INF, NAN, load
 from tracklift.operators import quantiles
+from tracklift.operators.events import monthly_listeners
 from tracklift.operators.splits import with_test_flag
 from tracklift.queries import campaigns, evaluation, history
 
@@ -75,6 +76,17 @@ def test_holdout_splits_are_exact_and_no_range_of_ids(spark, sample_dir):
     assert plain.is_test[: len(plain) // 2].mean() == pytest.approx(0.25, abs=0.05)
 
 
+def test_a_large_audience_is_estimated_alike_in_any_order_and_with_redeliveries(spark):
+    events = spark.range(50_000, numPartitions=1).selectExpr(
+        "'viral' AS track_id", "id AS listener_id", "'stream' AS event_type", "TIMESTAMP_NTZ '2026-07-01' AS event_ts"
+    )
+    deliveries = [events, events.sortWithinPartitions("listener_id", ascending=False), events.union(events)]
+
+    (listeners,) = {monthly_listeners(delivery).first().listeners for delivery in deliveries}
+
+    assert listeners == pytest.approx(50_000, rel=0.03)
+
+
 def assert_near_rank(values: pd.Series, estimate: float, share: float):
     assert (values < estimate).sum() <= (share + 0.001) * len(values) + 1
     assert (values <= estimate).sum() >= (share - 0.001) * len(values) - 1

@@ -16,6 +16,7 @@ from tracklift.models.training_data import encoded_for_training
 MAX_ITERATIONS = 1000
 
 # A lift model only weighs by propensity and needs a few digits; a reported propensity runs to the optimum.
+# There the loss stops changing in double precision, which the optimizer may log as a failed line search.
 WEIGHTING_TOLERANCE = 1e-4
 REPORTING_TOLERANCE = 1e-12
 

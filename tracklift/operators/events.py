@@ -107,7 +107,9 @@ def rates_by_genre_and_arm(events: DataFrame, tracks: DataFrame, campaigns: Data
 
 def monthly_listeners(events: DataFrame) -> DataFrame:
     """Estimated distinct signed-in listeners who streamed each track in each month, from mergeable sketches."""
-    listeners = F.hll_sketch_estimate(F.hll_sketch_agg("listener_id", LISTENER_SKETCH_BITS)).alias("listeners")
+    sketch = F.hll_sketch_agg("listener_id", LISTENER_SKETCH_BITS)
+    # A sketch that was never merged estimates from the order in which it was filled; a merged one does not.
+    listeners = F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias("listeners")
     return _per_track_and_month(events.where("event_type = 'stream' AND listener_id IS NOT NULL"), listeners)
 
 

@@ -23,6 +23,9 @@ SKETCH_ACCURACY = 10 * GRID_STEPS
 # The most values of one bracket that a task may hold and sort.
 MAX_SORTED_VALUES = 100_000
 
+# One task merges the sketches of all others, so their number must not grow with the data.
+MAX_SKETCHES = 8192
+
 # Approximate quantiles are off by at most one rank in this many.
 APPROXIMATE_ACCURACY = 10_000
 
@@ -39,7 +42,7 @@ def order_statistics(
     rows: DataFrame, columns: Sequence[str], ranks: Callable[[int], Iterable[int]]
 ) -> dict[str, OrderStatistics]:
     """Exact values of each column at the ranks that ``ranks`` names for its count. Null and NaN are skipped."""
-    values = rows.select(named({name: nan_to_null(name) for name in columns}))
+    values = _values(rows, columns)
     sketches = values.agg(*(record(count=F.count(name), grid=_sketch(name)).alias(name) for name in columns)).first()
     found, brackets = {}, []
     for column, (count, grid) in zip(columns, sketches):
@@ -79,17 +82,22 @@ def approximate_quantiles(rows: DataFrame, columns: Sequence[str], percentiles:
     """One pass that gives ``column_name``, ``percentile``, the exact ``value_count`` and an occurring ``estimate``."""
     shares = constant_array([percentile / 100 for percentile in percentiles], DoubleType())
 
-    def sketch(values: Column) -> Column:
-        return record(value_count=F.count(values), estimates=F.percentile_approx(values, shares, APPROXIMATE_ACCURACY))
+    def sketch(name: str) -> Column:
+        return record(value_count=F.count(name), estimates=F.percentile_approx(name, shares, APPROXIMATE_ACCURACY))
 
     return (
-        rows.agg(*(sketch(nan_to_null(name)).alias(name) for name in columns))
+        _values(rows, columns)
+        .agg(*(sketch(name).alias(name) for name in columns))
         .unpivot([], None, "column_name", "sketch")
         .select("*", F.posexplode(constant_array(percentiles, IntegerType())).alias("slot", "percentile"))
         .select("column_name", "percentile", "sketch.value_count", F.get("sketch.estimates", "slot").alias("estimate"))
     )
 
 
+def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select(named({name: nan_to_null(name) for name in columns})).coalesce(MAX_SKETCHES)
+
+
 def _sketch(values: ColumnOrName) -> Column:
     grid = constant_array([step / GRID_STEPS for step in range(GRID_STEPS + 1)], DoubleType())
     return F.percentile_approx(values, grid, SKETCH_ACCURACY)

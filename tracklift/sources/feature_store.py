@@ -28,6 +28,7 @@ class FeatureStore:
         self.spark = spark
         self.location = files.absolute(spark, location)
         self.dataset = dataset or f"features_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
+        self._database = "`" + self.dataset.replace("`", "``") + "`"
         self._layout_path = f"{self.location}/layout.json"
 
     def create(self, buckets: int | None = None) -> None:
@@ -71,7 +72,7 @@ class FeatureStore:
     def _declare(self, name: str) -> None:
         if self.spark.catalog.tableExists(self._qualified(name)):
             return
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.dataset, self.location])
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self._database, self.location])
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({FEATURE_TABLES[name].toDDL()}, feature_updated_at TIMESTAMP)
                 USING parquet
@@ -93,7 +94,7 @@ class FeatureStore:
         return files.read_json(self.spark, self._layout_path)["buckets"]
 
     def _qualified(self, name: str) -> str:
-        return f"{self.dataset}.{name}"
+        return f"{self._database}.{name}"
 
     @staticmethod
     def _checked(name: str, rows: DataFrame) -> DataFrame:
