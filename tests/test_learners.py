@@ -108,8 +108,8 @@ def test_training_stops_on_small_arms_and_unknown_names(campaign):
         fit_learner(nine_promoted, "t_learner", FEATURES)
     with pytest.raises(ValueError, match="Unknown learner 'z_learner'"):
         fit_learner(campaign, "z_learner", FEATURES)
-    with pytest.raises(ValueError, match="Unknown base estimator 'oracle'"):
-        ModelSettings("oracle")
+    with pytest.raises(ValueError, match="Unknown base estimator 'crystal_ball'"):
+        ModelSettings("crystal_ball")
 
 
 def test_a_fresh_model_scores_in_a_session_that_observes_metrics(campaign, models):

@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import DataType
 
 ColumnOrName = Column | str
 
@@ -30,9 +30,9 @@ def constant(value: float | None) -> Column:
     return F.lit(value).cast("double")
 
 
-def constant_array(values: Sequence[Any], element_type: DataType) -> Column:
-    """An array literal of any length; structs are given as dicts.
+def literal(value: Sequence[Any] | Mapping[str, Any], data_type: DataType | str) -> Column:
+    """An array or map literal of any size; structs are given as dicts.
 
     ``F.lit`` would call the JVM once per element. This sends one text, which Spark folds into a literal.
     """
-    return F.from_json(F.lit(json.dumps(list(values))), ArrayType(element_type))
+    return F.from_json(F.lit(json.dumps(value)), data_type)

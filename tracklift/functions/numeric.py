@@ -16,10 +16,10 @@ def nan_to_null(column: ColumnOrName) -> Column:
     return F.nanvl(column, F.expr("CAST(NULL AS DOUBLE)"))
 
 
-def finite(column: ColumnOrName) -> Column:
-    """``column`` as a double, with null for NaN and for the infinities."""
+def finite(column: ColumnOrName, otherwise: float | None = None) -> Column:
+    """``column`` as a double, with ``otherwise`` for null, NaN and the infinities."""
     value = as_column(column).cast("double")
-    return F.when(F.abs(value) < math.inf, value)
+    return F.when(F.abs(value) < math.inf, value).otherwise(otherwise)
 
 
 def or_zero(column: ColumnOrName) -> Column:

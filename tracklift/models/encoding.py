@@ -5,7 +5,6 @@ deviations from the training mean, which also stands in for missing ones.
 """
 
 import logging
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import groupby
@@ -15,15 +14,13 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tracklift.columns import FeatureSet
 from tracklift.execution import run_together
-from tracklift.functions.basics import ColumnOrName, as_column, constant_array, named
-from tracklift.functions.numeric import finite, or_zero
+from tracklift.functions.basics import ColumnOrName, literal, named
+from tracklift.functions.numeric import finite
 from tracklift.operators.scaling import Scale, fit_scales
 from tracklift.sources import files
-from tracklift.sources.schemas import DOUBLE, TEXT
 from tracklift.sources.tables import require_columns, write_table
 
 log = logging.getLogger(__name__)
@@ -151,12 +148,10 @@ class VectorEncoder:
     def _standardized(self, column: ColumnOrName, scale: Scale) -> Column:
         if scale.mean is None:
             return F.lit(0.0)
-        low, high = -_MAX_DEVIATIONS, _MAX_DEVIATIONS
-        if self.clamp:
-            low, high = ((edge - scale.mean) / scale.std for edge in (scale.minimum, scale.maximum))
-        value = as_column(column).cast("double")
-        deviations = F.least(F.greatest((value - scale.mean) * (1 / scale.std), F.lit(low)), F.lit(high))
-        return F.when(F.abs(value) < math.inf, deviations).otherwise(0.0)
+        reach = _MAX_DEVIATIONS * scale.std
+        low, high = (scale.minimum, scale.maximum) if self.clamp else (scale.mean - reach, scale.mean + reach)
+        value = F.least(F.greatest(finite(column, scale.mean), F.lit(low)), F.lit(high))
+        return (value - scale.mean) * (1 / scale.std)
 
 
 def with_features(rows: DataFrame, vector: Column, width: int) -> DataFrame:
@@ -165,7 +160,7 @@ def with_features(rows: DataFrame, vector: Column, width: int) -> DataFrame:
 
 
 def assemble(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
-    """Set ``FEATURES`` to the concatenation of vector columns, given with their ``widths``."""
+    """Set ``FEATURES`` to the concatenation of vector and integer columns, given with their ``widths``."""
     parts = [name for name, width in widths.items() if width]
     for name in parts:
         rows = rows.withMetadata(name, _of_width(widths[name]))
@@ -183,14 +178,14 @@ def _indicator_names(columns: Sequence[str]) -> Column:
 
 
 def _one_hot(column: str, indicators: Sequence[str]) -> Column:
-    """The 0/1 array for the ``indicators`` of one text column, looked up in a table with a row per value.
+    """The 0/1 array for the ``indicators`` of one text column, looked up by its value.
 
     A comparison per value would generate a method too long for the JVM to compile, and scoring would be interpreted.
     """
     values = [name.partition("=")[2] for name in indicators]
-    table = [[float(value == found) for value in values] for found in (None, *values)]
-    position = or_zero(F.array_position(constant_array(values, TEXT), F.col(column).cast("string")))
-    return F.get(constant_array(table, ArrayType(DOUBLE)), position.cast("int"))
+    flags_of = {found: [float(value == found) for value in values] for found in values}
+    flags = F.try_element_at(literal(flags_of, "map<string, array<double>>"), F.col(column).cast("string"))
+    return F.coalesce(flags, F.array_repeat(F.lit(0.0), len(values)))
 
 
 def _column_of(indicator: str) -> str:

@@ -270,5 +270,5 @@ def _with_treatment_terms(rows: DataFrame, vector: str, width: int, treatment: C
     """
     zeros = array_to_vector(F.array_repeat(F.lit(0.0), width))
     product = F.when(treatment == 1, F.col(vector)).otherwise(zeros)
-    extended = rows.withColumns({"_arm": array_to_vector(F.array(treatment.cast("double"))), "_product": product})
+    extended = rows.withColumns({"_arm": treatment.cast("int"), "_product": product})
     return assemble(extended, {vector: width, "_arm": 1, "_product": width}).drop("_arm", "_product")

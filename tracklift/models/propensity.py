@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +30,8 @@ class Propensity:
     stages: tuple[LogisticRegressionModel]
 
     def predict(self, encoded: DataFrame, output: str) -> DataFrame:
-        return self.stages[0].transform(encoded).withColumn(output, vector_to_array("_chances")[1]).drop("_chances")
+        chance_of_promotion = F.unwrap_udt("_chances")["values"][1]
+        return self.stages[0].transform(encoded).withColumn(output, chance_of_promotion).drop("_chances")
 
 
 def fit_propensity(encoded: DataFrame, treatment: str, row_count: int, tolerance: float) -> Propensity:

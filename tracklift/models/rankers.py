@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tracklift.columns import RANKING_FEATURES
 from tracklift.execution import cached, run_together
+from tracklift.functions.numeric import or_zero
 from tracklift.models.artifacts import Artifact
 from tracklift.models.encoding import FEATURES, VectorEncoder
 from tracklift.models.pair_gradients import LEVEL_COUNT, LEVELS_PER_UNIT, SCORE_LIMIT, newton_steps
@@ -145,7 +146,8 @@ class _PairBooster:
     def _fit_step(self, stage: str, scored: DataFrame) -> Model:
         cell = ["list_name", "level", "relevance"]
         bounded = F.least(F.greatest("score", F.lit(-SCORE_LIMIT)), F.lit(SCORE_LIMIT))
-        placed = scored.withColumn("level", F.rint(bounded * LEVELS_PER_UNIT).cast("int"))
+        # Were the level nullable, the join would first run the model only to filter out nulls.
+        placed = scored.withColumn("level", or_zero(F.rint(bounded * LEVELS_PER_UNIT).cast("int")))
         by_ndcg = self.by_ndcg
         steps = (
             placed.groupBy(cell)

@@ -68,11 +68,11 @@ class Regressor:
     stages: tuple[Model, ...] = ()
 
     def predict(self, encoded: DataFrame, output: str) -> DataFrame:
-        total = F.col(output) + F.col("_prediction")
-        rows = encoded.withColumn(output, F.lit(0.0))
+        rows, total = encoded, F.col("_prediction")
         for stage in self.stages:
             rows = stage.transform(rows).withColumn(output, total).drop("_prediction")
-        return rows
+            total = F.col(output) + F.col("_prediction")
+        return rows if self.stages else rows.withColumn(output, F.lit(0.0))
 
 
 def fit_stage(examples: DataFrame, stage: str, settings: ModelSettings) -> Model:

@@ -10,9 +10,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tracklift.execution import partitions_for
-from tracklift.functions.basics import constant_array, named
+from tracklift.functions.basics import literal, named
 from tracklift.functions.numeric import nan_to_null, or_zero, quotient
 
 # Rows per slice of a global order: enough to be worth a task, and few enough to be sorted in memory.
@@ -98,7 +99,7 @@ def with_bucket(rows: DataFrame, column: str, cuts: Sequence[Any], bucket: str)
     rows = rows.withColumn(bucket, F.lit(0))
     for level in reversed(range(len(cuts).bit_length())):
         step = 1 << level
-        midpoints = constant_array(cuts[step - 1 :: 2 * step], value_type)
+        midpoints = literal(cuts[step - 1 :: 2 * step], ArrayType(value_type))
         rows = rows.withColumn(bucket, found * 2 + F.when(F.get(midpoints, found) <= value, 1).otherwise(0))
     return rows
 

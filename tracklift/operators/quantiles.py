@@ -11,9 +11,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType
 
-from tracklift.functions.basics import ColumnOrName, constant_array, named, record
+from tracklift.functions.basics import ColumnOrName, literal, named, record
 from tracklift.functions.numeric import nan_to_null
 
 # A sketch is read at this many even steps; its rank error is a tenth of a step.
@@ -80,7 +79,7 @@ def exact_quantiles(rows: DataFrame, columns: Sequence[str], shares: Sequence[fl
 
 def approximate_quantiles(rows: DataFrame, columns: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
     """One pass that gives ``column_name``, ``percentile``, the exact ``value_count`` and an occurring ``estimate``."""
-    shares = constant_array([percentile / 100 for percentile in percentiles], DoubleType())
+    shares = literal([percentile / 100 for percentile in percentiles], "array<double>")
 
     def sketch(name: str) -> Column:
         return record(value_count=F.count(name), estimates=F.percentile_approx(name, shares, APPROXIMATE_ACCURACY))
@@ -89,7 +88,7 @@ def approximate_quantiles(rows: DataFrame, columns: Sequence[str], percentiles:
         _values(rows, columns)
         .agg(*(sketch(name).alias(name) for name in columns))
         .unpivot([], None, "column_name", "sketch")
-        .select("*", F.posexplode(constant_array(percentiles, IntegerType())).alias("slot", "percentile"))
+        .select("*", F.posexplode(literal(list(percentiles), "array<int>")).alias("slot", "percentile"))
         .select("column_name", "percentile", "sketch.value_count", F.get("sketch.estimates", "slot").alias("estimate"))
     )
 
@@ -99,7 +98,7 @@ def _values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _sketch(values: ColumnOrName) -> Column:
-    grid = constant_array([step / GRID_STEPS for step in range(GRID_STEPS + 1)], DoubleType())
+    grid = literal([step / GRID_STEPS for step in range(GRID_STEPS + 1)], "array<double>")
     return F.percentile_approx(values, grid, SKETCH_ACCURACY)
 
 

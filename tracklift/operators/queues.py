@@ -19,10 +19,14 @@ QUEUE_LENGTH = 500
 SAVES_PER_STREAM = 0.08
 
 
-def promotion_queue(scored: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
-    """The best tracks with their ``promotion_rank``: by ``ranking_score``, or without that column by lift."""
+def require_slots(length: int) -> None:
     if length < 1:
         raise ValueError(f"A queue needs at least one slot, not {length}")
+
+
+def promotion_queue(scored: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
+    """The best tracks with their ``promotion_rank``: by ``ranking_score``, or without that column by lift."""
+    require_slots(length)
     score = "ranking_score" if "ranking_score" in scored.columns else "predicted_lift_score"
     return top_rows(scored, score, length, "promotion_rank")
 

@@ -12,7 +12,7 @@ from tracklift.models.rankers import RANKER_SETTINGS, require_ranker
 from tracklift.models.regressors import ModelSettings
 from tracklift.operators.approaches import with_approach_scores, with_lift
 from tracklift.operators.features import training_view
-from tracklift.operators.queues import QUEUE_LENGTH
+from tracklift.operators.queues import QUEUE_LENGTH, require_slots
 from tracklift.plans.evaluation import Report, write_evaluation
 from tracklift.plans.explanation import TOP_FEATURES_FILE, write_feature_importance
 from tracklift.plans.feature_etl import read_feature_tables, run_feature_etl
@@ -58,6 +58,7 @@ def run_promotion(
     """
     require_learner(learner, CATALOG_LEARNERS)
     require_ranker(ranker)
+    require_slots(queue_length)
     feature_dir, report_dir = feature_dir or f"{output_dir}/features", f"{output_dir}/evaluation"
     raw = dict(zip(RAW_TABLES, read_tables(spark, raw_dir, *RAW_TABLES)))
     tables = read_feature_tables(spark, feature_dir) if reuse_features else run_feature_etl(spark, raw_dir, feature_dir)

@@ -95,6 +95,6 @@ def relevance_labels(spark: SparkSession, data_dir: str, approximate: bool = Fal
 def approx_relevance_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """``relevance_labels`` with a sketched threshold.
 
-    It takes one pass less, and mislabels at most a ten-thousandth of the tracks, all of them right at the threshold.
+    It takes one pass less, and the threshold's rank is off by at most a ten-thousandth of the tracks.
     """
     return relevance_labels(spark, data_dir, approximate=True)

@@ -11,7 +11,7 @@ from tracklift.sources.tables import read_table, read_tables
 def campaign_history_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalogued track's look-back totals for a new campaign.
 
-    Every history row counts, since repeats of a month are supplements. Tracks without history are left out.
+    Every history row counts, since a repeated month may be a supplement. Tracks without history are left out.
     """
     return history.look_back_totals(*read_tables(spark, data_dir, "tracks", "engagement_history"))
 
