@@ -58,6 +58,18 @@ def test_an_analysis_is_run_by_name(spark, tracklift, odd_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/bins"), run_sql(sql_definition("lift_histogram"), odd_dir))
 
 
+def test_a_published_store_answers_sql_but_is_not_overwritten_by_the_answer(tracklift, tiny_dir, tmp_path):
+    question = ["sql", f"{tmp_path}/store", "SELECT track_id FROM track_features", "--output"]
+    tracklift(f"publish {tiny_dir} {tmp_path}/store --buckets 2")
+
+    with pytest.raises(SystemExit):
+        cli.main([*question, f"{tmp_path}/store/track_features"])
+    cli.main([*question, f"{tmp_path}/answer.parquet"])
+
+    assert len(list(tmp_path.glob("store/track_features/part-*"))) == 2
+    assert len(load(tmp_path, "answer")) == len(load(tiny_dir, "tracks"))
+
+
 def test_checks_print_their_counts(tracklift, odd_dir, tmp_path):
     audit = json.loads(tracklift(f"audit {odd_dir}"))
     verdicts = json.loads(tracklift(f"validate {odd_dir}/candidate_tracks.parquet {tmp_path}"))

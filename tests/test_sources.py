@@ -177,6 +177,13 @@ class TestFeatureStore:
         promoted = reopened.sql("SELECT * FROM promotion_features WHERE t = :arm", arm=1)
         assert promoted.count() == tables["promotion_features"].where("t = 1").count()
 
+    def test_a_small_first_load_is_not_cut_into_many_files(self, spark, tables, tmp_path):
+        store = FeatureStore(spark, str(tmp_path))
+
+        store.load(tables)
+
+        assert [len(rows.inputFiles()) for rows in store.tables().values()] == [1, 1, 1]
+
     def test_rows_without_a_key_stop_the_load_before_it_writes(self, spark, tables, tmp_path):
         store = FeatureStore(spark, str(tmp_path))
         keyless = tables["promotion_features"].replace(tables["promotion_features"].first().track_id, None)

@@ -16,7 +16,8 @@ from tracklift.sources.tables import read_parquet, read_tables
 def register(commands: Commands) -> None:
     commands.add(audit, "raw_dir")
     commands.add(etl, "raw_dir", "output_dir")
-    commands.add(publish, "raw_dir", "store_dir")
+    command = commands.add(publish, "raw_dir", "store_dir")
+    command.add_argument("--buckets", type=int, help="for a new store; by default as many as suit this load")
     add_output_option(commands.add(sql, "store_dir", "query"))
     commands.add(load_history, "history_path").add_argument("deliveries", nargs="+")
     commands.add(merge_events, "history_path", "events_path", "store_dir")
@@ -38,7 +39,10 @@ def etl(spark: SparkSession, args: Namespace) -> None:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Load the feature tables into the feature store."""
-    feature_etl.publish_features(spark, args.raw_dir, FeatureStore(spark, args.store_dir)).show(truncate=False)
+    store = FeatureStore(spark, args.store_dir)
+    if args.buckets:
+        store.create(args.buckets)
+    feature_etl.publish_features(spark, args.raw_dir, store).show(truncate=False)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:

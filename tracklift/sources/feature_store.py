@@ -8,11 +8,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklift.execution import run_together, shuffle_partitions
+from tracklift.execution import partitions_for, run_together, shuffle_partitions
 from tracklift.sources import files
 from tracklift.sources.schemas import FEATURE_TABLES
 from tracklift.sources.tables import conform
 
+# Rows per bucket of a store that its first load creates, and the most buckets that Spark allows by default.
+MIN_BUCKET_ROWS = 1000
+MAX_BUCKET_ROWS = 5_000_000
+MAX_BUCKETS = 100_000
+
 
 class MissingTableError(FileNotFoundError):
     """A feature table is unknown, or has not been written completely."""
@@ -41,14 +46,17 @@ class FeatureStore:
     def load(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the content of the given tables, stamping every row with the time of the load.
 
-        Nothing is written if any of them lacks a declared column or has a row without a ``track_id``.
+        Nothing is written if any of them lacks a declared column or has a row without a ``track_id``. A store that does
+        not exist yet is sized for this load; to leave room for growth, ``create`` it with more buckets first.
         """
         for name in tables:
             self._require_known(name)
-        checked = run_together(self.spark, *(partial(self._checked, name, rows) for name, rows in tables.items()))
-        self.create()
+        declared = {name: conform(rows, FEATURE_TABLES[name], name) for name, rows in tables.items()}
+        sizes = run_together(self.spark, *(partial(self._count_keyed, name, rows) for name, rows in declared.items()))
+        buckets = partitions_for(self.spark, max(sizes, default=0), MIN_BUCKET_ROWS, MAX_BUCKET_ROWS)
+        self.create(min(buckets, MAX_BUCKETS))
         loaded_at = datetime.now(UTC)
-        writes = [partial(self._replace, name, rows, loaded_at) for name, rows in zip(tables, checked)]
+        writes = [partial(self._replace, name, rows, loaded_at) for name, rows in declared.items()]
         run_together(self.spark, *writes)
 
     def table(self, name: str) -> DataFrame:
@@ -97,11 +105,11 @@ class FeatureStore:
         return f"{self._database}.{name}"
 
     @staticmethod
-    def _checked(name: str, rows: DataFrame) -> DataFrame:
-        declared = conform(rows, FEATURE_TABLES[name], name)
-        if not declared.where("track_id IS NULL").isEmpty():
-            raise ValueError(f"{name} has rows with a null track_id")
-        return declared
+    def _count_keyed(name: str, rows: DataFrame) -> int:
+        row_count, keyed = rows.agg(F.count("*"), F.count("track_id")).first()
+        if keyed < row_count:
+            raise ValueError(f"{name} has {row_count - keyed} rows with a null track_id")
+        return row_count
 
     @staticmethod
     def _require_known(name: str) -> None:
