@@ -3,14 +3,15 @@ WITH texts AS (
     UNION ALL
     SELECT true, item_id, text FROM benchmark
 ), worded AS MATERIALIZED (
-    SELECT is_item, id,
+    SELECT row_number() OVER () AS text_number, is_item, id,
            regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                               '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
 ), positions AS MATERIALIZED (
     SELECT is_item, id, size, first,
-           list(word) OVER (PARTITION BY is_item, id ORDER BY first ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
-    FROM (SELECT is_item, id, len(words) AS size, unnest(words) AS word, unnest(range(len(words))) AS first FROM worded)
+           list(word) OVER (PARTITION BY text_number ORDER BY first ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+    FROM (SELECT * EXCLUDE (words), len(words) AS size, unnest(words) AS word, unnest(range(len(words))) AS first
+          FROM worded)
 ), windows AS MATERIALIZED (
     SELECT DISTINCT id AS item_id, len(ahead) AS width, array_to_string(ahead, ' ') AS phrase
     FROM positions
