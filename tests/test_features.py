@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from tests.support import NAN, assert_same_rows, physical_plan
+from tests.support import NAN, assert_same_rows, load, physical_plan
 from tracklift.columns import ALL_VIEW_FEATURES, FeatureSet
 from tracklift.functions.numeric import sigmoid
 from tracklift.operators import cleaning, features, history, scaling
@@ -30,6 +30,32 @@ def test_deviation_of_huge_similar_counts_survives_merging(table):
     assert [row.streams_std for row in windows.orderBy("month_index").collect()] == pytest.approx([0, 0.5**0.5, 1])
 
 
+def test_history_is_summarized_without_a_sort_and_exactly_for_extreme_counts(table):
+    points = {
+        "huge": [(3, 2**63 - 1), (3, 2**63 - 2), (-(10**18), 2**63 - 1)],
+        "negative": [(-2, -(2**63)), (-2, -1), (0, -7), (1, None)],
+        "none": [(0, None)],
+    }
+    rows = [(track, "m", *point, 0, 0, 0, 0, 0.5) for track, own in points.items() for point in own]
+
+    summaries = history.summarize(table(INPUT_TABLES["engagement_history"].toDDL(), rows))
+
+    assert "Sort" not in physical_plan(summaries)
+    for track, summary in summaries.collect():
+        known = [point for point in points[track] if point[1] is not None]
+        assert (summary.earliest, summary.latest) == (min(known, default=None), max(known, default=None))
+
+
+def test_control_totals_count_every_row_of_each_month(spark, odd_dir):
+    months = load(odd_dir, "engagement_history").groupby("month")
+
+    found = history.month_control_totals(read_table(spark, odd_dir, "engagement_history")).toPandas().set_index("month")
+
+    assert found.row_count.to_dict() == months.size().to_dict()
+    assert found.track_count.to_dict() == months.track_id.nunique().to_dict()
+    assert found[list(history.COUNTS)].to_dict() == months[list(history.COUNTS)].sum().to_dict()
+
+
 def test_latent_columns_never_reach_a_training_set(table):
     latent = ["propensity_score", "true_ite_x", "control_y", "treatment_y", "observed_outcome_y", "_tau"]
     schema = f"track_id STRING, t INT, streams INT, age INT, {', '.join(f'{name} INT' for name in latent)}"

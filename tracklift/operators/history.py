@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tracklift.functions.basics import named, record
 from tracklift.functions.engagement import engagement_index
-from tracklift.functions.numeric import nan_to_null, or_zero, total
+from tracklift.functions.numeric import nan_to_null, or_zero, quotient, total
 
 COUNTS = ("streams", "likes", "saves", "shares", "skips")
 
@@ -38,11 +38,18 @@ HISTORY_FEATURES = {
 
 TRAILING_FEATURES = ("streams_sum", "streams_mean", "streams_std", "saves_sum", "completion_mean", "stream_velocity")
 
+# How many values a count can take.
+_COUNT_SPAN = 2**64
+
 
 def summarize(history: DataFrame) -> DataFrame:
-    """The struct ``summary`` of each track. ``history`` may be a stream."""
-    point = F.when(F.isnotnull("streams"), F.struct("month_index", "streams"))
-    summary = record(**_sums(), earliest=F.min(point), latest=F.max(point))
+    """The struct ``summary`` of each track. ``history`` may be a stream.
+
+    Month and streams are compared as one exact number. As a struct they would make Spark sort every row, where now
+    it adds them up in a hash table.
+    """
+    point = F.expr(f"month_index * {_COUNT_SPAN}BD + streams + {_COUNT_SPAN // 2}BD")
+    summary = record(**_sums(), earliest=_unpacked(F.min(point)), latest=_unpacked(F.max(point)))
     return history.groupBy("track_id").agg(summary.alias("summary"))
 
 
@@ -130,6 +137,13 @@ def _sums() -> dict[str, Column]:
     }
 
 
+def _unpacked(point: Column) -> Column:
+    span = F.expr(f"{_COUNT_SPAN}BD")
+    offset = F.pmod(point, span)
+    streams = (offset - F.expr(f"{_COUNT_SPAN // 2}BD")).cast("long")
+    return F.when(point.isNotNull(), record(month_index=quotient(point - offset, span), streams=streams))
+
+
 def _added_over(months: WindowSpec) -> Column:
     """The monthly summaries in a window, added up."""
     return record(
