@@ -1,3 +1,4 @@
+import re
 from pathlib import Path
 
 import pandas as pd
@@ -5,13 +6,24 @@ import pytest
 
 from tests.support import NAN, assert_same_rows, load, physical_plan
 from tracklift.operators.features import feature_tables, training_view
-from tracklift.sources import files, scratch
+from tracklift.sources import files, incremental, scratch
 from tracklift.sources.feature_store import FeatureStore, MissingTableError
 from tracklift.sources.incremental import AppendTable, DistinctLog, KeyedTable
 from tracklift.sources.schemas import BIGINT, DOUBLE, RAW_TABLES, TEXT, schema_of
 from tracklift.sources.tables import MissingColumnsError, read_by_suffix, read_tables, require_replaceable, write_table
 
 
+def unseen_ids(log: DistinctLog, rows, batch: int) -> list[int]:
+    with log.unseen(rows, batch) as unseen:
+        return sorted(row.id for row in unseen.collect())
+
+
+def shuffled_rows(rows) -> int:
+    """The most rows that went through any one shuffle or broadcast of a query that has run."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return max(map(float, re.findall(r"(?:Shuffle|Broadcast)QueryStage .*rowCount=([\d.E+]+)", plan)))
+
+
 class TestReading:
     SCHEMA = schema_of(track_id=TEXT, t=BIGINT, share=DOUBLE)
 
@@ -105,25 +117,53 @@ class TestIncrementalTables:
 
         assert log.read().collect() == [("a", 1)]
 
-    def test_copies_are_dropped_within_and_across_batches(self, spark, table, tmp_path):
+    @pytest.mark.parametrize("broadcast_keys", [0, 100])
+    def test_copies_are_dropped_within_and_across_batches(self, spark, table, tmp_path, monkeypatch, broadcast_keys):
+        monkeypatch.setattr(incremental, "MAX_BROADCAST_KEYS", broadcast_keys)
         log = DistinctLog(spark, str(tmp_path), "id")
         deliveries = [[1, 1, 9], [], [9, -5], [20], [-5, 20, 7]]
 
-        unseen = [log.append_unseen(table("id BIGINT", zip(ids)), batch) for batch, ids in enumerate(deliveries)]
+        unseen = [unseen_ids(log, table("id BIGINT", zip(ids)), batch) for batch, ids in enumerate(deliveries)]
+
+        assert unseen == [[1, 9], [], [-5], [20], [7]]
+        assert spark.read.parquet(str(tmp_path)).count() == 5
+
+    def test_a_small_batch_shuffles_neither_a_large_log_nor_a_large_store(self, spark, tmp_path):
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        log = DistinctLog(session, str(tmp_path / "log"), "id")
+        totals = KeyedTable(session, str(tmp_path / "totals"), "id BIGINT, amount BIGINT", ["id"])
+        large, small = (session.range(*ids).selectExpr("xxhash64(id) AS id", "1L AS amount") for ids in ([9999], [-1, 2]))
+        unseen_ids(log, large, 0)
+        totals.upsert(large, 0)
+        totals.upsert(large, 1)
+
+        added = totals.added_to_stored(small)
+
+        assert sorted(row.amount for row in added.collect()) == [1, 2, 2] and shuffled_rows(added) <= 3
+        with log.unseen(small, 1) as unseen:
+            assert len(unseen.collect()) == 1 and shuffled_rows(unseen) <= 3
+
+    def test_a_large_table_is_rewritten_only_once_much_of_it_has_changed(self, spark, tmp_path):
+        stored = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["name"], compact_after=1)
+
+        for batch, size in enumerate([20_000, 1, 1, 10_000]):
+            stored.upsert(spark.range(size).selectExpr("md5(string(id)) AS name", f"{batch}L AS amount"), batch)
 
-        assert [sorted(row.id for row in rows.collect()) for rows in unseen] == [[1, 9], [], [-5], [20], [7]]
+        assert sorted(path.name for path in tmp_path.glob("snapshots/batch=*")) == ["batch=0", "batch=3"]
+        assert dict(stored.read().groupBy("amount").count().collect()) == {0: 10_000, 3: 10_000}
 
     def test_lookups_open_neither_distant_batches_nor_untouched_partitions(self, spark, table, tmp_path):
         log = DistinctLog(spark, str(tmp_path / "log"), "id")
         totals = KeyedTable(spark, str(tmp_path / "totals"), self.SCHEMA, ["name"], partition_by="name")
         for batch in range(2):
-            log.append_unseen(table("id BIGINT", [(batch,)]), batch)
+            unseen_ids(log, table("id BIGINT", [(batch,)]), batch)
         totals.upsert(table(self.SCHEMA, [("june", 1), ("july", 2)]), 0)
         # Deliberately corrupted, so that reading them would fail.
         for part in [*tmp_path.glob("log/batch=1/*.parquet"), *tmp_path.glob("totals/*/*/name=june/*.parquet")]:
             part.write_text("not Parquet")
 
-        assert log.append_unseen(table("id BIGINT", [(50,)]), 2).collect() == [(50,)]
+        assert unseen_ids(log, table("id BIGINT", [(50,)]), 2) == [50]
         assert totals.added_to_stored(table(self.SCHEMA, [("july", 5)])).collect() == [("july", 7, "updated")]
 
     def test_upserts_equal_a_dictionary_across_compactions(self, spark, table, tmp_path):

@@ -115,6 +115,22 @@ def test_each_request_is_answered_or_rejected_once(
     assert sorted(job.rejected.read().toPandas().request_id) == sorted(requests.index[requests.status != "ok"])
 
 
+def test_a_minimum_lift_cuts_a_ranked_response_in_the_middle(spark, tiny_dir, model_path, tmp_path):
+    valid = validate_candidates(read_table(spark, tiny_dir, "candidate_tracks")).where("is_valid")
+    scored = score_candidates(LiftModel.load(spark, model_path), valid).toPandas()
+    lifts = sorted(scored.incremental_lift, reverse=True)
+    request = {"endpoint": "rank", "min_uplift": lifts[6], "track_list": valid.toArrow().to_pylist()}
+    requests = [{**request, "request_id": top_k, "top_k": top_k} for top_k in (3, 20)]
+    made_up.write_rows(tmp_path / "inbox/0.parquet", "score_requests", requests)
+    job = RequestStream(spark, str(tmp_path / "out"), "rank")
+
+    job.start(str(tmp_path / "inbox"), model_path).awaitTermination()
+
+    responses = job.read().toPandas().sort_values("rank").groupby("request_id").tau.agg(list).to_dict()
+    assert lifts[6] > lifts[7] > 0
+    assert responses == {3: lifts[:3], 20: lifts[:7]}
+
+
 def test_a_missing_model_stops_a_stream_before_it_starts(spark, odd_dir, tmp_path):
     job = CandidateScoringStream(spark, str(tmp_path / "out"))
 

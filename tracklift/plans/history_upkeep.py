@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklift.execution import logged, run_together
+from tracklift.execution import cached, logged, run_together
 from tracklift.operators import events as event_ops
 from tracklift.operators.history import (
     COUNTS,
@@ -64,8 +64,8 @@ class MergedHistory:
         it stops, by the next. So nothing is lost, and nothing is counted twice.
         """
         batch = max(self._increments.batches(), default=0) + 1
-        unseen = self._seen.append_unseen(events.select(*event_ops.COUNTED_COLUMNS), batch)
-        self._increments.append(event_ops.monthly_counts(unseen), batch)
+        with self._seen.unseen(events.select(*event_ops.COUNTED_COLUMNS), batch) as unseen:
+            self._increments.append(event_ops.monthly_counts(unseen), batch)
         for written in range((self._months.last_batch() or 0) + 1, batch + 1):
             increments = self._increments.read_batches([written]).drop("batch")
             self._months.upsert(self._months.added_to_stored(increments), written)
@@ -91,15 +91,17 @@ class HistoryFeatureStore:
     @logged("Feature refresh")
     def refresh(self, history: DataFrame, tracks: DataFrame, delivery: int) -> None:
         """Merge in the ``history`` rows of a delivery. Numbers must ascend; one that was applied before is skipped."""
-        incoming = summarize(history).join(tracks, "track_id", "left_semi")
-        refreshed = self._table.beside_stored(incoming).select(
-            "track_id",
-            "merge_action",
-            merged(F.col("stored.summary"), F.col("incoming.summary")).alias("summary"),
-            F.current_timestamp().alias("feature_updated_at"),
-            F.lit(delivery).alias("delivery"),
-        )
-        self._table.upsert(with_history_features(refreshed), delivery)
+        if self._table.has_batch(delivery):
+            return
+        with cached(summarize(history).join(tracks, "track_id", "left_semi")) as incoming:
+            refreshed = self._table.beside_stored(incoming).select(
+                "track_id",
+                "merge_action",
+                merged(F.col("stored.summary"), F.col("incoming.summary")).alias("summary"),
+                F.current_timestamp().alias("feature_updated_at"),
+                F.lit(delivery).alias("delivery"),
+            )
+            self._table.upsert(with_history_features(refreshed), delivery)
 
     def read(self) -> DataFrame:
         in_latest = F.col("delivery") == F.lit(self._table.last_batch())

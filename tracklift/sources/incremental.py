@@ -6,7 +6,8 @@ again, and a finished one is skipped. A table takes one writer at a time.
 """
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,6 +22,15 @@ from tracklift.sources.tables import restore_empty_text, small_table, write_tabl
 # An upsert that touches more partitions than this reads them all rather than naming each.
 MAX_NAMED_PARTITIONS = 1000
 
+# The keys of a batch of up to so many rows are broadcast to the scan of what is stored. A larger one is shuffled.
+MAX_BROADCAST_KEYS = 2_000_000
+
+# Changes are worth a new snapshot at this share of the bytes that it would rewrite, or once they are this many.
+COMPACTION_SHARE = 0.25
+MAX_PENDING_CHANGES = 1000
+
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 class AppendTable:
     """Rows that are only ever added. The column ``partition_by`` must never be null."""
@@ -80,33 +90,50 @@ class DistinctLog:
         self.path = path
         self.identifier = identifier
 
-    def append_unseen(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Log the ids of ``rows``, and return one copy of each row that no batch before ``batch`` held.
+    @contextmanager
+    def unseen(self, rows: DataFrame, batch: int) -> Iterator[DataFrame]:
+        """One copy of each row that no batch before ``batch`` held, cached for a block. Their ids are logged.
 
-        Copies must be equal in all columns. Those within the batch collapse before the shuffle. Earlier ones are
-        looked up only in the batches and row groups whose range of ids overlaps this batch's.
+        Copies must be equal in all columns. Those within the batch collapse before the shuffle.
         """
-        ids = write_table(rows.select(self.identifier), f"{self.path}/batch={batch}")
-        low, high = ids.agg(F.min(self.identifier), F.max(self.identifier)).first()
-        if low is None:
-            return rows.distinct()
-        # A range is noted in a file name, so that one listing gives them all.
-        files.write_text(self.spark, f"{self.path}/_id_ranges/{batch}_{low}_{high}", "")
-        ranges = (map(int, name.split("_")) for name in files.list_names(self.spark, f"{self.path}/_id_ranges"))
-        nearby = {number for number, first, last in ranges if number < batch and first <= high and last >= low}
+        fresh = rows.distinct()
+        if (seen := self._seen_among(rows.select(self.identifier), batch)) is not None:
+            fresh = fresh.join(seen, self.identifier, "left_anti")
+        with cached(fresh):
+            ids = write_table(fresh.select(self.identifier), f"{self.path}/batch={batch}")
+            low, high = ids.agg(F.min(self.identifier), F.max(self.identifier)).first()
+            if low is not None:
+                # A range is noted in a file name, so that one listing gives them all.
+                files.write_text(self.spark, f"{self.path}/_id_ranges/{batch}_{low}_{high}", "")
+            yield fresh
+
+    def _seen_among(self, ids: DataFrame, batch: int) -> DataFrame | None:
+        """Those of ``ids`` that earlier batches logged; None if no batch can hold one.
+
+        Only batches and row groups whose range of ids overlaps are opened. A small batch's ids are sent to that
+        scan, so that the log is not shuffled however wide the range is.
+        """
+        ranges = [tuple(map(int, name.split("_"))) for name in files.list_names(self.spark, f"{self.path}/_id_ranges")]
+        if not ranges:
+            return None
+        count, low, high = ids.agg(F.count(self.identifier), F.min(self.identifier), F.max(self.identifier)).first()
+        nearby = {number for number, first, last in ranges if count and number < batch and first <= high and last >= low}
         if not nearby:
-            return rows.distinct()
+            return None
         earlier = self.spark.read.schema(ids.schema).parquet(*(f"{self.path}/batch={number}" for number in nearby))
-        in_range = earlier.where(F.col(self.identifier).between(low, high)).distinct()
-        return rows.distinct().join(in_range, self.identifier, "left_anti")
+        in_range = earlier.where(F.col(self.identifier).between(low, high))
+        if count > MAX_BROADCAST_KEYS:
+            return in_range
+        return F.broadcast(in_range.join(F.broadcast(ids), self.identifier, "left_semi"))
 
 
 class KeyedTable:
     """One current row per key. An upsert writes only the rows it changes; null is a key value like any other.
 
     ``partition_by`` names a never-null key column, such as the month, that limits what an upsert has to read.
-    After ``compact_after`` upserts, the partitions they touched are written as a new snapshot, which keeps reads
-    short. Superseded folders are no longer read, and are left to the owner's retention policy.
+    Every ``compact_after`` upserts, the partitions touched so far are written as a new snapshot if enough of them has
+    changed, which keeps reads short. Superseded folders are no longer read, and are left to the owner's retention
+    policy.
     """
 
     def __init__(
@@ -132,7 +159,7 @@ class KeyedTable:
         return self._changes.has_batch(batch) or self._snapshots.has_batch(batch)
 
     def read(self) -> DataFrame:
-        return self._merged(self._snapshot_folders().values(), F.lit(True))
+        return self._merged(self._snapshot_folders().values())
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace ``rows``, which hold each key at most once. Batch numbers must ascend."""
@@ -145,7 +172,7 @@ class KeyedTable:
         if batch < latest:
             raise ValueError(f"Batch {batch} cannot be applied after batch {latest}")
         self._changes.append(rows, batch)
-        if len(self._pending_changes()) >= self.compact_after:
+        if len(self._pending_changes()) % self.compact_after == 0:
             self._compact(batch)
 
     def accumulate(self, increments: DataFrame, batch: int) -> None:
@@ -153,17 +180,19 @@ class KeyedTable:
         if self.last_batch() is None:
             self.upsert(increments, batch)
             return
-        # They are read twice: for the partitions that they touch, and for the sums.
         with cached(increments):
             self.upsert(self.added_to_stored(increments), batch)
 
     def beside_stored(self, rows: DataFrame) -> DataFrame:
-        """The keys of ``rows`` with the structs ``incoming`` (the row) and ``stored``, and the ``merge_action`` due."""
+        """The keys of ``rows`` with the structs ``incoming`` (the row) and ``stored``, and the ``merge_action`` due.
+
+        ``rows`` is read several times, so it should be cached or stored.
+        """
 
         def packed(table: DataFrame, name: str) -> DataFrame:
             return table.select(*self.key, F.struct(*table.drop(*self.key).columns).alias(name))
 
-        stored = self._merged(self._snapshot_folders().values(), self._in_partitions_of(rows))
+        stored = self._merged(self._snapshot_folders().values(), self._with_keys_of(rows))
         return (
             packed(rows, "incoming")
             .alias("new")
@@ -178,10 +207,10 @@ class KeyedTable:
         sums = [(incoming[name] + or_zero(stored[name])).alias(name) for name in increments.drop(*self.key).columns]
         return self.beside_stored(increments).select(*self.key, *sums, "merge_action")
 
-    def _merged(self, snapshot_folders: Iterable[str], key_filter: Column) -> DataFrame:
-        current = self._snapshots.read_folders(snapshot_folders).where(key_filter)
+    def _merged(self, snapshot_folders: Iterable[str], narrowed: RowFilter = lambda stored: stored) -> DataFrame:
+        current = narrowed(self._snapshots.read_folders(snapshot_folders))
         if pending := self._pending_changes():
-            changes = self._changes.read_batches(pending).where(key_filter)
+            changes = narrowed(self._changes.read_batches(pending))
             untouched = current.alias("old").join(changes.alias("new"), self._same_key(), "left_anti")
             if len(pending) > 1:
                 recency = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("batch")))
@@ -190,10 +219,13 @@ class KeyedTable:
         return current.drop("batch")
 
     def _compact(self, batch: int) -> None:
-        touched = {partition for change in self._pending_changes() for partition in self._changes.folders(change)}
-        folders = self._snapshot_folders()
+        pending, folders = self._pending_changes(), self._snapshot_folders()
+        touched = {partition for change in pending for partition in self._changes.folders(change)}
         outdated = [folders.pop(partition) for partition in touched & folders.keys()]
-        self._write_snapshot(self._merged(outdated, F.lit(True)), batch, untouched=folders)
+        changed = sum(files.size(self.spark, f"{self._changes.path}/batch={change}") for change in pending)
+        rewritten = sum(files.size(self.spark, f"{self._snapshots.path}/{folder}") for folder in outdated)
+        if changed >= COMPACTION_SHARE * rewritten or len(pending) >= MAX_PENDING_CHANGES:
+            self._write_snapshot(self._merged(outdated), batch, untouched=folders)
 
     def _write_snapshot(self, rows: DataFrame, batch: int, untouched: dict[str, str]) -> None:
         files.write_json(self.spark, f"{self._snapshots.path}/_untouched/{batch}.json", untouched)
@@ -210,12 +242,18 @@ class KeyedTable:
         snapshot = max(self._snapshots.batches(), default=-1)
         return [batch for batch in self._changes.batches() if batch > snapshot]
 
-    def _in_partitions_of(self, rows: DataFrame) -> Column:
-        if self.partition_by:
-            touched = rows.select(self.partition_by).distinct().take(MAX_NAMED_PARTITIONS + 1)
-            if len(touched) <= MAX_NAMED_PARTITIONS:
-                return F.col(self.partition_by).isin([value for (value,) in touched])
-        return F.lit(True)
+    def _with_keys_of(self, rows: DataFrame) -> RowFilter:
+        """Narrows stored rows, before any shuffle, to the partitions and, if they are few, the keys of ``rows``."""
+        partition = F.col(self.partition_by) if self.partition_by else F.lit("")
+        sizes = dict(rows.groupBy(partition).count().take(MAX_NAMED_PARTITIONS + 1))
+        if len(sizes) > MAX_NAMED_PARTITIONS:
+            is_touched, row_count = F.lit(True), rows.count()
+        else:
+            is_touched, row_count = partition.isin(list(sizes)), sum(sizes.values())
+        if row_count > MAX_BROADCAST_KEYS:
+            return lambda stored: stored.where(is_touched)
+        keys = F.broadcast(rows.select(self.key)).alias("new")
+        return lambda stored: stored.where(is_touched).alias("old").join(keys, self._same_key(), "left_semi")
 
     def _same_key(self) -> Column:
         return reduce(operator.and_, (F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key))

@@ -45,14 +45,14 @@ class MonthlyHistoryStream:
         return event_ops.as_engagement_history(self.months.read())
 
     def _take(self, events: DataFrame, batch: int) -> None:
-        unseen = self.seen.append_unseen(events, batch)
-        faulty = unseen.withColumn("reason", event_ops.rejection_reason()).where("reason IS NOT NULL")
-        counts = event_ops.monthly_counts(unseen, *event_ops.completion_totals())
-        run_together(
-            self.spark,
-            lambda: self.rejected.append(faulty, batch),
-            lambda: self.months.accumulate(counts, batch),
-        )
+        with self.seen.unseen(events, batch) as unseen:
+            faulty = unseen.withColumn("reason", event_ops.rejection_reason()).where("reason IS NOT NULL")
+            counts = event_ops.monthly_counts(unseen, *event_ops.completion_totals())
+            run_together(
+                self.spark,
+                lambda: self.rejected.append(faulty, batch),
+                lambda: self.months.accumulate(counts, batch),
+            )
 
 
 class DailyEngagementStream:
@@ -73,12 +73,9 @@ class DailyEngagementStream:
         """The catalog is read anew for every micro-batch, so tracks added to it are picked up."""
 
         def take(events: DataFrame, batch: int) -> None:
-            unseen, tracks = run_together(
-                self.spark,
-                lambda: self.seen.append_unseen(events, batch),
-                lambda: read_parquet(self.spark, tracks_path, INPUT_TABLES["tracks"]),
-            )
-            self.days.accumulate(event_ops.daily_genre_counts(unseen, tracks), batch)
+            tracks = read_parquet(self.spark, tracks_path, INPUT_TABLES["tracks"])
+            with self.seen.unseen(events, batch) as unseen:
+                self.days.accumulate(event_ops.daily_genre_counts(unseen, tracks), batch)
 
         events = read_stream(self.spark, events_path, "listening_events", pace.files_per_batch)
         return start_stream(event_ops.countable(events).select(_DAILY_INPUT), take, self.output_dir, pace)

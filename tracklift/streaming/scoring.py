@@ -83,12 +83,13 @@ class RequestStream:
             return _ENDPOINTS[self.endpoint](scored, "tau", ["track_id", "entry_no"])
 
         def take(arrived: DataFrame, batch: int) -> None:
-            unseen = validate_requests(self.seen.append_unseen(arrived, batch))
-            run_together(
-                self.spark,
-                lambda: self.responses.append(answer(unseen.where("status = 'ok'")), batch),
-                lambda: self.rejected.append(unseen.where("status != 'ok'"), batch),
-            )
+            with self.seen.unseen(arrived, batch) as unseen:
+                checked = validate_requests(unseen)
+                run_together(
+                    self.spark,
+                    lambda: self.responses.append(answer(checked.where("status = 'ok'")), batch),
+                    lambda: self.rejected.append(checked.where("status != 'ok'"), batch),
+                )
 
         requests = read_stream(self.spark, requests_path, "score_requests", pace.files_per_batch)
         for_another = F.col("endpoint").isin(*(_ENDPOINTS.keys() - {self.endpoint})).eqNullSafe(True)
