@@ -110,7 +110,9 @@ def test_bucket_counts_the_cuts_at_or_below_a_value(table, cut_count):
     assert dict(found.collect()) == {x: bisect.bisect_right(cuts, x) for x in values}
 
 
-def test_top_rows_put_missing_scores_last(table):
+@pytest.mark.parametrize("gathered", [5, 100])
+def test_top_rows_put_missing_scores_last(table, monkeypatch, gathered):
+    monkeypatch.setattr(ordering, "MAX_GATHERED_ROWS", gathered)
     rows = skewed_rows(40, ["pop"])
 
     found = ordering.top_rows(table(SCHEMA, rows), "score", 38, "rank").collect()

@@ -15,12 +15,16 @@ from pyspark.sql.types import ArrayType
 from tracklift.execution import partitions_for
 from tracklift.functions.basics import literal, named
 from tracklift.functions.numeric import nan_to_null, or_zero, quotient
+from tracklift.sources.scratch import materialize
 
 # Rows per slice of a global order: enough to be worth a task, and few enough to be sorted in memory.
 MIN_SLICE_ROWS = 400
 MAX_SLICE_ROWS = 5_000_000
 MAX_SLICES = 16_384
 
+# The longest top list that is merged in one task.
+MAX_GATHERED_ROWS = 10_000
+
 # The sample from which the cuts between slices are taken.
 SAMPLE_ROWS_PER_SLICE = 200
 MAX_SAMPLE_ROWS = 500_000
@@ -31,7 +35,14 @@ def best_first(score: str, ties: Sequence[str] = ("track_id",)) -> list[Column]:
 
 
 def top_rows(rows: DataFrame, score: str, count: int, rank: str, ties: Sequence[str] = ("track_id",)) -> DataFrame:
-    """The best ``count`` rows, numbered from 1 in the column ``rank``. Every task hands on only its own best."""
+    """The best ``count`` rows, numbered from 1 in the column ``rank``.
+
+    For a short list every task hands on only its own best. A long one is cut from the ranks of all rows.
+    """
+    if count > MAX_GATHERED_ROWS:
+        tie_key = F.struct(*(field for name in ties for field in (F.isnull(name).alias(f"_no_{name}"), name)))
+        ranked = running_totals(materialize(rows).withColumn("_ties", tie_key), score, key="_ties")
+        return ranked.where(F.col("k") <= count).select(*rows.drop(rank).columns, F.col("k").alias(rank))
     order = best_first(score, ties)
     return rows.orderBy(*order).limit(count).withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
