@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.support import assert_same_rows, load, run_sql
+from tests.support import assert_same_rows, load, rank_correlation, run_sql
 from tracklift import cli
 from tracklift.queries import sql_definition
 from tracklift.streaming.history import HistoryFeatureStream
@@ -30,12 +30,57 @@ def test_separate_stages_lead_from_raw_tables_to_the_report(tracklift, tiny_dir,
     tracklift(f"train-lift {tmp_path}/features {tmp_path}/lift --learner s_learner --estimator linear")
     tracklift(f"train-rankers {tmp_path}/features {lift} {tmp_path}/ranking --truth {campaigns} --ranker-trees 1")
     tracklift(f"queue {scored} {tmp_path} --length 7")
-    report = json.loads(tracklift(f"evaluate {scored} {tmp_path}"))
+    report = json.loads(tracklift(f"evaluate {scored} {tmp_path} --model {tmp_path}/lift/s_learner"))
 
     best = load(tmp_path / "ranking", "ranking_scores").track_id
     assert load(tmp_path, "top_promotion_candidates").track_id.tolist() == best[:7].tolist()
     assert json.loads(tracklift(f"model-info {tmp_path}/ranking/pairwise"))["settings"]["trees"] == 1
     assert report["ranking"]["ranking_model"]["map"] > report["ranking"]["historical_streams"]["map"]
+    importance = load(tmp_path / "evaluation", "feature_importance").set_index("feature").importance
+    assert report["feature_importance_top5"] == importance.nlargest(5).to_dict()
+    assert report["feature_importance_method"]["part"] == "pooled_outcome"
+
+
+def test_rankers_learn_the_label_column_that_is_named(tracklift, tiny_dir, tmp_path):
+    labels = load(tiny_dir, "tracks").eval("obscurity = -artist_popularity_score")[["track_id", "obscurity"]].fillna(0)
+    labels.to_parquet(tmp_path / "labels.parquet")
+    options = f"--truth {tmp_path}/labels.parquet --label obscurity --ranker-estimator linear"
+
+    tracklift(f"etl {tiny_dir} {tmp_path}/features")
+    tracklift(f"train-rankers {tmp_path}/features {tiny_dir}/prior_lift_scores.parquet {tmp_path} {options}")
+
+    scores = load(tmp_path, "ranking_scores")
+    assert json.loads((tmp_path / "manifest.json").read_text())["target"] == "obscurity"
+    assert rank_correlation(scores.ranking_score, scores.obscurity) > 0.7
+
+
+def test_a_run_on_the_full_feature_list_is_refreshed_with_its_saved_models(tracklift, tiny_dir, tmp_path):
+    with pytest.raises(SystemExit):
+        tracklift(f"refresh {tiny_dir} {tmp_path}")
+    tracklift(f"run {tiny_dir} {tmp_path} --feature-list full --estimator linear --ranker-estimator linear")
+    saved = (tmp_path / "uplift/x_learner/model.json").read_text()
+
+    same = json.loads(tracklift(f"refresh {tiny_dir} {tmp_path} --queue-length 30"))
+    newer = json.loads(tracklift(f"refresh {tiny_dir} {tmp_path} --queue-length 30 --from-month 4"))
+
+    changes = load(tmp_path, "queue_changes").sort_values("catalog_rank")
+    assert "promotion_type" in json.loads(saved)["feature_columns"]
+    assert (tmp_path / "uplift/x_learner/model.json").read_text() == saved
+    assert same == {"stayed": 30, "outside": len(changes) - 30}
+    assert newer["entered"] == newer["left"] == (changes.previous_rank[:30] > 30).sum() > 0
+    assert load(tmp_path, "top_promotion_candidates").track_id.tolist() == changes.track_id[:30].tolist()
+    assert load(tmp_path / "ranking", "ranking_scores").track_id.tolist() == changes.track_id.tolist()
+
+
+def test_a_smaller_budget_replaces_the_plan_with_its_start(tracklift, tiny_dir, tmp_path):
+    command = f"budget {tiny_dir}/campaigns.parquet {tiny_dir}/prior_lift_scores.parquet {tmp_path}"
+    tracklift(command)
+    whole = load(tmp_path, "funded_tracks")
+
+    tracklift(f"{command} --usd {whole.cumulative_cost_usd[4]}")
+
+    assert whole.roi_rank.tolist() == list(range(1, len(whole) + 1))
+    assert load(tmp_path, "funded_tracks").track_id.tolist() == whole.track_id[:5].tolist()
 
 
 def test_a_model_with_features_of_its_own_needs_only_these_to_score(tracklift, tiny_dir, tmp_path):

@@ -54,16 +54,33 @@ def test_attributions_add_up_to_sparks_own_prediction(spark, estimator):
 
     assert tracks.size().tolist() == [3] * 600
     np.testing.assert_allclose(tracks.contribution.sum() + tracks.base_value.max(), tracks.prediction.max(), rtol=1e-9)
-    assert explain.most_important(explain.attribution_summary(explained), 1).first().feature == "popularity"
 
-
-def test_split_importance_is_the_share_of_squared_error_removed(table):
-    cells = [(f"{copy}{a}{b}", a, b, 4 * a + 2 * b) for a in (0, 1) for b in (0, 1) for copy in range(5)]
-    rows = table("track_id STRING, a INT, b INT, y INT", cells)
-    settings = ModelSettings("boosted_trees", trees=2, depth=1, learning_rate=0.5, min_leaf_rows=1)
-    model = OutcomeModel.fit(rows, FeatureSet(numeric=("a", "b")), "y", settings)
-
-    # The first stump removes all the variance of 4a, which is 4. Half a step on 2b leaves a quarter of its 1.
-    assert dict(explain.split_importance(rows.sparkSession, model).collect()) == pytest.approx(
-        {"a": 4 / 4.75, "b": 0.75 / 4.75}
-    )
+    summary = explain.attribution_summary(explained).toPandas().set_index("feature").sort_index()
+    sizes = tracks.obj.contribution.abs().groupby(tracks.obj.feature).mean()
+    np.testing.assert_allclose(summary.mean_contribution, tracks.obj.groupby("feature").contribution.mean(), atol=1e-9)
+    np.testing.assert_allclose(summary.mean_absolute_contribution, sizes)
+    np.testing.assert_allclose(summary.importance, sizes / sizes.sum())
+    assert summary.importance.idxmax() == "popularity"
+
+
+@pytest.mark.parametrize(
+    ("estimator", "outcome", "removed"),
+    [
+        # The first stump removes all the variance of 4a, which is 4. Half a step on 2b leaves a quarter of its 1.
+        ("boosted_trees", "4 * a + 2 * b", {"a": 4, "b": 0.75, "c": 0}),
+        ("linear", "2 * a - 4 * b", {"a": 1, "b": 4, "c": 0}),
+        # No line fits the square. Of its variance of 2, the first stump removes 0.5 and half a second 0.84375.
+        ("linear_boosted_trees", "4 * a + 3 * c * c", {"a": 4, "b": 0, "c": 1.34375}),
+    ],
+)
+def test_importance_is_the_share_of_squared_error_removed(spark, table, estimator, outcome, removed):
+    cells = [(str(cell), *cell[1:]) for cell in itertools.product(range(5), (0, 1), (0, 1), (-1, 0, 1))]
+    rows = table("track_id STRING, a INT, b INT, c INT", cells).selectExpr("*", f"{outcome} AS y")
+    settings = ModelSettings(estimator, trees=2, depth=1, learning_rate=0.5, min_leaf_rows=1)
+    model = OutcomeModel.fit(rows, FeatureSet(numeric=("a", "b", "c")), "y", settings)
+
+    shares = explain.error_shares(spark, model.encoder, {"treated": model.regressor}).collect()
+
+    expected = {name: error / sum(removed.values()) for name, error in removed.items()}
+    assert {row.feature: row.importance for row in shares} == pytest.approx(expected, abs=2e-4)
+    assert {row.feature: row.importance_rank for row in shares}[max(removed, key=removed.get)] == 1

@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
@@ -200,4 +201,12 @@ class TestReports:
         assert load(tmp_path / "dashboard", "display_table").track_id.tolist() == scores.track_id[:50].tolist()
         assert {"uplift", "baselines", "ranking", "business"} < set(report)
         assert len(report["feature_importance_top5"]) == 5
+        assert "squared error" in report["feature_importance_method"]["measure"]
+        hits = scores.relevance[scores.is_test].to_numpy()
+        discounts, held_out = 1 / np.log2(np.arange(2, 12)), report["held_out"]["ranking_model"]
+        precisions = hits.cumsum() / np.arange(1, len(hits) + 1)
+        assert held_out["average_precision"] == pytest.approx(precisions[hits == 1].mean())
+        assert held_out["ndcg_at_10"] == pytest.approx(hits[:10] @ discounts / discounts[: hits.sum()].sum())
+        assert document(tmp_path / "dashboard/headline.json")["held_out_ndcg@10"] == held_out["ndcg_at_10"]
+        assert report["held_out"]["uplift_model"] == lift_manifest["held_out"]["t_learner"]
         assert all(len(pd.read_parquet(chart)) for chart in (tmp_path / "evaluation/charts").iterdir())

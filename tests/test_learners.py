@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -52,15 +54,19 @@ def test_learners_recover_a_known_effect_that_the_raw_gap_overstates(campaign, m
 
 
 @pytest.mark.parametrize("learner", LEARNERS)
-def test_odd_rows_get_finite_and_moderate_predictions(table, models, learner):
+def test_odd_rows_get_finite_predictions_and_moderate_ones_if_clamped(table, models, learner):
     rows = table(
         "track_id STRING, genre STRING, popularity DOUBLE, age DOUBLE",
         [("a", None, None, None), ("b", "unseen", NAN, INF), ("c", "", 1e308, -1e308)],
     )
 
-    found = models[learner].transform(rows).toPandas().set_index("track_id")[LIFT[1:]]
+    free = models[learner]
+    clamped = type(free)(replace(free.encoder, clamp=True), free.settings, free.parts)
+
+    found, held = (model.transform(rows).toPandas().set_index("track_id")[LIFT[1:]] for model in (free, clamped))
 
-    assert (found.abs() < 1000).all(axis=None)
+    assert np.isfinite(found).all(axis=None) and found.mu_0["c"] > 1000
+    assert (held.abs() < 1000).all(axis=None)
     assert found.loc["a"].equals(found.loc["b"])
 
 
@@ -72,6 +78,49 @@ def test_a_model_does_not_depend_on_row_order_or_partitioning(campaign, models):
     assert_same_rows(refitted.transform(campaign), models["x_learner"].transform(campaign), tolerance=0)
 
 
+def test_only_the_r_learners_effect_model_is_smaller_than_asked_for(campaign):
+    settings = ModelSettings("boosted_trees", trees=2, depth=7, min_leaf_rows=1)
+
+    fitted = fit_learners(campaign, list(LEARNERS), FEATURES, settings=settings)
+
+    parts = {name: part for model in fitted.values() for name, part in model.regressors.items()}
+    depths = {name: [tree.depth for tree in part.stages[0].trees] for name, part in parts.items()}
+    assert depths == dict.fromkeys(parts, [7, 7]) | {"residual_effect": [6]}
+    assert len(depths) == 7
+
+
+def test_thousands_of_genres_each_keep_a_slot_and_a_rare_one_its_effect(spark, tmp_path):
+    rows = spark.range(4_200 * 4 - 2).selectExpr("string(id) AS track_id", "string(id DIV 4) AS genre", "id % 2 AS t")
+    rows = rows.withColumn("streams", F.expr("100 + t * IF(genre = '4199', 500, 10)"))
+
+    fit_learner(rows, "t_learner", FeatureSet(("genre",)), settings=ModelSettings("linear")).save(spark, str(tmp_path))
+
+    model = LiftModel.load(spark, str(tmp_path))
+    lifts = model.transform(rows).toPandas().groupby("genre").ite.mean()
+    assert len(model.encoder.slots) == 4_200
+    assert lifts.pop("4199") == pytest.approx(500, abs=1)
+    np.testing.assert_allclose(lifts, 10, atol=1)
+
+
+def test_more_values_than_a_model_can_hold_are_an_error(campaign, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_INDICATORS", 2)
+
+    with pytest.raises(ValueError, match="too many to encode"):
+        fit_learner(campaign, "t_learner", FEATURES)
+
+
+@pytest.mark.parametrize("guard", [None, "clamp_to_training", "mask_invalid"])
+def test_a_value_out_of_range_counts_in_full_unless_a_guard_was_saved(spark, table, campaign, tmp_path, guard):
+    rows, features = campaign.withColumnRenamed("popularity", "danceability"), FeatureSet(numeric=("danceability",))
+    settings = ModelSettings("linear", **({guard: True} if guard else {}))
+    fit_learner(rows, "t_learner", features, settings=settings).save(spark, str(tmp_path))
+
+    scored = score_records(LiftModel.load(spark, str(tmp_path)), table("track_id STRING, danceability INT", [("a", 2)]))
+
+    counted_as = {None: 2, "clamp_to_training": 1, "mask_invalid": 0.5}[guard]
+    assert scored.first().mu_0 == pytest.approx(50 + 400 * counted_as, rel=0.05)
+
+
 def test_control_outcomes_never_reach_the_promoted_prediction(campaign, models):
     altered = campaign.withColumn("streams", F.expr("IF(t = 0, streams * 3, streams)"))
 
@@ -152,23 +201,24 @@ def test_categories_are_data_and_never_code(table):
     genres = ["${spark.app.name}", "'); --", "back\\slash", '"quoted"', "a=b", "民謡"]
     rows = table("genre STRING", zip(genres))
 
-    encoded = encoding.VectorEncoder.fit(rows, FeatureSet(("genre",)), max_categories=9).transform(rows).collect()
+    encoded = encoding.VectorEncoder.fit(rows, FeatureSet(("genre",))).transform(rows).collect()
 
     assert {row.genre: list(row[encoding.FEATURES]) for row in encoded} == {
         genre: [float(genre == other) for other in sorted(genres)] for genre in genres
     }
 
 
-@pytest.mark.parametrize("dense_indicators", [2, 1], ids=["dense", "sparse"])
+@pytest.mark.parametrize("dense_indicators", [3, 2], ids=["dense", "sparse"])
 def test_vector_encoding_by_hand(table, monkeypatch, dense_indicators):
     monkeypatch.setattr(encoding, "MAX_DENSE_INDICATORS", dense_indicators)
     rows = table("genre STRING, x DOUBLE", [("b", 1.0), ("b", 3.0), ("", NAN), ("", INF), ("rare", None), (None, None)])
-    encoder = encoding.VectorEncoder.fit(rows, FeatureSet(("genre",), ("x",)), max_categories=2)
+    encoder = encoding.VectorEncoder.fit(rows, FeatureSet(("genre",), ("x",)))
 
-    encoded = encoder.transform(table("genre STRING, x DOUBLE", [("b", 2.5), ("", 99.0), ("rare", None)]))
+    encoded = encoder.transform(table("genre STRING, x DOUBLE", [("b", 2.5), ("", 99.0), ("new", None)]))
 
-    assert encoder.slots == ["x", "genre=", "genre=b"]
-    assert [list(row[encoding.FEATURES].toArray()) for row in encoded.collect()] == [[0.5, 0, 1], [1, 1, 0], [0, 0, 0]]
+    assert encoder.slots == ["x", "genre=", "genre=b", "genre=rare"]
+    vectors = [list(row[encoding.FEATURES].toArray()) for row in encoded.collect()]
+    assert vectors == [[0.5, 0, 1, 0], [97, 1, 0, 0], [0, 0, 0, 0]]
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests.support import load, ordered_pairs, rank_correlation, run_sql
-from tracklift.columns import BOOKING_FEATURES, SCORING_FEATURES
+from tracklift.columns import BOOKING_FEATURES, CATALOG_FEATURES, PRE_TREATMENT_FEATURES, SCORING_FEATURES
 from tracklift.queries import lift, ranking, scoring, sql_definition
 
 
@@ -129,6 +129,52 @@ def test_history_matters_most(found):
     assert found.set_index("importance_rank").feature[1] == "historical_streams"
 
 
+@of(lift.saved_model_explanation_job)
+def test_history_drives_the_outcomes_and_the_catalog_the_effect(found):
+    parts = dict(list(found.groupby("part")))
+
+    assert parts.keys() == {"treated_outcome", "control_outcome", "treated_effect", "control_effect"}
+    for name, rows in parts.items():
+        assert set(rows.source_column) == set(PRE_TREATMENT_FEATURES.names)
+        assert rows.importance.min() >= 0 and rows.importance.sum() == pytest.approx(1)
+        assert_ranked(rows, "importance_rank", "importance", "feature")
+        if name.endswith("outcome"):
+            assert rows.importance[rows.feature.str.startswith("hist")].sum() > 0.5
+    effect = parts["treated_effect"]
+    assert effect.importance[effect.source_column.isin(CATALOG_FEATURES.names)].sum() > 0.4
+
+
+@of(lift.feature_list_audit_job)
+def test_campaign_time_features_give_the_treatment_away(found, known):
+    areas = {}
+    for name, rows in found.groupby("feature_list"):
+        truth = known.true_ite_streams[rows.index]
+        areas[name] = np.divide(*ordered_pairs(rows.propensity, rows.t))
+        assert rank_correlation(rows.predicted_lift, truth) > 0.6
+        np.testing.assert_allclose(rows.tau_mae, (rows.predicted_lift - truth).abs().mean())
+
+    assert found.groupby("track_id").size().eq(2).all()
+    assert areas["pre_campaign"] < 0.8 and areas["full"] > 0.9
+
+
+@of(ranking.observed_lift_ranking_job)
+def test_observed_lift_ranks_tracks_by_an_effect_it_never_saw(found, known):
+    gap = (known.saves - found.mu_0).where(known.t == 1, (found.mu_1 - known.saves).where(known.t == 0))
+
+    np.testing.assert_allclose(found.observed_lift, gap.fillna(found.mu_1 - found.mu_0))
+    assert found.relevance.tolist() == (found.observed_lift > found.observed_lift.quantile(0.75)).tolist()
+    assert_ranked(found, "catalog_rank", "ranking_score", "track_id")
+    assert rank_correlation(found.ranking_score[found.is_test], known.true_ite_streams[found.is_test]) > 0.45
+
+
+@of(ranking.ranker_comparison)
+def test_every_ranker_improves_on_the_stored_lift(found):
+    precision = found.set_index("ranker").average_precision
+
+    assert found.track_count.nunique() == 1
+    assert precision.pop("predicted_lift") < precision.min() and len(precision) == 3
+
+
 @of(lift.prediction_attributions)
 def test_every_prediction_is_explained_in_full(found, campaigns):
     tracks = found.groupby("track_id")
@@ -137,7 +183,13 @@ def test_every_prediction_is_explained_in_full(found, campaigns):
     np.testing.assert_allclose(tracks.contribution.sum() + tracks.base_value.max(), tracks.prediction.max(), atol=1e-7)
 
 
-@of(ranking.pointwise_ranker, ranking.lambdamart_ranker, ranking.genre_grouped_ranker, ranking.ranking_training_job)
+@of(
+    ranking.pointwise_ranker,
+    ranking.lambdamart_ranker,
+    ranking.genre_grouped_ranker,
+    ranking.ranking_training_job,
+    ranking.observed_lift_ranking_job,
+)
 def test_rankers_order_held_out_tracks(found):
     held_out = found[found.is_test]
     lists = [rows for _, rows in held_out.groupby("genre", dropna=False)] if "genre" in found else [held_out]

@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, ordered_pairs
 from tracklift.models import rankers
 from tracklift.models.rankers import Ranker, fit_ranker, fit_rankers
 from tracklift.models.regressors import ModelSettings
+from tracklift.plans.ranking_training import compare_rankers
 
 SMALL = ModelSettings("boosted_trees", trees=3, depth=2, min_leaf_rows=5)
 
@@ -60,6 +61,38 @@ def test_shuffled_gradients_and_checkpoints_change_no_score(tracks, fitted, monk
     assert_same_rows(refitted.transform(tracks), fitted["lambdamart"].transform(tracks))
 
 
+def test_the_running_score_is_that_of_the_trees_so_far_and_nothing_stays_cached(spark, tracks, fitted, monkeypatch):
+    fit_step, seen = rankers._PairBooster._fit_step, []
+
+    def recording(self, stage, scored):
+        seen.append((scored, scored.selectExpr("track_id", "score AS ranking_score").toArrow()))
+        return fit_step(self, stage, scored)
+
+    monkeypatch.setattr(rankers._PairBooster, "_fit_step", recording)
+
+    fit_ranker(tracks, "pairwise", replace(SMALL, trees=SMALL.trees + 1))
+
+    assert_same_rows(seen[-1][1], fitted["pairwise"].transform(tracks).select("track_id", "ranking_score"))
+    assert not any(scored.storageLevel.useMemory for scored, _ in seen)
+
+
+def test_the_comparison_equals_brute_force_on_the_held_out_tracks(tracks):
+    examples = tracks.withColumn("is_test", F.crc32("track_id") % 3 == 0)
+    held_out = examples.where("is_test")
+    refitted = fit_rankers(examples.where("NOT is_test"), rankers.RANKERS, SMALL)
+    lists = {name: ranker.transform(held_out) for name, ranker in refitted.items()}
+    lists["predicted_lift"] = held_out.withColumn("ranking_score", F.col("predicted_lift_score"))
+
+    found = {row.ranker: row[1:] for row in compare_rankers(examples, SMALL).collect()}
+
+    assert found.keys() == lists.keys()
+    for name, scored in lists.items():
+        hits = scored.toPandas().sort_values(["ranking_score", "track_id"], ascending=[False, True]).relevance.values
+        discounts, precisions = 1 / np.log2(np.arange(2, 12)), hits.cumsum() / np.arange(1, len(hits) + 1)
+        figures = hits[:10] @ discounts / discounts.sum(), precisions[hits == 1].mean(), hits[:10].mean()
+        assert found[name] == pytest.approx((len(hits), hits.sum(), *figures))
+
+
 def test_a_loaded_ranker_scores_exactly_as_the_saved_one(spark, tracks, fitted, tmp_path):
     fitted["pairwise"].save(spark, str(tmp_path))
 

@@ -7,7 +7,7 @@ from dataclasses import fields, replace
 from pyspark.sql import SparkSession
 
 from tracklift.cli.common import Commands, read_input, show
-from tracklift.columns import SCORING_FEATURES, FeatureSet
+from tracklift.columns import CAMPAIGN_LABELS, FEATURE_LISTS, SCORING_FEATURES, FeatureSet
 from tracklift.models.artifacts import describe_model
 from tracklift.models.rankers import RANKER_SETTINGS, RANKERS
 from tracklift.models.regressors import ESTIMATORS, FULL_LIFT_SETTINGS, FULL_RANKER_SETTINGS, ModelSettings
@@ -17,10 +17,10 @@ from tracklift.operators.queues import QUEUE_LENGTH
 from tracklift.operators.splits import LIFT_TEST_SHARE
 from tracklift.operators.validation import DEFAULT_TOP_K
 from tracklift.plans import lift_training, ranking_training, scoring
-from tracklift.plans.end_to_end import run_promotion
+from tracklift.plans.end_to_end import refresh_queue, run_promotion
 from tracklift.plans.feature_etl import read_feature_tables
 from tracklift.sources import files
-from tracklift.sources.schemas import with_model_features
+from tracklift.sources.schemas import DOUBLE, TEXT, schema_of, with_model_features
 from tracklift.sources.scratch import materialize
 from tracklift.sources.tables import read_by_suffix
 
@@ -30,15 +30,26 @@ def register(commands: Commands) -> None:
     command.add_argument("--feature-dir", help="where the feature tables go; by default inside output_dir")
     command.add_argument("--reuse-features", action="store_true", help="start from feature tables written earlier")
     command.add_argument("--queue-length", type=int, default=QUEUE_LENGTH)
+    _add_feature_list_option(command)
     _add_training_options(command, learners=lift_training.CATALOG_LEARNERS, rankers=RANKERS)
 
+    command = commands.add(refresh, "raw_dir", "run_dir")
+    command.add_argument("--queue-length", type=int, default=QUEUE_LENGTH)
+    command.add_argument("--from-month", type=int, help="the lowest month_index of the history to use")
+
     command = commands.add(train_lift, "feature_dir", "output_dir")
+    _add_feature_list_option(command)
     _add_training_options(command, learners=lift_training.CATALOG_LEARNERS)
 
     command = commands.add(train_rankers, "feature_dir", "lift_scores_path", "output_dir")
-    command.add_argument("--truth", help="campaigns with the true effect; without them the predicted lift is the label")
+    command.add_argument("--truth", help="a table with track_id and the label; where none is, the lift stands in")
+    command.add_argument("--label", default=CAMPAIGN_LABELS.truth, help="the column whose top quarter is relevant")
     _add_training_options(command, rankers=RANKERS)
 
+    command = commands.add(rank_observed_lift, "campaigns_path", "output_dir")
+    command.add_argument("--outcome", default=CAMPAIGN_LABELS.outcome, help="the column whose lift is ranked by")
+    _add_training_options(command, learners=["t_learner"], rankers=["pairwise"])
+
     command = commands.add(train, "observations_path", "output_dir")
     command.add_argument("--categorical", nargs="*", default=SCORING_FEATURES.categorical, metavar="COLUMN")
     command.add_argument("--numeric", nargs="*", default=SCORING_FEATURES.numeric, metavar="COLUMN")
@@ -65,6 +76,7 @@ def run(spark: SparkSession, args: Namespace) -> None:
         reuse_features=args.reuse_features,
         learner=args.learner,
         ranker=args.ranker,
+        features=FEATURE_LISTS[args.feature_list],
         lift_settings=_lift_settings(args),
         ranker_settings=_ranker_settings(args),
         queue_length=args.queue_length,
@@ -72,18 +84,33 @@ def run(spark: SparkSession, args: Namespace) -> None:
     show({"row_counts": result.row_counts, **result.report})
 
 
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Renew the scores and the queue of a run from newer raw tables, with the models that it saved."""
+    changes = refresh_queue(spark, args.raw_dir, args.run_dir, args.queue_length, args.from_month)
+    show(dict(changes.groupBy("queue_change").count().collect()))
+
+
 def train_lift(spark: SparkSession, args: Namespace) -> None:
     """Train the lift models on written feature tables, and predict every track."""
     view = materialize(training_view(read_feature_tables(spark, args.feature_dir)))
-    lift_training.train_catalog_models(view, args.output_dir, args.learner, _lift_settings(args))
+    features = FEATURE_LISTS[args.feature_list]
+    lift_training.train_catalog_models(view, args.output_dir, args.learner, _lift_settings(args), features)
 
 
 def train_rankers(spark: SparkSession, args: Namespace) -> None:
     """Train the rankers on written feature tables and lift scores, and rank every track."""
-    truth = read_input(spark, args.truth, "campaigns") if args.truth else None
-    view = training_view(read_feature_tables(spark, args.feature_dir), truth)
+    view = training_view(read_feature_tables(spark, args.feature_dir))
+    if args.truth:
+        truth = read_by_suffix(spark, args.truth, schema_of(track_id=TEXT, **{args.label: DOUBLE}))
+        view = view.drop(args.label).join(truth, "track_id", "left")
     rows = with_lift(view, read_input(spark, args.lift_scores_path, "prior_lift_scores"))
-    ranking_training.train_rankers(rows, args.output_dir, args.ranker, _ranker_settings(args))
+    ranking_training.train_rankers(rows, args.output_dir, args.ranker, _ranker_settings(args), args.label)
+
+
+def rank_observed_lift(spark: SparkSession, args: Namespace) -> None:
+    """Rank the tracks of a campaign without true effects, by their observed lift in one outcome."""
+    campaigns, settings = read_input(spark, args.campaigns_path, "campaigns"), _lift_settings(args)
+    ranking_training.rank_by_observed_lift(campaigns, args.output_dir, args.outcome, settings, _ranker_settings(args))
 
 
 def train(spark: SparkSession, args: Namespace) -> None:
@@ -122,20 +149,30 @@ def rank(spark: SparkSession, args: Namespace) -> None:
     scoring.rank_file(spark, args.input_path, args.output_path, args.model_path, args.top_k, args.min_uplift).show(10)
 
 
+def _add_feature_list_option(command: ArgumentParser) -> None:
+    explanation = "full adds the campaign's own attributes and rates, which give the treatment away"
+    command.add_argument("--feature-list", choices=FEATURE_LISTS, default="pre_campaign", help=explanation)
+
+
 def _add_training_options(command: ArgumentParser, learners: Sequence[str] = (), rankers: Sequence[str] = ()) -> None:
     command.add_argument("--full-size", action="store_true", help="hundreds of deep trees instead of the quick default")
-    if learners:
+    if len(learners) > 1:
         command.add_argument("--learner", choices=learners, default="x_learner")
+    if len(rankers) > 1:
+        command.add_argument("--ranker", choices=rankers, default="pairwise")
+    if learners:
         _add_settings(command, "--")
     if rankers:
-        command.add_argument("--ranker", choices=rankers, default="pairwise")
         _add_settings(command, "--ranker-")
 
 
 def _add_settings(command: ArgumentParser, prefix: str) -> None:
     for setting in fields(ModelSettings):
-        choices = ESTIMATORS if setting.name == "estimator" else None
-        command.add_argument(prefix + setting.name.replace("_", "-"), type=setting.type, choices=choices)
+        option = prefix + setting.name.replace("_", "-")
+        if setting.type is bool:
+            command.add_argument(option, action=BooleanOptionalAction)
+        else:
+            command.add_argument(option, type=setting.type, choices=ESTIMATORS if setting.name == "estimator" else None)
 
 
 def _lift_settings(args: Namespace) -> ModelSettings:

@@ -15,7 +15,10 @@ _SCORED_INPUTS = ("campaigns_path", "lift_scores_path", "ranking_scores_path")
 
 def register(commands: Commands) -> None:
     commands.add(queue, *_SCORED_INPUTS, "output_dir").add_argument("--length", type=int, default=QUEUE_LENGTH)
-    commands.add(evaluate, *_SCORED_INPUTS, "output_dir")
+    command = commands.add(budget, "campaigns_path", "lift_scores_path", "output_dir")
+    command.add_argument("--usd", type=float, help="the budget; by default what the promoted campaigns cost")
+    command = commands.add(evaluate, *_SCORED_INPUTS, "output_dir")
+    command.add_argument("--model", help="a saved lift model whose feature importance goes into the report")
     command = commands.add(analyze)
     command.add_argument("analysis", choices=sorted(queries.available()), metavar="analysis", help="one of %(choices)s")
     command.add_argument("data_dir")
@@ -27,10 +30,18 @@ def queue(spark: SparkSession, args: Namespace) -> None:
     reporting.write_queue(reporting.fully_scored(*_campaigns_and_scores(spark, args)), args.output_dir, args.length)
 
 
+def budget(spark: SparkSession, args: Namespace) -> None:
+    """Write the tracks that a fixed budget pays for, most extra streams per dollar first."""
+    campaigns = read_input(spark, args.campaigns_path, "campaigns")
+    lift_scores = read_input(spark, args.lift_scores_path, "prior_lift_scores")
+    reporting.write_budget_plan(campaigns, lift_scores, args.output_dir, args.usd)
+
+
 def evaluate(spark: SparkSession, args: Namespace) -> None:
     """Write the evaluation report, the dashboard's tables and an analyst's summary for stored scores."""
     campaigns, *scores = _campaigns_and_scores(spark, args)
-    report = evaluation.write_evaluation(score_frame(campaigns, *scores), f"{args.output_dir}/evaluation")
+    frame = score_frame(campaigns, *scores)
+    report = evaluation.write_evaluation(frame, f"{args.output_dir}/evaluation", model_path=args.model)
     scored = reporting.fully_scored(campaigns, *scores)
     reporting.write_dashboard(scored, report, f"{args.output_dir}/dashboard")
     reporting.write_analysis(campaigns, scored, report, f"{args.output_dir}/analysis")

@@ -104,6 +104,8 @@ ALL_VIEW_FEATURES = FeatureSet(
     ),
 )
 
+FEATURE_LISTS = {"pre_campaign": PRE_TREATMENT_FEATURES, "full": ALL_VIEW_FEATURES}
+
 # Inputs of the model that scores candidates and requests.
 SCORING_FEATURES = FeatureSet(
     categorical=("genre", "artist_tier", "release_recency_bucket", "playlist_inclusion"),

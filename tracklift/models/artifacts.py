@@ -4,18 +4,23 @@ The description is written last and names every model's id, so a save that stopp
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, fields
 from functools import partial
 
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.regression import GBTRegressionModel, GeneralizedLinearRegressionModel, RandomForestRegressionModel
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GeneralizedLinearRegressionModel,
+    LinearRegressionModel,
+    RandomForestRegressionModel,
+)
 from pyspark.sql import SparkSession
 
 from tracklift import __version__
 from tracklift.execution import run_together
 from tracklift.models.encoding import VectorEncoder
-from tracklift.models.regressors import ModelSettings
+from tracklift.models.regressors import ModelSettings, Regressor
 from tracklift.sources import files
 
 _MODEL_TYPES = {
@@ -23,6 +28,7 @@ _MODEL_TYPES = {
     for model_type in (
         GBTRegressionModel,
         GeneralizedLinearRegressionModel,
+        LinearRegressionModel,
         LogisticRegressionModel,
         RandomForestRegressionModel,
     )
@@ -41,6 +47,7 @@ class Artifact:
     encoder: VectorEncoder
     settings: ModelSettings
     parts: Mapping[str, Sequence[Model]]
+    linear_gains: Mapping[str, Sequence[float]] = field(default_factory=dict)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Artifact":
@@ -57,13 +64,19 @@ class Artifact:
             return run_together(spark, *(partial(load_stage, part, position, stage) for position, stage in stages))
 
         parts = run_together(spark, *(partial(load_part, part) for part in description["parts"]))
+        # A setting that an earlier version saved and this one lacks has done its work in training.
+        known = description["settings"].keys() & {setting.name for setting in fields(ModelSettings)}
         return cls(
             description["kind"],
             VectorEncoder.from_document(description["encoding"]),
-            ModelSettings(**description["settings"]),
+            ModelSettings(**{name: description["settings"][name] for name in known}),
             dict(zip(description["parts"], parts)),
+            description.get("linear_gains", {}),
         )
 
+    def regressor(self, part: str) -> Regressor:
+        return Regressor(tuple(self.parts[part]), tuple(self.linear_gains.get(part, ())))
+
     def save(self, spark: SparkSession, path: str) -> None:
         saves = [
             partial(stage.write().session(spark).overwrite().save, f"{path}/{part}/{position}")
@@ -81,6 +94,7 @@ class Artifact:
                 part: [{"type": type(stage).__name__, "id": stage.uid} for stage in stages]
                 for part, stages in self.parts.items()
             },
+            "linear_gains": self.linear_gains,
         }
         files.write_json(spark, f"{path}/model.json", description)
 

@@ -4,7 +4,6 @@ Text compares exactly, and a null or unseen value sets no indicator. Numbers are
 deviations from the training mean, which also stands in for missing ones.
 """
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import groupby
@@ -23,14 +22,15 @@ from tracklift.operators.scaling import Scale, fit_scales
 from tracklift.sources import files
 from tracklift.sources.tables import require_columns, write_table
 
-log = logging.getLogger(__name__)
-
 # The column that holds a row's feature vector while a model works on it.
 FEATURES = "_features"
 
 # Up to this many indicators go into a dense vector; more go into a sparse one.
 MAX_DENSE_INDICATORS = 64
 
+# A model holds the name and a weight of every indicator. More than this many are ids rather than categories.
+MAX_INDICATORS = 1 << 22
+
 # Standardized values are kept within this many deviations, so that no input can make a prediction overflow.
 _MAX_DEVIATIONS = 1e12
 
@@ -45,7 +45,7 @@ class TableEncoding:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: FeatureSet) -> "TableEncoding":
-        indicators = _count_indicators(rows, features.categorical).select("feature")
+        indicators = _distinct_indicators(rows, features.categorical)
         return cls(features.categorical, indicators, fit_scales(rows, features.numeric, population=True))
 
     @classmethod
@@ -87,20 +87,20 @@ class VectorEncoder:
     clamp: bool
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: FeatureSet, max_categories: int, clamp: bool = True) -> "VectorEncoder":
-        """A model has a fixed width, so only the ``max_categories`` most frequent values get an indicator."""
+    def fit(cls, rows: DataFrame, features: FeatureSet, clamp: bool = False) -> "VectorEncoder":
+        """Every text value of ``rows`` gets an indicator. If no model could hold them all, that is an error."""
         if not features.names:
             raise ValueError("There are no features to train on")
         numbers = rows.select(named({name: finite(name) for name in features.numeric}))
-        frequent = _count_indicators(rows, features.categorical).orderBy(F.desc("count"), "feature")
+        distinct = _distinct_indicators(rows, features.categorical).limit(MAX_INDICATORS + 1)
         scales, found = run_together(
             rows.sparkSession,
             lambda: fit_scales(numbers, features.numeric, population=True),
-            lambda: frequent.take(max_categories + 1) if features.categorical else [],
+            lambda: distinct.toArrow()["feature"].to_pylist() if features.categorical else [],
         )
-        if len(found) > max_categories:
-            log.warning("More than %d text values; the rarer ones count as unseen", max_categories)
-        return cls(features.categorical, tuple(sorted(row.feature for row in found[:max_categories])), scales, clamp)
+        if len(found) > MAX_INDICATORS:
+            raise ValueError(f"{', '.join(features.categorical)} have over {MAX_INDICATORS} values, too many to encode")
+        return cls(features.categorical, tuple(sorted(found)), scales, clamp)
 
     @classmethod
     def from_document(cls, document: dict[str, Any]) -> "VectorEncoder":
@@ -159,6 +159,11 @@ def with_features(rows: DataFrame, vector: Column, width: int) -> DataFrame:
     return rows.withColumn(FEATURES, vector).withMetadata(FEATURES, _of_width(width))
 
 
+def width_of(encoded: DataFrame) -> int:
+    """The width that ``with_features`` stated."""
+    return encoded.schema[FEATURES].metadata["ml_attr"]["num_attrs"]
+
+
 def assemble(rows: DataFrame, widths: Mapping[str, int]) -> DataFrame:
     """Set ``FEATURES`` to the concatenation of vector and integer columns, given with their ``widths``."""
     parts = [name for name, width in widths.items() if width]
@@ -192,8 +197,8 @@ def _column_of(indicator: str) -> str:
     return indicator.partition("=")[0]
 
 
-def _count_indicators(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.select(F.explode(_indicator_names(columns)).alias("feature")).dropna().groupBy("feature").count()
+def _distinct_indicators(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select(F.explode(_indicator_names(columns)).alias("feature")).dropna().distinct()
 
 
 def _scales_from(document: dict[str, Any]) -> dict[str, Scale]:

@@ -1,6 +1,7 @@
 """What drives an outcome model: overall, and for each single prediction."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,39 +10,47 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tracklift.execution import run_together
 from tracklift.functions.numeric import safe_rate
-from tracklift.models.encoding import FEATURES
+from tracklift.models.encoding import FEATURES, VectorEncoder
 from tracklift.models.outcome import OutcomeModel
+from tracklift.models.regressors import Regressor
 from tracklift.models.shapley import AdditiveModel, Leaf, Turn
 from tracklift.models.spark_ml import TreeEnsemble, prediction_weights, read_nodes
-from tracklift.operators.ordering import top_rows
 from tracklift.sources.tables import small_table
 
+# What reports call the parts of a lift model.
+PART_NAMES = {
+    "treated": "treated_outcome",
+    "control": "control_outcome",
+    "pooled": "pooled_outcome",
+    "marginal": "marginal_outcome",
+}
 
-def has_only_trees(model: OutcomeModel) -> bool:
-    return all(isinstance(stage, TreeEnsemble) for stage in model.regressor.stages)
 
+def error_shares(spark: SparkSession, encoder: VectorEncoder, parts: Mapping[str, Regressor]) -> DataFrame:
+    """For each ``part`` and encoded ``feature``: its share of the squared error that the part removed in training.
 
-def split_importance(spark: SparkSession, model: OutcomeModel) -> DataFrame:
-    """Each encoded ``feature``'s share, as ``importance``, of the squared error that the model's splits remove."""
-    if not has_only_trees(model):
-        raise ValueError("Splits would miss what the linear stage explains; use attribution_summary")
-    removed = np.zeros(len(model.encoder.slots))
-    for stage in model.regressor.stages:
-        for weight, nodes in zip(stage.treeWeights, read_nodes(spark, stage)):
-            # A shrunk tree was fitted to twice the residual and is applied only in part.
-            realized = 1.0 if weight == 1 else weight * (1 - weight)
-            for node in nodes.values():
-                if node.left >= 0:
-                    removed[node.slot] += realized * node.gain * node.rows
-    shares = removed / (removed.sum() or 1.0)
-    records = [{"feature": name, "importance": share} for name, share in zip(model.encoder.slots, shares)]
-    return small_table(spark, records, "feature STRING, importance DOUBLE")
-
-
-def most_important(importance: DataFrame, count: int) -> DataFrame:
-    ranked = top_rows(importance, "importance", count, "importance_rank", ties=["feature"])
-    return ranked.select(F.col("importance_rank").cast("int"), "feature", "importance")
+    The other columns are ``source_column``, ``importance`` and ``importance_rank``. No rows are read, so this works
+    on a loaded model. A part that removed nothing has only zeros.
+    """
+    removed = run_together(spark, *(partial(_removed_error, spark, encoder, part) for part in parts.values()))
+    records = []
+    for name, errors in zip(parts, removed):
+        shares = (errors / (errors.sum() or 1.0)).round(12).tolist()
+        ranked = sorted(zip(shares, encoder.slots, encoder.slot_columns), key=lambda slot: (-slot[0], slot[1]))
+        records += [
+            {
+                "part": PART_NAMES.get(name, name),
+                "feature": feature,
+                "source_column": column,
+                "importance": share,
+                "importance_rank": rank,
+            }
+            for rank, (share, feature, column) in enumerate(ranked, 1)
+        ]
+    schema = "part STRING, feature STRING, source_column STRING, importance DOUBLE, importance_rank INT"
+    return small_table(spark, records, schema)
 
 
 def attributions(model: OutcomeModel, rows: DataFrame, key: str = "track_id") -> DataFrame:
@@ -87,6 +96,25 @@ def attribution_summary(explained: DataFrame) -> DataFrame:
     )
 
 
+def _removed_error(spark: SparkSession, encoder: VectorEncoder, regressor: Regressor) -> np.ndarray:
+    """Per slot of the encoder. The S-learner has each a second time, multiplied by the treatment; both count."""
+    width = len(encoder.slots)
+    removed = np.zeros(2 * width + 1)
+    removed[: len(regressor.linear_gains)] = regressor.linear_gains
+    for stage in regressor.stages:
+        if not isinstance(stage, TreeEnsemble):
+            if not regressor.linear_gains:
+                raise ValueError("The model was saved without the figures of its linear stage; train it again")
+            continue
+        for weight, nodes in zip(stage.treeWeights, read_nodes(spark, stage)):
+            # A shrunk tree was fitted to twice the residual and is applied only in part.
+            realized = 1.0 if weight == 1 else weight * (1 - weight)
+            for node in nodes.values():
+                if node.left >= 0:
+                    removed[node.slot] += realized * node.gain * node.rows
+    return removed[:width] + removed[width + 1 :]
+
+
 def _as_additive(model: OutcomeModel, encoded: DataFrame) -> AdditiveModel:
     encoder = model.encoder
     width = len(encoder.slots)

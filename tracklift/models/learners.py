@@ -18,12 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklift.columns import CAMPAIGN_LABELS, FeatureSet, Labels
-from tracklift.execution import in_background, run_together
+from tracklift.execution import cached, in_background, run_together
 from tracklift.functions.arms import MIN_ARM_ROWS, blended_effect, is_usable, residual_effect
 from tracklift.functions.numeric import finite
 from tracklift.models.artifacts import Artifact
 from tracklift.models.encoding import FEATURES, VectorEncoder, assemble
-from tracklift.models.outcome import OutcomeModel
 from tracklift.models.propensity import WEIGHTING_TOLERANCE, Propensity, fit_propensity
 from tracklift.models.regressors import ModelSettings, Regressor, fit_regressor
 from tracklift.models.training_data import encoded_for_training
@@ -33,8 +32,8 @@ log = logging.getLogger(__name__)
 
 Part = Regressor | Propensity
 
-# Effects are smoother and noisier than outcomes, so their models get half the trees and at most this depth.
-MAX_EFFECT_DEPTH = 6
+# The R-learner's targets are very noisy, so its effect model alone gets half the trees and at most this depth.
+MAX_RESIDUAL_EFFECT_DEPTH = 6
 
 _TRAINING_LABELS = replace(CAMPAIGN_LABELS, treatment="treatment", outcome="outcome")
 
@@ -62,20 +61,20 @@ class LiftModel(Model):
         saved = Artifact.load(spark, path)
         require_learner(saved.kind)
         parts = {
-            name: (Propensity if name == "propensity" else Regressor)(tuple(stages))
+            name: Propensity(tuple(stages)) if name == "propensity" else saved.regressor(name)
             for name, stages in saved.parts.items()
         }
         return LEARNERS[saved.kind](saved.encoder, saved.settings, parts)
 
     def save(self, spark: SparkSession, path: str) -> None:
         stages = {name: part.stages for name, part in self.parts.items()}
-        Artifact(self.learner, self.encoder, self.settings, stages).save(spark, path)
+        gains = {name: part.linear_gains for name, part in self.regressors.items()}
+        Artifact(self.learner, self.encoder, self.settings, stages, gains).save(spark, path)
 
-    def promoted_arm_model(self) -> OutcomeModel:
-        """The outcome model of the promoted arm, which T- and X-learners have."""
-        if "treated" not in self.parts:
-            raise ValueError(f"The {self.learner} has no outcome model of the promoted arm")
-        return OutcomeModel(self.encoder, self.parts["treated"])
+    @property
+    def regressors(self) -> dict[str, Regressor]:
+        """The parts that predict an outcome or an effect."""
+        return {name: part for name, part in self.parts.items() if isinstance(part, Regressor)}
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self._predict(self.encoder.transform(dataset)).drop(FEATURES)
@@ -183,7 +182,7 @@ def fit_learners(
     (control_rows, treated_rows), encoder = run_together(
         spark,
         examples.selectExpr("count_if(treatment = 0)", "count_if(treatment = 1)").first,
-        lambda: VectorEncoder.fit(examples, features.allowed_in(rows.columns), settings.max_categories),
+        lambda: VectorEncoder.fit(examples, features.allowed_in(rows.columns), settings.clamp_to_training),
     )
     if min(control_rows, treated_rows) < MIN_ARM_ROWS:
         raise ValueError(
@@ -234,11 +233,6 @@ class _PartTrainer:
             "residual_effect": self.effect_from_residuals,
         }
 
-    @property
-    def effect_settings(self) -> ModelSettings:
-        trees, depth = max(self.settings.trees // 2, 1), min(self.settings.depth, MAX_EFFECT_DEPTH)
-        return replace(self.settings, trees=trees, depth=depth)
-
     def arm(self, treatment: int) -> DataFrame:
         return self.encoded.where(F.col("treatment") == treatment)
 
@@ -250,13 +244,16 @@ class _PartTrainer:
 
     def imputed_effect(self, treatment: int, other_arm: str, effect: Column) -> Regressor:
         rows = _predict_outcome(self.started[other_arm].result(), self.arm(treatment), "counterfactual")
-        return fit_regressor(rows, effect, self.effect_settings)
+        # Boosting reads its labels several times, and each reading would run the other arm's model.
+        with cached(rows.select(FEATURES, effect.alias("effect"))) as imputed:
+            return fit_regressor(imputed, F.col("effect"), self.settings)
 
     def effect_from_residuals(self) -> Regressor:
         rows = self.started["marginal"].result().predict(self.encoded, "expected")
         rows = self.started["propensity"].result().predict(rows, "propensity")
         effect, weight = residual_effect(_TRAINING_LABELS, "expected", "propensity")
-        return fit_regressor(rows, effect, self.effect_settings, weight)
+        trees, depth = max(self.settings.trees // 2, 1), min(self.settings.depth, MAX_RESIDUAL_EFFECT_DEPTH)
+        return fit_regressor(rows, effect, replace(self.settings, trees=trees, depth=depth), weight)
 
 
 def _predict_outcome(regressor: Regressor, encoded: DataFrame, output: str) -> DataFrame:

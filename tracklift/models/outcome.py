@@ -27,7 +27,7 @@ class OutcomeModel:
         row_count, encoder = run_together(
             rows.sparkSession,
             examples.count,
-            lambda: VectorEncoder.fit(examples, features.allowed_in(rows.columns), settings.max_categories),
+            lambda: VectorEncoder.fit(examples, features.allowed_in(rows.columns), settings.clamp_to_training),
         )
         if not row_count:
             raise ValueError(f"No row has a value of {outcome} to train on")

@@ -19,9 +19,6 @@ MAX_ITERATIONS = 1000
 WEIGHTING_TOLERANCE = 1e-4
 REPORTING_TOLERANCE = 1e-12
 
-# A linear model over sparse vectors can afford far more indicators than trees can.
-MAX_CATEGORIES = 1 << 18
-
 
 @dataclass(frozen=True)
 class Propensity:
@@ -58,7 +55,7 @@ def with_propensity(rows: DataFrame, features: FeatureSet, treatment: str) -> Da
     arm_sizes, encoder = run_together(
         rows.sparkSession,
         lambda: dict(assigned.groupBy(treatment).count().collect()),
-        lambda: VectorEncoder.fit(assigned, features.allowed_in(rows.columns), MAX_CATEGORIES, clamp=False),
+        lambda: VectorEncoder.fit(assigned, features.allowed_in(rows.columns)),
     )
     if len(arm_sizes) < 2:
         return rows.withColumn("promotion_propensity", F.lit(None).cast("double"))

@@ -37,8 +37,8 @@ RANKER_SETTINGS = ModelSettings(trees=4)
 # A list has at most two gradient rows per score level. Up to this many rows in all are broadcast.
 MAX_BROADCAST_GRADIENTS = 1_000_000
 
-# After this many trees the scores so far are checkpointed, rather than recomputed for every further tree.
-TREES_PER_CHECKPOINT = 25
+# Each round's scores are cached on top of the last round's. After this many, a checkpoint cuts that lineage.
+TREES_PER_CHECKPOINT = 10
 
 _TRAINING_COLUMNS = ("track_id", "list_name", "relevance")
 
@@ -56,7 +56,7 @@ class Ranker:
     def load(cls, spark: SparkSession, path: str) -> "Ranker":
         saved = Artifact.load(spark, path)
         require_ranker(saved.kind)
-        return cls(saved.kind, saved.encoder, saved.settings, Regressor(tuple(saved.parts["score"])))
+        return cls(saved.kind, saved.encoder, saved.settings, saved.regressor("score"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         Artifact(self.kind, self.encoder, self.settings, {"score": self.regressor.stages}).save(spark, path)
@@ -95,7 +95,7 @@ def fit_rankers(
     (row_count, list_count, mixed_lists), encoder = run_together(
         spark,
         lists.selectExpr("coalesce(sum(size), 0)", "count(*)", "count_if(relevant > 0 AND relevant < size)").first,
-        lambda: VectorEncoder.fit(rows, RANKING_FEATURES.allowed_in(rows.columns), settings.max_categories),
+        lambda: VectorEncoder.fit(rows, RANKING_FEATURES.allowed_in(rows.columns), settings.clamp_to_training),
     )
 
     with encoded_for_training(rows, row_count, encoder, _TRAINING_COLUMNS) as encoded:
@@ -131,17 +131,20 @@ class _PairBooster:
         return Regressor(tuple(stages))
 
     def _fit_trees(self, scored: DataFrame) -> Model:
-        spark, rate = scored.sparkSession, self.settings.learning_rate
-        settled, settled_trees = scored, 0
-        trees = [self._fit_step("tree", scored)]
-        while len(trees) < self.settings.trees:
-            recent = Regressor((as_ensemble(spark, trees[settled_trees:], rate),))
-            scored = recent.predict(settled, "gain").withColumn("score", F.col("score") + F.col("gain")).drop("gain")
-            if len(trees) - settled_trees == TREES_PER_CHECKPOINT:
-                settled = scored = scored.checkpoint()
-                settled_trees = len(trees)
-            trees.append(self._fit_step("tree", scored))
-        return as_ensemble(spark, trees, rate)
+        """The rows keep a running score, to which each round adds its own tree, once."""
+        rate, trees = self.settings.learning_rate, []
+        previous = stored = scored
+        try:
+            for number in range(self.settings.trees):
+                previous, stored = stored, scored.persist() if number % TREES_PER_CHECKPOINT else scored.checkpoint()
+                trees.append(self._fit_step("tree", stored))
+                previous.unpersist()
+                stepped = Regressor((trees[-1],)).predict(stored, "step")
+                scored = stepped.withColumn("score", F.col("score") + rate * F.col("step")).drop("step")
+        finally:
+            stored.unpersist()
+            previous.unpersist()
+        return as_ensemble(scored.sparkSession, trees, rate)
 
     def _fit_step(self, stage: str, scored: DataFrame) -> Model:
         cell = ["list_name", "level", "relevance"]
@@ -159,10 +162,13 @@ class _PairBooster:
             )
             .where("weight > 0")
         )
-        if 2 * LEVEL_COUNT * self.list_count <= MAX_BROADCAST_GRADIENTS:
+        step_count = min(2 * LEVEL_COUNT * self.list_count, self.row_count)
+        if step_count > MAX_BROADCAST_GRADIENTS:
+            steps = materialize(steps)
+            step_count = steps.count()
+        if step_count <= MAX_BROADCAST_GRADIENTS:
             targets = placed.join(F.broadcast(steps), cell)
         else:
-            # Once they are stored, Spark broadcasts them if they really are few, and otherwise splits hot cells.
-            targets = in_key_order(placed.join(materialize(steps), cell), self.row_count)
+            targets = in_key_order(placed.join(steps, cell), self.row_count)
         with cached(targets.select(FEATURES, "label", "weight")) as examples:
             return fit_stage(examples, stage, self.settings)

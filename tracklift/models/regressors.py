@@ -2,17 +2,21 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
     GeneralizedLinearRegression,
+    LinearRegression,
     RandomForestRegressor,
 )
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklift.models.encoding import FEATURES
+from tracklift.execution import in_background
+from tracklift.models.encoding import FEATURES, width_of
 from tracklift.models.spark_ml import without_summary
 
 # Each base estimator is a chain of stages, every stage fitted to what the ones before it left unexplained.
@@ -26,6 +30,9 @@ ESTIMATORS = {
 # Just enough of a penalty to make collinear features, such as a full set of indicators, solvable.
 _RIDGE = 1e-3
 
+# Up to this width a linear stage is solved in one pass, with a matrix of the width squared. Beyond, it iterates.
+MAX_ONE_PASS_WIDTH = 1024
+
 _COLUMNS = {"featuresCol": FEATURES, "labelCol": "label", "weightCol": "weight", "predictionCol": "_prediction"}
 
 
@@ -35,6 +42,10 @@ class ModelSettings:
 
     Every level of every tree is a pass over the training rows. The default lets one linear pass explain the broad
     trend, so that a few trees are enough for the rest.
+
+    Two guards for scoring are off unless asked for, and are saved with the model. ``clamp_to_training`` holds each
+    number within the range seen in training, so that a linear stage does not extrapolate. ``mask_invalid`` treats a
+    candidate's number as unknown if it lies outside its valid range.
     """
 
     estimator: str = "linear_boosted_trees"
@@ -43,8 +54,9 @@ class ModelSettings:
     learning_rate: float = 0.4
     min_leaf_rows: int = 20
     bins: int = 64
-    max_categories: int = 256
     seed: int = 42
+    clamp_to_training: bool = False
+    mask_invalid: bool = False
 
     def __post_init__(self):
         if self.estimator not in ESTIMATORS:
@@ -67,6 +79,9 @@ class Regressor:
 
     stages: tuple[Model, ...] = ()
 
+    # The squared error that a linear stage removed with each feature. Trees keep this figure in their own nodes.
+    linear_gains: tuple[float, ...] = ()
+
     def predict(self, encoded: DataFrame, output: str) -> DataFrame:
         rows, total = encoded, F.col("_prediction")
         for stage in self.stages:
@@ -80,12 +95,14 @@ def fit_stage(examples: DataFrame, stage: str, settings: ModelSettings) -> Model
     if stage != "linear":
         # The last bits of a computed label vary from run to run, and would decide between equally good splits.
         examples = examples.withColumns({name: F.col(name).cast("float") for name in ("label", "weight")})
-    return without_summary(examples.sparkSession, _estimator(stage, settings).fit(examples))
+    return without_summary(examples.sparkSession, _estimator(stage, settings, width_of(examples)).fit(examples))
 
 
-def _estimator(stage: str, settings: ModelSettings) -> Estimator:
-    if stage == "linear":
+def _estimator(stage: str, settings: ModelSettings, width: int) -> Estimator:
+    if stage == "linear" and width <= MAX_ONE_PASS_WIDTH:
         return GeneralizedLinearRegression(regParam=_RIDGE, **_COLUMNS)
+    if stage == "linear":
+        return LinearRegression(regParam=_RIDGE, solver="l-bfgs", maxIter=1000, tol=1e-9, **_COLUMNS)
     shape = {
         "maxDepth": settings.depth,
         "minInstancesPerNode": settings.min_leaf_rows,
@@ -106,10 +123,32 @@ def fit_regressor(
 ) -> Regressor:
     """Fit the estimator that ``settings`` names to ``label``, by weighted least squares."""
     weight = F.lit(1.0) if weight is None else weight
-    remaining = encoded.select(FEATURES, label.cast("double").alias("label"), weight.alias("weight"))
-    stages = []
-    for stage in ESTIMATORS[settings.estimator]:
-        if stages:
+    examples = encoded.select(FEATURES, label.cast("double").alias("label"), weight.alias("weight"))
+    first, *later = ESTIMATORS[settings.estimator]
+    with in_background(encoded.sparkSession) as submit:
+        products = submit(_centred_products, examples) if first == "linear" else None
+        stages, remaining = [fit_stage(examples, first, settings)], examples
+        for stage in later:
             remaining = stages[-1].transform(remaining).selectExpr(FEATURES, "label - _prediction AS label", "weight")
-        stages.append(fit_stage(remaining, stage, settings))
-    return Regressor(tuple(stages))
+            stages.append(fit_stage(remaining, stage, settings))
+    return Regressor(tuple(stages), _linear_gains(stages[0], products.result()) if products else ())
+
+
+def _centred_products(examples: DataFrame) -> np.ndarray:
+    """For each feature, the weighted sum of its products with the label's deviation from the mean."""
+    label, weight = F.col("label"), F.col("weight")
+    # Spark sums vectors only under positive weights, so the label's two signs are summed apart.
+    factors = (F.lit(1.0), 1 + F.greatest(label, F.lit(0.0)), 1 + F.greatest(-label, F.lit(0.0)))
+    sums = [Summarizer.sum(F.col(FEATURES), weight * factor) for factor in factors]
+    plain, above, below, mean = examples.agg(*sums, F.sum(weight * label) / F.sum(weight)).first()
+    return above.toArray() - below.toArray() - mean * plain.toArray()
+
+
+def _linear_gains(linear: Model, products: np.ndarray) -> tuple[float, ...]:
+    """Share out the squared error that a least-squares fit removes, by coefficient times covariance (Pratt, 1987).
+
+    A feature that only corrects for another has a negative term. It gets nothing, and the others share the total.
+    """
+    terms = linear.coefficients.toArray() * products
+    positive = np.maximum(terms, 0)
+    return tuple((positive * max(terms.sum(), 0) / (positive.sum() or 1.0)).tolist())

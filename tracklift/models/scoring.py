@@ -16,11 +16,12 @@ REPORT_NAMES = {"mu_1": "engagement_if_promoted", "mu_0": "engagement_if_not_pro
 def score_records(model: LiftModel, rows: DataFrame) -> DataFrame:
     """Replace the model's features in ``rows`` with ``mu_1``, ``mu_0``, ``tau`` and ``promotion_propensity``.
 
-    Every row is scored: missing, unseen and out-of-range values count as unknown. Neither outcome is negative.
-    The propensity is null for learners that do not estimate one.
+    Every row is scored: missing and unseen values count as unknown, and so do those out of range if the model was
+    saved with ``mask_invalid``. Neither outcome is negative. The propensity is null for learners without one.
     """
     require_columns(rows, ["track_id", *model.encoder.columns], "the candidates")
-    records = with_counterfactuals(model.transform(mask_invalid_values(rows)), "mu_0", "ite")
+    inputs = mask_invalid_values(rows) if model.settings.mask_invalid else rows
+    records = with_counterfactuals(model.transform(inputs), "mu_0", "ite")
     propensity = F.col("propensity") if "propensity" in model.parts else constant(None)
     kept = [name for name in rows.columns if name not in model.encoder.columns]
     return records.select(*kept, *REPORT_NAMES, propensity.alias("promotion_propensity"))

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from tracklift.execution import cached, partitions_for
+from tracklift.execution import cached
 from tracklift.models.encoding import FEATURES, VectorEncoder
 from tracklift.sources.scratch import enable_checkpoints
 
@@ -13,14 +13,18 @@ from tracklift.sources.scratch import enable_checkpoints
 MIN_PARTITION_ROWS = 8_000
 MAX_PARTITION_ROWS = 1_000_000
 
+# Partitions stay at the least size until there are this many, and then grow to the greatest.
+USUAL_PARTITIONS = 256
+
 
 def in_key_order(rows: DataFrame, row_count: int, first: Sequence[str] = ()) -> DataFrame:
     """Spread ``rows`` by ``track_id``, and sort each partition by the columns ``first`` and then by that key.
 
     Trees pick their candidate thresholds from a sample by position, so a fixed layout is what makes a model
-    independent of the order and partitioning of its input.
+    independent of the order and partitioning of its input. It follows from the row count alone, so that the same
+    rows give the same model on any machine or cluster.
     """
-    partitions = partitions_for(rows.sparkSession, row_count, MIN_PARTITION_ROWS, MAX_PARTITION_ROWS)
+    partitions = max(min(row_count // MIN_PARTITION_ROWS, USUAL_PARTITIONS), row_count // MAX_PARTITION_ROWS + 1)
     return rows.repartition(partitions, "track_id").sortWithinPartitions(*first, "track_id")
 
 

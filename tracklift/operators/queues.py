@@ -31,6 +31,13 @@ def promotion_queue(scored: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
     return top_rows(scored, score, length, "promotion_rank")
 
 
+def queue_change(previous_rank: str, rank: str, length: int = QUEUE_LENGTH) -> Column:
+    """Whether a track ``entered``, ``left``, ``stayed`` in or is ``outside`` a queue. A null rank is outside."""
+    was_in, is_in = (F.col(name) <= length for name in (previous_rank, rank))
+    change = F.when(was_in & is_in, "stayed").when(is_in, "entered").when(was_in, "left").otherwise("outside")
+    return change.alias("queue_change")
+
+
 def business_impact(
     scored: DataFrame,
     score: str = "predicted_lift_score",

@@ -5,28 +5,37 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklift.columns import CAMPAIGN_LABELS, PRE_TREATMENT_FEATURES, RANKING_FEATURES
-from tracklift.execution import in_background, logged
-from tracklift.models.learners import require_learner
-from tracklift.models.rankers import RANKER_SETTINGS, require_ranker
+from tracklift.columns import CAMPAIGN_LABELS, PRE_TREATMENT_FEATURES, RANKING_FEATURES, FeatureSet
+from tracklift.execution import in_background, logged, run_together
+from tracklift.models.artifacts import MissingModelError
+from tracklift.models.learners import LiftModel, require_learner
+from tracklift.models.rankers import RANKER_SETTINGS, Ranker, require_ranker
 from tracklift.models.regressors import ModelSettings
 from tracklift.operators.approaches import with_approach_scores, with_lift
-from tracklift.operators.features import training_view
-from tracklift.operators.queues import QUEUE_LENGTH, require_slots
+from tracklift.operators.features import training_view, training_view_from_raw
+from tracklift.operators.ordering import with_rank
+from tracklift.operators.queues import QUEUE_LENGTH, queue_change, require_slots
 from tracklift.plans.evaluation import Report, write_evaluation
-from tracklift.plans.explanation import TOP_FEATURES_FILE, write_feature_importance
+from tracklift.plans.explanation import report_sections, write_feature_importance
 from tracklift.plans.feature_etl import read_feature_tables, run_feature_etl
-from tracklift.plans.lift_training import CATALOG_LEARNERS, train_catalog_models
-from tracklift.plans.ranking_training import train_rankers
+from tracklift.plans.lift_training import CATALOG_LEARNERS, TRAINING_MANIFEST, ite_predictions, train_catalog_models
+from tracklift.plans.ranking_training import RANKING_MANIFEST, train_rankers
 from tracklift.plans.reporting import EXTRACT_ROWS, SHOWN_CAMPAIGN_COLUMNS, write_dashboard, write_queue
 from tracklift.sources import files
 from tracklift.sources.schemas import RAW_TABLES
 from tracklift.sources.scratch import materialize
-from tracklift.sources.tables import available_columns, read_tables
+from tracklift.sources.tables import available_columns, read_tables, table_path, write_table
 
 # What the stages after the lift models need of the training view.
 _RANKED_COLUMNS = ("track_id", *SHOWN_CAMPAIGN_COLUMNS, *CAMPAIGN_LABELS.names, *RANKING_FEATURES.names)
 
+# What a refresh compares, and what it calls the earlier run's value.
+_PREVIOUS_NAMES = {
+    "predicted_lift_score": "previous_lift",
+    "ranking_score": "previous_score",
+    "catalog_rank": "previous_rank",
+}
+
 
 @dataclass(frozen=True)
 class PromotionRun:
@@ -47,6 +56,7 @@ def run_promotion(
     reuse_features: bool = False,
     learner: str = "x_learner",
     ranker: str = "pairwise",
+    features: FeatureSet = PRE_TREATMENT_FEATURES,
     lift_settings: ModelSettings = ModelSettings(),
     ranker_settings: ModelSettings = RANKER_SETTINGS,
     queue_length: int = QUEUE_LENGTH,
@@ -54,7 +64,11 @@ def run_promotion(
     """Build features, train lift models and rankers, and write the queue, the report and the dashboard's tables.
 
     With ``reuse_features`` the run starts from the feature tables that an earlier one left in ``feature_dir``,
-    which is ``<output_dir>/features`` by default.
+    which is ``<output_dir>/features`` by default. ``features`` are the columns of the training view that the lift
+    models see; those that it lacks and latent ones are left out.
+
+    Most of the report covers all tracks, three quarters of which trained the ranker. Its section ``held_out`` has
+    each primary model's figures on the tracks that did not train it.
     """
     require_learner(learner, CATALOG_LEARNERS)
     require_ranker(ranker)
@@ -63,19 +77,21 @@ def run_promotion(
     raw = dict(zip(RAW_TABLES, read_tables(spark, raw_dir, *RAW_TABLES)))
     tables = read_feature_tables(spark, feature_dir) if reuse_features else run_feature_etl(spark, raw_dir, feature_dir)
     view = training_view(tables, truth=raw["campaigns"])
-    view = materialize(view.select(available_columns(view, [*_RANKED_COLUMNS, *PRE_TREATMENT_FEATURES.names])))
+    view = materialize(view.select(available_columns(view, [*_RANKED_COLUMNS, *features.names])))
 
-    lift = train_catalog_models(view, f"{output_dir}/uplift", learner, lift_settings)
+    lift = train_catalog_models(view, f"{output_dir}/uplift", learner, lift_settings, features)
     with in_background(spark) as submit:
-        submit(write_feature_importance, lift.models["t_learner"].promoted_arm_model(), view, report_dir)
-        candidates = with_lift(view.select(available_columns(view, _RANKED_COLUMNS)), lift.predictions)
-        scores = train_rankers(candidates, f"{output_dir}/ranking", ranker, ranker_settings)
+        arms = lift.models["t_learner"]
+        submit(write_feature_importance, spark, arms.encoder, {"treated": arms.parts["treated"]}, report_dir)
+        scores = train_rankers(ranker_inputs(view, lift.predictions), f"{output_dir}/ranking", ranker, ranker_settings)
 
     # The scores are stored best first, so this reads only the start of the table.
     leaders = scores.where(F.col("catalog_rank") <= max(queue_length, EXTRACT_ROWS))
-    top_features = {"feature_importance_top5": files.read_json(spark, f"{report_dir}/{TOP_FEATURES_FILE}")}
+    ranking_manifest = files.read_json(spark, f"{output_dir}/ranking/{RANKING_MANIFEST}")
+    held_out = {"uplift_model": lift.held_out, "ranking_model": ranking_manifest["held_out"]}
+    sections = {"held_out": held_out, **report_sections(spark, report_dir)}
     with in_background(spark) as submit:
-        evaluation = submit(write_evaluation, with_approach_scores(scores), report_dir, top_features)
+        evaluation = submit(write_evaluation, with_approach_scores(scores), report_dir, sections)
         queue = write_queue(leaders, output_dir, queue_length)
         stages = {
             **raw,
@@ -85,7 +101,64 @@ def run_promotion(
             "ranking_scores": scores,
             "top_promotion_candidates": queue,
         }
-        row_counts = {name: rows.count() for name, rows in stages.items()}
+        counts = {name: submit(rows.count) for name, rows in stages.items()}
+    row_counts = {name: count.result() for name, count in counts.items()}
     write_dashboard(leaders, evaluation.result(), f"{output_dir}/dashboard")
     files.write_json(spark, f"{output_dir}/row_counts.json", row_counts)
     return PromotionRun(queue, evaluation.result(), row_counts)
+
+
+def refresh_queue(
+    spark: SparkSession, raw_dir: str, run_dir: str, queue_length: int = QUEUE_LENGTH, from_month: int | None = None
+) -> DataFrame:
+    """``rescore`` the raw tables as they are now, with the history from the ``month_index`` ``from_month`` on."""
+    tracks, history, campaigns = read_tables(spark, raw_dir, *RAW_TABLES)
+    if from_month is not None:
+        history = history.where(F.col("month_index") >= from_month)
+    return rescore(training_view_from_raw(tracks, history, campaigns), run_dir, queue_length)
+
+
+@logged("Queue refresh")
+def rescore(view: DataFrame, run_dir: str, queue_length: int = QUEUE_LENGTH) -> DataFrame:
+    """Apply the primary learner and ranker that a run saved to a newer training ``view``. Nothing is fitted.
+
+    The run's ``ite_predictions``, ``ranking_scores`` and queue are replaced. Returns the written ``queue_changes``:
+    each track's lift, score and rank before (null for a new track) and now, and whether it ``entered``, ``left``,
+    ``stayed`` in or is ``outside`` the queue.
+    """
+    require_slots(queue_length)
+    spark, lift_dir, ranking_dir = view.sparkSession, f"{run_dir}/uplift", f"{run_dir}/ranking"
+    learner, ranker = run_together(
+        spark,
+        lambda: LiftModel.load(spark, _primary_model(spark, lift_dir, TRAINING_MANIFEST, "primary_learner")),
+        lambda: Ranker.load(spark, _primary_model(spark, ranking_dir, RANKING_MANIFEST, "primary")),
+    )
+    scores_path = table_path(ranking_dir, "ranking_scores")
+    previous = spark.read.parquet(scores_path).select("track_id", *_PREVIOUS_NAMES).withColumnsRenamed(_PREVIOUS_NAMES)
+
+    view = materialize(view.select(available_columns(view, [*_RANKED_COLUMNS, *learner.encoder.columns])))
+    predictions = write_table(ite_predictions(learner, view), table_path(lift_dir, "ite_predictions"))
+    scored = materialize(ranker.transform(ranker_inputs(view, predictions)))
+    scores = materialize(with_rank(scored, "ranking_score", "catalog_rank"))
+    compared = scores.join(previous, "track_id", "left").select(
+        *previous.columns, *_PREVIOUS_NAMES, queue_change("previous_rank", "catalog_rank", queue_length)
+    )
+    # The earlier scores are replaced only once the comparison with them is safe.
+    changes = write_table(compared, table_path(run_dir, "queue_changes"))
+    run_together(
+        spark,
+        lambda: write_table(scores.orderBy("catalog_rank"), scores_path),
+        lambda: write_queue(scores.where(F.col("catalog_rank") <= queue_length), run_dir, queue_length),
+    )
+    return changes
+
+
+def ranker_inputs(view: DataFrame, predictions: DataFrame) -> DataFrame:
+    """What the rankers and the reports need of the training view, with each track's predicted lift."""
+    return with_lift(view.select(available_columns(view, _RANKED_COLUMNS)), predictions)
+
+
+def _primary_model(spark: SparkSession, folder: str, manifest: str, entry: str) -> str:
+    if not files.exists(spark, f"{folder}/{manifest}"):
+        raise MissingModelError(f"No trained model at {folder}; run a training job first")
+    return f"{folder}/{files.read_json(spark, f'{folder}/{manifest}')[entry]}"

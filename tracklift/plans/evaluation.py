@@ -13,6 +13,7 @@ from tracklift.operators import curves, distributions, lift_metrics, ranking_met
 from tracklift.operators.approaches import APPROACH_SCORES, BASELINES, stack_approaches
 from tracklift.operators.queues import QUEUE_LENGTH, business_impact
 from tracklift.operators.relevance import with_relevance
+from tracklift.plans import explanation
 from tracklift.sources import files
 from tracklift.sources.scratch import materialize
 from tracklift.sources.tables import small_table, table_path, write_table
@@ -39,9 +40,17 @@ def evaluate(frame: DataFrame, approaches: Sequence[str] = tuple(APPROACH_SCORES
 
 
 @logged("Evaluation")
-def write_evaluation(frame: DataFrame, output_dir: str, extra_sections: Mapping[str, Any] | None = None) -> Report:
-    """Write what ``evaluate`` finds for all approaches and, under ``charts``, a small table for each chart."""
-    spark, approaches = frame.sparkSession, list(APPROACH_SCORES)
+def write_evaluation(
+    frame: DataFrame, output_dir: str, extra_sections: Mapping[str, Any] | None = None, model_path: str | None = None
+) -> Report:
+    """Write what ``evaluate`` finds for all approaches and, under ``charts``, a small table for each chart.
+
+    With ``model_path``, the feature importance of that saved lift model is written too, and its top five reported.
+    """
+    spark, approaches, sections = frame.sparkSession, list(APPROACH_SCORES), dict(extra_sections or {})
+    if model_path:
+        explanation.explain_saved_model(spark, model_path, output_dir)
+        sections |= explanation.report_sections(spark, output_dir)
 
     def write_chart(name: str, table: DataFrame) -> None:
         write_table(table, table_path(f"{output_dir}/charts", name))
@@ -53,7 +62,7 @@ def write_evaluation(frame: DataFrame, output_dir: str, extra_sections: Mapping[
         points = materialize(_curve_points(tracks, approaches))
         for chart in _curve_charts(points).items():
             submit(write_chart, *chart)
-        report = {**_report(tracks, points, approaches), **(extra_sections or {})}
+        report = {**_report(tracks, points, approaches), **sections}
         submit(write_chart, "approach_comparison", approach_table(spark, report).coalesce(1))
         submit(write_chart, "business_metrics", _business_table(spark, report).coalesce(1))
     files.write_json(spark, f"{output_dir}/{REPORT_FILE}", report)

@@ -1,30 +1,49 @@
-"""Written accounts of what drives an outcome model."""
+"""Written accounts of what drives a model."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tracklift.models import explain
-from tracklift.models.outcome import OutcomeModel
+from tracklift.models.encoding import VectorEncoder
+from tracklift.models.learners import LiftModel
+from tracklift.models.regressors import Regressor
 from tracklift.sources import files
 from tracklift.sources.tables import table_path, write_table
 
-CHARTED_FEATURES = 20
 REPORTED_FEATURES = 5
 
-TOP_FEATURES_FILE = f"feature_importance_top{REPORTED_FEATURES}.json"
+IMPORTANCE_TABLE = "feature_importance"
+TOP_FEATURES = f"feature_importance_top{REPORTED_FEATURES}"
+MEASURE = "share of the squared error removed in training"
 
 
-def write_feature_importance(model: OutcomeModel, rows: DataFrame, output_dir: str) -> DataFrame:
-    """Write and return the twenty most important features, and the first five as JSON for the evaluation report.
+def write_feature_importance(
+    spark: SparkSession, encoder: VectorEncoder, parts: Mapping[str, Regressor], output_dir: str
+) -> DataFrame:
+    """Write and return the importance of every feature to every part, and write the ``report_sections`` as JSON.
 
-    A model of trees alone is judged by its splits, any other by the attributions of its predictions for ``rows``.
+    The report shows the promoted arm's outcome model, or the first part of a learner that has none.
     """
-    spark = rows.sparkSession
-    if explain.has_only_trees(model):
-        importance = explain.split_importance(spark, model)
-    else:
-        importance = explain.attribution_summary(explain.attributions(model, rows))
-    charted = explain.most_important(importance, CHARTED_FEATURES)
-    top = write_table(charted, table_path(output_dir, "feature_importance"))
-    leaders = top.orderBy("importance_rank").take(REPORTED_FEATURES)
-    files.write_json(spark, f"{output_dir}/{TOP_FEATURES_FILE}", {row.feature: row.importance for row in leaders})
-    return top
+    importance = explain.error_shares(spark, encoder, parts)
+    reported = "treated" if "treated" in parts else next(iter(parts))
+    part = explain.PART_NAMES.get(reported, reported)
+    leaders = importance.where((importance.part == part) & (importance.importance_rank <= REPORTED_FEATURES))
+    sections = {
+        TOP_FEATURES: {row.feature: row.importance for row in leaders.collect()},
+        "feature_importance_method": {"part": part, "measure": MEASURE},
+    }
+    files.write_json(spark, f"{output_dir}/{TOP_FEATURES}.json", sections)
+    return write_table(importance.coalesce(1), table_path(output_dir, IMPORTANCE_TABLE))
+
+
+def explain_saved_model(spark: SparkSession, model_path: str, output_dir: str) -> DataFrame:
+    """``write_feature_importance`` for the lift model at ``model_path``. Nothing is fitted and no rows are read."""
+    model = LiftModel.load(spark, model_path)
+    return write_feature_importance(spark, model.encoder, model.regressors, output_dir)
+
+
+def report_sections(spark: SparkSession, output_dir: str) -> dict[str, Any]:
+    """For the evaluation report: the five leading features that were written to ``output_dir``, and their measure."""
+    return files.read_json(spark, f"{output_dir}/{TOP_FEATURES}.json")

@@ -1,6 +1,6 @@
 """Training, comparing and saving lift models."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial, reduce
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tracklift.columns import (
     BOOKING_FEATURES,
     CAMPAIGN_LABELS,
+    FEATURE_LISTS,
     OBSERVATION_LABELS,
     PRE_TREATMENT_FEATURES,
     SCORING_FEATURES,
@@ -31,13 +32,16 @@ from tracklift.sources.tables import available_columns, require_columns, small_t
 CATALOG_LEARNERS = ("t_learner", "s_learner", "x_learner")
 SCORING_LEARNERS = ("t_learner", "x_learner", "r_learner")
 
+TRAINING_MANIFEST = "training_manifest.json"
+
 
 @dataclass(frozen=True)
 class CatalogTraining:
-    """The fitted learners by name, and the primary one's written predictions."""
+    """The fitted learners by name, and the primary one's written predictions and held-out errors."""
 
     models: dict[str, LiftModel]
     predictions: DataFrame
+    held_out: dict[str, float | None]
 
 
 def hold_out(
@@ -72,7 +76,7 @@ def train_catalog_models(
         errors = {name: submit(_errors, model, rows.where("is_test"), labels) for name, model in models.items()}
         for name, path in paths.items():
             submit(models[name].save, spark, path)
-        predictions = write_table(_as_ite_predictions(models[primary].transform(view)), predictions_path)
+        predictions = write_table(ite_predictions(models[primary], view), predictions_path)
     manifest = {
         "models": paths,
         "primary_learner": primary,
@@ -80,8 +84,8 @@ def train_catalog_models(
         "predictions_path": predictions_path,
         "held_out": {name: found.result() for name, found in errors.items()},
     }
-    files.write_json(spark, f"{output_dir}/training_manifest.json", manifest)
-    return CatalogTraining(models, predictions)
+    files.write_json(spark, f"{output_dir}/{TRAINING_MANIFEST}", manifest)
+    return CatalogTraining(models, predictions, manifest["held_out"][primary])
 
 
 @logged("Scoring model training")
@@ -168,6 +172,35 @@ def compare_learners(
     return predictions.select("learner", "track_id", "predicted_lift").join(F.broadcast(figures), "learner")
 
 
+@logged("Feature list audit")
+def compare_feature_lists(
+    view: DataFrame,
+    output_dir: str,
+    feature_lists: Mapping[str, FeatureSet] = FEATURE_LISTS,
+    settings: ModelSettings = ModelSettings(),
+    labels: Labels = CAMPAIGN_LABELS,
+) -> DataFrame:
+    """Fit and save an X-learner per feature list on one split of a stored ``view``, and return held-out predictions.
+
+    A ``propensity`` near 0 or 1 shows that a list gives the treatment away. Each list's scorecard goes to
+    ``feature_list_metrics.json``, and its mean absolute error is returned as ``tau_mae``.
+    """
+    spark = view.sparkSession
+    rows = hold_out(view, labels, settings.seed)
+    kept = ["track_id", F.col("ite").alias("predicted_lift"), "propensity", *available_columns(rows, labels.names)]
+
+    def held_out_predictions(name: str) -> DataFrame:
+        model = fit_learner(rows.where("NOT is_test"), "x_learner", feature_lists[name], labels, settings)
+        model.save(spark, f"{output_dir}/{name}")
+        return model.transform(rows.where("is_test")).select(F.lit(name).alias("feature_list"), *kept)
+
+    held_out = run_together(spark, *(partial(held_out_predictions, name) for name in feature_lists))
+    predictions = write_table(reduce(DataFrame.unionByName, held_out), table_path(output_dir, "held_out_predictions"))
+    cards = [card.asDict() for card in scorecard(predictions, "predicted_lift", labels, by=["feature_list"]).collect()]
+    files.write_json(spark, f"{output_dir}/feature_list_metrics.json", {card["feature_list"]: card for card in cards})
+    return predictions.join(F.broadcast(small_table(spark, cards, "feature_list STRING, tau_mae DOUBLE")), "feature_list")
+
+
 def lift_per_outcome(
     campaigns: DataFrame,
     outcomes: Sequence[str],
@@ -187,8 +220,9 @@ def lift_per_outcome(
     return reduce(DataFrame.unionByName, lifts)
 
 
-def _as_ite_predictions(predicted: DataFrame) -> DataFrame:
-    return predicted.selectExpr(
+def ite_predictions(model: LiftModel, view: DataFrame) -> DataFrame:
+    """The lift and both outcomes of every track, under the names that the later stages read."""
+    return model.transform(view).selectExpr(
         "track_id",
         "ite AS predicted_lift_score",
         "mu_0",

@@ -1,49 +1,67 @@
 """Training and saving the second-stage rankers."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklift.columns import CAMPAIGN_LABELS
+from tracklift.columns import BOOKING_FEATURES, CAMPAIGN_LABELS, RANKING_FEATURES
 from tracklift.execution import in_background, logged, run_together
+from tracklift.functions.numeric import finite
+from tracklift.models.learners import fit_learner
 from tracklift.models.rankers import RANKER_SETTINGS, RANKERS, fit_rankers, require_ranker
 from tracklift.models.regressors import ModelSettings
-from tracklift.operators.features import with_track_quality
+from tracklift.operators.features import with_rates, with_track_quality
 from tracklift.operators.ordering import with_rank
 from tracklift.operators.ranking_metrics import ranking_quality
 from tracklift.operators.relevance import with_relevance
 from tracklift.operators.splits import RANKING_TEST_SHARE, is_held_out
 from tracklift.sources import files
 from tracklift.sources.scratch import materialize
-from tracklift.sources.tables import require_columns, table_path, write_table
+from tracklift.sources.tables import available_columns, require_columns, table_path, write_table
 
 PAIR_RANKERS = ("pairwise", "lambdamart")
 
+RANKING_MANIFEST = "manifest.json"
 
-def ranking_examples(rows: DataFrame, seed: int = RANKER_SETTINGS.seed) -> DataFrame:
-    """Tracks with a predicted lift, stored, with ``track_quality_score``, ``relevance`` and ``is_test`` added."""
+
+def ranking_examples(
+    rows: DataFrame, seed: int = RANKER_SETTINGS.seed, label: str = CAMPAIGN_LABELS.truth
+) -> DataFrame:
+    """Tracks with a predicted lift, stored, with ``track_quality_score``, ``relevance`` and ``is_test`` added.
+
+    The top quarter by the column ``label`` is relevant. Where that is null or absent, the predicted lift stands in.
+    """
     require_columns(rows, ["track_id", "predicted_lift_score"], "the ranking data")
     stored = materialize(with_track_quality(rows))
     labelled, is_test = run_together(
-        rows.sparkSession, lambda: with_relevance(stored), lambda: is_held_out(stored, RANKING_TEST_SHARE, seed=seed)
+        rows.sparkSession,
+        lambda: with_relevance(stored, truth=label),
+        lambda: is_held_out(stored, RANKING_TEST_SHARE, seed=seed),
     )
     return labelled.drop("target", "threshold").withColumn("is_test", is_test)
 
 
 @logged("Ranker training")
 def train_rankers(
-    rows: DataFrame, output_dir: str, primary: str = "pairwise", settings: ModelSettings = RANKER_SETTINGS
+    rows: DataFrame,
+    output_dir: str,
+    primary: str = "pairwise",
+    settings: ModelSettings = RANKER_SETTINGS,
+    label: str = CAMPAIGN_LABELS.truth,
+    others: Sequence[str] = PAIR_RANKERS,
 ) -> DataFrame:
-    """Fit and save the pair-based rankers on 75% of ``rows``, and score all of them with the ``primary`` one.
+    """Fit and save the ``primary`` ranker and the ``others`` on 75% of ``rows``, and score all with the first.
 
     Returns the written ``ranking_scores``: the examples with ``ranking_score`` and ``catalog_rank``, best first.
-    The manifest records how well the held-out quarter is ordered.
+    See ``ranking_examples`` for ``label``. The manifest records how well the held-out quarter is ordered.
     """
     require_ranker(primary)
     spark = rows.sparkSession
-    examples = ranking_examples(rows, settings.seed)
-    rankers = fit_rankers(examples.where("NOT is_test"), sorted({*PAIR_RANKERS, primary}), settings)
+    examples = ranking_examples(rows, settings.seed, label)
+    rankers = fit_rankers(examples.where("NOT is_test"), sorted({*others, primary}), settings)
     paths = {name: f"{output_dir}/{name}" for name in rankers}
     scores_path = table_path(output_dir, "ranking_scores")
     with in_background(spark) as submit:
@@ -56,14 +74,45 @@ def train_rankers(
         "primary": primary,
         "models": paths,
         "features": rankers[primary].encoder.columns,
-        "target": CAMPAIGN_LABELS.truth if CAMPAIGN_LABELS.truth in rows.columns else "predicted_lift_score",
+        "target": label if available_columns(rows, [label]) else "predicted_lift_score",
         "held_out": held_out.result().asDict(),
         "output": scores_path,
     }
-    files.write_json(spark, f"{output_dir}/manifest.json", manifest)
+    files.write_json(spark, f"{output_dir}/{RANKING_MANIFEST}", manifest)
     return scores
 
 
+@logged("Ranking by observed lift")
+def rank_by_observed_lift(
+    campaigns: DataFrame,
+    output_dir: str,
+    outcome: str,
+    lift_settings: ModelSettings = ModelSettings(),
+    ranker_settings: ModelSettings = RANKER_SETTINGS,
+) -> DataFrame:
+    """Train the pairwise ranker without a true effect, and return what ``train_rankers`` does.
+
+    Its label ``observed_lift`` is the gap between a track's own ``outcome`` and the one predicted for its other arm
+    (``mu_0`` or ``mu_1``), or the predicted lift where arm or outcome is missing. Held-out rows train no model.
+    """
+    labels = replace(CAMPAIGN_LABELS, outcome=outcome)
+    # The split follows from the keys and the seed, so the ranker holds out these same rows.
+    is_test = is_held_out(campaigns, RANKING_TEST_SHARE, seed=ranker_settings.seed)
+    model = fit_learner(campaigns.where(~is_test), "t_learner", BOOKING_FEATURES, labels, lift_settings)
+
+    predicted = model.transform(with_rates(campaigns, ["save_rate"])).withColumnRenamed("ite", "predicted_lift_score")
+    arm, observed = F.col(labels.treatment), finite(outcome)
+    gap = F.when(arm == 1, observed - F.col("mu_0")).when(arm == 0, F.col("mu_1") - observed)
+    rows = predicted.select(
+        "track_id",
+        "mu_0",
+        "mu_1",
+        F.coalesce(gap, "predicted_lift_score").alias("observed_lift"),
+        *RANKING_FEATURES.allowed_in(predicted.columns).names,
+    )
+    return train_rankers(rows, output_dir, "pairwise", ranker_settings, label="observed_lift", others=())
+
+
 def compare_rankers(examples: DataFrame, settings: ModelSettings = RANKER_SETTINGS) -> DataFrame:
     """List quality of every ``ranker`` on the held-out ``ranking_examples``, beside that of the lift they start from.
 

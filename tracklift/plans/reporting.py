@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tracklift.execution import run_together
 from tracklift.operators.approaches import with_lift
+from tracklift.operators.budget import allocate_budget
 from tracklift.operators.distributions import describe
 from tracklift.operators.queues import QUEUE_LENGTH, promotion_queue
 from tracklift.plans.evaluation import Report
@@ -44,6 +45,15 @@ def write_queue(scored: DataFrame, output_dir: str, length: int = QUEUE_LENGTH)
     return write_table(promotion_queue(scored, length), table_path(output_dir, "top_promotion_candidates"))
 
 
+def write_budget_plan(
+    campaigns: DataFrame, lift_scores: DataFrame, output_dir: str, budget_usd: float | None = None
+) -> DataFrame:
+    """Replace ``funded_tracks`` with those that the budget pays for, best first. Returns all of ``allocate_budget``."""
+    allocation = allocate_budget(campaigns, lift_scores, budget_usd)
+    write_table(allocation.where("is_funded"), table_path(output_dir, "funded_tracks"))
+    return allocation
+
+
 def write_dashboard(scored: DataFrame, report: Report, output_dir: str) -> DataFrame:
     """Write ``dashboard_sample`` (the best 1,000), ``display_table`` (its first 50) and ``headline.json``.
 
@@ -58,6 +68,8 @@ def write_dashboard(scored: DataFrame, report: Report, output_dir: str) -> DataF
         "ndcg@10": report["ranking"]["ranking_model"]["ndcg@10"],
         "incremental_streams": report["business"][f"incremental_streams_top{QUEUE_LENGTH}"],
     }
+    if "held_out" in report:
+        headline["held_out_ndcg@10"] = report["held_out"]["ranking_model"]["ndcg_at_10"]
     files.write_json(scored.sparkSession, f"{output_dir}/headline.json", headline)
     return write_table(shown, table_path(output_dir, "display_table"))
 

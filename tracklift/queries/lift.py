@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklift.columns import BOOKING_FEATURES, CAMPAIGN_LABELS, OBSERVATION_LABELS, SCORING_FEATURES, FeatureSet
+from tracklift.columns import (
+    BOOKING_FEATURES,
+    CAMPAIGN_LABELS,
+    OBSERVATION_LABELS,
+    PRE_TREATMENT_FEATURES,
+    SCORING_FEATURES,
+    FeatureSet,
+)
 from tracklift.functions.numeric import non_negative
 from tracklift.models import explain
 from tracklift.models.learners import fit_learner, with_residual_targets
@@ -10,12 +17,14 @@ from tracklift.models.outcome import OutcomeModel
 from tracklift.models.propensity import with_propensity
 from tracklift.models.regressors import TREES_ONLY, ModelSettings
 from tracklift.models.segment_means import segment_mean_lifts
+from tracklift.operators.approaches import with_approach_scores
 from tracklift.operators.features import training_view_from_raw
 from tracklift.plans import lift_training
-from tracklift.plans.explanation import write_feature_importance
+from tracklift.plans.evaluation import write_evaluation
+from tracklift.plans.explanation import IMPORTANCE_TABLE, write_feature_importance
 from tracklift.sources.schemas import RAW_TABLES
 from tracklift.sources.scratch import materialize, new_run_folder
-from tracklift.sources.tables import read_table, read_tables
+from tracklift.sources.tables import read_table, read_tables, table_path
 
 OUTCOMES = ("streams", "likes", "saves", "shares")
 
@@ -87,7 +96,7 @@ def uplift_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The T-, S- and X-learner train on 80% of each arm, and see only what was known before the campaign.
     """
-    view = materialize(training_view_from_raw(*read_tables(spark, data_dir, *RAW_TABLES)))
+    view = _stored_view(spark, data_dir)
     return lift_training.train_catalog_models(view, new_run_folder(spark, "uplift")).predictions
 
 
@@ -120,8 +129,32 @@ def feature_importance_top20(spark: SparkSession, data_dir: str) -> DataFrame:
     Importance is a feature's share of the squared error that the trees' splits remove. A surprise near the top often
     means leakage.
     """
-    campaigns = read_table(spark, data_dir, "campaigns")
-    return write_feature_importance(_promoted_arm_model(campaigns), campaigns, new_run_folder(spark, "importance"))
+    model, folder = _promoted_arm_model(read_table(spark, data_dir, "campaigns")), new_run_folder(spark, "importance")
+    importance = write_feature_importance(spark, model.encoder, {"treated": model.regressor}, folder)
+    return importance.where("importance_rank <= 20").select("importance_rank", "feature", "importance")
+
+
+def saved_model_explanation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What drives each outcome and effect model of an X-learner, read from its saved copy.
+
+    Features that explain streams need not explain the lift, so each part is shown on its own. The promoted arm's
+    leading features also go into the evaluation report of the model's predictions.
+    """
+    view, folder = _stored_view(spark, data_dir), new_run_folder(spark, "explanation")
+    model = fit_learner(view, "x_learner", PRE_TREATMENT_FEATURES)
+    model.save(spark, f"{folder}/model")
+    predicted = model.transform(view).selectExpr(*view.columns, "ite AS predicted_lift_score", "ite AS ranking_score")
+    write_evaluation(with_approach_scores(materialize(predicted)), folder, model_path=f"{folder}/model")
+    return spark.read.parquet(table_path(folder, IMPORTANCE_TABLE))
+
+
+def feature_list_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out lifts and propensities from pre-campaign features alone, and with the campaign's own added.
+
+    It shows whether campaign-time features improve the lift, or merely tell the model who was promoted.
+    """
+    audited = lift_training.compare_feature_lists(_stored_view(spark, data_dir), new_run_folder(spark, "audit"))
+    return audited.select("feature_list", "track_id", "t", "predicted_lift", "propensity", "tau_mae")
 
 
 def prediction_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,6 +174,10 @@ def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.attribution_summary(prediction_attributions(spark, data_dir))
 
 
+def _stored_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(training_view_from_raw(*read_tables(spark, data_dir, *RAW_TABLES)))
+
+
 def _lift(spark: SparkSession, data_dir: str, learner: str) -> DataFrame:
     campaigns = read_table(spark, data_dir, "campaigns")
     return fit_learner(campaigns, learner, BOOKING_FEATURES).transform(campaigns)

@@ -28,6 +28,15 @@ def promotion_queue_job(spark: SparkSession, data_dir: str, length: int = queues
     return reporting.write_queue(scored, new_run_folder(spark, "queue"), length).select("promotion_rank", *columns)
 
 
+def budget_allocation_job(spark: SparkSession, data_dir: str, budget_usd: float | None = None) -> DataFrame:
+    """Rank the tracks by predicted extra streams per dollar, and write those that a fixed budget pays for.
+
+    A queue of fixed length ignores what its slots cost. By default the budget is what the past campaign spent.
+    """
+    campaigns, lift_scores = read_tables(spark, data_dir, "campaigns", "prior_lift_scores")
+    return reporting.write_budget_plan(campaigns, lift_scores, new_run_folder(spark, "budget"), budget_usd)
+
+
 def dashboard_extract_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard's tables and headline figures, and return its display table.
 

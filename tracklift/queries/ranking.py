@@ -12,11 +12,11 @@ from tracklift.operators.approaches import with_lift
 from tracklift.operators.features import training_view_from_raw, with_rates
 from tracklift.operators.ordering import with_rank
 from tracklift.plans.end_to_end import run_promotion
-from tracklift.plans.ranking_training import compare_rankers, ranking_examples, train_rankers
+from tracklift.plans.ranking_training import compare_rankers, rank_by_observed_lift, ranking_examples, train_rankers
 from tracklift.queries.inputs import campaigns_with_lift
 from tracklift.sources.schemas import RAW_TABLES
 from tracklift.sources.scratch import materialize, new_run_folder
-from tracklift.sources.tables import read_tables
+from tracklift.sources.tables import read_table, read_tables
 
 TREE_RANKER_SETTINGS = replace(RANKER_SETTINGS, estimator="boosted_trees", trees=5)
 
@@ -72,6 +72,17 @@ def ranking_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(*_RESULT, "catalog_rank")
 
 
+def observed_lift_ranking_job(spark: SparkSession, data_dir: str, outcome: str = "saves") -> DataFrame:
+    """Rank the tracks by what promotion adds to ``outcome``, without any column of true effects.
+
+    Real campaigns have no such column. Each track's label is its own outcome against that predicted for its other arm.
+    """
+    campaigns = read_table(spark, data_dir, "campaigns")
+    return rank_by_observed_lift(campaigns, new_run_folder(spark, "observed"), outcome).select(
+        "track_id", "is_test", "mu_0", "mu_1", "observed_lift", "relevance", "ranking_score", "catalog_rank"
+    )
+
+
 def end_to_end_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the raw tables on, and return the promotion queue.
 

@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 STARTUP_CONF = {
     # Recording Python call sites costs a dozen JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Boosting checkpoints its rows again and again. Spark then removes those that nothing refers to any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
