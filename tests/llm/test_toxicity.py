@@ -51,7 +51,7 @@ def test_the_score_weighs_hits_by_length_and_spares_exceptions(documents_of):
 
     rows = in_order(model.predict(documents_of(cases)))
 
-    logits = [-3 + 100 * weight / (words + LENGTH_PRIOR) for weight, words in cases.values()]
+    logits = [-3 + weight * math.sqrt(100 / (words + LENGTH_PRIOR)) for weight, words in cases.values()]
     assert [row.score for row in rows] == pytest.approx([1 / (1 + math.exp(-logit)) for logit in logits])
     assert [row.terms for row in rows] == [[], [], ["idiot*", "jerk"], ["jerk"], [], ["jerk"]]
 

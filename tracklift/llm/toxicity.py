@@ -13,13 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklift.functions.numeric import varies
 from tracklift.llm.blocks import as_lists, block_struct, bounds_of, owners, run_sums, with_fields
 from tracklift.llm.corpus import whole_text
 from tracklift.llm.lexicon import WILDCARD, Matcher, fold, fold_term, word_count
 from tracklift.llm.training import Adam, labelled_texts, sigmoid
 from tracklift.sources.scratch import materialize
 
-# Common English insults and threats, with the log-odds that one use per hundred words adds.
+# Common English insults and threats, with the log-odds that one use in a text of standard length adds.
 STARTER_TERMS = {
     "asshole*": 4.0,
     "bastard*": 3.0,
@@ -52,7 +53,11 @@ STARTER_EXCEPTIONS = (
     "winners and losers",
 )
 
-# Added to a text's length, so that one hit in a few words is not an enormous rate.
+# Hits count in full in a text of this many words, and otherwise by the square root of its length. Dividing by the
+# length itself would let a long harmless quotation hide an insult.
+STANDARD_LENGTH = 100
+
+# Added to a text's length, so that one hit in a few words is not overwhelming.
 LENGTH_PRIOR = 20
 
 # A candidate term is a word or a stem that is this much more common in toxic documents than in others.
@@ -61,7 +66,7 @@ STEM_LENGTHS = range(4, 9)
 
 # What a weight costs: per unit above its starting value, and per squared unit away from it.
 SPARSITY_PENALTY = 0.15
-DRIFT_PENALTY = 0.02
+DRIFT_PENALTY = 0.005
 FIT_STEPS = 400
 
 
@@ -76,7 +81,7 @@ class ToxicityModel:
     def predict(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, between 0 and 1, and the folded ``terms`` that were found, sorted.
 
-        The score is the logistic function of the bias plus each term's weight times its hits per hundred words.
+        The score is the logistic function of the bias plus each term's weight times its hits, scaled by length.
         Hits inside an exception do not count. A null or empty text has the score of the bias alone.
         """
         weights = self.folded_weights()
@@ -132,11 +137,13 @@ def _candidate_terms(sample: DataFrame, count: int) -> list[str]:
         for length in STEM_LENGTHS
     ]
     is_marker = F.col("toxic") * (all_clean or 0) >= MIN_RATE_RATIO * (F.col("clean") + 0.5) * (all_toxic or 0)
+    # A stem is of use only where its words part ways. Otherwise a longer one, or the word, covers the same and no more.
+    is_needed = ~F.col("term").endswith(WILDCARD) | varies(F.ascii(F.substring("word", F.length("term"), 1)))
     candidates = (
         words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(is_marker & (F.col("toxic") > 1))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), is_needed.alias("is_needed"))
+        .where(F.col("is_needed") & is_marker & (F.col("toxic") > 1))
         .orderBy(F.desc("toxic"), "term")
         .limit(count)
     )
@@ -153,7 +160,7 @@ def _fit_weights(examples: pa.Table, prior: np.ndarray, prior_bias: float) -> tu
     optimizer = Adam({"weights": weights, "bias": bias}, rate=0.2, steps=FIT_STEPS)
     for _ in range(FIT_STEPS):
         errors = sigmoid(bias + np.bincount(document, rate * weights[term], len(labels))) - labels
-        penalty = SPARSITY_PENALTY * (weights >= prior) + 2 * DRIFT_PENALTY * (weights - prior)
+        penalty = SPARSITY_PENALTY * ((weights > prior) | (prior == 0)) + 2 * DRIFT_PENALTY * (weights - prior)
         of_weights = np.bincount(term, rate * errors[document], len(weights)) + penalty
         optimizer.step({"weights": of_weights, "bias": errors.sum() + (bias - prior_bias)})
         np.maximum(weights, 0, out=weights)
@@ -161,12 +168,12 @@ def _fit_weights(examples: pa.Table, prior: np.ndarray, prior_bias: float) -> tu
 
 
 def _rates(matcher: Matcher, folded: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The terms found in each text, their hits per hundred words, and the bounds of each text's entries."""
+    """The terms found in each text, their hits scaled by its length, and the bounds of each text's entries."""
     hits = [sorted(matcher.hits(text).items()) for text in folded]
     bounds = bounds_of([len(found) for found in hits])
     terms, counts = np.array([hit for found in hits for hit in found], np.int64).reshape(-1, 2).T
     lengths = np.array([word_count(text) + LENGTH_PRIOR for text in folded])
-    return terms, 100 * counts / lengths[owners(bounds)], bounds
+    return terms, counts * np.sqrt(STANDARD_LENGTH / lengths[owners(bounds)]), bounds
 
 
 def _fold_block(texts: pa.Array) -> dict:
