@@ -27,15 +27,15 @@ WEIGHT_DECAY = 1e-4
 
 @dataclass(frozen=True)
 class Network:
-    """Standardized features, a layer of rectified units, and a logit that is divided by the temperature."""
+    """Centred and scaled features, a layer of rectified units, and a logit that is divided by the temperature."""
 
     means: np.ndarray
-    deviations: np.ndarray
+    scale: float
     parameters: Parameters
     temperature: float
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
-        return sigmoid(_forward(self.parameters, (features - self.means) / self.deviations)[1] / self.temperature)
+        return sigmoid(_forward(self.parameters, (features - self.means) / self.scale)[1] / self.temperature)
 
 
 @dataclass(frozen=True)
@@ -83,8 +83,9 @@ def fit_quality_model(
 def fit_network(features: np.ndarray, labels: np.ndarray, hidden_units: int, seed: int) -> Network:
     random = np.random.default_rng(seed)
     calibration, training = np.split(random.permutation(len(labels)), [len(labels) // CALIBRATION_ONE_IN])
-    means, deviations = features[training].mean(axis=0), features[training].std(axis=0) + 1e-3
-    inputs = (features - means) / deviations
+    # The features share a unit. Scaling each on its own would blow up those that hold little but noise.
+    means, scale = features[training].mean(axis=0), float(features[training].std(axis=0).max()) + 1e-3
+    inputs = (features - means) / scale
     parameters = {
         "hidden": random.normal(0, 0.3 / np.sqrt(inputs.shape[1]), (inputs.shape[1], hidden_units)),
         "hidden_bias": np.zeros(hidden_units),
@@ -96,7 +97,7 @@ def fit_network(features: np.ndarray, labels: np.ndarray, hidden_units: int, see
         batch = random.choice(training, BATCH_SIZE)
         optimizer.step(_gradients(parameters, inputs[batch], labels[batch]))
     temperature = fit_temperature(_forward(parameters, inputs[calibration])[1], labels[calibration])
-    return Network(means, deviations, parameters, temperature)
+    return Network(means, scale, parameters, temperature)
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
