@@ -105,7 +105,7 @@ def test_a_secret_is_masked_in_a_row_without_an_id(documents):
 @pytest.mark.parametrize(
     ("keep", "kept_rows"),
     [
-        (drop_near_duplicates, [0, 1, 3, 4, 5, 6, 7]),
+        (drop_near_duplicates, [0, 3, 4, 5, 7]),
         (lambda rows: drop_contaminated(rows, benchmark_of(rows)), [0, 1, 2, 3, 5, 6, 7]),
         (lambda rows: fit_language_model(rows, steps=2).keep_identified(rows), [0, 1, 2, 3, 4, 5]),
     ],

@@ -10,7 +10,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklift.functions.basics import ColumnOrName
@@ -42,6 +42,32 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     links reach. Texts without words form a group like any other. A null id is never the lowest, unless its group
     has no other.
     """
+    return _groups(documents, shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+    """Keep exactly one row of each group, with all its columns: that with the lowest ``doc_id``, null last.
+
+    Among rows with the same id, the lowest fingerprint and then the lowest text decide. Where ids are unique, they
+    are enough to tell the rows apart, and the texts need neither a second fingerprint nor a shuffle.
+    """
+    groups, name = materialize(_groups(documents, shingle_words, max_distance)), unused_name("copy")
+    if groups.agg(F.count_distinct("doc_id") == F.count("*")).first()[0]:
+        return with_membership(documents, groups.where("doc_id != component_id"), name).where(~F.col(name)).drop(name)
+
+    lowest = groups.where("doc_id <=> component_id").groupBy("root", "doc_id").agg(F.min("fingerprint").alias("print"))
+    position = unused_name("position")
+    return (
+        documents.withColumn(name, F.struct("doc_id", simhash("text", shingle_words).alias("print")))
+        .withColumn(position, F.row_number().over(Window.partitionBy(name).orderBy("text")))
+        .where(F.col(position) == 1)
+        .join(lowest.select(F.struct("doc_id", "print").alias(name)), name, "left_semi")
+        .drop(name, position)
+    )
+
+
+def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """The columns of ``near_duplicate_groups`` and ``root``, the group's lowest fingerprint."""
     rows = materialize(documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     points = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest_id")))
     roots = component_roots(close_pairs(points, max_distance)).toDF("fingerprint", "root")
@@ -49,18 +75,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_dist
     rooted = points.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     rooted = materialize(rooted)
     names = rooted.groupBy("root").agg(F.min("lowest_id").alias("component_id"))
-    named = salted_join(rooted, names, ["root"], spread_by=["fingerprint"]).select("fingerprint", "component_id")
-    return salted_join(rows, named, ["fingerprint"], spread_by=["doc_id"]).select(*rows.columns, "component_id")
-
-
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep of each group the document with the lowest ``doc_id``, with all its columns.
-
-    Rows are dropped by id: those that share one stay or go together, and a row without an id stays.
-    """
-    groups, is_copy = near_duplicate_groups(documents, shingle_words, max_distance), unused_name("is_copy")
-    copies = materialize(groups.where("doc_id != component_id").select("doc_id"))
-    return with_membership(documents, copies, is_copy).where(~F.col(is_copy)).drop(is_copy)
+    named = salted_join(rooted.drop("lowest_id"), names, ["root"], spread_by=["fingerprint"])
+    return salted_join(rows, named, ["fingerprint"], spread_by=["doc_id"])
 
 
 def _simhash_block(shingle_words: int, texts: pa.Array) -> dict:
