@@ -83,3 +83,11 @@ def test_urls_that_share_hundreds_of_tokens_do_not_explode(table):
     mined = mine_url_rules(table(LABELLED, rows))
 
     assert {rule.tokens for rule in mined} == {(f"path:{word}",) for word in prose(1, 400).split()}
+
+
+def test_a_combination_is_found_wherever_its_tokens_lie_in_long_urls(table):
+    draw, wanted = random.Random(0), {"a", "h", "p"}
+    paths = [draw.sample("abcdefghijklmnop", 12) for _ in range(200)]
+    rows = [(url_of(number, words), "block" if wanted <= set(words) else "allow") for number, words in enumerate(paths)]
+
+    assert [rule.tokens for rule in mine_url_rules(table(LABELLED, rows), 0.2)] == [("path:a", "path:h", "path:p")]

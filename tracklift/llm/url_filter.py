@@ -6,21 +6,24 @@ a URL contains decides it, as in classification by association (Liu, Hsu and Ma,
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Sequence
-from itertools import combinations
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import chain, combinations, islice
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklift.functions.numeric import varies
 from tracklift.llm.corpus import unused_name
 from tracklift.llm.urls import ALLOW, BLOCK, ListedRule, apply_listed_rules, url_tokens
 from tracklift.sources.scratch import materialize
 
 # FP-growth lists every frequent subset of a basket, so baskets must be short. A longer URL is given several.
 BASKET_TOKENS = 9
+BASKETS_PER_BATCH = 10_000
 
 
 class MinedRule(NamedTuple):
@@ -49,7 +52,11 @@ class TokenIndex:
 
 
 def mine_url_rules(
-    labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.95, max_tokens: int = 3, min_urls: int = 5
+    labelled: DataFrame,
+    min_support: float = 0.005,
+    min_confidence: float = 0.95,
+    max_tokens: int = 3,
+    min_urls: int = 5,
 ) -> list[MinedRule]:
     """Rules of up to ``max_tokens`` tokens from all rows of ``labelled`` (``url``, ``verdict``), strongest first.
 
@@ -111,38 +118,45 @@ def judge_urls(
 
 
 def _frequent_combinations(examples: DataFrame, needed: int, max_tokens: int) -> list[tuple[str, ...]]:
-    """The combinations that share a basket and a verdict ``needed`` times.
+    """Candidates among which is every combination that could be a rule with the support ``needed``.
 
-    Only frequent tokens go into baskets, those that tell the most about the verdict first. The number of such tokens,
-    and of the combinations, is bounded by the URLs' mean length over the least support, whatever the table's size.
+    Only frequent tokens go into baskets. Their number, and so that of the combinations, is bounded by the URLs' mean
+    length over the least support, whatever the table's size.
     """
-    share_blocked = F.avg((F.col("verdict") == BLOCK).cast("double"))
-    overall = examples.agg(share_blocked).first()[0]
     frequent = (
         examples.select("verdict", F.explode("tokens").alias("token"))
         .groupBy("token")
-        .agg(F.count("*").alias("urls"), share_blocked.alias("blocked"))
+        .agg(F.count("*").alias("urls"), varies(F.col("verdict") == BLOCK).alias("is_mixed"))
         .where(F.col("urls") >= needed)
-        .collect()
     )
-    if not frequent:
+    if not (is_mixed := dict(frequent.select("token", "is_mixed").collect())):
         return []
-    ranked = [row.token for row in sorted(frequent, key=lambda row: (-abs(row.blocked - overall), row.token))]
-    rank_of = {token: rank for rank, token in enumerate(ranked)}
-
-    @F.arrow_udf("array<array<int>>")
-    def baskets_of(token_lists: pa.Array) -> pa.Array:
-        ranks = (sorted(rank_of[token] for token in tokens if token in rank_of) for tokens in token_lists.to_pylist())
-        cut = [[own[start : start + BASKET_TOKENS] for start in range(0, len(own), BASKET_TOKENS)] for own in ranks]
-        return pa.array(cut, pa.list_(pa.list_(pa.int32())))
-
-    # The verdict is an item too, with a negative number.
-    verdict_item = F.when(F.col("verdict") == BLOCK, -1).otherwise(-2)
-    filled = examples.withColumn("basket", F.explode(baskets_of.asNondeterministic()("tokens")))
-    baskets = materialize(filled.select(F.array_append("basket", verdict_item).alias("items")))
+    baskets = materialize(examples.mapInArrow(partial(_basket_batches, is_mixed, max_tokens), "items ARRAY<STRING>"))
     itemsets = FPGrowth(minSupport=(needed - 0.5) / baskets.count()).fit(baskets).freqItemsets
-    with_verdict = itemsets.where((F.array_min("items") < 0) & F.size("items").between(2, max_tokens + 1))
-    return sorted({tuple(sorted(ranked[item] for item in row["items"] if item >= 0)) for row in with_verdict.collect()})
+    tokens = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK])))
+    with_verdict = itemsets.where((F.size(tokens) < F.size("items")) & F.size(tokens).between(1, max_tokens))
+    return sorted({tuple(found) for (found,) in with_verdict.select(tokens).collect()})
+
+
+def _basket_batches(
+    is_mixed: Mapping[str, bool], max_tokens: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The baskets of all examples, each with the verdict as a further item."""
+    examples = chain.from_iterable(batch.to_pylist() for batch in batches)
+    baskets = ([*own, row["verdict"]] for row in examples for own in _baskets(row["tokens"], is_mixed, max_tokens))
+    while some := list(islice(baskets, BASKETS_PER_BATCH)):
+        yield pa.record_batch({"items": some})
+
+
+def _baskets(tokens: Sequence[str], is_mixed: Mapping[str, bool], max_tokens: int) -> Iterator[Iterable[str]]:
+    """Short baskets such that any ``max_tokens`` of a URL's frequent tokens meet in at least one.
+
+    A token that only ever has one verdict stays alone, since no longer rule could be more confident than its own.
+    """
+    yield from ([token] for token in tokens if token in is_mixed and not is_mixed[token])
+    mixed, step = sorted(filter(is_mixed.get, tokens)), max(BASKET_TOKENS // max_tokens, 1)
+    if chunks := [mixed[start : start + step] for start in range(0, len(mixed), step)]:
+        yield from map(chain.from_iterable, combinations(chunks, min(max_tokens, len(chunks))))
 
 
 def _strongest_first(rules: Sequence[MinedRule]) -> list[MinedRule]:
