@@ -45,7 +45,7 @@ def test_findings_equal_brute_force_however_the_work_is_cut(table, documents_of,
     draw = random.Random(0)
 
     def text(words: int) -> str:
-        return "".join(draw.choice(["a", "B", "b", "é", "😀", "c1"]) + draw.choice([" ", ", ", "\n"]) for _ in range(words))
+        return "".join(draw.choice([*"aBbé😀", "c1"]) + draw.choice([" ", ", ", "\n"]) for _ in range(words))
 
     items = [(number, text(draw.randint(2, 7))) for number in range(12)]
     texts = [text(draw.randint(0, 30)) + "unknown words " + text(draw.randint(0, 30)) for _ in range(80)]
@@ -58,7 +58,9 @@ def test_findings_equal_brute_force_however_the_work_is_cut(table, documents_of,
 
 
 def test_no_occurrence_reaches_across_two_documents(table, documents_of):
-    found = find_benchmark_passages(documents_of(["a b", "c d", "", "b c", "b c"]).coalesce(1), table(BENCHMARK, [(1, "b c")]))
+    documents = documents_of(["a b", "c d", "", "b c", "b c"]).coalesce(1)
+
+    found = find_benchmark_passages(documents, table(BENCHMARK, [(1, "b c")]))
 
     assert [(row.n_hit, len(row.spans)) for row in in_order(found)] == [(0, 0), (0, 0), (0, 0), (2, 1), (2, 1)]
 
@@ -66,7 +68,9 @@ def test_no_occurrence_reaches_across_two_documents(table, documents_of):
 def test_spans_cut_out_the_passage_and_nothing_else(table, documents_of):
     found = find_benchmark_passages(documents_of([f"Für 😀: {QUESTION}. End", None]), table(BENCHMARK, [(1, QUESTION)]))
 
-    assert [row.text for row in in_order(found.withColumn("text", replace_spans("text", "spans")))] == ["Für 😀: . End", None]
+    cleaned = found.withColumn("text", replace_spans("text", "spans"))
+
+    assert [row.text for row in in_order(cleaned)] == ["Für 😀: . End", None]
 
 
 def test_a_twentieth_of_the_words_contaminates_and_nothing_is_shuffled(table, documents_of):

@@ -36,9 +36,9 @@ def scanned_pairs(ledger: BlobLedger) -> int:
 
 def test_spans_equal_those_of_a_plain_search(ledger, documents_of):
     draw = random.Random(0)
-    parts = ["Token", "api_key", "paſſword", "=", " : ", "'", "abcdef01", "AKIA", "MADEUP0", "😀", "é\n", *FORMAT_EXAMPLES]
+    parts = ["Token", "api_key", "paſſword", "=", " : ", "'", "abcdef01", "AKIA", "MADEUP0", "😀", "é\n"]
     texts = [None, "", "0" * 16 + " é" * 3, "f" * 100_000, "token=password: madeupmadeup", ("a" * 16 + "😀") * 5_000]
-    texts += ["".join(draw.choices(parts, [9] * 11 + [1] * 6, k=60)) for _ in range(150)]
+    texts += ["".join(draw.choices(parts + FORMAT_EXAMPLES, [9] * 11 + [1] * 6, k=60)) for _ in range(150)]
 
     found = ledger.scan(documents_of(texts))
 

@@ -37,7 +37,9 @@ class PieceModel:
     byte value, and ``decoded`` has the bytes that each id stands for.
     """
 
-    def __init__(self, pieces: dict[str, tuple[int, float]], byte_pieces: list[int], decoded: list[bytes], unknown: int):
+    def __init__(
+        self, pieces: dict[str, tuple[int, float]], byte_pieces: list[int], decoded: list[bytes], unknown: int
+    ):
         self.merges = MergeTable(pieces)
         self.byte_pieces = np.array(byte_pieces, np.int32)
         self.decoded = pa.array(decoded, pa.binary())
