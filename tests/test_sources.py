@@ -133,7 +133,8 @@ class TestIncrementalTables:
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         log = DistinctLog(session, str(tmp_path / "log"), "id")
         totals = KeyedTable(session, str(tmp_path / "totals"), "id BIGINT, amount BIGINT", ["id"])
-        large, small = (session.range(*ids).selectExpr("xxhash64(id) AS id", "1L AS amount") for ids in ([9999], [-1, 2]))
+        hashed = "xxhash64(id) AS id", "1L AS amount"
+        large, small = session.range(9999).selectExpr(*hashed), session.range(-1, 2).selectExpr(*hashed)
         unseen_ids(log, large, 0)
         totals.upsert(large, 0)
         totals.upsert(large, 1)

@@ -198,7 +198,8 @@ def compare_feature_lists(
     predictions = write_table(reduce(DataFrame.unionByName, held_out), table_path(output_dir, "held_out_predictions"))
     cards = [card.asDict() for card in scorecard(predictions, "predicted_lift", labels, by=["feature_list"]).collect()]
     files.write_json(spark, f"{output_dir}/feature_list_metrics.json", {card["feature_list"]: card for card in cards})
-    return predictions.join(F.broadcast(small_table(spark, cards, "feature_list STRING, tau_mae DOUBLE")), "feature_list")
+    errors = small_table(spark, cards, "feature_list STRING, tau_mae DOUBLE")
+    return predictions.join(F.broadcast(errors), "feature_list")
 
 
 def lift_per_outcome(

@@ -1,6 +1,6 @@
 WITH priced AS (
-    SELECT track_id, t, if(isfinite(promotion_budget_usd) AND promotion_budget_usd > 0, ceil(promotion_budget_usd), NULL)
-               AS price
+    SELECT track_id, t,
+           if(isfinite(promotion_budget_usd) AND promotion_budget_usd > 0, ceil(promotion_budget_usd), NULL) AS price
     FROM campaigns
 ), offers AS (
     SELECT track_id, predicted_lift_score AS lift,

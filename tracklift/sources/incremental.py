@@ -117,7 +117,7 @@ class DistinctLog:
         if not ranges:
             return None
         count, low, high = ids.agg(F.count(self.identifier), F.min(self.identifier), F.max(self.identifier)).first()
-        nearby = {number for number, first, last in ranges if count and number < batch and first <= high and last >= low}
+        nearby = {other for other, first, last in ranges if count and other < batch and first <= high and last >= low}
         if not nearby:
             return None
         earlier = self.spark.read.schema(ids.schema).parquet(*(f"{self.path}/batch={number}" for number in nearby))
