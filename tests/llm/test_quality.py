@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import in_order, prose
+from tracklift.llm import random_indexing
 from tracklift.llm.quality import fit_network, fit_quality_model, fit_temperature
 from tracklift.llm.random_indexing import fit_word_vectors
 from tracklift.llm.training import sigmoid
@@ -27,7 +28,8 @@ def test_words_that_keep_the_same_company_get_similar_vectors(documents_of):
     np.testing.assert_array_equal(first.vectors, second.vectors)
 
 
-def test_pooling_equals_its_definition_and_keeps_texts_apart(documents_of):
+def test_pooling_equals_its_definition_and_keeps_texts_apart(documents_of, monkeypatch):
+    monkeypatch.setattr(random_indexing, "WORDS_AT_ONCE", 7)
     texts = [prose(1, 30), "", prose(2, 9), "ka"]
     word_vectors = fit_word_vectors(documents_of(texts))
 

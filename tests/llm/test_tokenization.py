@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_TEXTS, in_order
 from tests.support import load
-from tracklift.llm import merge_agenda
+from tracklift.llm import merge_agenda, tokenization
 from tracklift.llm.tokenization import DEFAULT_MODEL, SPACE_MARK, decode, encode, load_piece_model
 
 TEXTS = st.lists(st.text() | st.text("ab eth=-\n", max_size=150), min_size=1, max_size=4)
@@ -61,6 +61,15 @@ def test_merging_in_lockstep_equals_merging_with_a_heap(model, tiny_dir, monkeyp
     assert model.encode(texts, keys_for(texts), 0.3).equals(in_lockstep)
 
 
+def test_a_text_that_is_encoded_in_parts_gets_the_same_ids(model, monkeypatch):
+    texts = [SENTENCE, "", "a   b 😀  c \n ", "ends with a space "]
+    whole = model.encode(texts, keys_for(texts), 0.3)
+
+    monkeypatch.setattr(tokenization, "PART_LENGTH", 1)
+
+    assert model.encode(texts, keys_for(texts), 0.3).equals(whole)
+
+
 def test_merges_are_skipped_at_the_rate_asked_for(model):
     # Each word has one candidate merge, of its space with its letter.
     text = " ".join(["a"] * 20_000)

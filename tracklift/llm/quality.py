@@ -14,8 +14,6 @@ from tracklift.llm.corpus import whole_text
 from tracklift.llm.random_indexing import WordVectors, fit_word_vectors
 from tracklift.llm.training import Adam, Parameters, labelled_texts, sigmoid
 
-POOLING_BLOCK_BYTES = 1 << 19
-
 # One labelled row in so many does not train the network but calibrates it.
 CALIBRATION_ONE_IN = 5
 TEMPERATURES = np.geomspace(1 / 16, 64, 401)
@@ -48,8 +46,7 @@ class QualityModel:
 
         A null or empty text gets the score of a vector of zeros.
         """
-        scores = block_struct(self._score, "score DOUBLE", whole_text(), block_bytes=POOLING_BLOCK_BYTES)
-        return with_fields(documents, scores)
+        return with_fields(documents, block_struct(self._score, "score DOUBLE", whole_text()))
 
     def _score(self, texts: pa.Array) -> dict:
         if self.network is None:
@@ -71,7 +68,7 @@ def fit_quality_model(
     def pooled(texts: pa.Array) -> dict:
         return {"features": list(word_vectors.pool(texts))}
 
-    features = block_struct(pooled, "features ARRAY<DOUBLE>", "text", block_bytes=POOLING_BLOCK_BYTES)
+    features = block_struct(pooled, "features ARRAY<DOUBLE>", "text")
     sample = with_fields(labelled_texts(documents, labels, label, max_rows), features)
     examples = sample.drop("text").toArrow().sort_by("doc_id")
     if not examples.num_rows:

@@ -20,6 +20,9 @@ from tracklift.llm.words import WORDS_AND_SYMBOLS, split_words
 INDEX_ENTRIES = 4
 NEIGHBOURS_EACH_SIDE = 2
 
+# The vectors of so many words are held at a time, however long a text is.
+WORDS_AT_ONCE = 4096
+
 
 @dataclass(frozen=True)
 class WordVectors:
@@ -33,11 +36,16 @@ class WordVectors:
         The last two tell a text that repeats a few words from one that uses many. A text without words gives zeros.
         """
         slots, bounds = _word_slots(texts, len(self.vectors))
-        vectors, counts = self.vectors.take(slots, axis=0), np.maximum(np.diff(bounds), 1)[:, None]
-        cosines = np.zeros(len(slots) + 1, np.float32)
-        cosines[1:-1] = np.einsum("ij,ij->i", vectors[1:], vectors[:-1])
-        cosines[bounds] = 0
-        means, squares, likeness = (run_sums(x, bounds) / counts for x in (vectors, vectors**2, cosines[:-1, None]))
+        following, has_following = np.roll(slots, -1), np.ones(len(slots) + 1, np.float32)
+        has_following[bounds - 1] = 0
+        sums = [np.zeros((len(texts), width)) for width in (self.vectors.shape[1], self.vectors.shape[1], 1)]
+        for start in range(0, len(slots), WORDS_AT_ONCE):
+            some = slice(start, min(start + WORDS_AT_ONCE, len(slots)))
+            vectors = self.vectors.take(slots[some], axis=0)
+            cosines = np.einsum("ij,ij->i", vectors, self.vectors.take(following[some], axis=0)) * has_following[some]
+            for total, values in zip(sums, (vectors, vectors**2, cosines[:, None])):
+                total += run_sums(values, bounds.clip(start, some.stop) - start)
+        means, squares, likeness = (total / np.maximum(np.diff(bounds), 1)[:, None] for total in sums)
         return np.hstack([means, np.sqrt(np.maximum(squares - means**2, 0)), likeness])
 
 

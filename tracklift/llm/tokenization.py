@@ -5,6 +5,8 @@ document, the position and the piece, so a retried task writes the same tokens,
 """
 
 import os
+import re
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -22,6 +24,10 @@ from tracklift.llm.merge_agenda import ABSORBED, MergeTable
 DEFAULT_MODEL = "piece_bpe_32k.model"
 ENCODING_BLOCK_BYTES = 1 << 18
 
+# No piece reaches from a word into the space after it, so a long text can be cut there and encoded part by part.
+WORD_END = re.compile("[^ ] ")
+PART_LENGTH = 1 << 18
+
 # How SentencePiece spells a space inside a piece, and what it decodes an unknown piece to.
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 UNKNOWN_TEXT = " \N{DOUBLE QUESTION MARK} "
@@ -50,6 +56,25 @@ class PieceModel:
 
     def encode(self, texts: list[str], keys: np.ndarray, dropout: float) -> pa.ListArray:
         """The piece ids of each text. ``keys`` has an unsigned number per text, which decides the skipped merges."""
+        parts = [list(_parts(text)) for text in texts]
+        if len(texts) == sum(map(len, parts)):
+            return self._encode_together(texts, keys, dropout)
+        encoded = [
+            [self._encode_together([part], key + start, dropout).values for start, part in own]
+            for own, key in zip(parts, keys[:, None])
+        ]
+        ids = pa.concat_arrays([part for own in encoded for part in own])
+        return as_lists(ids, bounds_of([sum(map(len, own)) for own in encoded]))
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The UTF-8 bytes that each list of ids stands for."""
+        flat = ids.flatten().fill_null(self.unknown).to_numpy()
+        flat = np.where((flat >= 0) & (flat < len(self.decoded)), flat, self.unknown)
+        parts = as_lists(self.decoded.take(flat), bounds_of(ids.value_lengths().fill_null(0).to_numpy()))
+        joined = pc.binary_join(parts, b"")
+        return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, b""), joined)
+
+    def _encode_together(self, texts: list[str], keys: np.ndarray, dropout: float) -> pa.ListArray:
         # Each text gets the model's leading space, and before that a position that separates it from the previous one.
         framed = [f"  {text}" if text else " " for text in texts] + [" "]
         lengths = np.fromiter(map(len, framed), np.int64)
@@ -66,14 +91,6 @@ class PieceModel:
         ids, bounds = self._with_byte_fallback(pieces[starts].astype(np.int32), code_points[starts])
         return as_lists(ids, bounds[np.searchsorted(starts, separators)])
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The UTF-8 bytes that each list of ids stands for."""
-        flat = ids.flatten().fill_null(self.unknown).to_numpy()
-        flat = np.where((flat >= 0) & (flat < len(self.decoded)), flat, self.unknown)
-        parts = as_lists(self.decoded.take(flat), bounds_of(ids.value_lengths().fill_null(0).to_numpy()))
-        joined = pc.binary_join(parts, b"")
-        return pc.if_else(pc.starts_with(joined, " "), pc.binary_replace_slice(joined, 0, 1, b""), joined)
-
     def _with_byte_fallback(self, pieces: np.ndarray, code_points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Spell out unknown characters in bytes. Gives the ids, and the bounds of those that each piece became."""
         is_unknown = pieces == self.unknown
@@ -106,8 +123,8 @@ def load_piece_model(path: str | None = None) -> PieceModel:
 
     model = PieceModel(pieces, byte_pieces, decoded, stored.unk_id())
     probed = model.encode([PROBE], np.zeros(1, np.uint64), dropout=0).to_pylist()
-    if stored.unk_id() in byte_pieces or probed != [stored.encode(PROBE)]:
-        raise ValueError(f"{path} is not a byte-pair model with byte fallback and without normalization")
+    if stored.unk_id() in byte_pieces or probed != [stored.encode(PROBE)] or any(map(WORD_END.search, pieces)):
+        raise ValueError(f"{path} is not a byte-pair model of words, with byte fallback and without normalization")
     return model
 
 
@@ -145,6 +162,15 @@ def decode(model: PieceModel, token_ids: ColumnOrName = "token_ids") -> Column:
     return whole_text(decoded(token_ids))
 
 
+def _parts(text: str) -> Iterator[tuple[int, str]]:
+    """Parts of about ``PART_LENGTH`` and their starts. The space between two comes back as the second's leading one."""
+    start = 0
+    while (cut := WORD_END.search(text, start + PART_LENGTH)) and cut.end() < len(text):
+        yield start, text[start : cut.end() - 1]
+        start = cut.end()
+    yield start, text[start:]
+
+
 def _encode_block(model: PieceModel, dropout: float, texts: pa.Array, keys: pa.Array) -> dict:
     ids = model.encode(texts.to_pylist(), keys.to_numpy().view(np.uint64), dropout)
     lossless = pc.equal(model.decode(ids), texts.cast(pa.binary()))
