@@ -14,7 +14,7 @@ from tracklift.sources.tables import read_parquet, table_path
 CORPUS_TABLES = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
-    "benchmark": "item_id BIGINT, text STRING",
+    "benchmark": "item_id STRING, text STRING",
     "pages": "page_id BIGINT, url STRING",
 }
 
