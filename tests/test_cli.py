@@ -61,6 +61,7 @@ def test_a_run_on_the_full_feature_list_is_refreshed_with_its_saved_models(track
     saved = (tmp_path / "uplift/x_learner/model.json").read_text()
 
     same = json.loads(tracklift(f"refresh {tiny_dir} {tmp_path} --queue-length 30"))
+    (tmp_path / "ranking/ranking_scores.parquet/_SUCCESS").unlink()
     newer = json.loads(tracklift(f"refresh {tiny_dir} {tmp_path} --queue-length 30 --from-month 4"))
 
     changes = load(tmp_path, "queue_changes").sort_values("catalog_rank")

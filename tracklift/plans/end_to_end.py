@@ -133,8 +133,13 @@ def rescore(view: DataFrame, run_dir: str, queue_length: int = QUEUE_LENGTH) ->
         lambda: LiftModel.load(spark, _primary_model(spark, lift_dir, TRAINING_MANIFEST, "primary_learner")),
         lambda: Ranker.load(spark, _primary_model(spark, ranking_dir, RANKING_MANIFEST, "primary")),
     )
-    scores_path = table_path(ranking_dir, "ranking_scores")
-    previous = spark.read.parquet(scores_path).select("track_id", *_PREVIOUS_NAMES).withColumnsRenamed(_PREVIOUS_NAMES)
+    scores_path, changes_path = table_path(ranking_dir, "ranking_scores"), table_path(run_dir, "queue_changes")
+    if files.exists(spark, f"{scores_path}/_SUCCESS"):
+        previous = spark.read.parquet(scores_path).withColumnsRenamed(_PREVIOUS_NAMES)
+    else:
+        # A refresh stopped while it was replacing the scores. Its comparison still has the earlier ones.
+        previous = materialize(spark.read.parquet(changes_path))
+    previous = previous.select("track_id", *_PREVIOUS_NAMES.values())
 
     view = materialize(view.select(available_columns(view, [*_RANKED_COLUMNS, *learner.encoder.columns])))
     predictions = write_table(ite_predictions(learner, view), table_path(lift_dir, "ite_predictions"))
@@ -144,7 +149,7 @@ def rescore(view: DataFrame, run_dir: str, queue_length: int = QUEUE_LENGTH) ->
         *previous.columns, *_PREVIOUS_NAMES, queue_change("previous_rank", "catalog_rank", queue_length)
     )
     # The earlier scores are replaced only once the comparison with them is safe.
-    changes = write_table(compared, table_path(run_dir, "queue_changes"))
+    changes = write_table(compared, changes_path)
     run_together(
         spark,
         lambda: write_table(scores.orderBy("catalog_rank"), scores_path),
