@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklift.llm.blocks import block_slices, owners
+from tracklift.llm.blocks import BLOCK_BYTES, block_slices, owners
 from tracklift.llm.words import split_words
 
 # A word is known by 32 bits of its hash, and a bigram by the bits of its context followed by those of its word.
@@ -31,8 +31,8 @@ def bigrams_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.roll(predicted, 1) << WORD_BITS | predicted, words.bounds + np.arange(len(words.bounds))
 
 
-def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in block_slices(batch["text"]))
+def in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in block_slices(batch["text"], block_bytes))
 
 
 @dataclass(frozen=True)

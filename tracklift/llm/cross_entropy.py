@@ -21,15 +21,24 @@ from pyspark.sql import functions as F
 
 from tracklift.execution import shuffle_partitions
 from tracklift.llm.bigrams import WORD_MASK, FrequentCounts, bigrams_of, count_frequent, in_blocks
-from tracklift.llm.blocks import as_lists, bounds_of, owners, run_sums, scrambled
+from tracklift.llm.blocks import owners, run_sums
 from tracklift.llm.corpus import whole_text
+from tracklift.llm.packets import PACKETS, for_each_shard, pack, unpack
 
 TOKENS_PER_SHARD = 2_000_000
 
+# A block sends a packet to every shard, so larger blocks make fuller packets.
+DEALT_BLOCK_BYTES = 4 << 20
+
 # Losses are rounded to this many steps per bit, which makes their sums independent of the order of adding.
 LOSS_STEPS = 2**20
 
-PARTIAL_SUMS = "doc_id BIGINT, n_tokens BIGINT, target BIGINT, background BIGINT"
+# The fields of the two kinds of records that are shuffled.
+OCCURRENCE = ("doc_id", "in_target", "bigram")
+SUMS = ("doc_id", "n_tokens", "target", "background")
+
+# Stands for a null id in those records.
+NO_ID = -(2**63)
 
 
 def cross_entropy_difference(
@@ -55,22 +64,17 @@ def cross_entropy_difference(
     """
     if context_prior <= 0 or not 0 < shared_weight <= 1:
         raise ValueError("context_prior must be positive, and shared_weight above 0 and at most 1")
-    rows = documents.select(
-        F.col("doc_id").cast("long"), whole_text().alias("text"), in_target.eqNullSafe(True).alias("in_target")
-    )
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    rows = documents.select(doc_id, whole_text(), in_target.eqNullSafe(True)).toDF("doc_id", "text", "in_target")
     frequent = count_frequent(rows, frequent_keys, sample_rows)
     shards = max(shuffle_partitions(documents.sparkSession), int(frequent.tokens[1]) // TOKENS_PER_SHARD)
     models = MatchedModels(frequent, shards, context_prior, shared_weight)
-    sums = (
-        rows.mapInArrow(models.deal_out, f"{PARTIAL_SUMS}, shard BIGINT, in_target BOOLEAN, rare ARRAY<BIGINT>")
-        .groupBy("shard")
-        .applyInArrow(lambda packets: models.score_shard(packets), PARTIAL_SUMS)
-        .groupBy("doc_id")
-        .agg(*(F.sum(name).alias(name) for name in ("n_tokens", "target", "background")))
-    )
+    dealt = rows.mapInArrow(models.deal_out, PACKETS)
+    scored = for_each_shard(dealt, shards, models.score_shard, PACKETS)
+    sums = for_each_shard(scored, shards, _add_up, ", ".join(f"{name} BIGINT" for name in SUMS))
     steps = F.col("n_tokens") * LOSS_STEPS
     return sums.select(
-        "doc_id",
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"),
         "n_tokens",
         (F.col("target") / steps).alias("target_loss"),
         (F.col("background") / steps).alias("background_loss"),
@@ -86,46 +90,43 @@ class MatchedModels:
     shared_weight: float
 
     def deal_out(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each document, a row with the losses of its frequent bigrams and a row per shard with its rare ones."""
-        for block in in_blocks(batches):
+        """Each document's sums over its frequent bigrams, and the occurrences of its rare ones."""
+        for block in in_blocks(batches, DEALT_BLOCK_BYTES):
+            ids, in_target = block["doc_id"].to_numpy(), block["in_target"].to_numpy(zero_copy_only=False)
             bigrams, bounds = bigrams_of(block["text"])
-            row, words = owners(bounds), bigrams & WORD_MASK
+            words = bigrams & WORD_MASK
             bigram_slots, word_slots = self.frequent.bigrams.find(bigrams), self.frequent.words.find(words)
 
             here = np.flatnonzero(bigram_slots >= 0)
-            sums = self._summed_losses(
+            losses = self._summed_losses(
                 self.frequent.bigrams.counts[:, bigram_slots[here]],
                 self.frequent.words.counts[:, word_slots[here]],
-                block["in_target"].to_numpy(zero_copy_only=False),
+                in_target,
                 np.searchsorted(here, bounds),
             )
-            home = self._shard_of(block["doc_id"].fill_null(0).to_numpy())
-            yield _packets(block, np.diff(bounds), sums, home, as_lists(bigrams[:0], np.zeros_like(bounds)))
+            yield self._packed_by_document(np.column_stack([ids, np.diff(bounds), *losses]))
 
             rare = np.flatnonzero(bigram_slots < 0)
-            packet = row[rare] * self.shards + self._shard_of(np.where(word_slots >= 0, bigrams, words)[rare])
-            order = np.argsort(packet)
-            starts = np.flatnonzero(np.diff(packet[order], prepend=-1))
-            sender, shard = np.divmod(packet[order[starts]], self.shards)
-            nothing, contents = np.zeros_like(shard), as_lists(bigrams[rare[order]], np.append(starts, len(rare)))
-            yield _packets(block.drop_columns("text").take(sender), nothing, (nothing, nothing), shard, contents)
+            row, keys = owners(bounds)[rare], np.where(word_slots >= 0, bigrams, words)[rare]
+            yield pack(np.column_stack([ids[row], in_target[row], bigrams[rare]]), keys, self.shards)
 
     def score_shard(self, packets: pa.Table) -> pa.Table:
-        """Count the bigrams and the rare words of one shard, and add their losses to the rows that brought them."""
-        rare, in_target = packets["rare"].combine_chunks(), packets["in_target"].to_numpy()
-        bigrams, bounds = rare.flatten().to_numpy(), bounds_of(rare.value_lengths().to_numpy())
-        from_target = np.repeat(in_target, np.diff(bounds))
-        bigram_codes, _, bigram_counts = _counted(bigrams, from_target)
-        word_codes, words, word_counts = _counted(bigrams & WORD_MASK, from_target)
+        """Count the bigrams and the rare words of one shard, and send their losses on to their documents."""
+        ids, in_target, bigrams = unpack(packets, len(OCCURRENCE)).T
+        bigram_codes, _, bigram_counts = _counted(bigrams, in_target == 1)
+        word_codes, words, word_counts = _counted(bigrams & WORD_MASK, in_target == 1)
         slots = self.frequent.words.find(words)
         word_counts = np.where(slots >= 0, self.frequent.words.counts[:, slots], word_counts)
 
-        sums = self._summed_losses(bigram_counts[:, bigram_codes], word_counts[:, word_codes], in_target, bounds)
-        losses = {name: packets[name].to_numpy() + own for name, own in zip(("target", "background"), sums)}
-        return pa.table({"doc_id": packets["doc_id"], "n_tokens": packets["n_tokens"], **losses})
+        bounds = _run_bounds(ids, in_target)
+        ids, in_target = ids[bounds[:-1]], in_target[bounds[:-1]]
+        losses = self._summed_losses(bigram_counts[:, bigram_codes], word_counts[:, word_codes], in_target, bounds)
+        sums = np.column_stack([ids, np.zeros_like(ids), *losses])
+        return pa.table(self._packed_by_document(np.vstack([sums, unpack(packets, len(SUMS))])))
 
-    def _shard_of(self, keys: np.ndarray) -> np.ndarray:
-        return (scrambled(keys.view(np.uint64)) % self.shards).astype(np.int64)
+    def _packed_by_document(self, sums: np.ndarray) -> pa.RecordBatch:
+        totals = _by_document(sums)
+        return pack(totals, totals[:, 0], self.shards)
 
     def _summed_losses(
         self, bigram_counts: np.ndarray, word_counts: np.ndarray, in_target: np.ndarray, bounds: np.ndarray
@@ -157,8 +158,18 @@ def _counted(keys: np.ndarray, from_target: np.ndarray) -> tuple[np.ndarray, np.
     return codes, distinct, np.stack(counts)
 
 
-def _packets(
-    senders: pa.RecordBatch, tokens: np.ndarray, sums: tuple[np.ndarray, np.ndarray], shard: np.ndarray, rare: pa.Array
-) -> pa.RecordBatch:
-    columns = [senders["doc_id"], tokens, *sums, shard, senders["in_target"], rare]
-    return pa.record_batch(columns, ["doc_id", "n_tokens", "target", "background", "shard", "in_target", "rare"])
+def _run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of rows that agree in all ``columns``."""
+    is_bound = np.ones(len(columns[0]) + 1, bool)
+    is_bound[1:-1] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return np.flatnonzero(is_bound)
+
+
+def _by_document(sums: np.ndarray) -> np.ndarray:
+    sums = sums[np.argsort(sums[:, 0])]
+    bounds = _run_bounds(sums[:, 0])
+    return np.column_stack([sums[bounds[:-1], 0], run_sums(sums[:, 1:], bounds)])
+
+
+def _add_up(packets: pa.Table) -> pa.Table:
+    return pa.table(list(_by_document(unpack(packets, len(SUMS))).T), list(SUMS))
