@@ -10,6 +10,7 @@ from tests.llm.corpora import ODD_TEXTS, in_order, prose
 from tracklift.llm import pigeonhole
 from tracklift.llm.components import component_roots
 from tracklift.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from tracklift.sources.tables import small_table
 
 
 def plain_simhash(text: str | None) -> int:
@@ -96,7 +97,7 @@ def test_parts_get_wider_as_the_corpus_grows():
     assert [pigeonhole.part_count(size, 2) for size in (10**5, 10**10, 10**14)] == [3, 2, 1]
 
 
-def test_components_of_paths_stars_and_random_links_are_found_across_partitions(spark, table):
+def test_components_of_paths_stars_and_random_links_are_found_across_partitions_and_batches(spark):
     draw = random.Random(0)
     shuffled = draw.sample(range(1_000, 1_200), 200)
     links = [
@@ -105,11 +106,11 @@ def test_components_of_paths_stars_and_random_links_are_found_across_partitions(
         *((2_300, node) for node in range(2_000, 2_600)),
         *((draw.randrange(5_000, 5_400), draw.randrange(5_000, 5_400)) for _ in range(250)),
     ]
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        found = component_roots(table("a BIGINT, b BIGINT", links * 2)).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+
+    found = component_roots(small_table(session, [{"a": a, "b": b} for a, b in links * 2], "a LONG, b LONG")).collect()
 
     lowest = lowest_reachable({node for link in links for node in link}, links)
     assert sorted(map(tuple, found)) == sorted((node, root) for node, root in lowest.items() if node != root)

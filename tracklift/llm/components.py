@@ -40,12 +40,21 @@ def _is_settled(stars: DataFrame) -> bool:
 
 
 def _stars_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The links of a batch's last node may go on in the next batch, so its star link is carried over to meet them."""
+    carried = np.empty((2, 0), np.int64)
     for batch in batches:
-        nodes, ends = np.unique(np.stack([column.to_numpy() for column in batch.columns]), return_inverse=True)
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        has_root = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.record_batch({"node": nodes[has_root], "root": nodes[root[has_root]]})
+        stars = _stars(np.hstack([carried, [column.to_numpy() for column in batch.columns]]))
+        carried = stars[:, -1:]
+        yield pa.record_batch(list(stars[:, :-1]), ["node", "root"])
+    yield pa.record_batch(list(carried), ["node", "root"])
+
+
+def _stars(links: np.ndarray) -> np.ndarray:
+    """Links, ascending by node, from each node to the lowest that ``links`` (one per column) connect it with."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    root = np.arange(len(nodes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return np.stack([nodes, nodes[root]]).compress(root != np.arange(len(nodes)), axis=1)
