@@ -108,10 +108,11 @@ def fit_language_model(
     passage = F.substring(F.col("text").cast("binary"), F.pmod(F.hash("text"), places) + 1, passage_bytes)
     passages = (
         documents.select(F.col("lang").cast("string"), whole_text().alias("text"))
-        .where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-        .select("lang", passage.alias("passage"))
+        .where(F.col("lang").isNotNull())
+        .select("lang", F.when(F.col("text").rlike(LETTER), passage).alias("passage"))
     )
-    sample = bounded_sample(passages, max_rows_per_language, per="lang").toArrow()
+    # Rows without letters are one row to the sample. Dropping it last lets the rows be counted without their text.
+    sample = bounded_sample(passages, max_rows_per_language, per="lang").toArrow().drop_null()
     if not sample.num_rows:
         return LanguageModel([UNDETERMINED], gru.initial_parameters(1, 1, np.random.default_rng(seed)))
 
