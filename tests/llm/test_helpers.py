@@ -1,5 +1,6 @@
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows
 from tracklift.llm import joins
 from tracklift.llm.blocks import block_slices
+from tracklift.llm.packets import pack, unpack
 from tracklift.llm.training import bounded_sample
 from tracklift.llm.words import WORDS_AND_SYMBOLS, split_words
 
@@ -28,6 +30,17 @@ def test_blocks_hold_every_text_whole():
     assert [texts[rows].to_pylist() for rows in block_slices(texts, 5)] == [["aa", "bb", "c" * 50], ["", "d"]]
 
 
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(-(2**63), 2**63 - 1))), st.integers(1, 300))
+def test_packets_hold_every_record_and_keep_a_key_together(records, shards):
+    matrix = np.array(records, np.int64).reshape(-1, 2)
+
+    packets = pa.table(pack(matrix, matrix[:, 0], shards))
+
+    assert sorted(map(tuple, unpack(packets, 2))) == sorted(records) and not len(unpack(packets, 3))
+    keys = [key for row in range(len(packets)) for key in set(unpack(packets[row : row + 1], 2)[:, 0])]
+    assert len(keys) == len(set(keys))
+
+
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
