@@ -13,10 +13,10 @@ def documents_of(table) -> Callable[..., DataFrame]:
 
 
 @pytest.fixture(scope="session")
-def odd_corpus(tmp_path_factory) -> str:
+def odd_corpus(spark, tmp_path_factory) -> str:
     return corpora.write_corpus(tmp_path_factory.mktemp("odd_corpus"), corpora.odd_tables())
 
 
 @pytest.fixture(scope="session")
-def empty_corpus(tmp_path_factory) -> str:
+def empty_corpus(spark, tmp_path_factory) -> str:
     return corpora.write_corpus(tmp_path_factory.mktemp("empty_corpus"), {})

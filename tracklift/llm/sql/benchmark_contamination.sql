@@ -8,7 +8,7 @@ WITH texts AS (
                               '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM texts
 ), positions AS MATERIALIZED (
-    SELECT is_item, id, size, first,
+    SELECT is_item, doc_id, item_id, size, first,
            list(word) OVER (PARTITION BY text_number ORDER BY first ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
     FROM (SELECT * EXCLUDE (words), len(words) AS size, unnest(words) AS word, unnest(range(len(words))) AS first
           FROM worded)
