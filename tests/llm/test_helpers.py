@@ -63,6 +63,18 @@ def test_membership_is_the_same_with_and_without_a_broadcast(table, documents_of
     assert sorted(map(tuple, flagged.collect())) == [(0, "a", False), (1, "b", True), (2, "c", False)]
 
 
+@pytest.mark.parametrize("words", [1, joins.BITMAP_WORDS])
+def test_a_bitmap_of_any_size_lets_every_row_with_a_partner_through(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "BITMAP_WORDS", words)
+    rows = spark.range(1_000).selectExpr("id", "nullif(id, 0) AS key")
+
+    parts = joins.split_by_partners(rows, rows.where("id < 20"), ["key"])
+
+    suspect, clean = ({row.id for row in part.collect()} for part in parts)
+    assert suspect >= set(range(20)) and suspect ^ clean == set(range(1_000))
+    assert len(suspect) == 20 or words == 1
+
+
 def test_a_sample_is_bounded_per_group_and_does_not_depend_on_partitioning(spark):
     rows = spark.range(5_000).selectExpr("id", "id < 3 AS is_rare")
 

@@ -1,4 +1,4 @@
-"""Joins that stay even when one key holds a large part of the rows."""
+"""Joins that stay even when one key holds a large part of the rows, and that spare texts a shuffle."""
 
 from collections.abc import Sequence
 
@@ -16,6 +16,9 @@ MAX_HOT_KEYS = 10_000
 # A table of ids up to this size, some tens of megabytes, is sent to every executor instead of being shuffled.
 MAX_BROADCAST_IDS = 4_000_000
 
+# The most 64-bit words of a broadcast bitmap of keys. It holds tens of millions of keys before it lets many others by.
+BITMAP_WORDS = 1 << 22
+
 
 def salted_join(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
@@ -48,3 +51,16 @@ def with_membership(documents: DataFrame, members: DataFrame, flag: str) -> Data
         ids = F.broadcast(ids)
     joined = documents.join(ids, F.col("doc_id") == F.col(member), "left")
     return joined.withColumn(flag, F.col(member).isNotNull()).drop(member)
+
+
+def split_by_partners(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a partner with the same ``keys``, null included, and those that surely have none.
+
+    A bitmap of the partners' hashed keys decides, so neither part is shuffled, and only the first needs a real join.
+    """
+    word, bits, hashed = unused_name("word"), unused_name("bits"), F.xxhash64(*keys)
+    word_number = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = partners.groupBy(word_number.alias(word)).agg(F.bit_or(bit).alias(bits))
+    is_set = (word_number == F.col(word)) & (F.col(bits).bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi"), rows.join(F.broadcast(bitmap), is_set, "left_anti")

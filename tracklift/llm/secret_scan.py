@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tracklift.functions.basics import record
 from tracklift.llm.corpus import unused_name, whole_text
-from tracklift.llm.joins import salted_join
+from tracklift.llm.joins import salted_join, split_by_partners
 from tracklift.llm.secret_rules import DEFAULT_RULES, Rule
 from tracklift.llm.spans import replace_spans
 from tracklift.sources import files
@@ -103,14 +103,17 @@ def redact(
 ) -> DataFrame:
     """Every row and column of ``versions``, with ``mask`` in ``text`` for the spans that ``BlobLedger.scan`` found.
 
-    A text without findings, null included, stays as it is.
+    A text without findings, null included, stays as it is and is hardly ever shuffled.
     """
-    key, spans = unused_name("key"), unused_name("spans")
+    leaks = materialize(findings.where(F.size("spans") > 0).distinct())
+    suspect, clean = split_by_partners(versions, leaks, address)
+
     # Null fields of a struct join as equal, so a null address finds its spans too.
-    leaks = findings.where(F.size("spans") > 0).select(F.struct(*address, "blob_id"), "spans").toDF(key, spans)
-    keyed = versions.withColumn(key, F.struct(*address, blob_id().alias("blob_id")))
+    key, spans = unused_name("key"), unused_name("spans")
+    keyed = suspect.withColumn(key, F.struct(*address, blob_id().alias("blob_id")))
+    joined = keyed.join(leaks.select(F.struct(*address, "blob_id"), "spans").toDF(key, spans), key, "left")
     masked = F.when(F.col(spans).isNull(), F.col("text")).otherwise(replace_spans(whole_text(), spans, mask))
-    return keyed.join(materialize(leaks.distinct()), key, "left").withColumn("text", masked).drop(key, spans)
+    return clean.union(joined.withColumn("text", masked).drop(key, spans))
 
 
 def _versions(rules: Sequence[Rule]) -> Column:
