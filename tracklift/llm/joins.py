@@ -44,13 +44,22 @@ def salted_join(
 
 
 def with_membership(documents: DataFrame, members: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether ``members`` has the row's ``doc_id``. Texts are shuffled only if the members are many."""
+    """Add ``flag``: whether ``members`` has the row's ``doc_id``.
+
+    No text is shuffled unless the members are many, and then only those that pass a bitmap of their ids.
+    """
     member = unused_name("member")
-    ids = members.select(F.col("doc_id").alias(member)).distinct()
+    members = members.select(F.col("doc_id").cast(documents.schema["doc_id"].dataType))
+    ids = members.toDF(member).distinct()
+
+    def flagged(rows: DataFrame, partners: DataFrame) -> DataFrame:
+        joined = rows.join(partners, F.col("doc_id") == F.col(member), "left")
+        return joined.withColumn(flag, F.col(member).isNotNull()).drop(member)
+
     if members.count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    joined = documents.join(ids, F.col("doc_id") == F.col(member), "left")
-    return joined.withColumn(flag, F.col(member).isNotNull()).drop(member)
+        return flagged(documents, F.broadcast(ids))
+    suspect, others = split_by_partners(documents, members, ["doc_id"])
+    return flagged(suspect, ids).union(others.withColumn(flag, F.lit(False)))
 
 
 def split_by_partners(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
