@@ -83,10 +83,11 @@ def test_the_fit_does_not_depend_on_partitioning(training):
     np.testing.assert_equal(first.parameters, second.parameters)
 
 
-def test_without_labels_nothing_is_determined(training, documents_of):
+def test_without_labels_nothing_is_determined_and_only_texts_without_letters_go(training, documents_of):
     model = fit_language_model(training.where("lang IS NULL"))
 
     assert model.predict(documents_of(["some text"])).first().lang_pred == "und"
+    assert model.keep_identified(documents_of(["some text", "12", None])).collect() == [(0, "some text")]
 
 
 def test_a_column_of_ids_is_not_taken_for_languages(spark):

@@ -44,7 +44,12 @@ class LanguageModel:
     def keep_identified(
         self, documents: DataFrame, min_score: float = 0.4, languages: Sequence[str] | None = None
     ) -> DataFrame:
-        """The documents that reach ``min_score`` for one of ``languages`` (by default any), with their own columns."""
+        """The documents that reach ``min_score`` for one of ``languages`` (by default any), with their own columns.
+
+        A model that learned no language has no grounds to reject a text, unless that has no letter.
+        """
+        if not languages and self.languages == [UNDETERMINED]:
+            return documents.where(whole_text().rlike(LETTER))
         name = unused_name("prediction")
         wanted = [language for language in languages or self.languages if language != UNDETERMINED]
         is_kept = F.col(name)["lang_pred"].isin(wanted) & (F.col(name)["score"] >= min_score)
