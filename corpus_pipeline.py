@@ -2,6 +2,10 @@
 
 Each stage takes a session, the documents that the previous stage kept, and the folder of corpus tables. All but the
 last return the columns of ``documents``. Run it with ``spark-submit corpus_pipeline.py <tables> <output>``.
+
+Every stage takes an empty table, reads texts whole, and passes extra columns and nulls in other columns on untouched;
+the last keeps only those that it names. Null and empty texts go in the first stage. A later stage would treat them as
+one group of copies, as clean, and as having no tokens. Of repeated rows the second stage keeps one.
 """
 
 import argparse
