@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from tracklift.llm import joins
-from tracklift.llm.blocks import block_slices
+from tracklift.llm.blocks import block_slices, block_struct, with_fields
 from tracklift.llm.packets import pack, unpack
 from tracklift.llm.training import bounded_sample
 from tracklift.llm.words import WORDS_AND_SYMBOLS, split_words
@@ -82,3 +82,14 @@ def test_a_sample_is_bounded_per_group_and_does_not_depend_on_partitioning(spark
 
     assert first == second
     assert [row.is_rare for row in first] == [True] * 3 + [False] * 10
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    def batch_rows(texts):
+        return {"rows": [len(texts)] * len(texts)}
+
+    megabytes = spark.range(20, numPartitions=1).selectExpr("repeat(string(id % 10), 1000000) AS text")
+
+    sized = with_fields(megabytes, block_struct(batch_rows, "rows INT", "text", block_bytes=1 << 30))
+
+    assert sized.agg(F.max("rows")).first()[0] <= 5

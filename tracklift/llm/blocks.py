@@ -6,7 +6,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,9 @@ from tracklift.llm.corpus import unused_name
 # Working arrays are some tens of times the size of a block's text, which this keeps within a processor's cache.
 BLOCK_BYTES = 1 << 20
 
+# Spark's own limit of 64 MB a batch costs each task several hundred, in buffers on both sides, for no gain in speed.
+BATCH_SIZE_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 BlockFunction = Callable[..., Mapping[str, Any]]
 
 
@@ -67,8 +70,12 @@ def block_struct(function: BlockFunction, schema: str, *inputs: Column, block_by
     """A struct column that ``function`` computes for blocks of rows.
 
     The first input is a non-null text, which sizes the blocks. ``function`` gets an Arrow array for each input, and
-    returns one value per row for each field of ``schema``.
+    returns one value per row for each field of ``schema``. If the session has no limit of its own on the size of
+    Arrow batches, it gets a small one.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SIZE_SETTING, None) is None:
+        settings.set(BATCH_SIZE_SETTING, BATCH_SIZE)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
