@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import in_order, prose
 from tests.support import physical_plan
 from tracklift.llm.url_filter import MinedRule, TokenIndex, judge_urls, mine_url_rules
-from tracklift.llm.urls import ListedRule
+from tracklift.llm.urls import ListedRule, weak_labels
 
 LABELLED = "url STRING, verdict STRING"
 PAGES = "page_id INT, url STRING"
@@ -91,3 +91,26 @@ def test_a_combination_is_found_wherever_its_tokens_lie_in_long_urls(table):
     rows = [(url_of(number, words), "block" if wanted <= set(words) else "allow") for number, words in enumerate(paths)]
 
     assert [rule.tokens for rule in mine_url_rules(table(LABELLED, rows), 0.2)] == [("path:a", "path:h", "path:p")]
+
+
+def test_weak_labels_come_from_host_words_then_the_list_and_allow_the_rest(table):
+    listed = [ListedRule("block", "a.org", "/de/"), ListedRule("allow", "net", "/")]
+    expected = {
+        "x://Big-CASINO.net/": "block",
+        "x://a.org/de/": "block",
+        "x://roads.org/casino": "allow",
+        "casino": "allow",
+        None: "allow",
+    }
+
+    assert dict(weak_labels(table(PAGES, enumerate(expected)), listed).collect()) == expected
+
+
+def test_weak_labels_teach_the_company_of_spam_words_but_spread_no_listed_rule_to_other_sites(table):
+    listed = [ListedRule("block", "a.org", "/de/")]
+    crawl = [f"x://{host}.org/de/{number}" for host in ("a", "b", "jackpot-casino") for number in range(10)]
+    unseen = table(PAGES, enumerate(["x://c.org/de/1", "x://jackpot.com/"]))
+
+    mined = mine_url_rules(weak_labels(table(PAGES, enumerate(crawl)), listed))
+
+    assert [row.verdict for row in in_order(judge_urls(unseen, listed, mined), "page_id")] == ["allow", "block"]

@@ -21,7 +21,7 @@ from tracklift.llm.simhash import near_duplicate_groups
 from tracklift.llm.tokenization import encode, load_piece_model
 from tracklift.llm.toxicity import fit_toxicity_model
 from tracklift.llm.url_filter import judge_urls, mine_url_rules
-from tracklift.llm.urls import ALLOW, BLOCK, ListedRule, apply_listed_rules
+from tracklift.llm.urls import ALLOW, BLOCK, ListedRule, weak_labels
 from tracklift.sources.scratch import new_run_folder
 
 # The crawl's list of hosts and paths.
@@ -106,9 +106,9 @@ def target_likeness_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """A verdict on each page's URL: the list's, or else that of rules mined from the URLs which the list labels."""
+    """A verdict on each page's URL: the list's, or else that of rules mined from weak labels of all URLs."""
     pages = read_corpus_table(spark, folder, "pages")
-    mined = mine_url_rules(apply_listed_rules(pages, URL_LIST))
+    mined = mine_url_rules(weak_labels(pages, URL_LIST))
     judged = judge_urls(pages, URL_LIST, mined).withColumn("mined_rule", F.array_join("mined_rule", " "))
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
 

@@ -15,6 +15,25 @@ ALLOW, BLOCK = "allow", "block"
 URL = r"://([^/?#]*)([^?#]*)(\?[^#]*)?"
 URL_PARTS = ("host", "path", "query")
 
+# Words that mark the hosts of advertising, adult, gambling, drug and piracy sites.
+SPAM_WORDS = (
+    "ads",
+    "adult",
+    "bets",
+    "betting",
+    "casino",
+    "escort",
+    "gambling",
+    "payday",
+    "pills",
+    "poker",
+    "porn",
+    "spam",
+    "viagra",
+    "warez",
+    "xxx",
+)
+
 
 class ListedRule(NamedTuple):
     """Fits ``host`` and its subdomains, where the path starts with ``path``."""
@@ -58,3 +77,15 @@ def apply_listed_rules(pages: DataFrame, rules: Sequence[ListedRule]) -> DataFra
     ]
     parsed = pages.withColumns({"host": lower_ascii(url_part("host")), "path": url_part("path")})
     return with_fields(parsed, F.coalesce(*outcomes, F.lit(None).cast("STRUCT<rule: STRING, verdict: STRING>")))
+
+
+def weak_labels(pages: DataFrame, rules: Sequence[ListedRule], spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
+    """``url`` and a rough ``verdict`` for every row, to mine rules from where nobody has labelled a crawl.
+
+    A host with one of ``spam_words`` is blocked, a listed URL has its rule's verdict, and all others, null included,
+    are allowed. Those others are the counter-examples: without them, a list that blocks one site's German pages would
+    teach that all German pages are bad.
+    """
+    spam_tokens = F.lit([f"host:{word}" for word in spam_words]).cast("ARRAY<STRING>")
+    verdict = F.coalesce(F.when(F.arrays_overlap(url_tokens(), spam_tokens), BLOCK), "verdict", F.lit(ALLOW))
+    return apply_listed_rules(pages, rules).select("url", verdict.alias("verdict"))
