@@ -33,3 +33,12 @@ def test_an_analysis_is_run_by_name(spark, odd_corpus, tmp_path):
     main(["analyze", "url_verdicts", odd_corpus, "--output", f"{tmp_path}/verdicts.parquet"])
 
     assert len(load(tmp_path, "verdicts")) == len(load(odd_corpus, "pages"))
+
+
+@pytest.mark.parametrize("classifier", ["language", "toxicity"])
+def test_a_classifier_is_fitted_once_and_judges_another_table(odd_corpus, versions, tmp_path, classifier):
+    main(["fit", classifier, odd_corpus, f"{tmp_path}/model.json"])
+    main(["predict", versions, f"{tmp_path}/model.json", "--output", f"{tmp_path}/judged.parquet"])
+
+    judged = load(tmp_path, "judged")
+    assert list(judged.path) == ["a", "b"] and judged.score.between(0, 1).all()

@@ -8,8 +8,13 @@ from pyspark.sql import SparkSession
 from tracklift.cli.common import Commands, add_output_option, write_or_show
 from tracklift.llm import queries
 from tracklift.llm.blocks import with_fields
+from tracklift.llm.corpus import read_corpus_table, read_documents
 from tracklift.llm.fingerprints import compare_versions
+from tracklift.llm.language_id import fit_language_model
+from tracklift.llm.quality import fit_quality_model
+from tracklift.llm.saved_models import load_model, require_unused, save_model
 from tracklift.llm.secret_scan import BlobLedger
+from tracklift.llm.toxicity import fit_toxicity_model
 from tracklift.session import build_session
 from tracklift.sources.tables import require_replaceable
 
@@ -28,6 +33,9 @@ ANALYSES = {
     )
 }
 
+# The classifiers that learn from the table of labels. That for languages learns from the documents' own column.
+FITTED_ON_LABELS = {"toxicity": fit_toxicity_model, "quality": fit_quality_model}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tracklift.llm", fromfile_prefix_chars="@")
@@ -40,7 +48,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     scan = commands.add(scan_secrets, "versions_path", "ledger_dir")
     scan.add_argument("--address", nargs="+", default=["doc_id"], metavar="COLUMN", help="where each text lies")
     comparison = commands.add(changed_paragraphs, "versions_path", "old_column", "new_column")
-    for command in (analysis, scan, comparison):
+    fitting = commands.add(fit)
+    fitting.add_argument("classifier", choices=["language", *FITTED_ON_LABELS])
+    fitting.add_argument("data_dir")
+    fitting.add_argument("model_path")
+    prediction = commands.add(predict, "documents_path", "model_path")
+    for command in (analysis, scan, comparison, prediction):
         add_output_option(command)
 
     arguments = parser.parse_args(argv)
@@ -52,6 +65,22 @@ def analyze(spark: SparkSession, args: argparse.Namespace) -> None:
     write_or_show(ANALYSES[args.analysis](spark, args.data_dir), args)
 
 
+def fit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit a classifier on a folder of corpus tables and save it as a new JSON file."""
+    require_unused(spark, args.model_path)
+    documents = read_documents(spark, args.data_dir)
+    if fit_on_labels := FITTED_ON_LABELS.get(args.classifier):
+        model = fit_on_labels(documents, read_corpus_table(spark, args.data_dir, "labels"))
+    else:
+        model = fit_language_model(documents)
+    save_model(spark, model, args.model_path)
+
+
+def predict(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a saved classifier's predictions to every row of a Parquet table with a text column."""
+    write_or_show(load_model(spark, args.model_path).predict(spark.read.parquet(args.documents_path)), args)
+
+
 def scan_secrets(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the rows of a Parquet table whose text holds a secret, scanning only what the ledger has not seen."""
     if args.output:
