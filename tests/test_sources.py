@@ -188,6 +188,24 @@ class TestIncrementalTables:
         written_by = sorted(Path(path).parents[1].name for path in totals.read().inputFiles())
         assert written_by == ["batch=0", "batch=0", "batch=2", "batch=4", "batch=4"]
 
+    def test_a_batch_lists_no_markers_of_finished_blocks_yet_finds_copies_in_them(
+        self, spark, table, tmp_path, monkeypatch
+    ):
+        monkeypatch.setattr(incremental, "BLOCK_BATCHES", 2)
+        log = DistinctLog(spark, str(tmp_path / "log"), "id")
+        totals = KeyedTable(spark, str(tmp_path / "totals"), self.SCHEMA, ["name"], compact_after=2)
+        listed, list_names = [], files.list_names
+        monkeypatch.setattr(files, "list_names", lambda *where: listed.append(where[1]) or list_names(*where))
+
+        for batch in range(6):
+            listed.clear()
+            assert unseen_ids(log, table("id BIGINT", [(batch - 1,)]), batch) == [batch - 1]
+            totals.accumulate(table(self.SCHEMA, [("a", 1)]), batch)
+
+        assert {Path(folder).name for folder in listed} & {"0", "1", "2"} == {"2"}
+        assert totals.last_batch() == 5 and totals.read().collect() == [("a", 6)]
+        assert unseen_ids(log, table("id BIGINT", zip([-1, 2, 4, 9])), 6) == [9]
+
     def test_batches_out_of_order_are_refused(self, spark, table, tmp_path):
         stored = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["name"])
         stored.upsert(table(self.SCHEMA, [("a", 1)]), 5)

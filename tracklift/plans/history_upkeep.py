@@ -63,7 +63,7 @@ class MergedHistory:
         Events count as seen once their increments are written, and written increments are applied by this run or, if
         it stops, by the next. So nothing is lost, and nothing is counted twice.
         """
-        batch = max(self._increments.batches(), default=0) + 1
+        batch = self._increments.last_batch(default=0) + 1
         with self._seen.unseen(events.select(*event_ops.COUNTED_COLUMNS), batch) as unseen:
             self._increments.append(event_ops.monthly_counts(unseen), batch)
         for written in range((self._months.last_batch() or 0) + 1, batch + 1):

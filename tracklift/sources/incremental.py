@@ -9,6 +9,7 @@ import operator
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ MAX_BROADCAST_KEYS = 2_000_000
 COMPACTION_SHARE = 0.25
 MAX_PENDING_CHANGES = 1000
 
+# Markers are filed in blocks of so many batch numbers, so that a long-running stream need not list those of its past.
+BLOCK_BATCHES = 1000
+
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
@@ -41,12 +45,16 @@ class AppendTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_columns = [partition_by] if partition_by else []
 
-    def batches(self) -> list[int]:
-        """Numbers of the committed batches, ascending."""
-        return sorted(int(name) for name in files.list_names(self.spark, f"{self.path}/_committed") if name.isdigit())
+    def batches(self) -> Iterator[int]:
+        """Numbers of the committed batches, latest first. A block of markers is listed only once it is reached."""
+        for block in _numbered(self.spark, f"{self.path}/_committed"):
+            yield from _numbered(self.spark, f"{self.path}/_committed/{block}")
+
+    def last_batch(self, default: int | None = None) -> int | None:
+        return next(self.batches(), default)
 
     def has_batch(self, batch: int) -> bool:
-        return files.exists(self.spark, f"{self.path}/_committed/{batch}")
+        return files.exists(self.spark, self._marker(batch))
 
     def append(self, rows: DataFrame, batch: int) -> None:
         if batch < 0:
@@ -54,7 +62,7 @@ class AppendTable:
         if self.has_batch(batch):
             return
         rows.to(self.schema).write.parquet(f"{self.path}/batch={batch}", "overwrite", self._partition_columns)
-        files.write_text(self.spark, f"{self.path}/_committed/{batch}", "")
+        files.write_text(self.spark, self._marker(batch), "")
 
     def folders(self, batch: int) -> dict[str, str]:
         """The folder of each partition of ``batch``, within the table. Without partitions there is one, unnamed."""
@@ -78,6 +86,9 @@ class AppendTable:
     def read(self) -> DataFrame:
         return self.read_batches(self.batches()).drop("batch")
 
+    def _marker(self, batch: int) -> str:
+        return f"{self.path}/_committed/{batch // BLOCK_BATCHES}/{batch}"
+
 
 class DistinctLog:
     """Tells new rows from redelivered copies, by a log of the integer ``identifier`` of every row so far.
@@ -89,6 +100,7 @@ class DistinctLog:
         self.spark = spark
         self.path = path
         self.identifier = identifier
+        self._ranges = f"{path}/_id_ranges"
 
     @contextmanager
     def unseen(self, rows: DataFrame, batch: int) -> Iterator[DataFrame]:
@@ -103,8 +115,8 @@ class DistinctLog:
             ids = write_table(fresh.select(self.identifier), f"{self.path}/batch={batch}")
             low, high = ids.agg(F.min(self.identifier), F.max(self.identifier)).first()
             if low is not None:
-                # A range is noted in a file name, so that one listing gives them all.
-                files.write_text(self.spark, f"{self.path}/_id_ranges/{batch}_{low}_{high}", "")
+                # A range is noted in a file name, so that one listing gives all those of a block.
+                files.write_text(self.spark, f"{self._ranges}/{batch // BLOCK_BATCHES}/{batch}_{low}_{high}", "")
             yield fresh
 
     def _seen_among(self, ids: DataFrame, batch: int) -> DataFrame | None:
@@ -113,12 +125,10 @@ class DistinctLog:
         Only batches and row groups whose range of ids overlaps are opened. A small batch's ids are sent to that
         scan, so that the log is not shuffled however wide the range is.
         """
-        ranges = [tuple(map(int, name.split("_"))) for name in files.list_names(self.spark, f"{self.path}/_id_ranges")]
-        if not ranges:
+        if not files.exists(self.spark, self._ranges):
             return None
         count, low, high = ids.agg(F.count(self.identifier), F.min(self.identifier), F.max(self.identifier)).first()
-        nearby = {other for other, first, last in ranges if count and other < batch and first <= high and last >= low}
-        if not nearby:
+        if not count or not (nearby := self._overlapping(low, high, before=batch)):
             return None
         earlier = self.spark.read.schema(ids.schema).parquet(*(f"{self.path}/batch={number}" for number in nearby))
         in_range = earlier.where(F.col(self.identifier).between(low, high))
@@ -126,6 +136,27 @@ class DistinctLog:
             return in_range
         return F.broadcast(in_range.join(F.broadcast(ids), self.identifier, "left_semi"))
 
+    def _overlapping(self, low: int, high: int, before: int) -> set[int]:
+        """The earlier batches whose range of ids meets this one. A finished block is ruled out as a whole."""
+
+        def meeting(folder: str) -> set[int]:
+            return {number for number, first, last in self._noted(folder) if first <= high and last >= low}
+
+        current = before // BLOCK_BATCHES
+        self._note_finished_blocks(current)
+        return {batch for block in {*meeting("blocks"), current} for batch in meeting(str(block)) if batch < before}
+
+    def _note_finished_blocks(self, current: int) -> None:
+        noted = {block for block, _, _ in self._noted("blocks")}
+        for block in _numbered(self.spark, self._ranges):
+            if block < current and block not in noted and (ranges := self._noted(str(block))):
+                _, lows, highs = zip(*ranges)
+                files.write_text(self.spark, f"{self._ranges}/blocks/{block}_{min(lows)}_{max(highs)}", "")
+
+    def _noted(self, folder: str) -> list[tuple[int, ...]]:
+        """The number, the lowest id and the highest id of each batch or block that ``folder`` notes."""
+        return [tuple(map(int, name.split("_"))) for name in files.list_names(self.spark, f"{self._ranges}/{folder}")]
+
 
 class KeyedTable:
     """One current row per key. An upsert writes only the rows it changes; null is a key value like any other.
@@ -153,7 +184,8 @@ class KeyedTable:
         self._changes = AppendTable(spark, f"{path}/changes", self._snapshots.schema, partition_by)
 
     def last_batch(self) -> int | None:
-        return max(self._snapshots.batches() + self._changes.batches(), default=None)
+        # Every snapshot but the first has the number of the change that it followed.
+        return self._changes.last_batch(default=self._snapshots.last_batch())
 
     def has_batch(self, batch: int) -> bool:
         return self._changes.has_batch(batch) or self._snapshots.has_batch(batch)
@@ -233,14 +265,14 @@ class KeyedTable:
 
     def _snapshot_folders(self) -> dict[str, str]:
         """Where each partition was last written in full: by the latest snapshot, or by one that it points to."""
-        for batch in self._snapshots.batches()[-1:]:
-            untouched = files.read_json(self.spark, f"{self._snapshots.path}/_untouched/{batch}.json")
-            return untouched | self._snapshots.folders(batch)
-        return {}
+        if (batch := self._snapshots.last_batch()) is None:
+            return {}
+        untouched = files.read_json(self.spark, f"{self._snapshots.path}/_untouched/{batch}.json")
+        return untouched | self._snapshots.folders(batch)
 
     def _pending_changes(self) -> list[int]:
-        snapshot = max(self._snapshots.batches(), default=-1)
-        return [batch for batch in self._changes.batches() if batch > snapshot]
+        snapshot = self._snapshots.last_batch(default=-1)
+        return list(takewhile(lambda batch: batch > snapshot, self._changes.batches()))
 
     def _with_keys_of(self, rows: DataFrame) -> RowFilter:
         """Narrows stored rows, before any shuffle, to the partitions and, if they are few, the keys of ``rows``."""
@@ -257,3 +289,8 @@ class KeyedTable:
 
     def _same_key(self) -> Column:
         return reduce(operator.and_, (F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.key))
+
+
+def _numbered(spark: SparkSession, folder: str) -> list[int]:
+    """The names in ``folder`` that are numbers, descending."""
+    return sorted((int(name) for name in files.list_names(spark, folder) if name.isdigit()), reverse=True)
