@@ -72,3 +72,12 @@ def test_null_and_empty_texts_are_alike_and_share_nothing_with_others(versions_o
 
     assert [row.likeness for row in found] == [1, 1, 0, 1, 0.5]
     assert [row.old_fingerprint == row.new_fingerprint for row in found] == [True, True, False, True, False]
+
+
+def test_repeats_of_short_lines_never_share_a_digest(versions_of):
+    column_of_numbers = "\n".join(list(map(str, range(1_000))) * 4)
+    assert len(set(paragraph_digests(column_of_numbers))) == 4_000
+
+    found = with_fields(versions_of([(column_of_numbers, "100")]), compare_versions("old", "new")).first()
+
+    assert (len(found.removed), found.added) == (3_999, [])

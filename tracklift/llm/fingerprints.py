@@ -56,7 +56,9 @@ def paragraph_digests(text: str) -> list[int]:
     """A 64-bit digest of each paragraph. Repeats are numbered, since equal digests would cancel in a cell."""
     paragraphs = Counter(text.encode().split(b"\n"))
     del paragraphs[b""]
-    return [xxhash.xxh3_64_intdigest(line, repeat) for line, count in paragraphs.items() for repeat in range(count)]
+    # The number is hashed with the line. As a seed it would let short lines collide, and no size could be peeled.
+    numbered = (b"%b\n%d" % (line, repeat) for line, count in paragraphs.items() for repeat in range(count))
+    return list(map(xxhash.xxh3_64_intdigest, numbered))
 
 
 @dataclass
@@ -140,7 +142,9 @@ def _compare_texts(old_text: str, new_text: str) -> dict:
     cells, changes = STORED_CELLS, _changes(old, new)
     while not changes:
         cells *= 2
-        changes = _changes(*(Sketch.of(digests, cells) for digests in versions))
+        # Peeling takes a cell for each change, and at least so many paragraphs have changed.
+        if cells >= abs(len(old) - len(new)):
+            changes = _changes(*(Sketch.of(digests, cells) for digests in versions))
     return {"old_fingerprint": str(old), "new_fingerprint": str(new), **changes, "cells": cells}
 
 
