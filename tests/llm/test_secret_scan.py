@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -118,3 +119,18 @@ def test_spans_that_overlap_nest_or_touch_are_replaced_as_one(table):
     for row, spans in zip(replaced, cases):
         starred = ("*" if any(start <= at < end for start, end in spans) else letter for at, letter in enumerate(text))
         assert row.text == re.sub(r"\*+", "*", "".join(starred))
+
+
+def test_a_byte_order_mark_survives_at_the_start_and_after_a_span(table):
+    spanned = table("text STRING, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>", [("\ufeffa\ufeffb", [(1, 2)])])
+
+    assert spanned.select(replace_spans("text", "spans", "*")).first()[0] == "\ufeff*\ufeffb"
+
+
+def test_a_long_list_of_checksums_is_masked_in_full(spark, documents_of, tmp_path):
+    # The checksums are made up.
+    listing = documents_of(["".join(f"{number:032x} é.txt\n" for number in range(30_000))])
+
+    masked = redact(listing, BlobLedger(spark, f"{tmp_path}/ledger").scan(listing))
+
+    assert Counter(masked.first().text.splitlines()) == {"[REDACTED] é.txt": 30_000}

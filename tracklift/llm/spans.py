@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from tracklift.functions.basics import ColumnOrName, as_column, record
 
+# Cutting UTF-8 means counting characters from the text's start, for every span anew. At a fixed width it does not.
+FIXED_WIDTH, CHARACTER_BYTES = "UTF-32", 4
+
+# Decoding drops one leading mark. Each part is given one, so that a text keeps its own.
+BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
+
 
 def replace_spans(text: ColumnOrName, spans: ColumnOrName, replacement: str = "") -> Column:
     """``text`` with ``replacement`` for each span (``start`` and ``end`` in code points, end exclusive).
 
     Spans may come in any order, and those that overlap or touch are replaced as one. A text without spans, or with
-    null for them, stays as it is.
+    null for them, stays as it is. The time taken follows the text's length, however many spans it has.
     """
     text, spans = as_column(text), as_column(spans)
     # What no span covers lies between the n-th lowest end and the start after the n-th lowest.
@@ -18,9 +24,15 @@ def replace_spans(text: ColumnOrName, spans: ColumnOrName, replacement: str = ""
     gap_ends = F.array_append(F.sort_array(spans["start"]), F.length(text) + 1)
     gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: record(start=start, end=end))
 
-    def uncovered(gap: Column) -> Column:
-        start = F.greatest(gap["start"], F.lit(0))
-        return F.substring(text, (start + 1).cast("int"), (gap["end"] - start).cast("int"))
+    def rebuilt(wide: Column) -> Column:
+        kept = F.transform(F.filter(gaps, lambda gap: gap["start"] < gap["end"]), lambda gap: _part(wide, gap))
+        return F.array_join(kept, replacement)
+
+    # As the argument of a lambda the text is encoded once, and not again for each gap.
+    return F.when(F.size(spans) > 0, F.transform(F.array(F.encode(text, FIXED_WIDTH)), rebuilt)[0]).otherwise(text)
+
 
-    kept = F.transform(F.filter(gaps, lambda gap: gap["start"] < gap["end"]), uncovered)
-    return F.when(F.size(spans) > 0, F.array_join(kept, replacement)).otherwise(text)
+def _part(wide: Column, gap: Column) -> Column:
+    start = F.greatest(gap["start"], F.lit(0)) * CHARACTER_BYTES
+    part = F.substring(wide, (start + 1).cast("int"), (gap["end"] * CHARACTER_BYTES - start).cast("int"))
+    return F.decode(F.concat(F.lit(BYTE_ORDER_MARK), part), FIXED_WIDTH)
