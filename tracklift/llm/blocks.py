@@ -59,10 +59,10 @@ def as_lists(values: Any, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
-def scrambled(values: np.ndarray) -> np.ndarray:
+def scrambled(values: np.ndarray | int) -> np.ndarray | int:
     """A 64-bit hash of each unsigned value. The constants are those of the SplitMix64 finalizer."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9 & (2**64 - 1)
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB & (2**64 - 1)
     return values ^ (values >> 31)
 
 

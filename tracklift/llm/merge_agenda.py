@@ -7,7 +7,9 @@ new piece's pairs with its neighbours on the agenda. A skipped merge does not co
 
 import heapq
 from collections.abc import Mapping
+from functools import cached_property
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,12 +21,24 @@ ABSORBED = -1
 
 # An agenda entry is a rank and a position in one number, so that the lowest entry is the next merge.
 POSITION_BITS = 32
+POSITION_MASK = (1 << POSITION_BITS) - 1
 NO_MERGE = 1 << 62
 
 # Runs of up to so many characters advance together, a merge per round. Longer ones are rare and get a heap each.
 LOCKSTEP_LENGTH = 48
 
 
+class _Chain(NamedTuple):
+    """For each position: its piece, its agenda entry and what that would make, its neighbours, and its key."""
+
+    pieces: np.ndarray
+    agenda: np.ndarray
+    products: np.ndarray
+    following: np.ndarray
+    preceding: np.ndarray
+    keys: np.ndarray
+
+
 class MergeTable:
     """Which pairs of pieces merge, into what and how early. ``pieces`` maps spellings to ids and scores."""
 
@@ -53,26 +67,26 @@ class MergeTable:
         ``characters`` are piece ids, of which the first and the last must merge with nothing. ``keys`` has an
         unsigned number for each position; with the piece to be made there it decides whether a merge is skipped.
         """
-        pieces = characters.astype(np.int64)
+        pieces, positions = characters.astype(np.int64), np.arange(len(characters))
         found = np.append(self.find(pieces[:-1], pieces[1:]), -1)
-        agenda, products = self.ranks[found] | np.arange(len(pieces)), self.products[found]
-        threshold = np.uint64(round(dropout * 2**53))
+        chain = _Chain(pieces, self.ranks[found] | positions, self.products[found], positions + 1, positions - 1, keys)
+        threshold = round(dropout * 2**53)
 
         # No piece reaches across an unlisted pair, so the runs between such pairs are independent.
         ends = np.flatnonzero(found < 0) + 1
         starts = np.append(0, ends[:-1])
         is_long = ends - starts > LOCKSTEP_LENGTH
-        if is_long.any():
-            merges = dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.products.tolist())))
-            for start, end in zip(starts[is_long], ends[is_long]):
-                pieces[start:end] = _merge_with_heap(merges, pieces[start:end].tolist(), keys[start:end], threshold)
-                agenda[start:end] = NO_MERGE
+        for start, end in zip(starts[is_long], ends[is_long]):
+            self._merge_with_heap(chain, slice(start, end), threshold)
+        self._merge_in_lockstep(chain, starts, threshold)
+        return pieces
 
-        following, preceding = np.arange(1, len(pieces) + 1), np.arange(-1, len(pieces) - 1)
+    def _merge_in_lockstep(self, chain: _Chain, starts: np.ndarray, threshold: int) -> None:
+        pieces, agenda, products, following, preceding, keys = chain
         while len(starts):
             best = np.minimum.reduceat(agenda, starts)
             unfinished = np.flatnonzero(best < NO_MERGE)
-            starts, left = starts[unfinished], best[unfinished] & ((1 << POSITION_BITS) - 1)
+            starts, left = starts[unfinished], best[unfinished] & POSITION_MASK
             agenda[left] = NO_MERGE
             left = left.compress(_is_applied(keys[left], products[left].astype(np.uint64), threshold))
             right = following[left]
@@ -82,35 +96,32 @@ class MergeTable:
             for first, second in ((preceding[left], left), (left, after)):
                 found = self.find(pieces[first], pieces[second])
                 agenda[first], products[first] = self.ranks[found] | first, self.products[found]
-        return pieces
 
-
-def _is_applied(keys: np.ndarray, products: np.ndarray, threshold: np.uint64) -> np.ndarray:
+    def _merge_with_heap(self, chain: _Chain, run: slice, threshold: int) -> None:
+        """The same for one run, in time that grows only a little faster than its length."""
+        # Memory views give plain integers, which one at a time are several times faster than NumPy's.
+        pieces, agenda, products, following, preceding, keys = map(memoryview, chain)
+        heap, merges = np.sort(chain.agenda[run]).tolist(), self._merges
+        while (best := heapq.heappop(heap)) < NO_MERGE:
+            left = best & POSITION_MASK
+            if agenda[left] != best:
+                continue
+            agenda[left] = NO_MERGE
+            if _is_applied(keys[left], products[left], threshold):
+                right = following[left]
+                pieces[left], pieces[right], agenda[right] = products[left], ABSORBED, NO_MERGE
+                following[left] = after = following[right]
+                preceding[after] = left
+                for first, second in ((preceding[left], left), (left, after)):
+                    rank, products[first] = merges.get(pieces[first] << 32 | pieces[second], (NO_MERGE, ABSORBED))
+                    agenda[first] = rank | first
+                    if rank < NO_MERGE:
+                        heapq.heappush(heap, rank | first)
+
+    @cached_property
+    def _merges(self) -> dict[int, tuple[int, int]]:
+        return dict(zip(self.pairs.tolist(), zip(self.ranks.tolist(), self.products.tolist())))
+
+
+def _is_applied(keys: np.ndarray | int, products: np.ndarray | int, threshold: int) -> np.ndarray | bool:
     return scrambled(keys ^ (products << POSITION_BITS)) >> 11 >= threshold
-
-
-def _merge_with_heap(
-    merges: Mapping[int, tuple[int, int]], pieces: list[int], keys: np.ndarray, threshold: np.uint64
-) -> list[int]:
-    """``MergeTable.merge`` for one run, in time that grows only a little faster than its length."""
-    size, agenda = len(pieces), []
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
-
-    def propose(left: int, right: int) -> None:
-        if left >= 0 and right < size:
-            rank, product = merges.get(pieces[left] << 32 | pieces[right], (NO_MERGE, ABSORBED))
-            if rank < NO_MERGE:
-                heapq.heappush(agenda, (rank, left, right, pieces[left], pieces[right], product))
-
-    for position in range(size):
-        propose(position, position + 1)
-    with np.errstate(over="ignore"):
-        while agenda:
-            _, left, right, *proposed_for, product = heapq.heappop(agenda)
-            if proposed_for == [pieces[left], pieces[right]] and _is_applied(keys[left], np.uint64(product), threshold):
-                pieces[left], pieces[right] = product, ABSORBED
-                following[left] = following[right]
-                preceding[following[left]] = left
-                propose(preceding[left], left)
-                propose(left, following[left])
-    return pieces
