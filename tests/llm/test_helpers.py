@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows
 from tracklift.llm import joins
 from tracklift.llm.blocks import block_slices, block_struct, with_fields
-from tracklift.llm.packets import pack, unpack
+from tracklift.llm.packets import PACKETS, for_each_shard, pack, unpack
 from tracklift.llm.training import bounded_sample
 from tracklift.llm.words import WORDS_AND_SYMBOLS, split_words
 
@@ -41,6 +41,17 @@ def test_packets_hold_every_record_and_keep_a_key_together(records, shards):
     assert len(keys) == len(set(keys))
 
 
+def test_more_shards_than_tasks_are_still_handled_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr("tracklift.llm.packets.MAX_TASKS", 2)
+    numbers = np.arange(500)
+    packets = spark.createDataFrame(pa.table(pack(numbers[:, None], numbers, 5)), PACKETS)
+
+    sizes = for_each_shard(packets.union(packets), 5, lambda own: pa.table({"size": [len(own)]}), "size BIGINT")
+
+    found = sizes.withColumn("task", F.spark_partition_id()).collect()
+    assert [row.size for row in found] == [2] * 5 and {row.task for row in found} == {0, 1}
+
+
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

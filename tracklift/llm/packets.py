@@ -15,6 +15,9 @@ from tracklift.llm.blocks import scrambled
 
 PACKETS = "shard INT, fields INT, payload BINARY"
 
+# Shards grow in number with the data. Beyond so many, a task takes several in turn, so the shuffle gets no wider.
+MAX_TASKS = 50_000
+
 
 def pack(records: np.ndarray, keys: np.ndarray, shards: int) -> pa.RecordBatch:
     """A packet per shard with those rows of ``records`` (64-bit integers) whose ``keys`` hash to it, in their order."""
@@ -38,6 +41,7 @@ def unpack(packets: pa.Table, fields: int) -> np.ndarray:
 
 
 def for_each_shard(packets: DataFrame, shards: int, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Apply ``function`` to all the packets of each shard, in a task of its own."""
+    """Apply ``function`` to all the packets of each shard. A task holds one shard in memory at a time."""
+    by_shard = packets.repartitionById(min(shards, MAX_TASKS), "shard").groupBy("shard")
     # Spark would count the ``self`` of a method as an argument, and pass the shard's number for it.
-    return packets.repartitionById(shards, "shard").groupBy("shard").applyInArrow(lambda own: function(own), schema)
+    return by_shard.applyInArrow(lambda own: function(own), schema)
