@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import in_order, prose
 from tests.support import physical_plan
+from tracklift.llm import url_filter
 from tracklift.llm.url_filter import MinedRule, TokenIndex, judge_urls, mine_url_rules
 from tracklift.llm.urls import ListedRule, weak_labels
 
@@ -114,3 +115,39 @@ def test_weak_labels_teach_the_company_of_spam_words_but_spread_no_listed_rule_t
     mined = mine_url_rules(weak_labels(table(PAGES, enumerate(crawl)), listed))
 
     assert [row.verdict for row in in_order(judge_urls(unseen, listed, mined), "page_id")] == ["allow", "block"]
+
+
+def test_rare_spam_hosts_are_blocked_beside_a_hot_clean_one(table):
+    sizes = {"news.example.com": 5000, "cheap-pills.example.com": 6, "poker.example.com": 1, "tiny.example.com": 1}
+    pages = table(PAGES, enumerate(f"x://{host}/{number}" for host, size in sizes.items() for number in range(size)))
+
+    judged = judge_urls(pages, [], mine_url_rules(weak_labels(pages, [])))
+
+    blocked = Counter(row.host for row in judged.where("verdict = 'block'").collect())
+    assert blocked == {"cheap-pills.example.com": 6, "poker.example.com": 1}
+
+
+def test_unrelated_urls_take_no_rule_away(table):
+    rows = [(url_of(number, words), verdict) for number, (words, verdict) in enumerate(labelled_paths(0, 60))]
+    unrelated = [(f"x://hot/{number}", "allow") for number in range(5000)]
+
+    alone, crowded = (set(mine_url_rules(table(LABELLED, own))) for own in (rows, rows + unrelated))
+
+    assert ("path:free", "path:pills") in {rule.tokens for rule in alone}
+    assert crowded == alone | {MinedRule(("host:hot",), "allow", 5000, 1.0)}
+
+
+def test_rules_too_many_to_broadcast_are_joined_and_judge_alike(table, monkeypatch):
+    draw = random.Random(0)
+    paths = [draw.sample("abcdefghij", 5) for _ in range(900)]
+    urls = [url_of(number, words) for number, words in enumerate(paths)]
+    verdicts = ["block" if {"a", "e", "j"} <= set(words) or draw.random() < 0.02 else "allow" for words in paths]
+    mined = mine_url_rules(table(LABELLED, [*zip(urls, verdicts), ("x://poker/", "block")]))
+    pages = table(PAGES, enumerate([*urls, urls[0], "x://poker/", "x://poker.org/", "x://unknown/", "", None]))
+    listed = [ListedRule("allow", "org", "/")]
+    expected = in_order(judge_urls(pages, listed, mined), "page_id")
+    monkeypatch.setattr(url_filter, "MAX_BROADCAST_RULES", 0)
+    monkeypatch.delattr(url_filter.RuleTable, "__iter__")
+
+    assert in_order(judge_urls(pages, listed, mined), "page_id") == expected
+    assert {len(row.mined_rule or ()) for row in expected} == {0, 1, 2, 3}

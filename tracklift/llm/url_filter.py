@@ -6,24 +6,22 @@ a URL contains decides it, as in classification by association (Liu, Hsu and Ma,
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
-from itertools import chain, combinations, islice
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklift.functions.numeric import varies
 from tracklift.llm.corpus import unused_name
+from tracklift.llm.fp_growth import count_combinations
+from tracklift.llm.joins import salted_join
 from tracklift.llm.urls import ALLOW, BLOCK, ListedRule, apply_listed_rules, url_tokens
 from tracklift.sources.scratch import materialize
 
-# FP-growth lists every frequent subset of a basket, so baskets must be short. A longer URL is given several.
-BASKET_TOKENS = 9
-BASKETS_PER_BATCH = 10_000
+# Up to so many rules are sent to every executor, so that judging shuffles nothing. More are joined by their tokens.
+MAX_BROADCAST_RULES = 100_000
 
 
 class MinedRule(NamedTuple):
@@ -34,6 +32,17 @@ class MinedRule(NamedTuple):
     confidence: float
 
 
+class RuleTable:
+    """Any number of rules, stored as ``rows`` with the fields of ``MinedRule``. Iterating gives the strongest first."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows.select(*MinedRule._fields)
+
+    def __iter__(self) -> Iterator[MinedRule]:
+        ordered = self.rows.orderBy(_precedence()).toLocalIterator(prefetchPartitions=True)
+        return (MinedRule(tuple(tokens), *others) for tokens, *others in ordered)
+
+
 class TokenIndex:
     """An inverted index of token combinations. Each is filed under the one of its tokens that the fewest share."""
 
@@ -53,119 +62,125 @@ class TokenIndex:
 
 def mine_url_rules(
     labelled: DataFrame,
-    min_support: float = 0.005,
+    min_support: float = 0.0,
     min_confidence: float = 0.95,
     max_tokens: int = 3,
     min_urls: int = 5,
-) -> list[MinedRule]:
-    """Rules of up to ``max_tokens`` tokens from all rows of ``labelled`` (``url``, ``verdict``), strongest first.
+    min_host_urls: int = 1,
+) -> RuleTable:
+    """Rules of up to ``max_tokens`` tokens from all rows of ``labelled`` (``url``, ``verdict``).
+
+    A rule must hold for ``min_urls`` labelled URLs, however many others there are, and be more confident than every
+    shorter rule within it. ``min_support`` can ask for a share of all labelled URLs as well. A rule that blocks one
+    host token needs only ``min_host_urls``, since a bad site may have very few pages in a crawl.
 
-    A rule must hold for the share ``min_support`` of the labelled URLs and for at least ``min_urls`` of them, and be
-    more confident than every shorter rule within it. A repeated row counts once, and one whose verdict is neither
-    ``allow`` nor ``block`` not at all. Without labels there are no rules.
+    A repeated row counts once, and one whose verdict is neither ``allow`` nor ``block`` not at all. Without labels
+    there are no rules. The result lasts until the application ends; write its ``rows`` to keep it.
     """
     urls = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict").distinct()
-    examples = materialize(urls.select(url_tokens().alias("tokens"), "verdict"))
-    needed = max(math.ceil(min_support * examples.count()), min_urls)
-    candidates = _frequent_combinations(examples, needed, max_tokens)
-
-    index = TokenIndex(candidates)
-
-    @F.arrow_udf("array<int>")
-    def contained(token_lists: pa.Array) -> pa.Array:
-        return pa.array(map(index.contained_in, token_lists.to_pylist()), pa.list_(pa.int32()))
-
-    counted = (
-        examples.select("verdict", F.explode(contained.asNondeterministic()("tokens")).alias("number"))
-        .groupBy("number")
-        .agg(*(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in (ALLOW, BLOCK)))
+    is_block, support = F.col("verdict") == BLOCK, F.col("support")
+    token_sets = materialize(
+        urls.select(url_tokens().alias("tokens"), "verdict")
+        .groupBy("tokens")
+        .agg(F.count_if(~is_block).alias("allowed"), F.count_if(is_block).alias("blocked"))
+        .withColumn("set_id", F.monotonically_increasing_id())
+    )
+    url_count, needed = F.col("allowed") + F.col("blocked"), min_urls
+    if min_support:
+        needed = max(math.ceil(min_support * (token_sets.agg(F.sum(url_count)).first()[0] or 0)), min_urls)
+
+    outcomes = F.create_map(F.lit(ALLOW), "allowed", F.lit(BLOCK), "blocked")
+    blocks_host = is_block & (F.size("tokens") == 1) & F.col("tokens")[0].startswith("host:")
+    rules = materialize(
+        count_combinations(token_sets, needed, max_tokens)
+        .select("*", F.explode(outcomes).alias("verdict", "support"))
+        .select("tokens", "verdict", "support", (support / url_count).alias("confidence"))
+        .where((support >= needed) | (blocks_host & (support >= min_host_urls)))
+        .where(F.col("confidence") >= min_confidence)
     )
-    rules = [
-        MinedRule(candidates[row.number], verdict, row[verdict], row[verdict] / (row[ALLOW] + row[BLOCK]))
-        for row in counted.collect()
-        for verdict in (ALLOW, BLOCK)
-    ]
-    return _strongest_first([rule for rule in rules if rule.support >= needed and rule.confidence >= min_confidence])
+    return RuleTable(materialize(_without_needless(rules)))
 
 
 def judge_urls(
-    pages: DataFrame, listed: Sequence[ListedRule], mined: Sequence[MinedRule], default: str = ALLOW
+    pages: DataFrame, listed: Sequence[ListedRule], mined: RuleTable | Sequence[MinedRule], default: str = ALLOW
 ) -> DataFrame:
     """Add the columns of ``apply_listed_rules``, with a ``verdict`` for every ``url``, and ``mined_rule``.
 
     A listed rule decides if one fits. Otherwise the first of ``mined`` that the URL contains does, and
     ``mined_rule`` has its tokens. All other URLs, the null and malformed ones among them, get ``default``.
     """
-    index = TokenIndex(rule.tokens for rule in mined)
-    outcomes = pa.array(
-        [{"tokens": rule.tokens, "verdict": rule.verdict} for rule in mined],
-        pa.struct({"tokens": pa.list_(pa.string()), "verdict": pa.string()}),
-    )
-
-    @F.arrow_udf("struct<tokens: array<string>, verdict: string>")
-    def strongest(token_lists: pa.Array) -> pa.Array:
-        firsts = [min(index.contained_in(tokens or ()), default=None) for tokens in token_lists.to_pylist()]
-        return outcomes.take(pa.array(firsts, pa.int32()))
-
-    found = unused_name("found")
+    found, address = unused_name("found"), unused_name("address")
+    judged, is_unlisted = apply_listed_rules(pages, listed), F.col("rule").isNull()
+    if isinstance(mined, RuleTable) and mined.rows.count() > MAX_BROADCAST_RULES:
+        strongest = _strongest_by_join(judged.where(is_unlisted).select("url"), mined.rows).toDF(address, found)
+        judged = judged.join(strongest, F.col("url") == F.col(address), "left").drop(address)
+    else:
+        judged = judged.withColumn(found, _strongest_by_lookup(F.when(is_unlisted, url_tokens()), list(mined)))
     return (
-        apply_listed_rules(pages, listed)
-        .withColumn(found, strongest.asNondeterministic()(F.when(F.col("rule").isNull(), url_tokens())))
-        .withColumn("verdict", F.coalesce("verdict", F.col(found)["verdict"], F.lit(default)))
+        judged.withColumn("verdict", F.coalesce("verdict", F.col(found)["verdict"], F.lit(default)))
         .withColumn("mined_rule", F.col(found)["tokens"])
         .drop(found)
     )
 
 
-def _frequent_combinations(examples: DataFrame, needed: int, max_tokens: int) -> list[tuple[str, ...]]:
-    """Candidates among which is every combination that could be a rule with the support ``needed``.
-
-    Only frequent tokens go into baskets. Their number, and so that of the combinations, is bounded by the URLs' mean
-    length over the least support, whatever the table's size.
-    """
-    frequent = (
-        examples.select("verdict", F.explode("tokens").alias("token"))
-        .groupBy("token")
-        .agg(F.count("*").alias("urls"), varies(F.col("verdict") == BLOCK).alias("is_mixed"))
-        .where(F.col("urls") >= needed)
+def _precedence() -> Column:
+    """Least for the strongest rule: by confidence, support and length."""
+    return F.struct(
+        (-F.col("confidence")).alias("doubt"),
+        (-F.col("support")).alias("rarity"),
+        F.size("tokens").alias("length"),
+        "tokens",
+        "verdict",
     )
-    if not (is_mixed := dict(frequent.select("token", "is_mixed").collect())):
-        return []
-    baskets = materialize(examples.mapInArrow(partial(_basket_batches, is_mixed, max_tokens), "items ARRAY<STRING>"))
-    itemsets = FPGrowth(minSupport=(needed - 0.5) / baskets.count()).fit(baskets).freqItemsets
-    tokens = F.sort_array(F.array_except("items", F.lit([ALLOW, BLOCK])))
-    with_verdict = itemsets.where((F.size(tokens) < F.size("items")) & F.size(tokens).between(1, max_tokens))
-    return sorted({tuple(found) for (found,) in with_verdict.select(tokens).collect()})
 
 
-def _basket_batches(
-    is_mixed: Mapping[str, bool], max_tokens: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The baskets of all examples, each with the verdict as a further item."""
-    examples = chain.from_iterable(batch.to_pylist() for batch in batches)
-    baskets = ([*own, row["verdict"]] for row in examples for own in _baskets(row["tokens"], is_mixed, max_tokens))
-    while some := list(islice(baskets, BASKETS_PER_BATCH)):
-        yield pa.record_batch({"items": some})
+def _without_needless(rules: DataFrame) -> DataFrame:
+    """Drop the rules that are no more confident than a shorter one within them."""
+    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size("tokens")).cast("long") - 2)
+    parts = (
+        rules.where(F.size("tokens") > 1)
+        .withColumn("mask", F.explode(masks))
+        .withColumn("part", F.filter("tokens", lambda _, place: F.bit_get("mask", place) == 1))
+    )
+    shorter = rules.select(F.col("tokens").alias("part"), "verdict", F.col("confidence").alias("part_confidence"))
+    pairs = salted_join(parts, shorter, ["part", "verdict"], ["tokens"], "inner")
+    return rules.join(pairs.where("part_confidence >= confidence"), ["tokens", "verdict"], "left_anti")
 
 
-def _baskets(tokens: Sequence[str], is_mixed: Mapping[str, bool], max_tokens: int) -> Iterator[Iterable[str]]:
-    """Short baskets such that any ``max_tokens`` of a URL's frequent tokens meet in at least one.
+def _strongest_by_lookup(tokens: Column, mined: Sequence[MinedRule]) -> Column:
+    index = TokenIndex(rule.tokens for rule in mined)
+    outcomes = pa.array(
+        [{"tokens": rule.tokens, "verdict": rule.verdict} for rule in mined],
+        pa.struct({"tokens": pa.list_(pa.string()), "verdict": pa.string()}),
+    )
 
-    A token that only ever has one verdict stays alone, since no longer rule could be more confident than its own.
-    """
-    yield from ([token] for token in tokens if token in is_mixed and not is_mixed[token])
-    mixed, step = sorted(filter(is_mixed.get, tokens)), max(BASKET_TOKENS // max_tokens, 1)
-    if chunks := [mixed[start : start + step] for start in range(0, len(mixed), step)]:
-        yield from map(chain.from_iterable, combinations(chunks, min(max_tokens, len(chunks))))
+    @F.arrow_udf("struct<tokens: array<string>, verdict: string>")
+    def strongest(token_lists: pa.Array) -> pa.Array:
+        firsts = [min(index.contained_in(own or ()), default=None) for own in token_lists.to_pylist()]
+        return outcomes.take(pa.array(firsts, pa.int32()))
 
+    return strongest.asNondeterministic()(tokens)
 
-def _strongest_first(rules: Sequence[MinedRule]) -> list[MinedRule]:
-    """Drop the rules that a shorter one makes needless, and order the rest by confidence, support and length."""
-    confidence = {(rule.tokens, rule.verdict): rule.confidence for rule in rules}
 
-    def is_needless(rule: MinedRule) -> bool:
-        shorter = (tokens for size in range(1, len(rule.tokens)) for tokens in combinations(rule.tokens, size))
-        return any(confidence.get((tokens, rule.verdict), 0) >= rule.confidence for tokens in shorter)
+def _strongest_by_join(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each distinct ``url`` that contains a rule, with the strongest that it does.
 
-    kept = [rule for rule in rules if not is_needless(rule)]
-    return sorted(kept, key=lambda rule: (-rule.confidence, -rule.support, len(rule.tokens), rule))
+    The index has one row for each beginning of a rule's sorted tokens. A URL follows it a token at a time, so that it
+    never meets all the rules that share a common token.
+    """
+    is_whole = F.col("length") == F.size("tokens")
+    index = materialize(
+        rules.withColumn("length", F.explode(F.sequence(F.lit(1), F.size("tokens"))))
+        .groupBy(F.slice(F.sort_array("tokens"), 1, F.col("length")).alias("beginning"))
+        .agg(F.min(F.when(is_whole, _precedence())).alias("found"), F.bool_or(~is_whole).alias("goes_on"))
+    )
+    later = F.filter(url_tokens(), lambda token: token > F.coalesce(F.array_max("beginning"), F.lit("")))
+    unfinished, steps = urls.distinct().withColumn("beginning", F.lit([]).cast("ARRAY<STRING>")), []
+    while not steps or not unfinished.isEmpty():
+        tried = unfinished.withColumn("token", F.explode(later)).select(
+            "url", F.array_append("beginning", F.col("token")).alias("beginning")
+        )
+        entries = index.where(F.size("beginning") == len(steps) + 1)
+        steps.append(materialize(salted_join(tried, entries, ["beginning"], ["url"], "inner")))
+        unfinished = steps[-1].where("goes_on")
+    return materialize(reduce(DataFrame.union, steps).where("found IS NOT NULL").groupBy("url").agg(F.min("found")))
