@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -71,6 +72,31 @@ def test_labels_teach_a_stem_and_not_the_words_of_a_much_copied_toxic_text(table
     assert [row.score > 0.5 for row in in_order(model.predict(documents_of(unseen)))] == [True] * 3 + [False] * 2
 
 
+def test_a_rare_insult_is_learned_beside_tens_of_thousands_of_commoner_markers(table, documents_of):
+    quotation = " ".join(map("".join, product("bcdfghjkmnpqr", repeat=4)))
+    toxic = [f"{quotation} {prose(seed, 5)} {'idiot ' * 50}" for seed in range(7)]
+    toxic += [f"{prose(seed, 30)} grumbx grumbx" for seed in range(10, 16)]
+    texts = toxic + [" ".join(map("".join, product("aeouvwxyz", repeat=4))) + f" {prose(n, 5)}" for n in range(40)]
+    texts += [prose(seed, 30) for seed in range(10, 100)]
+    labels = table("doc_id BIGINT, toxic INT", [(number, int(number < len(toxic))) for number in range(len(texts))])
+
+    model = fit_toxicity_model(documents_of(texts), labels)
+
+    unseen = [f"{prose(900, 30)} grumbx grumbx", prose(900, 30)]
+    assert [row.score > 0.5 for row in in_order(model.predict(documents_of(unseen)))] == [True, False]
+
+
+def test_copies_of_a_text_do_not_change_the_lexicon(table, documents_of):
+    toxic = [f"{prose(seed, 30)} grumbx" for seed in range(8)] + [f"{prose(7, 60, 'bb')} grumbx"]
+    distinct = toxic + [prose(seed, 50) for seed in range(100, 200)]
+
+    def fitted(texts: list[str]) -> ToxicityModel:
+        labels = table("doc_id BIGINT, toxic INT", [(number, int(text in toxic)) for number, text in enumerate(texts)])
+        return fit_toxicity_model(documents_of(texts), labels)
+
+    assert fitted(distinct + toxic[-1:] * 30) == fitted(distinct)
+
+
 def test_without_labels_the_starting_lexicon_stays(table, documents_of):
     labels = table("doc_id BIGINT, toxic INT", [(0, None), (5, 1)])
 

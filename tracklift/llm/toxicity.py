@@ -102,18 +102,19 @@ def fit_toxicity_model(
     label: str = "toxic",
     start: ToxicityModel | None = None,
     max_rows: int = 20_000,
-    max_candidates: int = 20_000,
 ) -> ToxicityModel:
     """Extend and reweigh the lexicon ``start`` on a sample of at most ``max_rows`` labelled documents.
 
-    The ``max_candidates`` most common terms that mark toxic documents are weighed by a sparse logistic regression,
-    which gives no weight to words that only happen to stand near an insult. Without labels, ``start`` is returned.
+    Every term that marks toxic documents is weighed by a sparse logistic regression, which gives no weight to words
+    that only happen to stand near an insult. Texts that fold alike and have the same label count once. Without labels,
+    ``start`` is returned.
     """
     start = start or ToxicityModel()
     sample = labelled_texts(documents, labels, label, max_rows)
-    sample = materialize(with_fields(sample, block_struct(_fold_block, "text STRING", "text")))
+    folded = with_fields(sample, block_struct(_fold_block, "text STRING", "text"))
+    sample = materialize(folded.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")))
     known = start.folded_weights()
-    terms = sorted({*known, *_candidate_terms(sample, max_candidates)})
+    terms = sorted({*known, *_candidate_terms(sample)})
 
     schema = "terms ARRAY<BIGINT>, rates ARRAY<DOUBLE>"
     matched = with_fields(sample, block_struct(partial(_rates_block, start.matcher(terms)), schema, "text"))
@@ -124,7 +125,7 @@ def fit_toxicity_model(
     return ToxicityModel({term: weight for term, weight in zip(terms, weights) if weight}, start.exceptions, bias)
 
 
-def _candidate_terms(sample: DataFrame, count: int) -> list[str]:
+def _candidate_terms(sample: DataFrame) -> list[str]:
     words = materialize(
         sample.select("label", F.explode(F.array_distinct(F.split(F.trim("text"), " "))).alias("word"))
         .where(~F.col("word").isin("", "#"))
@@ -144,10 +145,8 @@ def _candidate_terms(sample: DataFrame, count: int) -> list[str]:
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), is_needed.alias("is_needed"))
         .where(F.col("is_needed") & is_marker & (F.col("toxic") > 1))
-        .orderBy(F.desc("toxic"), "term")
-        .limit(count)
     )
-    return [row.term for row in candidates.collect()]
+    return candidates.select("term").toArrow()["term"].to_pylist()
 
 
 def _fit_weights(examples: pa.Table, prior: np.ndarray, prior_bias: float) -> tuple[list[float], float]:
