@@ -84,6 +84,18 @@ def test_daily_engagement(spark, odd_dir, tmp_path, feed_with_a_crash):
     assert_same_rows(job.read(), run_sql(sql_definition("stream_daily_engagement"), odd_dir))
 
 
+@pytest.mark.parametrize(("job_type", "lookups"), [(MonthlyHistoryStream, []), (DailyEngagementStream, ["tracks"])])
+def test_event_ids_are_kept_in_the_checkpoint(spark, odd_dir, tmp_path, job_type, lookups):
+    events = load(odd_dir, "listening_events").dropna(subset=["track_id", "event_ts"])
+    paths = [table_path(odd_dir, name) for name in ("listening_events", *lookups)]
+
+    job_type(spark, str(tmp_path)).start(*paths).awaitTermination()
+
+    state = spark.read.format("statestore").load(str(tmp_path / "_checkpoint")).select("key.event_id").toPandas()
+    assert set(state.event_id) >= set(events.event_id[events.event_type.isin(EVENT_TYPES.values())])
+    assert not (tmp_path / "event_ids").exists()
+
+
 def test_candidates_get_their_batch_scores(spark, odd_dir, model_path, tmp_path, feed_with_a_crash):
     job = CandidateScoringStream(spark, str(tmp_path / "out"))
     checked = validate_candidates(read_table(spark, odd_dir, "candidate_tracks"))

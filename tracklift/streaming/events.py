@@ -1,7 +1,7 @@
 """Engagement tables kept up to date from the raw event feed.
 
 Events come weeks late and are redelivered long after the original, so no watermark is safe. New events are told
-from copies against a log of the ids seen, counted, and added to the stored totals of their own day or month.
+from copies by the ids in Spark's state, counted, and added to the stored totals of their own day or month.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tracklift.execution import run_together
 from tracklift.operators import events as event_ops
-from tracklift.sources.incremental import AppendTable, DistinctLog, KeyedTable
+from tracklift.sources.incremental import AppendTable, KeyedTable
 from tracklift.sources.schemas import INPUT_TABLES, TEXT, schema_of
 from tracklift.sources.tables import read_parquet, read_stream
-from tracklift.streaming.runner import Pace, start_stream
+from tracklift.streaming.runner import Pace, start_distinct
 
 _COUNT_COLUMNS = ", ".join(f"{name} BIGINT" for name in event_ops.EVENT_TYPES)
 
@@ -26,7 +26,6 @@ class MonthlyHistoryStream:
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
-        self.seen = DistinctLog(spark, f"{output_dir}/event_ids", "event_id")
         event = {name: INPUT_TABLES["listening_events"][name].dataType for name in _MONTHLY_INPUT}
         self.rejected = AppendTable(spark, f"{output_dir}/rejected_events", schema_of(**event, reason=TEXT))
         self.months = KeyedTable(
@@ -39,20 +38,19 @@ class MonthlyHistoryStream:
 
     def start(self, events_path: str, pace: Pace = Pace()) -> StreamingQuery:
         events = read_stream(self.spark, events_path, "listening_events", pace.files_per_batch)
-        return start_stream(events.select(_MONTHLY_INPUT), self._take, self.output_dir, pace)
+        return start_distinct(events.select(_MONTHLY_INPUT), "event_id", self._take, self.output_dir, pace)
 
     def read(self) -> DataFrame:
         return event_ops.as_engagement_history(self.months.read())
 
-    def _take(self, events: DataFrame, batch: int) -> None:
-        with self.seen.unseen(events, batch) as unseen:
-            faulty = unseen.withColumn("reason", event_ops.rejection_reason()).where("reason IS NOT NULL")
-            counts = event_ops.monthly_counts(unseen, *event_ops.completion_totals())
-            run_together(
-                self.spark,
-                lambda: self.rejected.append(faulty, batch),
-                lambda: self.months.accumulate(counts, batch),
-            )
+    def _take(self, unseen: DataFrame, batch: int) -> None:
+        faulty = unseen.withColumn("reason", event_ops.rejection_reason()).where("reason IS NOT NULL")
+        counts = event_ops.monthly_counts(unseen, *event_ops.completion_totals())
+        run_together(
+            self.spark,
+            lambda: self.rejected.append(faulty, batch),
+            lambda: self.months.accumulate(counts, batch),
+        )
 
 
 class DailyEngagementStream:
@@ -61,7 +59,6 @@ class DailyEngagementStream:
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
         self.output_dir = output_dir
-        self.seen = DistinctLog(spark, f"{output_dir}/event_ids", "event_id")
         self.days = KeyedTable(
             spark,
             f"{output_dir}/daily_engagement",
@@ -72,13 +69,13 @@ class DailyEngagementStream:
     def start(self, events_path: str, tracks_path: str, pace: Pace = Pace()) -> StreamingQuery:
         """The catalog is read anew for every micro-batch, so tracks added to it are picked up."""
 
-        def take(events: DataFrame, batch: int) -> None:
+        def take(unseen: DataFrame, batch: int) -> None:
             tracks = read_parquet(self.spark, tracks_path, INPUT_TABLES["tracks"])
-            with self.seen.unseen(events, batch) as unseen:
-                self.days.accumulate(event_ops.daily_genre_counts(unseen, tracks), batch)
+            self.days.accumulate(event_ops.daily_genre_counts(unseen, tracks), batch)
 
         events = read_stream(self.spark, events_path, "listening_events", pace.files_per_batch)
-        return start_stream(event_ops.countable(events).select(_DAILY_INPUT), take, self.output_dir, pace)
+        counted = event_ops.countable(events).select(_DAILY_INPUT)
+        return start_distinct(counted, "event_id", take, self.output_dir, pace)
 
     def read(self) -> DataFrame:
         return self.days.read()

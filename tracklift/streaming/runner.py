@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tracklift.execution import cached
+from tracklift.session import DEFAULT_CONF
 from tracklift.sources.incremental import KeyedTable
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -27,6 +29,31 @@ def start_stream(
     return writer.foreachBatch(handle_batch).trigger(**trigger).start()
 
 
+def start_distinct(
+    stream: DataFrame, identifier: str, handle_batch: BatchHandler, output_dir: str, pace: Pace
+) -> StreamingQuery:
+    """Hand ``handle_batch`` one row per ``identifier``, however far apart its copies arrive.
+
+    Spark's checkpointed state holds every id so far, so it is kept off the heap unless the session says otherwise.
+    """
+
+    def take(unseen: DataFrame, batch: int) -> None:
+        with cached(unseen):
+            # The state advances only if the batch is consumed, and a repeated batch may have nothing left to write.
+            unseen.count()
+            handle_batch(unseen, batch)
+
+    conf = stream.sparkSession.conf
+    unset = [setting for setting in DEFAULT_CONF if ".stateStore." in setting and conf.get(setting, None) is None]
+    try:
+        for setting in unset:
+            conf.set(setting, DEFAULT_CONF[setting])
+        return start_stream(stream.dropDuplicates([identifier]), take, output_dir, pace)
+    finally:
+        for setting in unset:
+            conf.unset(setting)
+
+
 def start_upserts(aggregates: DataFrame, table: KeyedTable, output_dir: str, pace: Pace) -> StreamingQuery:
     """Keep ``table`` equal to a streaming aggregation by upserting the groups that each micro-batch changes."""
 
