@@ -13,8 +13,9 @@ from tracklift.sources.scratch import enable_checkpoints
 MIN_PARTITION_ROWS = 8_000
 MAX_PARTITION_ROWS = 1_000_000
 
-# Partitions stay at the least size until there are this many, and then grow to the greatest.
-USUAL_PARTITIONS = 256
+# Partitions stay at the least size until there are this many, and then grow to the greatest. A learner makes hundreds
+# of passes, in each of which every partition costs a task and a few kB of its result, however few rows it holds.
+USUAL_PARTITIONS = 32
 
 
 def in_key_order(rows: DataFrame, row_count: int, first: Sequence[str] = ()) -> DataFrame:
