@@ -55,3 +55,10 @@ def test_every_outcome_is_learned_in_few_tasks(spark, data_dir, tasks_per_fit):
 
     assert tasks_per_fit == [TASKS] * 18
     assert lifts.count() == 2 * 55
+
+
+def test_all_compared_learners_train_in_few_tasks(spark, data_dir, tasks_per_fit, tmp_path):
+    compared = lift_training.compare_learners(read_table(spark, data_dir, "campaigns"), str(tmp_path), TINY)
+
+    assert tasks_per_fit == [TASKS] * 15
+    assert compared.count() == 4 * 12
