@@ -62,3 +62,12 @@ def test_all_compared_learners_train_in_few_tasks(spark, data_dir, tasks_per_fit
 
     assert tasks_per_fit == [TASKS] * 15
     assert compared.count() == 4 * 12
+
+
+def test_every_feature_list_trains_in_few_tasks(spark, data_dir, tasks_per_fit, tmp_path):
+    campaigns = read_table(spark, data_dir, "campaigns")
+
+    audited = lift_training.compare_feature_lists(campaigns, str(tmp_path), settings=TINY)
+
+    assert tasks_per_fit == [TASKS] * 18
+    assert audited.count() == 2 * 12
