@@ -7,6 +7,7 @@ from tests import made_up
 from tracklift.models import training_data
 from tracklift.models.regressors import ModelSettings
 from tracklift.plans import lift_training
+from tracklift.plans.end_to_end import run_promotion
 from tracklift.sources.tables import read_table
 
 TINY = ModelSettings(trees=1, depth=1, min_leaf_rows=2)
@@ -71,3 +72,10 @@ def test_every_feature_list_trains_in_few_tasks(spark, data_dir, tasks_per_fit,
 
     assert tasks_per_fit == [TASKS] * 18
     assert audited.count() == 2 * 12
+
+
+def test_a_promotion_run_trains_learners_and_rankers_in_few_tasks(spark, data_dir, tasks_per_fit, tmp_path):
+    run = run_promotion(spark, data_dir, str(tmp_path), lift_settings=TINY, ranker_settings=TINY)
+
+    assert tasks_per_fit == [TASKS] * 15
+    assert run.row_counts["top_promotion_candidates"] == run.row_counts["training_view"]
