@@ -1,5 +1,7 @@
 """More training rows make the tasks of a pass larger, not more numerous: every task sends back a result."""
 
+from functools import partial
+
 import pytest
 from pyspark.ml import Estimator
 
@@ -8,6 +10,7 @@ from tracklift.models import training_data
 from tracklift.models.regressors import ModelSettings
 from tracklift.plans import lift_training
 from tracklift.plans.end_to_end import run_promotion
+from tracklift.queries import lift
 from tracklift.sources.tables import read_table
 
 TINY = ModelSettings(trees=1, depth=1, min_leaf_rows=2)
@@ -79,3 +82,12 @@ def test_a_promotion_run_trains_learners_and_rankers_in_few_tasks(spark, data_di
 
     assert tasks_per_fit == [TASKS] * 15
     assert run.row_counts["top_promotion_candidates"] == run.row_counts["training_view"]
+
+
+def test_every_part_of_an_x_learner_trains_in_few_tasks(spark, data_dir, tasks_per_fit, monkeypatch):
+    monkeypatch.setattr(lift, "fit_learner", partial(lift.fit_learner, settings=TINY))
+
+    lifts = lift.x_learner_lift(spark, data_dir)
+
+    assert tasks_per_fit == [TASKS] * 9
+    assert lifts.count() == 55
