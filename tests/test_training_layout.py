@@ -10,7 +10,7 @@ from tracklift.models import training_data
 from tracklift.models.regressors import ModelSettings
 from tracklift.plans import lift_training
 from tracklift.plans.end_to_end import run_promotion
-from tracklift.queries import lift
+from tracklift.queries import lift, scoring
 from tracklift.sources.tables import read_table
 
 TINY = ModelSettings(trees=1, depth=1, min_leaf_rows=2)
@@ -91,3 +91,12 @@ def test_every_part_of_an_x_learner_trains_in_few_tasks(spark, data_dir, tasks_p
 
     assert tasks_per_fit == [TASKS] * 9
     assert lifts.count() == 55
+
+
+def test_the_candidate_streams_model_trains_in_few_tasks(spark, data_dir, tasks_per_fit, monkeypatch):
+    monkeypatch.setattr(scoring, "fit_learner", partial(scoring.fit_learner, settings=TINY))
+
+    scores = scoring.stream_candidate_scoring(spark, data_dir)
+
+    assert tasks_per_fit == [TASKS] * 9
+    assert scores.dropna().count() == scores.count() > 0
