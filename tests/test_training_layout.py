@@ -100,3 +100,12 @@ def test_the_candidate_streams_model_trains_in_few_tasks(spark, data_dir, tasks_
 
     assert tasks_per_fit == [TASKS] * 9
     assert scores.dropna().count() == scores.count() > 0
+
+
+def test_the_candidate_rankings_model_trains_in_few_tasks(spark, data_dir, tasks_per_fit, monkeypatch):
+    monkeypatch.setattr(scoring, "fit_learner", partial(scoring.fit_learner, settings=TINY))
+
+    ranked = scoring.batch_rank_job(spark, data_dir)
+
+    assert tasks_per_fit == [TASKS] * 9
+    assert sorted(row.rank for row in ranked.collect()) == list(range(1, 91))
