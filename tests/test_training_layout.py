@@ -109,3 +109,12 @@ def test_the_candidate_rankings_model_trains_in_few_tasks(spark, data_dir, tasks
 
     assert tasks_per_fit == [TASKS] * 9
     assert sorted(row.rank for row in ranked.collect()) == list(range(1, 91))
+
+
+def test_the_scoring_model_trains_in_few_tasks(spark, data_dir, tasks_per_fit, tmp_path):
+    observations = read_table(spark, data_dir, "campaign_observations")
+
+    predictions = lift_training.train_scoring_model(observations, str(tmp_path), settings=TINY)
+
+    assert tasks_per_fit == [TASKS] * 9
+    assert predictions.count() == 55
