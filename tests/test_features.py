@@ -1,4 +1,5 @@
 import math
+from itertools import combinations, product
 
 import pytest
 
@@ -46,6 +47,29 @@ def test_history_is_summarized_without_a_sort_and_exactly_for_extreme_counts(tab
         assert (summary.earliest, summary.latest) == (min(known, default=None), max(known, default=None))
 
 
+def test_ordinary_history_is_summarized_without_decimal_arithmetic(table, monkeypatch):
+    # With this span, any of these rows would overflow a decimal.
+    monkeypatch.setattr(history, "_COUNT_SPAN", 10**37)
+    points = [(202601, 9), (202601, 7), (202606, 0), (202606, 10**12)]
+    rows = [("hit", "m", *point, 0, 0, 0, 0, 0.5) for point in points]
+
+    summary = history.summarize(table(INPUT_TABLES["engagement_history"].toDDL(), rows)).first().summary
+
+    assert (summary.earliest, summary.latest) == (min(points), max(points))
+
+
+def test_months_and_counts_keep_their_order_whether_or_not_they_fit_one_long(table):
+    months, counts = [-(2**23) - 1, -(2**23), -1, 0, 2**23 - 1, 2**23, None], [-1, 0, 2**40 - 1, 2**40, None]
+    points = {str(pair): pair for pair in combinations(product(months, counts), 2)}
+    rows = [(track, "m", *point, 0, 0, 0, 0, 0.5) for track, own in points.items() for point in own]
+
+    summaries = dict(history.summarize(table(INPUT_TABLES["engagement_history"].toDDL(), rows)).collect())
+
+    for track, own in points.items():
+        known, summary = [point for point in own if None not in point], summaries[track]
+        assert (summary.earliest, summary.latest) == (min(known, default=None), max(known, default=None))
+
+
 def test_control_totals_count_every_row_of_each_month(spark, odd_dir):
     months = load(odd_dir, "engagement_history").groupby("month")
 

@@ -41,15 +41,26 @@ TRAILING_FEATURES = ("streams_sum", "streams_mean", "streams_std", "saves_sum",
 # How many values a count can take.
 _COUNT_SPAN = 2**64
 
+# Where a month and its streams share one long, the streams get this many bits and the month the others.
+_STREAM_BITS = 40
+
 
 def summarize(history: DataFrame) -> DataFrame:
     """The struct ``summary`` of each track. ``history`` may be a stream.
 
     Month and streams are compared as one exact number. As a struct they would make Spark sort every row, where now
-    it adds them up in a hash table.
+    it adds them up in a hash table. That number is a long wherever both fit into one. Only the other rows take a
+    decimal, which is many times slower to build and to take apart.
     """
-    point = F.expr(f"month_index * {_COUNT_SPAN}BD + streams + {_COUNT_SPAN // 2}BD")
-    summary = record(**_sums(), earliest=_unpacked(F.min(point)), latest=_unpacked(F.max(point)))
+    month, streams, month_reach = F.col("month_index").cast("long"), F.col("streams"), 2 ** (63 - _STREAM_BITS)
+    fits = month.between(-month_reach, month_reach - 1) & streams.between(0, 2**_STREAM_BITS - 1)
+    narrow = F.when(fits, F.shiftleft(month, _STREAM_BITS).bitwiseOR(streams.cast("long")))
+    wide = F.when(~fits, F.expr(f"month_index * {_COUNT_SPAN}BD + streams + {_COUNT_SPAN // 2}BD"))
+    summary = record(
+        **_sums(),
+        earliest=F.least(_from_long(F.min(narrow)), _from_decimal(F.min(wide))),
+        latest=F.greatest(_from_long(F.max(narrow)), _from_decimal(F.max(wide))),
+    )
     return history.groupBy("track_id").agg(summary.alias("summary"))
 
 
@@ -137,7 +148,12 @@ def _sums() -> dict[str, Column]:
     }
 
 
-def _unpacked(point: Column) -> Column:
+def _from_long(point: Column) -> Column:
+    month, streams = F.shiftright(point, _STREAM_BITS), point.bitwiseAND(2**_STREAM_BITS - 1)
+    return F.when(point.isNotNull(), record(month_index=month, streams=streams))
+
+
+def _from_decimal(point: Column) -> Column:
     span = F.expr(f"{_COUNT_SPAN}BD")
     offset = F.pmod(point, span)
     streams = (offset - F.expr(f"{_COUNT_SPAN // 2}BD")).cast("long")
