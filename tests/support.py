@@ -62,6 +62,20 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Run ``rows``, and list how many rows each of its shuffles wrote."""
+    rows.collect()
+    written, nodes = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            written.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes.extend(node.children().apply(index) for index in range(node.children().size()))
+    return written
+
+
 def longest_generated_method(rows: DataFrame) -> int:
     """In bytes. The JVM interprets a method of over 8,000, and Spark cannot compile one of over 64 KB."""
     code = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")

Shuffle history once in monthly_feature_backfill

Symptom: monthly_feature_backfill shuffled 99 MB for 12 MB of history.
Evidence: Monthly summaries were shuffled by track and month (47 MB) and again by track (52 MB); adding up first only took 1,348,348 rows to 1,339,309 wider ones.
Fix: Shuffle the narrow rows once by track and add them up along the sort that the windows need. A first pass over the keys finds hot tracks and heavily repeated months, which are still added up before any shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 336 -> 313 s, shuffle 1.07 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.12 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 1211 -> 1028 s, shuffle 6.44 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.71 GB, longest task 18 -> 36 s, peak JVM execution memory of a task 738 -> 336 MB; with hot keys, at 1 GB of input CPU 310 -> 314 s, shuffle 0.90 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.22 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tracklift.execution import shuffle_partitions
 from tracklift.functions.basics import named, record
 from tracklift.functions.engagement import engagement_index
 from tracklift.functions.numeric import nan_to_null, or_zero, quotient, total
@@ -44,6 +45,15 @@ _COUNT_SPAN = 2**64
 # Where a month and its streams share one long, the streams get this many bits and the month the others.
 _STREAM_BITS = 40
 
+# A track is hot if its rows would fill more than this share of an average shuffle partition.
+_HOT_SHARE = 0.1
+
+# Size of the sketch that finds hot tracks. A track that it misses holds less than one in 2,000 of all rows.
+_SKETCHED_TRACKS = 10_000
+
+# A month's summary takes about as much room as this many rows of history.
+_ROWS_PER_SUMMARY = 2
+
 
 def summarize(history: DataFrame) -> DataFrame:
     """The struct ``summary`` of each track. ``history`` may be a stream.
@@ -84,9 +94,8 @@ def trailing_features(history: DataFrame, window_months: Sequence[int] = (3, 6))
     """Features as they stood in each month that a track has, over trailing windows. Later months never count.
 
     Rows are reduced to one per track and month first, so the windows run over a track's months, not its rows.
+    The call itself reads the keys of ``history`` once, to choose how each track is shuffled.
     """
-    extremes = {"fewest": F.min("streams"), "most": F.max("streams")}
-    monthly = history.groupBy("track_id", "month_index").agg(*named(_sums() | extremes))
     in_order = Window.partitionBy("track_id").orderBy("month_index")
     month = F.struct("month_index", "streams_count", "streams_sum")
     recent_months = {f"back_{back}": F.lag(month, back).over(in_order) for back in range(max(window_months))}
@@ -98,8 +107,9 @@ def trailing_features(history: DataFrame, window_months: Sequence[int] = (3, 6))
         figures = _figures(_with_spread_between(F.col(f"last_{months}"), inside))
         return record(**{name: figures[name] for name in TRAILING_FEATURES}).alias(str(months))
 
+    ordinary, crowded = (monthly.withColumns(recent_months | added) for monthly in _monthly_summaries(history))
     return (
-        monthly.withColumns(recent_months | added)
+        ordinary.unionByName(crowded)
         .select("track_id", "month_index", *map(features, window_months))
         .unpivot(["track_id", "month_index"], None, "window_months", "features")
         .select("track_id", "month_index", F.col("window_months").cast("int"), "features.*")
@@ -160,6 +170,44 @@ def _from_decimal(point: Column) -> Column:
     return F.when(point.isNotNull(), record(month_index=quotient(point - offset, span), streams=streams))
 
 
+def _monthly_summaries(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per track and month: those of the ordinary tracks, and those of the crowded ones.
+
+    An ordinary track's rows are smaller than their summaries, so they are shuffled as they are, and by track alone,
+    which spares windows over its months a second shuffle. Crowded tracks are reduced before any shuffle.
+    """
+    sums, crowded = _sums(), _is_crowded(history)
+
+    def by_month(rows: DataFrame, fewest: Column, most: Column) -> DataFrame:
+        return rows.groupBy("track_id", "month_index").agg(*named(sums | {"fewest": fewest, "most": most}))
+
+    # Comparing structs makes Spark add up along the sort that the windows need anyway, with no hash tables beside it.
+    known = F.when(F.isnotnull("streams"), F.struct("streams"))
+    return (
+        by_month(history.where(~crowded).repartition("track_id"), F.min(known)["streams"], F.max(known)["streams"]),
+        by_month(history.where(crowded), F.min("streams"), F.max("streams")),
+    )
+
+
+def _is_crowded(history: DataFrame) -> Column:
+    """True for the rows of hot tracks, and for all rows of a history that has several for a typical track and month.
+
+    The estimates behind it decide only which way a track is shuffled, never what is computed for it.
+    """
+    # The hash is never null, so rows without an id stay together like those of any track.
+    track = F.xxhash64("track_id")
+    sketch_size = F.lit(_SKETCHED_TRACKS)
+    row_count, summary_count, largest = history.agg(
+        F.count("*"),
+        F.approx_count_distinct(F.xxhash64("track_id", "month_index")),
+        F.call_function("approx_top_k", track, sketch_size, sketch_size),
+    ).first()
+    if row_count > _ROWS_PER_SUMMARY * summary_count:
+        return F.lit(True)
+    hot_above = _HOT_SHARE * row_count / shuffle_partitions(history.sparkSession)
+    return track.isin([hashed for hashed, own_rows in largest if own_rows > hot_above])
+
+
 def _added_over(months: WindowSpec) -> Column:
     """The monthly summaries in a window, added up."""
     return record(
