@@ -3,12 +3,17 @@
 All rows here are made up for the tests.
 """
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_same_rows, physical_plan, shuffled_rows
-from tracklift.operators import history
+from tracklift.execution import shuffle_partitions
+from tracklift.operators import features, history
+from tracklift.queries.features import ranking_feature_matrix
+from tracklift.sources.tables import read_tables
 
 HISTORY = """
     track_id STRING, month_index BIGINT, streams BIGINT, saves BIGINT, shares BIGINT, skips BIGINT,
@@ -74,3 +79,25 @@ def test_trailing_features_of_odd_rows_do_not_depend_on_how_they_are_shuffled(ta
 
     assert_same_rows(windows, table(windows.schema.toDDL(), expected))
     assert history.trailing_features(table(HISTORY, [])).isEmpty()
+
+
+def test_ranking_matrix_reads_and_shuffles_only_the_history_it_needs(spark, odd_dir):
+    plan = physical_plan(ranking_feature_matrix(spark, odd_dir))
+
+    assert sorted(re.findall(r"partial_(\w+)", plan)) == ["count", "sum", "sum"]
+    assert "struct<track_id:string,streams:bigint,saves:bigint>" in plan
+    assert f", {shuffle_partitions(spark)}), REPARTITION_BY_NUM" in plan
+
+
+@pytest.mark.parametrize("kept", ["true", "false", "track_id > 'T30'", "streams IS NULL"])
+def test_track_features_of_odd_rows_equal_those_of_whole_summaries(spark, odd_dir, kept):
+    tracks, months = (
+        rows.union(rows).withColumn("track_id", F.nullif("track_id", F.lit("T00")))
+        for rows in read_tables(spark, odd_dir, "tracks", "engagement_history")
+    )
+
+    found = features.track_features(tracks, months.where(kept))
+
+    whole = history.with_history_features(tracks.join(history.summarize(months.where(kept)), "track_id", "left"))
+    assert found.count() == tracks.count()
+    assert_same_rows(found, whole.select(found.columns))

Prune unused history aggregates in ranking_feature_matrix

Symptom: ranking_feature_matrix shuffled 59 MB for 32 MB of input tables.
Evidence: 45 MB of it was the history summary. It was built as one struct, so Spark computed and shuffled all 13 aggregates although the matrix needs 3.
Fix: track_features takes the summary as plain columns, which Spark prunes to what the caller reads. The matrix joins at the session's shuffle width, so the smaller partitions are not merged into fuller tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 255 -> 168 s, shuffle 0.72 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.14 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 336 -> 170 MB; at 6 GB of input CPU 669 -> 422 s, shuffle 4.47 -> 1.99 GB, spill 1.09 -> 0.00 GB, read 1.14 -> 0.84 GB, longest task 21 -> 7 s, peak JVM execution memory of a task 973 -> 470 MB; with hot keys, at 1 GB of input CPU 224 -> 189 s, shuffle 0.62 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.14 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 268 -> 170 MB.

@@ -49,7 +49,7 @@ _VIEW_COLUMNS = {
 
 def track_features(tracks: DataFrame, history: DataFrame) -> DataFrame:
     """Every catalogued track with the aggregates of its history, which are 0 if it has none."""
-    joined = with_history_features(tracks.join(summarize(history), "track_id", "left"))
+    joined = with_history_features(tracks.join(summarize(history, flat=True), "track_id", "left"), flat=True)
     return joined.select(FEATURE_TABLES["track_features"].names)
 
 

@@ -55,9 +55,12 @@ _SKETCHED_TRACKS = 10_000
 _ROWS_PER_SUMMARY = 2
 
 
-def summarize(history: DataFrame) -> DataFrame:
+def summarize(history: DataFrame, *, flat: bool = False) -> DataFrame:
     """The struct ``summary`` of each track. ``history`` may be a stream.
 
+    With ``flat``, each of its fields is a column instead. Spark then skips those that nothing reads, whereas it
+    computes and shuffles the whole of a struct.
+
     Month and streams are compared as one exact number. As a struct they would make Spark sort every row, where now
     it adds them up in a hash table. That number is a long wherever both fit into one. Only the other rows take a
     decimal, which is many times slower to build and to take apart.
@@ -66,12 +69,13 @@ def summarize(history: DataFrame) -> DataFrame:
     fits = month.between(-month_reach, month_reach - 1) & streams.between(0, 2**_STREAM_BITS - 1)
     narrow = F.when(fits, F.shiftleft(month, _STREAM_BITS).bitwiseOR(streams.cast("long")))
     wide = F.when(~fits, F.expr(f"month_index * {_COUNT_SPAN}BD + streams + {_COUNT_SPAN // 2}BD"))
-    summary = record(
+    fields = {
         **_sums(),
-        earliest=F.least(_from_long(F.min(narrow)), _from_decimal(F.min(wide))),
-        latest=F.greatest(_from_long(F.max(narrow)), _from_decimal(F.max(wide))),
-    )
-    return history.groupBy("track_id").agg(summary.alias("summary"))
+        "earliest": F.least(_from_long(F.min(narrow)), _from_decimal(F.min(wide))),
+        "latest": F.greatest(_from_long(F.max(narrow)), _from_decimal(F.max(wide))),
+    }
+    aggregates = fields if flat else {"summary": record(**fields)}
+    return history.groupBy("track_id").agg(*named(aggregates))
 
 
 def merged(old: Column, new: Column) -> Column:
@@ -84,9 +88,12 @@ def merged(old: Column, new: Column) -> Column:
     return _with_spread_between(added, [old, new])
 
 
-def with_history_features(summaries: DataFrame) -> DataFrame:
-    """Add the features that each row's ``summary`` gives. Undefined ones, as of a null summary, are 0."""
-    figures = _figures(F.col("summary"))
+def with_history_features(summaries: DataFrame, *, flat: bool = False) -> DataFrame:
+    """Add the features that each row's ``summary`` gives. Undefined ones, as of a null summary, are 0.
+
+    ``flat`` says that the summary's fields are columns, as for ``summarize``.
+    """
+    figures = _figures(summaries if flat else F.col("summary"))
     return summaries.withColumns({feature: figures[figure] for feature, figure in HISTORY_FEATURES.items()})
 
 
@@ -223,11 +230,11 @@ def _with_spread_between(added: Column, pieces: Sequence[Column]) -> Column:
     return added.withField("streams_spread", sum(between, added["streams_spread"]))
 
 
-def _mean(summary: Column) -> Column:
+def _mean(summary: Column | DataFrame) -> Column:
     return F.try_divide(summary["streams_sum"], summary["streams_count"])
 
 
-def _figures(summary: Column) -> dict[str, Column]:
+def _figures(summary: Column | DataFrame) -> dict[str, Column]:
     steps = F.greatest(summary["streams_count"] - 1, F.lit(1))
     figures = {
         **{name: summary[name] for name in ("streams_sum", "saves_sum", "shares_sum", "skips_sum")},

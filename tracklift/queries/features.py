@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklift.columns import CATALOG_FEATURES, SCORING_FEATURES, FeatureSet
+from tracklift.execution import shuffle_partitions
 from tracklift.models.encoding import TableEncoding
 from tracklift.operators import cleaning, features, scaling
 from tracklift.operators.approaches import with_lift
@@ -159,7 +160,9 @@ def ranking_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     They are unscaled, with 0 for whatever is missing. Quality blends completion, save rate and the artist's popularity.
     """
     *raw, lift_scores = read_tables(spark, data_dir, *RAW_TABLES, "prior_lift_scores")
-    return features.ranking_matrix(with_lift(features.training_view_from_raw(*raw), lift_scores))
+    # Each task of the joins sorts four tables. A stated width keeps Spark from merging those tasks into fuller ones.
+    by_track = lift_scores.repartition(shuffle_partitions(spark), "track_id")
+    return features.ranking_matrix(with_lift(features.training_view_from_raw(*raw), by_track))
 
 
 def campaign_feature_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
