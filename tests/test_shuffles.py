@@ -4,6 +4,7 @@ All rows here are made up for the tests.
 """
 
 import re
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import NAN, assert_same_rows, physical_plan, shuffled_rows
 from tracklift.execution import shuffle_partitions
-from tracklift.operators import features, history
+from tracklift.operators import events, features, history
 from tracklift.queries.features import ranking_feature_matrix
 from tracklift.sources.tables import read_tables
 
@@ -20,6 +21,14 @@ HISTORY = """
     completion_rate DOUBLE"""
 
 
+@pytest.fixture
+def unmerged_partitions(spark) -> Iterator[None]:
+    """Keeps Spark from merging the partitions of a small table into one, which would hide how rows are dealt out."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def history_of(spark: SparkSession, row_count: int, track_id: str) -> DataFrame:
     """Rows that cycle through six months. ``track_id`` is an expression of the row number ``id``."""
     counts = (f"1L AS {name}" for name in history.COUNTS)
@@ -101,3 +110,56 @@ def test_track_features_of_odd_rows_equal_those_of_whole_summaries(spark, odd_di
     whole = history.with_history_features(tracks.join(history.summarize(months.where(kept)), "track_id", "left"))
     assert found.count() == tracks.count()
     assert_same_rows(found, whole.select(found.columns))
+
+
+@pytest.mark.usefixtures("unmerged_partitions")
+def test_event_counts_are_shuffled_once_per_track_and_a_viral_track_is_spread(spark):
+    feed = spark.range(0, 20_000, 1, 4).selectExpr(
+        "id AS event_id", "STRING(IF(id < 10000, 0, id % 200)) AS track_id", "'stream' AS event_type"
+    )
+    tracks = spark.range(200).selectExpr("STRING(id) AS track_id", "'pop' AS genre", "1 AS t")
+
+    *_, counts, deliveries = sorted(shuffled_rows(events.rates_by_genre_and_arm(feed, tracks, tracks)))
+
+    assert deliveries == 20_000
+    assert 200 < counts < 200 + shuffle_partitions(spark)
+    per_task = events._distinct_known_events(feed).groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 5000
+
+
+def test_a_flood_of_copies_of_one_event_is_dropped_before_any_shuffle(spark):
+    feed = spark.range(0, 5000, 1, 4).selectExpr(
+        "greatest(id, 1000) AS event_id", "'hit' AS track_id", "'stream' AS event_type"
+    )
+
+    assert sorted(shuffled_rows(events._distinct_known_events(feed))) == [1, 4000]
+
+
+@pytest.mark.parametrize("flooding", ["false", "true", "event_id <=> 1"])
+def test_event_rates_of_odd_rows_do_not_depend_on_how_they_are_shuffled(table, monkeypatch, flooding):
+    monkeypatch.setattr(events, "is_hot", lambda *_: F.expr(flooding))
+    deliveries = [
+        *[(1, "a", "stream")] * 3,
+        (1, "a", "like"),
+        (1, "b", "stream"),
+        *[(None, "a", "save")] * 2,
+        (2, "a", "share"),
+        (3, "a", "STREAM"),
+        (4, "a", None),
+        (5, None, "stream"),
+        (6, "unlisted", "stream"),
+        (7, "", "skip"),
+    ]
+    feed = table("event_id BIGINT, track_id STRING, event_type STRING", deliveries)
+    tracks = table("track_id STRING, genre STRING", [("a", "pop"), ("b", None), ("b", None), ("", ""), (None, "pop")])
+    campaigns = table("track_id STRING, t BIGINT", [("a", 1), ("a", 0), (None, 1)])
+
+    rates = events.rates_by_genre_and_arm(feed, tracks, campaigns)
+
+    expected = [
+        *[("pop", arm, 1, 1, 1, 1, 1, 0, 16, 1, 1, 0) for arm in ("treated", "control")],
+        (None, "unassigned", 2, 2, 0, 0, 0, 0, 2, 0, 0, 0),
+        ("", "unassigned", 1, 0, 0, 0, 0, 1, 0, 0, 0, 0),
+    ]
+    assert_same_rows(rates, table(rates.schema.toDDL(), expected))
+    assert events.rates_by_genre_and_arm(feed.limit(0), tracks, campaigns).isEmpty()

Keep a track's events together in event_rates_by_segment

Symptom: event_rates_by_segment shuffled 57 MB to count 2.5 million events into 54 rows.
Evidence: Removing copies hashed each track's events over all tasks (37 MB), so the counts of about 214,000 tracks were shuffled again as 1,015,379 partial rows (15 MB).
Fix: Remove copies within ranges of track and event id, with the type as a number, so counts leave as one row per track while a viral track stays spread. The hot-key search, now shared with the trailing windows, still drops a flood of one event's copies before the shuffle, and the joins keep the session's shuffle width.
Effect: at 1 GB of input CPU 319 -> 325 s, shuffle 0.61 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.40 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 998 -> 829 s, shuffle 4.00 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 2.39 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 772 -> 806 MB; with hot keys, at 1 GB of input CPU 293 -> 329 s, shuffle 0.58 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.38 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -5,11 +5,13 @@ Events are always counted per track before they meet another table, so a viral t
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklift.execution import shuffle_partitions
 from tracklift.functions.engagement import engagement_index
 from tracklift.functions.numeric import nan_to_null, safe_rate, total
+from tracklift.operators.hot_keys import is_hot
 
 # Each count and the event type that adds to it. Types must be spelt exactly so.
 EVENT_TYPES = {"streams": "stream", "likes": "like", "saves": "save", "shares": "share", "skips": "skip"}
@@ -85,12 +87,14 @@ def daily_genre_counts(events: DataFrame, tracks: DataFrame) -> DataFrame:
 
 def rates_by_genre_and_arm(events: DataFrame, tracks: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Counts, engagement index and rates per genre and arm. Redelivered events count once."""
-    distinct = events.where(has_known_type()).select("event_id", "track_id", "event_type").distinct()
+    distinct = _distinct_known_events(events)
+    # A stated width keeps Spark from merging the joins' small partitions into tasks that have more to sort.
+    genres = tracks.select("track_id", "genre").repartition(shuffle_partitions(tracks.sparkSession), "track_id")
     arm = F.when(F.col("t") == 1, "treated").when(F.col("t") == 0, "control").otherwise("unassigned")
     segments = (
         distinct.groupBy("track_id")
         .agg(*_type_counts())
-        .join(tracks.select("track_id", "genre"), "track_id")
+        .join(genres, "track_id")
         .join(campaigns.select("track_id", "t"), "track_id", "left")
         .groupBy("genre", arm.alias("arm"))
         .agg(F.count("*").alias("track_count"), *(F.sum(name).alias(name) for name in EVENT_TYPES))
@@ -113,6 +117,29 @@ def monthly_listeners(events: DataFrame) -> DataFrame:
     return _per_track_and_month(events.where("event_type = 'stream' AND listener_id IS NOT NULL"), listeners)
 
 
+def _distinct_known_events(events: DataFrame) -> DataFrame:
+    """Track and type of each distinct event of a known type.
+
+    They are shuffled in ranges of track and id. That keeps an ordinary track in one task, which passes its counts on
+    as one row, and still spreads a viral track over many. The type travels as a number, which is shorter than its name.
+    """
+    kinds = F.lit(list(EVENT_TYPES.values()))
+    kind = F.array_position(kinds, F.col("event_type")).cast("int")
+    deliveries = events.where(has_known_type()).select("event_id", "track_id", kind.alias("kind"))
+    # No range can split the copies of one event, so a flood of them is dropped where it is read.
+    flooding = is_hot(events, "event_id")
+    # The window's sort takes less memory than the two hash tables that distinct() would fill after the shuffle.
+    copies = Window.partitionBy("event_id", "track_id", "kind").orderBy("event_id")
+    return (
+        deliveries.where(~flooding)
+        .union(deliveries.where(flooding).distinct())
+        .repartitionByRange("track_id", "event_id")
+        .withColumn("copy", F.row_number().over(copies))
+        .where(F.col("copy") == 1)
+        .select("track_id", F.element_at(kinds, F.col("kind")).alias("event_type"))
+    )
+
+
 def _per_track_and_month(events: DataFrame, *aggregates: Column) -> DataFrame:
     # Months are grouped as dates, and only the groups are formatted as text.
     groups = countable(events).groupBy("track_id", F.trunc(F.to_date("event_ts"), "month").alias("month"))

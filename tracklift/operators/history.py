@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tracklift.execution import shuffle_partitions
 from tracklift.functions.basics import named, record
 from tracklift.functions.engagement import engagement_index
 from tracklift.functions.numeric import nan_to_null, or_zero, quotient, total
+from tracklift.operators.hot_keys import is_hot
 
 COUNTS = ("streams", "likes", "saves", "shares", "skips")
 
@@ -45,12 +45,6 @@ _COUNT_SPAN = 2**64
 # Where a month and its streams share one long, the streams get this many bits and the month the others.
 _STREAM_BITS = 40
 
-# A track is hot if its rows would fill more than this share of an average shuffle partition.
-_HOT_SHARE = 0.1
-
-# Size of the sketch that finds hot tracks. A track that it misses holds less than one in 2,000 of all rows.
-_SKETCHED_TRACKS = 10_000
-
 # A month's summary takes about as much room as this many rows of history.
 _ROWS_PER_SUMMARY = 2
 
@@ -197,22 +191,9 @@ def _monthly_summaries(history: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _is_crowded(history: DataFrame) -> Column:
-    """True for the rows of hot tracks, and for all rows of a history that has several for a typical track and month.
-
-    The estimates behind it decide only which way a track is shuffled, never what is computed for it.
-    """
-    # The hash is never null, so rows without an id stay together like those of any track.
-    track = F.xxhash64("track_id")
-    sketch_size = F.lit(_SKETCHED_TRACKS)
-    row_count, summary_count, largest = history.agg(
-        F.count("*"),
-        F.approx_count_distinct(F.xxhash64("track_id", "month_index")),
-        F.call_function("approx_top_k", track, sketch_size, sketch_size),
-    ).first()
-    if row_count > _ROWS_PER_SUMMARY * summary_count:
-        return F.lit(True)
-    hot_above = _HOT_SHARE * row_count / shuffle_partitions(history.sparkSession)
-    return track.isin([hashed for hashed, own_rows in largest if own_rows > hot_above])
+    """True for the rows of hot tracks, and for all rows of a history that has several for a typical track and month."""
+    summary_count = F.approx_count_distinct(F.xxhash64("track_id", "month_index"))
+    return is_hot(history, "track_id", all_if=F.count("*") > _ROWS_PER_SUMMARY * summary_count)
 
 
 def _added_over(months: WindowSpec) -> Column:
